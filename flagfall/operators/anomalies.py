@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.numeric import varies
+from flagfall.functions.reuse import bind
 from flagfall.functions.trip import revenue_per_mile
 from flagfall.operators.joins import join_groups
 from flagfall.schema import Schema
@@ -109,7 +110,7 @@ def clipped_volume_anomalies(series: DataFrame, threshold: float = THRESHOLD, ke
             flagged = F.concat(state.flagged, F.filter(scored, unusual))
             return F.struct(left.alias("left"), flagged.alias("flagged"), (~F.exists(scored, unusual)).alias("settled"))
 
-        return F.when(state.settled, state).otherwise(_bind(_score_list(state.left, pass_no), split))
+        return F.when(state.settled, state).otherwise(bind(_score_list(state.left, pass_no), split))
 
     # Each pass but the last flags at least one hour, so there can't be more passes than hours.
     flagged = F.aggregate(F.sequence(F.lit(1), F.size("hours")), start, clip).flagged
@@ -155,11 +156,6 @@ def _score_list(hours: Column, pass_no: Column) -> Column:
             return F.transform(hours, score)
 
         squares = total(lambda hour: (hour.trips - mean) ** 2)
-        return _bind(F.sqrt(F.try_divide(squares, F.size(hours) - 1)), scaled_by)
+        return bind(F.sqrt(F.try_divide(squares, F.size(hours) - 1)), scaled_by)
 
-    return _bind(F.try_divide(total(lambda hour: hour.trips), F.size(hours)), around)
-
-
-def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
+    return bind(F.try_divide(total(lambda hour: hour.trips), F.size(hours)), around)

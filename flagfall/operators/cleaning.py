@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flagfall import schema
 from flagfall.functions.file_names import month_part, named_for, source_month
+from flagfall.functions.reuse import once_per_row
 from flagfall.functions.trip import avg_speed, trip_duration
 from flagfall.operators.rules import PICKED_UP_IN_SOURCE_MONTH, STANDARD, RuleSet
 
@@ -40,9 +41,7 @@ def fill_defaults(trips: DataFrame) -> DataFrame:
 
 def with_duration_and_speed(trips: DataFrame, rules: RuleSet = STANDARD) -> DataFrame:
     """Add ``trip_duration`` in minutes and ``avg_speed`` in miles per hour."""
-    # Spark copies a projected expression into every filter that uses it, but not a generated one.
-    # Exploding a single value makes the costly time arithmetic run once per row, not once per rule.
-    timed = trips.withColumn("trip_duration", F.explode(F.array(trip_duration())))
+    timed = trips.select("*", once_per_row(trip_duration().alias("trip_duration")))
     return timed.withColumn("avg_speed", avg_speed(signed=rules.signed_speed))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall import schema
+from flagfall.functions.reuse import once_per_row
 
 LINE_KEY: schema.Schema = {"export_id": "bigint", "line_no": "int"}
 PARSED_TRIPS: schema.Schema = {**LINE_KEY, **schema.TRIP}
@@ -29,11 +30,9 @@ def read_export_lines(exports: DataFrame) -> DataFrame:
 
     The reason is the first that applies of 'missing_column', 'field_count' and 'bad_value'.
     """
-    texts = (f"{_text(index, kind)} AS text_{index}" for index, kind in enumerate(schema.TRIP.values()))
-    values = (f"{_value(f'text_{index}', kind)} AS {name}" for index, (name, kind) in enumerate(schema.TRIP.items()))
-    unreadable = ", ".join(
-        f"if({name} IS NULL AND text_{index} IS NOT NULL, '{name}', NULL)" for index, name in enumerate(schema.TRIP)
-    )
+    texts = (f"{_text(index, kind)} AS {name}_text" for index, (name, kind) in enumerate(schema.TRIP.items()))
+    values = (F.expr(f"{_value(f'{name}_text', kind)} AS {name}") for name, kind in schema.TRIP.items())
+    unreadable = ", ".join(f"if({name} IS NULL AND {name}_text IS NOT NULL, '{name}', NULL)" for name in schema.TRIP)
     reason = (
         F.when(F.col("missing_column").isNotNull(), "missing_column")
         .when(F.col("miscounted"), "field_count")
@@ -43,9 +42,10 @@ def read_export_lines(exports: DataFrame) -> DataFrame:
         _data_lines(exports)
         .withColumn("fields", F.split("line_text", ","))
         .selectExpr(*LINE_KEY, "line_text", "missing_column", "size(fields) != width AS miscounted", *texts)
-        .selectExpr("*", *values)
+        .select("*", once_per_row(*values))
         .withColumn("bad_column", F.expr(f"if(miscounted, NULL, coalesce({unreadable}))"))
-        .select(*PARSED_TRIPS, reason.alias("reason"), F.coalesce("missing_column", "bad_column").alias("column_name"), "line_text")
+        .withColumns({"reason": reason, "column_name": F.coalesce("missing_column", "bad_column")})
+        .select(*{**PARSED_TRIPS, **REJECTS})
     )
 
 

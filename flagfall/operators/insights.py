@@ -1,10 +1,9 @@
 """Figures that test what the charts suggest: lean months, holiday dips and valuable early hours."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.calendar import month_start, month_text
-from flagfall.functions.holidays import is_holiday
 from flagfall.functions.numeric import percent, varies
 from flagfall.functions.trip import revenue_per_trip
 from flagfall.operators.zones import attach_zone
@@ -33,27 +32,24 @@ def revenue_gap_by_month(daily: DataFrame) -> DataFrame:
 
 def holiday_dips(daily: DataFrame, holidays: DataFrame) -> DataFrame:
     """Each holiday's trips and revenue against the ordinary days of the same month and weekday."""
-    like_days = {"month": month_start("date"), "dow": F.weekday("date")}
-    usual = (
-        daily.where(is_holiday("date") == 0)
-        .withColumns(like_days)
-        .groupBy(*like_days)
-        .agg(F.avg("trips").alias("usual_trips"), F.avg("total_money").alias("usual_money"))
+    # Stacking the two tables, instead of joining them twice, reads the daily one a single time.
+    days = (
+        daily.select("date", "trips", "total_money", F.lit(False).alias("holiday"))
+        .union(holidays.select("date", F.lit(0), F.lit(0.0), F.lit(True)))
+        .groupBy("date")
+        .agg(F.sum("trips").alias("trips"), F.sum("total_money").alias("total_money"), F.max("holiday").alias("holiday"))
     )
+
+    def usual(measure: str) -> Column:
+        like_days = Window.partitionBy(month_start("date"), F.weekday("date"))
+        return F.avg(F.when(~F.col("holiday"), F.col(measure))).over(like_days)
+
     return (
-        holidays.join(daily.select("date", "trips", "total_money"), "date", "left")
-        .fillna(0, ["trips", "total_money"])
-        .withColumns(like_days)
-        .join(usual, list(like_days), "left")
-        .select(
-            "date",
-            "trips",
-            "total_money",
-            "usual_trips",
-            "usual_money",
-            percent("trips", "usual_trips").alias("trips_pct_of_usual"),
-            percent("total_money", "usual_money").alias("money_pct_of_usual"),
-        )
+        days.withColumns({"usual_trips": usual("trips"), "usual_money": usual("total_money")})
+        .where("holiday")
+        .drop("holiday")
+        .withColumn("trips_pct_of_usual", percent("trips", "usual_trips"))
+        .withColumn("money_pct_of_usual", percent("total_money", "usual_money"))
     )
 
 

@@ -26,7 +26,9 @@ SETTINGS = {
 
 LOCAL_SETTINGS = {
     "spark.driver.memory": "12g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+    ),
     "spark.sql.files.openCostInBytes": "256k",
     "spark.ui.showConsoleProgress": "false",
 }
