@@ -110,6 +110,15 @@ def forecast_sarimax(models: DataFrame, horizon: int = HORIZON, bias_weight: flo
     )
 
 
+def back_transforms() -> dict[str, Column]:
+    """Ways to turn a row of ``forecast_sarimax`` into trips: as published, and the two textbook ones."""
+    return {
+        "published": F.col("arima"),
+        "uncorrected": F.exp("log_forecast"),
+        "half_variance": F.exp(F.col("log_forecast") + F.col("sigma2") / 2),
+    }
+
+
 def search_orders(
     history: DataFrame, keys: Sequence[str], candidates: Sequence[Order] = CANDIDATE_ORDERS
 ) -> DataFrame:

@@ -4,14 +4,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall import schema
+from flagfall.functions.calendar import month_text
 from flagfall.functions.numeric import percent, rounded_percent
 from flagfall.functions.trip import avg_speed
-from flagfall.operators.cleaning import count_copies, failed_rules, flag_trips, passes
-from flagfall.operators.rules import STANDARD, STRICT, RuleSet
+from flagfall.operators.cleaning import count_copies, dedupe_trips, failed_rules, flag_trips, passes, valid_trips
+from flagfall.operators.rules import PICKED_UP_IN_SOURCE_MONTH, STANDARD, STRICT, RuleSet
 
 # A total within half a cent of its charges matches them.
 FARE_TOLERANCE = 0.005
 
+# What a refund has in common with the trip that it pays back.
+RIDE = ("vendorid", schema.PICKUP, schema.DROPOFF, "pulocationid", "dolocationid")
+
 
 def failure_counts(rules: RuleSet = STANDARD, weight: str = "1") -> list[Column]:
     """Aggregates over flagged trips: ``total_rows`` and a ``<rule>_fail_count`` for each rule."""
@@ -124,3 +128,45 @@ def fare_reconciliation(clean: DataFrame) -> DataFrame:
             F.sum(F.when(under, -gap).otherwise(0.0)).alias("under_money"),
         )
     )
+
+
+def refund_impact(prepared: DataFrame, rules: RuleSet = STANDARD) -> DataFrame:
+    """Per month, the revenue of clean trips that were refunded in full.
+
+    A refund is a second row for the same ride with the total negated. Cleaning drops that row but keeps
+    the trip, so the KPI tables count money that was paid back. Each refund cancels one trip at most.
+    """
+    is_refund = F.col("total_amount") < 0
+    rides = (
+        dedupe_trips(prepared.where(passes(rules) | is_refund), rules)
+        .groupBy("source_month", *RIDE, F.abs("total_amount").alias("amount"))
+        .agg(F.count_if(~is_refund).alias("trips"), F.count_if(is_refund).alias("refunds"))
+        .withColumn("refunded_trips", F.least("trips", "refunds"))
+    )
+    months = rides.groupBy(F.col("source_month").alias("month")).agg(
+        *(F.sum(name).alias(name) for name in ("trips", "refunds", "refunded_trips")),
+        F.expr("sum(amount * trips) AS total_money"),
+        F.expr("sum(amount * refunded_trips) AS refunded_money"),
+    )
+    return months.withColumn("refunded_pct", percent("refunded_money", "total_money"))
+
+
+def misfiled_trips(prepared: DataFrame, rules: RuleSet = STANDARD) -> DataFrame:
+    """Per source month and pickup month, the distinct trips whose only fault is being in the wrong file.
+
+    ``lost_trips`` and ``lost_money`` cover those that their own month's file doesn't have either.
+    """
+    sound = valid_trips(prepared.where(F.col("source_month").isNotNull()), rules.amended(qa_timedate="true"))
+    # However often a trip is repeated, the set of months that file it is bounded by the calendar.
+    elsewhere = F.collect_set(F.expr(f"if({PICKED_UP_IN_SOURCE_MONTH}, NULL, source_month)"))
+    return (
+        sound.groupBy(*schema.PICKUP_FIRST)
+        .agg(elsewhere.alias("elsewhere"), F.expr(f"NOT any({PICKED_UP_IN_SOURCE_MONTH}) AS lost"))
+        .withColumn("source_month", F.explode("elsewhere"))
+        .groupBy("source_month", month_text(schema.PICKUP).alias("pickup_month"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.count_if("lost").alias("lost_trips"),
+            F.expr("sum(if(lost, total_amount, 0)) AS lost_money"),
+        )
+    )

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.numeric import SUMMATION_NOISE
 from flagfall.schema import Schema, empty_table
 from flagfall.session import checkpointed
 
@@ -24,7 +25,7 @@ def density_histogram(table: DataFrame, column: str, bins: int = 36) -> DataFram
     total, least, greatest = values.select(F.sum("count"), F.min("value"), F.max("value")).first()
     if not total:
         return empty_table(table.sparkSession, HISTOGRAM)
-    if least == greatest:
+    if math.isclose(least, greatest, rel_tol=SUMMATION_NOISE):
         least, greatest = least - 0.5, greatest + 0.5
     width = (greatest - least) / bins
 
@@ -49,7 +50,7 @@ def kernel_density(table: DataFrame, column: str, points: int = 200) -> DataFram
     total, least, greatest, mean = values.select(
         F.sum(count), F.min(value), F.max(value), F.sum(value * count) / F.sum(count)
     ).first()
-    if least == greatest:
+    if not total or math.isclose(least, greatest, rel_tol=SUMMATION_NOISE):
         return empty_table(table.sparkSession, CURVE)
     (squares,) = values.select(F.sum((value - mean) ** 2 * count)).first()
     bandwidth = math.sqrt(squares / (total - 1)) * total**-0.2

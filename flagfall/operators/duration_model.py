@@ -64,10 +64,11 @@ def fit_duration_model(trips: DataFrame) -> DurationModel:
 
 def _with_effects(model: DurationModel, trips: DataFrame, factors: Sequence[str]) -> DurationModel:
     """Extend a model by the mean of its log errors at each level of further factors."""
-    levels = ", ".join(f"{position}, bigint({FACTORS[factor]})" for position, factor in enumerate(factors))
+    levels = F.array(*(F.expr(FACTORS[factor]) for factor in factors))
     table = checkpointed(
         model.predict(trips)
-        .selectExpr("ln(trip_duration / predicted_minutes) AS error", f"stack({len(factors)}, {levels}) AS (factor, level)")
+        .withColumn("error", F.log(F.col("trip_duration") / F.col("predicted_minutes")))
+        .select("error", F.posexplode(levels).alias("factor", "level"))
         .groupBy("factor", "level")
         .agg((F.sum("error") / (F.count("*") + PRIOR_TRIPS)).alias("effect"))
     )

@@ -13,6 +13,8 @@ from flagfall.operators.joins import join_groups
 from flagfall.operators.series import last_n_days
 from flagfall.schema import PICKUP
 
+SCORES = {"rmse": rmse, "mae": mae, "mape": mape}
+
 # Scores closer than this are a tie, which the simpler model wins.
 TIE_TOLERANCE = 1e-6
 
@@ -46,12 +48,11 @@ def score_models(paired: DataFrame, models: Sequence[str] = tuple(MODELS), keys:
 
     def scorecard(model: str) -> Column:
         missing_days = F.count_if(F.col("real_data").isNotNull() & F.col(model).isNull())
-        scores = (F.when(missing_days == 0, score("real_data", model)).alias(score.__name__) for score in (rmse, mae, mape))
         return F.struct(
             F.lit(MODELS.get(model, model)).alias("model"),
             F.count("real_data").alias("days"),
             missing_days.alias("missing_days"),
-            *scores,
+            *(F.when(missing_days == 0, score("real_data", model)).alias(name) for name, score in SCORES.items()),
         )
 
     return paired.groupBy(*keys).agg(F.array(*map(scorecard, models)).alias("scores")).select(*keys, F.inline("scores"))
@@ -83,12 +84,13 @@ def running_errors(paired: DataFrame, model: str, keys: Sequence[str] = ()) -> D
 
 def forecast_by_model(paired: DataFrame) -> DataFrame:
     """One row per day and model, with the prediction beside the actual. A null prediction keeps its row."""
-    stacked = paired.withColumnsRenamed(MODELS).unpivot(["date", "real_data"], list(MODELS.values()), "model", "predicted")
+    named = paired.withColumnsRenamed(MODELS)
+    stacked = named.unpivot(["date", "real_data"], list(MODELS.values()), "model", "predicted")
     return stacked.select("date", "model", "predicted", "real_data")
 
 
 def forecast_overlay(history: DataFrame, paired: DataFrame, days: int = 30) -> DataFrame:
     """The last days of history, the forecasts and the actuals as one long table."""
-    past = last_n_days(history, days).select("date", F.lit("Historical").alias("series"), F.col("historical").alias("value"))
+    past = last_n_days(history, days).selectExpr("date", "'Historical' AS series", "historical AS value")
     lines = {**MODELS, "real_data": "Real_Data"}
     return past.unionByName(paired.withColumnsRenamed(lines).unpivot("date", list(lines.values()), "series", "value"))

@@ -14,12 +14,12 @@ LINE_KEY: schema.Schema = {"export_id": "bigint", "line_no": "int"}
 PARSED_TRIPS: schema.Schema = {**LINE_KEY, **schema.TRIP}
 REJECTS: schema.Schema = {**LINE_KEY, "reason": "string", "column_name": "string", "line_text": "string"}
 
-# The one accepted form of each type. The first group is the part that is converted.
+# The one accepted form of each type.
 FORMS = {
-    "int": r"(-?[0-9]+)(?:\.0+)?",
-    "bigint": r"(-?[0-9]+)(?:\.0+)?",
-    "double": r"(-?[0-9]+(?:\.[0-9]+)?)",
-    "timestamp_ntz": r"((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])",
+    "int": r"-?[0-9]+(\.0+)?",
+    "bigint": r"-?[0-9]+(\.0+)?",
+    "double": r"-?[0-9]+(\.[0-9]+)?",
+    "timestamp_ntz": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]",
 }
 # Spellings that stand for a missing number, in any case.
 NOT_A_NUMBER = ("nan", "inf", "-inf")
@@ -30,9 +30,8 @@ def read_export_lines(exports: DataFrame) -> DataFrame:
 
     The reason is the first that applies of 'missing_column', 'field_count' and 'bad_value'.
     """
-    texts = (f"{_text(index, kind)} AS {name}_text" for index, (name, kind) in enumerate(schema.TRIP.items()))
-    values = (F.expr(f"{_value(f'{name}_text', kind)} AS {name}") for name, kind in schema.TRIP.items())
-    unreadable = ", ".join(f"if({name} IS NULL AND {name}_text IS NOT NULL, '{name}', NULL)" for name in schema.TRIP)
+    texts = (f"get(texts, {index}) AS {name}_text" for index, name in enumerate(schema.TRIP))
+    unreadable = ", ".join(f"if({_unreadable(name)}, '{name}', NULL)" for name in schema.TRIP)
     reason = (
         F.when(F.col("missing_column").isNotNull(), "missing_column")
         .when(F.col("miscounted"), "field_count")
@@ -41,11 +40,15 @@ def read_export_lines(exports: DataFrame) -> DataFrame:
     return (
         _data_lines(exports)
         .withColumn("fields", F.split("line_text", ","))
+        .withColumn("texts", F.transform("positions", lambda position: F.trim(F.get("fields", position))))
         .selectExpr(*LINE_KEY, "line_text", "missing_column", "size(fields) != width AS miscounted", *texts)
-        .select("*", once_per_row(*values))
+        .selectExpr("*", *(f"{_value(name)} AS {name}" for name in schema.TRIP))
         .withColumn("bad_column", F.expr(f"if(miscounted, NULL, coalesce({unreadable}))"))
-        .withColumns({"reason": reason, "column_name": F.coalesce("missing_column", "bad_column")})
-        .select(*{**PARSED_TRIPS, **REJECTS})
+        .select(
+            *PARSED_TRIPS,
+            once_per_row(reason.alias("reason"), F.coalesce("missing_column", "bad_column").alias("column_name")),
+            "line_text",
+        )
     )
 
 
@@ -65,31 +68,31 @@ def _data_lines(exports: DataFrame) -> DataFrame:
     required = F.lit([name for name in schema.TRIP if name not in schema.DEFAULTS])
     positions = F.transform(F.lit(list(schema.TRIP)), lambda name: (F.array_position("names", name) - 1).cast("int"))
     files = (
-        exports.select("export_id", F.split("body", r"\r?\n").alias("lines"))
+        exports.select("export_id", F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n").alias("lines"))
         .withColumn("header", F.get("lines", 0))
         .withColumn("names", names)
-        .withColumns(
-            {"width": F.size("names"), "positions": positions, "missing_column": F.get(F.array_except(required, "names"), 0)}
-        )
+        .withColumns({"width": F.size("names"), "positions": positions})
+        .withColumn("missing_column", F.get(F.array_except(required, "names"), 0))
     )
     return (
-        files.select("*", F.posexplode("lines").alias("offset", "line_text"))
+        files.select("*", F.posexplode("lines").alias("line_index", "line_text"))
         .where("line_text NOT IN ('', header)")
-        .select("export_id", (F.col("offset") + 1).alias("line_no"), "line_text", "width", "positions", "missing_column")
+        .selectExpr("export_id", "line_index + 1 AS line_no", "line_text", "width", "positions", "missing_column")
         # Reading values costs far more than cutting lines, so a long file is spread over all tasks first.
         .repartition(*LINE_KEY)
     )
 
 
-def _text(index: int, kind: str) -> str:
-    """The trimmed field of a trip column; null if it is absent or stands for a missing value."""
-    field = f"trim(get(fields, positions[{index}]))"
-    missing = ("",) if kind in ("string", "timestamp_ntz") else ("", *NOT_A_NUMBER)
-    return f"if(lower({field}) IN ({', '.join(map(repr, missing))}), NULL, {field})"
+def _value(name: str) -> str:
+    """A trip column's text as a value, or null if it is empty or not in its type's form and range."""
+    text, kind = f"{name}_text", schema.TRIP[name]
+    if kind == "string":
+        return f"nullif({text}, '')"
+    convertible = f"substring_index({text}, '.', 1)" if kind in schema.INTEGER_TYPES else text
+    return rf"if({text} RLIKE r'\A{FORMS[kind]}\z', try_cast({convertible} AS {kind}), NULL)"
 
 
-def _value(text: str, kind: str) -> str:
-    """The text as a value of the type, or null if it isn't in that type's form or range."""
-    if kind not in FORMS:
-        return text
-    return rf"try_cast(nullif(regexp_extract({text}, r'\A{FORMS[kind]}\z', 1), '') AS {kind})"
+def _unreadable(name: str) -> str:
+    """Whether a trip column has no value although its text doesn't stand for a missing one."""
+    missing = ("", *NOT_A_NUMBER) if name in schema.NUMERIC_COLUMNS else ("",)
+    return f"{name} IS NULL AND lower({name}_text) NOT IN ({', '.join(map(repr, missing))})"

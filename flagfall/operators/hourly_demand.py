@@ -78,8 +78,7 @@ def _day_weights(daily: DataFrame, first_day: date, horizon: int) -> DataFrame:
         (level(~ordinary) / level(ordinary)).alias("on_holiday"),
     )
     # A day's level lies halfway between the same month last year and the latest weeks.
-    weight = F.expr(
-        "(by_month[month(date) - 1] + recent) / 2 * if(is_holiday = 1, on_holiday, 1) / greatest(weeks[weekday(date)], 1)"
-    )
+    season = F.expr("(by_month[month(date) - 1] + recent) / 2")
+    weight = season * F.expr("if(is_holiday = 1, on_holiday, 1) / greatest(weeks[weekday(date)], 1)")
     ahead = mark_holidays(future_dates(history, horizon))
     return ahead.select("date", F.weekday("date").alias("dow"), weight.alias("weight"))

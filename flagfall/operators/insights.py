@@ -26,7 +26,11 @@ def revenue_gap_by_month(daily: DataFrame) -> DataFrame:
     in_month = revenue_per_trip("month_money", "month_trips")
     in_year = revenue_per_trip(F.sum("month_money").over(year), F.sum("month_trips").over(year))
     return months.select(
-        "month", "days", in_month.alias("revenue_per_trip"), (percent(in_month, in_year) - 100).alias("gap_pct"), "correlation"
+        "month",
+        "days",
+        in_month.alias("revenue_per_trip"),
+        (percent(in_month, in_year) - 100).alias("gap_pct"),
+        "correlation",
     )
 
 
@@ -37,7 +41,7 @@ def holiday_dips(daily: DataFrame, holidays: DataFrame) -> DataFrame:
         daily.select("date", "trips", "total_money", F.lit(False).alias("holiday"))
         .union(holidays.select("date", F.lit(0), F.lit(0.0), F.lit(True)))
         .groupBy("date")
-        .agg(F.sum("trips").alias("trips"), F.sum("total_money").alias("total_money"), F.max("holiday").alias("holiday"))
+        .agg(*(F.sum(name).alias(name) for name in ("trips", "total_money")), F.max("holiday").alias("holiday"))
     )
 
     def usual(measure: str) -> Column:

@@ -1,6 +1,7 @@
 """Trip volume, revenue, duration, speed and distance at any grain. The input is clean trips."""
 
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +9,8 @@ from pyspark.sql import functions as F
 from flagfall.functions.calendar import CALENDAR_KEYS, month_start, month_text
 from flagfall.functions.labels import WEEKDAYS, decode_labels
 from flagfall.functions.numeric import percent
-from flagfall.operators.joins import join_groups
 from flagfall.operators.percentiles import exact_percentiles
-from flagfall.schema import PICKUP
+from flagfall.schema import INTEGER_TYPES, PICKUP
 from flagfall.session import checkpointed
 
 TOTALS = {
@@ -51,6 +51,18 @@ MEASURES = (
 MERGED_MEASURES = (*TOTALS, "duration_p50", "duration_p95", "duration_mean", "speed_p50", "speed_mean", "distance_p50")
 SERIES_MEASURES = ("trips", "speed_mean", "total_money", "distance_sum")
 
+# The published tables, and the keys by which each one's measures are taken.
+GRAINS = {
+    "kpi_daily": ("date",),
+    "kpi_weekly": ("month", "week_start"),
+    "kpi_monthly": ("month",),
+    "kpi_hourly": ("month", "dow", "hour"),
+    "kpi_monthly_pickup": ("month", "pulocationid"),
+    "kpi_monthly_dropoff": ("month", "dolocationid"),
+    "kpi_monthly_payment_type": ("month", "payment_type"),
+}
+TABLES = (*GRAINS, "kpi_hourly_timeseries")
+
 # All that the measures and the calendar keys read of a trip.
 MEASURED_COLUMNS = (PICKUP, "trip_duration", "avg_speed", "trip_distance", "total_amount", "passenger_count")
 
@@ -66,22 +78,43 @@ def kpi_by(trips: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEAS
     Without percentiles this is one lazy aggregation. With them, ``trips`` is read several times
     and the result is computed at once; see ``exact_percentiles``.
     """
-    trips = calendar_keys(trips, keys)
-    if "month" in keys:
-        # Months are grouped as dates, and put into words once per group instead of once per trip.
-        trips = trips.withColumn("month", month_start(PICKUP))
-    formulas = {name: formula for name, formula in (TOTALS | MEANS).items() if name in ("trips", *measures)}
-    kpi = trips.groupBy(*keys).agg(*(F.expr(f"{formula} AS {name}") for name, formula in formulas.items()))
-    percentiles = {name: PERCENTILES[name] for name in measures if name in PERCENTILES}
-    if percentiles:
-        kpi = join_groups(kpi, exact_percentiles(trips, keys, percentiles), keys, "left")
-        kpi = checkpointed(kpi.select(*keys, *measures))
-    return kpi.select(*(month_text(key).alias(key) if key == "month" else key for key in keys), *measures)
+    return _with_month_text(_measure(_with_keys(trips, keys), keys, measures))
+
 
+def kpi_at_grains(trips: DataFrame, grains: Sequence[Sequence[str]]) -> list[DataFrame]:
+    """``kpi_by`` for several lists of keys, with each pass over the trips shared by all of them.
 
-def kpi_across_months(trips: DataFrame, keys: Sequence[str], measures: Sequence[str] = MERGED_MEASURES) -> DataFrame:
-    """Measures taken per month and group, then merged: totals are added, all others averaged unweighted."""
-    monthly = kpi_by(trips, ["month", *keys], measures)
+    Keys must be dates, months or whole numbers. They travel as numbers in a few common slots, which
+    keeps the rows much narrower than grouping sets with a column for every key of every grain.
+    """
+    keyed = _with_keys(trips, [key for keys in grains for key in keys])
+    types = {key: kind for key, kind in keyed.dtypes if any(key in keys for keys in grains)}
+    if not set(types.values()) <= {"date", *INTEGER_TYPES}:
+        raise ValueError(f"Grains that share passes need dates or whole numbers as keys, not {types}.")
+
+    numbers = {key: f"unix_date(`{key}`)" if kind == "date" else f"`{key}`" for key, kind in types.items()}
+
+    def packed(slot: int) -> str:
+        cases = (f"WHEN {grain} THEN {numbers[keys[slot]]}" for grain, keys in enumerate(grains) if slot < len(keys))
+        return f"CASE grain {' '.join(cases)} ELSE 0 END"
+
+    def unpacked(slot: int, key: str) -> str:
+        value = f"date_from_unix_date(int(slot_{slot}))" if types[key] == "date" else f"slot_{slot}"
+        return f"cast({value} AS {types[key]}) AS `{key}`"
+
+    slots = {f"slot_{slot}": F.expr(packed(slot)) for slot in range(max(map(len, grains)))}
+    stacked = keyed.withColumn("grain", F.explode(F.lit(list(range(len(grains)))))).withColumns(slots)
+    measured = _measure(stacked, ["grain", *slots], MEASURES)
+    return [
+        _with_month_text(measured.where(f"grain = {grain}").selectExpr(*starmap(unpacked, enumerate(keys)), *MEASURES))
+        for grain, keys in enumerate(grains)
+    ]
+
+
+def merge_months(monthly: DataFrame) -> DataFrame:
+    """Drop ``month`` from the keys of a KPI table: totals are added, all other measures averaged unweighted."""
+    keys = [name for name in monthly.columns if name not in ("month", *MEASURES)]
+    measures = [name for name in MERGED_MEASURES if name in monthly.columns]
     return monthly.groupBy(*keys).agg(*((F.sum if name in TOTALS else F.avg)(name).alias(name) for name in measures))
 
 
@@ -98,14 +131,12 @@ def kpi_daily(trips: DataFrame) -> DataFrame:
 
 def kpi_weekly(trips: DataFrame, pooled: bool = False) -> DataFrame:
     """KPIs per week from Monday. A week in two months averages its two pieces, unless ``pooled``."""
-    return share_of_year((kpi_by if pooled else kpi_across_months)(trips, ["week_start"]))
+    return share_of_year(kpi_by(trips, ["week_start"]) if pooled else merge_months(kpi_by(trips, GRAINS["kpi_weekly"])))
 
 
 def kpi_hourly(trips: DataFrame, pooled: bool = False) -> DataFrame:
     """KPIs per weekday and hour: monthly figures averaged and the ``day`` named, or ``pooled`` over the year."""
-    if pooled:
-        return share_of_year(kpi_by(trips, ["dow", "hour"]))
-    return share_of_year(kpi_across_months(trips, ["dow", "hour"]).withColumn("day", decode_labels("dow", WEEKDAYS)))
+    return share_of_year(kpi_by(trips, ["dow", "hour"]) if pooled else _week_slots(kpi_by(trips, GRAINS["kpi_hourly"])))
 
 
 def kpi_monthly(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -121,3 +152,37 @@ def kpi_routes(trips: DataFrame) -> DataFrame:
 def kpi_hourly_timeseries(trips: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Trips, speed, revenue and distance per series, date and hour. Empty hours are absent."""
     return kpi_by(trips, [*keys, "date", "hour"], SERIES_MEASURES)
+
+
+def kpi_tables(trips: DataFrame) -> dict[str, DataFrame]:
+    """The eight published tables by name. Together they read the trips only once more than one of them does."""
+    tables = dict(zip(GRAINS, kpi_at_grains(trips, list(GRAINS.values()))))
+    tables["kpi_weekly"] = merge_months(tables["kpi_weekly"])
+    tables["kpi_hourly"] = _week_slots(tables["kpi_hourly"])
+    shares = {name: share_of_year(table) for name, table in tables.items()}
+    return {**shares, "kpi_hourly_timeseries": kpi_hourly_timeseries(trips)}
+
+
+def _with_keys(trips: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Trips with their calendar keys. Months stay dates, to be put into words once per group, not per trip."""
+    keyed = calendar_keys(trips, keys)
+    return keyed.withColumn("month", month_start(PICKUP)) if "month" in keys else keyed
+
+
+def _with_month_text(kpi: DataFrame) -> DataFrame:
+    return kpi.withColumn("month", month_text("month")) if "month" in kpi.columns else kpi
+
+
+def _measure(keyed: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    formulas = {name: formula for name, formula in (TOTALS | MEANS).items() if name in ("trips", *measures)}
+    kpi = keyed.groupBy(*keys).agg(*(F.expr(f"{formula} AS {name}") for name, formula in formulas.items()))
+    percentiles = {name: PERCENTILES[name] for name in measures if name in PERCENTILES}
+    if not percentiles:
+        return kpi.select(*keys, *measures)
+    # Each group has one row in either table. Stacking and merging them also works without any key.
+    both = kpi.unionByName(exact_percentiles(keyed, keys, percentiles), allowMissingColumns=True)
+    return checkpointed(both.groupBy(*keys).agg(*(F.expr(f"max({name}) AS {name}") for name in measures)))
+
+
+def _week_slots(monthly: DataFrame) -> DataFrame:
+    return merge_months(monthly).withColumn("day", decode_labels("dow", WEEKDAYS))

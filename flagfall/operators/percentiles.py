@@ -13,11 +13,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.operators.joins import broadcast_if_small, join_groups
+from flagfall.operators.joins import MAX_BROADCAST_ROWS, join_groups
 from flagfall.session import checkpointed
 
-# A band is about 6% wide: few enough to count cheaply, narrow enough to rule out most values.
-BANDS_PER_LOG_UNIT = 16
+# Bands are equal steps in the fourth root of a value, about 5% wide for trip measures: few enough to
+# count cheaply, narrow enough to rule out most values. Their width affects only speed.
+BANDS_PER_UNIT = 48
+LAST_BAND = 4096
 SLICES_PER_SPAN = 1024
 MAX_SORTED_VALUES = 5_000_000
 
@@ -52,9 +54,8 @@ def exact_percentiles(
         span_count, crowded = spans.selectExpr(
             "count(*)", f"any(size > {max_sorted_values} AND low < high)"
         ).first()
-        inside = join_groups(values, broadcast_if_small(spans, span_count), [*group, "measure", "band"])
         part = F.width_bucket("value", "low", "high", SLICES_PER_SPAN) if crowded else F.col("value")
-        spans = _count_parts(inside.where("value BETWEEN low AND high"), group, part).where(holds_target)
+        spans = _count_parts(_inside(values, spans, span_count, group), group, part).where(holds_target)
 
     percentiles = spans.groupBy(*group).agg(*(_interpolate(*target).alias(name) for name, target in targets.items()))
     return percentiles.toDF(*keys, *wanted)
@@ -62,17 +63,28 @@ def exact_percentiles(
 
 def _banded_values(table: DataFrame, keys: Mapping[str, str], columns: Sequence[str]) -> DataFrame:
     """One row per finite ``value``, with its column's position as ``measure`` and its ``band``."""
-    stacked = ", ".join(f"{measure}, double(`{column}`)" for measure, column in enumerate(columns))
+    listed = ", ".join(f"double(`{column}`)" for column in columns)
+    band = f"int(signum(value) * least(sqrt(sqrt(abs(value))) * {BANDS_PER_UNIT}, {LAST_BAND}))"
     return (
         table.selectExpr(
-            *(f"`{key}` AS {alias}" for key, alias in keys.items()),
-            f"stack({len(columns)}, {stacked}) AS (measure, value)",
+            *(f"`{key}` AS {alias}" for key, alias in keys.items()), f"posexplode(array({listed})) AS (measure, value)"
         )
         .where("abs(value) < double('inf')")
-        .withColumn("band", F.expr(f"int(signum(value) * log1p(abs(value)) * {BANDS_PER_LOG_UNIT})"))
+        .withColumn("band", F.expr(band))
     )
 
 
+def _inside(values: DataFrame, spans: DataFrame, span_count: int, group: Sequence[str]) -> DataFrame:
+    """The values that lie in a span, each with that span's columns."""
+    band = [*group, "measure", "band"]
+    if span_count <= MAX_BROADCAST_ROWS:
+        # Looking up one number is several times faster than looking up all keys, and rules out nearly as much.
+        hashed = F.xxhash64(*band).alias("hashed")
+        values = values.select("*", hashed).join(F.broadcast(spans.select(hashed)), "hashed", "left_semi")
+        spans = F.broadcast(spans)
+    return join_groups(values, spans, band).where("value BETWEEN low AND high")
+
+
 def _count_bands(values: DataFrame, group: Sequence[str]) -> DataFrame:
     """Each band as a span: ``size`` values from ``low`` to ``high``, after ``below`` of ``total``."""
     rising = Window.partitionBy(*group, "measure").orderBy("band")

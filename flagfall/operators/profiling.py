@@ -46,7 +46,8 @@ def source_file_shape(raw: DataFrame) -> DataFrame:
     )
 
     def rows_where(comparison: str) -> str:
-        return f"sum(if(pickup_month {comparison} date(source_month), trips, 0)) FILTER (WHERE source_month IS NOT NULL)"
+        outside = f"pickup_month {comparison} date(source_month)"
+        return f"sum(if({outside}, trips, 0)) FILTER (WHERE source_month IS NOT NULL)"
 
     return (
         pickup_months.withColumn("source_month", source_month())
@@ -68,8 +69,7 @@ def preview(raw: DataFrame, rows: int = 5) -> DataFrame:
 
     Each task forwards only its own first rows of a file, so no file is gathered in one place.
     """
-    order = [PICKUP, *(name for name in schema.TRIP if name != PICKUP)]
-    by_time = Window.partitionBy("source_file").orderBy(*map(F.asc_nulls_last, order))
+    by_time = Window.partitionBy("source_file").orderBy(*map(F.asc_nulls_last, schema.PICKUP_FIRST))
     numbered = raw.select("source_file", F.row_number().over(by_time).alias("position"), *schema.TRIP)
     return numbered.where(F.col("position") <= rows)
 

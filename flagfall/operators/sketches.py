@@ -1,54 +1,64 @@
-"""Percentiles within a known rank error: in one pass, or from small daily summaries."""
+"""Percentiles within a known rank error, from KLL sketches: in one pass, or from small daily summaries."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.schema import PICKUP, Schema
+from flagfall.operators.kpi import PERCENTILES
+from flagfall.schema import PICKUP
 
-DAILY_SUMMARIES: Schema = {"date": "date", "trips": "bigint", "duration_sum": "double", "duration_sketch": "binary"}
+# At 99% confidence, the fine size misses a rank by under 0.025% of the rows and the small one by
+# under 0.35%. They take at most 300 kB and 25 kB, however many values they have seen.
+FINE_SKETCH = 12_000
+SMALL_SKETCH = 800
 
-# A KLL sketch of this size takes under 25 kB and misses a rank by about 0.35% at 99% confidence.
-SKETCH_SIZE = 800
+# Every task makes a sketch per group. They are merged in this many lots first, so that no single
+# task has to take in the sketches of all the others.
+MERGE_LOTS = 256
 
 
-def approx_kpi_percentiles(trips: DataFrame, keys: Sequence[str], rank_error: float = 0.001) -> DataFrame:
-    """The KPI percentiles per group in a single pass, each at most ``rank_error`` of the rows off."""
-    # Merging the tasks' summaries uses up some of the allowance, so each gets a quarter of it.
-    accuracy = round(4 / rank_error)
-    duration = F.percentile_approx("trip_duration", [0.5, 0.95], accuracy)
-    return trips.groupBy(*keys).agg(
-        F.count("*").alias("trips"),
-        duration[0].alias("duration_p50"),
-        duration[1].alias("duration_p95"),
-        F.percentile_approx("avg_speed", 0.5, accuracy).alias("speed_p50"),
-        F.percentile_approx("trip_distance", 0.5, accuracy).alias("distance_p50"),
-    )
+def summarise(table: DataFrame, keys: Sequence[str], columns: Sequence[str], size: int) -> DataFrame:
+    """Per group, its ``trips`` and for each column a ``<column>_sum`` and a ``<column>_sketch``."""
+    sums = (F.sum(column).alias(f"{column}_sum") for column in columns)
+    sketches = (F.kll_sketch_agg_double(column, size).alias(f"{column}_sketch") for column in columns)
+    lots = table.withColumn("lot", F.pmod(F.spark_partition_id(), F.lit(MERGE_LOTS))).groupBy(*keys, "lot")
+    return merge_summaries(lots.agg(F.count("*").alias("trips"), *sums, *sketches), keys, columns, size)
+
+
+def merge_summaries(summaries: DataFrame, keys: Sequence[str], columns: Sequence[str], size: int) -> DataFrame:
+    """Summaries rolled up to coarser groups, with the same error as if made from the rows."""
+    sums = (F.sum(name).alias(name) for name in ["trips", *(f"{column}_sum" for column in columns)])
+    sketches = (F.kll_merge_agg_double(f"{column}_sketch", size).alias(f"{column}_sketch") for column in columns)
+    return summaries.groupBy(*keys).agg(*sums, *sketches)
+
 
+def approx_kpi_percentiles(trips: DataFrame, keys: Sequence[str], size: int = FINE_SKETCH) -> DataFrame:
+    """The exact number of trips and estimates of the KPI percentiles per group, in a single pass."""
+    columns = sorted({column for column, _ in PERCENTILES.values()})
+    return summarise(trips, keys, columns, size).select(*keys, "trips", *map(_estimate, PERCENTILES))
 
-def daily_duration_summaries(trips: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:
+
+def daily_duration_summaries(trips: DataFrame, size: int = SMALL_SKETCH) -> DataFrame:
     """One small, mergeable summary of trip durations per pickup date."""
-    return trips.groupBy(F.to_date(PICKUP).alias("date")).agg(
-        F.count("*").alias("trips"),
-        F.sum("trip_duration").alias("duration_sum"),
-        F.kll_sketch_agg_double("trip_duration", sketch_size).alias("duration_sketch"),
-    )
+    return summarise(trips.withColumn("date", F.to_date(PICKUP)), ["date"], ["trip_duration"], size)
 
 
 def merge_duration_summaries(
-    summaries: DataFrame, grains: Sequence[str] = ("week", "month", "year"), sketch_size: int = SKETCH_SIZE
+    summaries: DataFrame, grains: Sequence[str] = ("week", "month", "year"), size: int = SMALL_SKETCH
 ) -> DataFrame:
     """Pooled duration statistics per grain and period, from the daily summaries alone."""
     periods = (F.struct(F.lit(grain).alias("grain"), F.trunc("date", grain).alias("period_start")) for grain in grains)
-    sketch = F.kll_merge_agg_double("duration_sketch", sketch_size)
-    return (
-        summaries.select("*", F.inline(F.array(*periods)))
-        .groupBy("grain", "period_start")
-        .agg(
-            F.sum("trips").alias("trips"),
-            (F.sum("duration_sum") / F.sum("trips")).alias("duration_mean"),
-            F.kll_sketch_get_quantile_double(sketch, F.lit(0.5)).alias("duration_p50"),
-            F.kll_sketch_get_quantile_double(sketch, F.lit(0.95)).alias("duration_p95"),
-        )
+    keyed, period = summaries.select("*", F.inline(F.array(*periods))), ["grain", "period_start"]
+    return merge_summaries(keyed, period, ["trip_duration"], size).select(
+        *period,
+        "trips",
+        (F.col("trip_duration_sum") / F.col("trips")).alias("duration_mean"),
+        _estimate("duration_p50"),
+        _estimate("duration_p95"),
     )
+
+
+def _estimate(percentile: str) -> Column:
+    column, share = PERCENTILES[percentile]
+    return F.kll_sketch_get_quantile_double(f"{column}_sketch", F.lit(share)).alias(percentile)

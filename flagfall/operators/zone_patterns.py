@@ -10,9 +10,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from flagfall.operators.kpi import kpi_by
+from flagfall.schema import Schema, ddl
 from flagfall.session import send_with_tasks
 
 HOURS = 24
+FLOW_SHARES: Schema = {"locationid": "bigint", "trips_out": "bigint", "trips_in": "bigint", "flow_share": "double"}
+CLUSTERS: Schema = {"pulocationid": "bigint", "trips": "bigint", "cluster": "int", "distance": "double"}
 
 
 def zone_flow_rank(trips: DataFrame, follow: float = 0.85) -> DataFrame:
@@ -32,12 +35,10 @@ def zone_flow_rank(trips: DataFrame, follow: float = 0.85) -> DataFrame:
         # Random moves add the same to every zone, so they only set the scale of the solution.
         moves = flows / np.maximum(leaving, 1)[:, None]
         visits = np.linalg.solve(np.eye(len(zones)) - follow * moves.T, np.ones(len(zones)))
-        return pd.DataFrame(
-            {"locationid": zones, "trips_out": leaving, "trips_in": flows.sum(axis=0), "flow_share": visits / visits.sum()}
-        )
+        return pd.DataFrame(dict(zip(FLOW_SHARES, [zones, leaving, flows.sum(axis=0), visits / visits.sum()])))
 
     routes = kpi_by(trips, ["pulocationid", "dolocationid"], ["trips"])
-    return routes.groupBy().applyInPandas(stationary, "locationid bigint, trips_out bigint, trips_in bigint, flow_share double")
+    return routes.groupBy().applyInPandas(stationary, ddl(FLOW_SHARES))
 
 
 def zone_profile_clusters(trips: DataFrame, clusters: int = 4) -> DataFrame:
@@ -54,12 +55,9 @@ def zone_profile_clusters(trips: DataFrame, clusters: int = 4) -> DataFrame:
         totals = counts.sum(axis=1)
         busiest_part = np.argmax([part.sum(axis=1) for part in np.array_split(counts, clusters, axis=1)], axis=0)
         labels, distances = _weighted_k_means(counts / totals[:, None], totals, busiest_part, clusters)
-        return pd.DataFrame(
-            {"pulocationid": table.index, "trips": totals, "cluster": pd.factorize(labels)[0] + 1, "distance": distances}
-        )
+        return pd.DataFrame(dict(zip(CLUSTERS, [table.index, totals, pd.factorize(labels)[0] + 1, distances])))
 
-    hours = kpi_by(trips, ["pulocationid", "hour"], ["trips"])
-    return hours.groupBy().applyInPandas(group, "pulocationid bigint, trips bigint, cluster int, distance double")
+    return kpi_by(trips, ["pulocationid", "hour"], ["trips"]).groupBy().applyInPandas(group, ddl(CLUSTERS))
 
 
 def _weighted_k_means(

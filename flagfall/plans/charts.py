@@ -90,8 +90,8 @@ def top_zones(spark: SparkSession, data_dir: str, year: int = YEAR, count: int =
 
 def speed_by_hour(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The congestion index: typical speed for each hour of the day."""
-    hourly = kpi.kpi_across_months(year_trips(spark, data_dir, year), ["dow", "hour"], ["speed_mean"])
-    return charts.speed_by_hour(hourly)
+    monthly = kpi.kpi_by(year_trips(spark, data_dir, year), kpi.GRAINS["kpi_hourly"], ["speed_mean"])
+    return charts.speed_by_hour(kpi.merge_months(monthly))
 
 
 def week_profile(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
@@ -127,7 +127,8 @@ def approx_trip_distance_density(spark: SparkSession, data_dir: str, year: int =
 def duration_band(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The weekly band from median to 95th-percentile trip duration."""
     with cached(year_trips(spark, data_dir, year).select(PICKUP, "trip_duration")) as trips:
-        return charts.duration_band(kpi.kpi_across_months(trips, ["week_start"], ["duration_p50", "duration_p95"]))
+        pieces = kpi.kpi_by(trips, kpi.GRAINS["kpi_weekly"], ["duration_p50", "duration_p95"])
+    return charts.duration_band(kpi.merge_months(pieces))
 
 
 def _totals(spark: SparkSession, data_dir: str, year: int, keys: Sequence[str]) -> DataFrame:

@@ -13,25 +13,13 @@ from flagfall.plans.inputs import YEAR, listed_zones, year_trips
 from flagfall.plans.outputs import REPORTS, OutputFolder
 from flagfall.session import cached, side_by_side
 
-# The published KPI tables, and how each is built from clean trips.
-KPI_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "kpi_daily": kpi.kpi_daily,
-    "kpi_weekly": kpi.kpi_weekly,
-    "kpi_monthly": kpi.kpi_monthly,
-    "kpi_hourly": kpi.kpi_hourly,
-    "kpi_monthly_pickup": partial(kpi.kpi_monthly, by=["pulocationid"]),
-    "kpi_monthly_dropoff": partial(kpi.kpi_monthly, by=["dolocationid"]),
-    "kpi_monthly_payment_type": partial(kpi.kpi_monthly, by=["payment_type"]),
-    "kpi_hourly_timeseries": kpi.kpi_hourly_timeseries,
-}
-
-
-def publish_kpi_tables(out: OutputFolder, names: Sequence[str] = tuple(KPI_TABLES)) -> None:
+
+def publish_kpi_tables(out: OutputFolder, names: Sequence[str] = kpi.TABLES) -> None:
     """Publish KPI tables from the year's stored clean trips, of which there must be some."""
     if not out.has_clean_trips():
         raise MissingInputError(f"{out.clean_table.path} has no clean trips of {out.year}. Clean the year first.")
-    trips = out.clean_trips()
-    side_by_side(out.spark, lambda name: out.publish(name, KPI_TABLES[name](trips)), names)
+    tables = kpi.kpi_tables(out.clean_trips())
+    side_by_side(out.spark, lambda name: out.publish(name, tables[name]), names)
 
 
 def kpi_tables(spark: SparkSession, data_dir: str, year: int = YEAR, output_dir: str | None = None) -> DataFrame:
@@ -41,7 +29,7 @@ def kpi_tables(spark: SparkSession, data_dir: str, year: int = YEAR, output_dir:
     publish_kpi_tables(out)
     keyed = (
         out.report(name).withColumns({"kpi_table": F.lit(name), "row_key": F.concat_ws("|", *REPORTS[name].order_by)})
-        for name in KPI_TABLES
+        for name in kpi.TABLES
     )
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), keyed)
     return stacked.select("kpi_table", "row_key", *kpi.MEASURES, "trip_pct", "money_pct")

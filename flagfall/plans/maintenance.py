@@ -13,8 +13,9 @@ from flagfall.plans.inputs import YEAR, year_raw_trips, year_trips
 from flagfall.plans.outputs import OutputFolder
 from flagfall.schema import PICKUP
 from flagfall.session import checkpointed
+from flagfall.sources.clean_table import CleanTable
 from flagfall.sources.forecast_table import ForecastTable
-from flagfall.sources.tables import read_filed_forecasts, read_late_trips, read_raw_trips, read_reissued_trips
+from flagfall.sources.tables import read_filed_forecasts, read_late_trips, read_reissued_trips
 
 FIRST_ISSUE = 1
 
@@ -52,22 +53,17 @@ def cleaning_progress(out: OutputFolder) -> DataFrame:
     return months.select("source_month", "raw_rows", F.col("trips").alias("clean_rows"), "total_money", "run_no")
 
 
-def apply_reissues(reissued: DataFrame, out: OutputFolder) -> None:
-    """Replace each month by its highest issue with valid trips, unless a later issue is already in force."""
+def apply_reissues(reissued: DataFrame, table: CleanTable) -> None:
+    """Replace each month by its highest issue with valid trips, unless that or a later one is in force.
+
+    An issue is a whole month, so late trips merged into the month before have to be merged again.
+    """
     valid = valid_trips(prepare_trips(reissued, keep=["issue_no"]))
-    ledger, in_force = out.ledger("issues"), issues_in_force(out)
     usable = revisions.highest_issues(valid)
-    newer = {month: issue_no for month, issue_no in usable.items() if month not in in_force or issue_no > in_force[month]}
+    in_force = table.issues(list(usable))
+    newer = {month: issue for month, issue in usable.items() if month not in in_force or issue > in_force[month]}
     if newer:
-        out.clean_table.replace_months(dedupe_trips(revisions.of_issues(valid, newer)))
-    for month, issue_no in newer.items():
-        ledger.record(f"{month}_{issue_no}", source_month=month, issue_no=issue_no)
-
-
-def issues_in_force(out: OutputFolder) -> dict[str, int]:
-    """The issue that the clean table holds for each month that has been replaced."""
-    applied = sorted((entry["source_month"], entry["issue_no"]) for entry in out.ledger("issues").entries().values())
-    return dict(applied)
+        table.replace_months(dedupe_trips(revisions.of_issues(valid, newer), within=["issue_no"]))
 
 
 def replace_reissued_months(
@@ -75,9 +71,9 @@ def replace_reissued_months(
 ) -> DataFrame:
     """Replace the months that were published again. Returns each date's issue, trips and revenue afterwards."""
     out = _with_clean_table(spark, data_dir, year, output_dir)
-    apply_reissues(read_reissued_trips(spark, data_dir, months_of(year)), out)
+    apply_reissues(read_reissued_trips(spark, data_dir, months_of(year)), out.clean_table)
     days = kpi.kpi_by(out.clean_trips(), ["date", "source_month"], ["trips", "total_money"])
-    issue_no = F.coalesce(revisions.issue_of_month(issues_in_force(out)), F.lit(FIRST_ISSUE))
+    issue_no = F.coalesce(revisions.issue_of_month(out.clean_table.issues(months_of(year))), F.lit(FIRST_ISSUE))
     return days.select("date", "source_month", issue_no.alias("issue_no"), "trips", "total_money")
 
 

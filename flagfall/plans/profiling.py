@@ -8,6 +8,7 @@ from flagfall.operators.rules import STRICT
 from flagfall.operators.sampling import exact_sample
 from flagfall.plans.inputs import dated_raw_trips
 from flagfall.schema import PICKUP
+from flagfall.session import cached
 from flagfall.sources.tables import read_raw_trips
 
 
@@ -34,4 +35,5 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_valid_trips(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 0) -> DataFrame:
     """An exact share of each month's strictly valid trips, at random, to plot amount against time."""
     valid = valid_trips(prepare_trips(read_raw_trips(spark, data_dir), STRICT), STRICT)
-    return exact_sample(valid.select("source_month", PICKUP, "total_amount"), ["source_month"], fraction, seed)
+    with cached(valid.select("source_month", PICKUP, "total_amount")) as population:
+        return exact_sample(population, ["source_month"], fraction, seed)

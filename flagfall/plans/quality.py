@@ -75,3 +75,13 @@ def vendor_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_reconciliation(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Billed totals against the sum of their charges, which no quality rule checks, by month and vendor."""
     return audit.fare_reconciliation(year_trips(spark, data_dir, year))
+
+
+def refund_impact(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """How much of each month's clean revenue was paid back by refund rows, which cleaning drops."""
+    return audit.refund_impact(cleaning.prepare_trips(year_raw_trips(spark, data_dir, year)))
+
+
+def misfiled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sound trips that cleaning drops for lying in another month's file, and how many are lost that way."""
+    return audit.misfiled_trips(prepare_trips(spark, data_dir))

@@ -146,3 +146,30 @@ FROM (
 )
 GROUP BY ALL
 """
+
+_RIDE = "source_month, vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid"
+REFUND_IMPACT = f"""
+WITH sales AS (
+    SELECT {_RIDE}, total_amount AS amount, row_number() OVER (PARTITION BY {_RIDE}, total_amount) AS turn, 1 AS sold
+    FROM ({CLEAN_TRIPS})
+), paybacks AS (
+    SELECT {_RIDE}, -total_amount AS amount, row_number() OVER (PARTITION BY {_RIDE}, total_amount) AS turn, 1 AS paid
+    FROM (SELECT DISTINCT * FROM ({PREPARE_TRIPS}) WHERE source_month LIKE '2019-%' AND total_amount < 0)
+)
+SELECT source_month AS month, count(sold) AS trips, count(paid) AS refunds, count(sold * paid) AS refunded_trips,
+    coalesce(sum(amount * sold), 0) AS total_money, coalesce(sum(amount * sold * paid), 0) AS refunded_money,
+    100 * refunded_money / nullif(total_money, 0) AS refunded_pct
+FROM sales FULL JOIN paybacks USING ({_RIDE}, amount, turn)
+GROUP BY 1
+"""
+
+MISFILED_TRIPS = f"""
+WITH strays AS (
+    SELECT DISTINCT * FROM ({PREPARE_TRIPS})
+    WHERE {" AND ".join(f"({rule}) = {name != 'qa_timedate'}" for name, rule in STANDARD_RULES.items())}
+), at_home AS (SELECT * EXCLUDE source_month, true AS held FROM ({distinct_valid("raw_trips", "%")}))
+SELECT source_month, strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month, count(*) AS trips,
+    count(*) - count(held) AS lost_trips, coalesce(sum(total_amount) FILTER (held IS NULL), 0) AS lost_money
+FROM strays NATURAL LEFT JOIN at_home
+GROUP BY ALL
+"""

@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flagfall.errors import MissingInputError
 from flagfall.functions.calendar import months_of
-from flagfall.operators import evaluation
-from flagfall.operators.forecasting import forecast_all
+from flagfall.operators import arima, evaluation
+from flagfall.operators.cleaning import clean_trips
+from flagfall.operators.forecasting import arima_forecast, forecast_all
 from flagfall.operators.revisions import latest_filings
 from flagfall.operators.series import HORIZON, cut_at_month_ends
 from flagfall.plans.inputs import BY_ZONE, HOLD_OUT_MONTHS, YEAR, hold_out_raw_trips, year_history
@@ -65,6 +67,22 @@ def forecast_overlay(spark: SparkSession, data_dir: str, year: int = YEAR, days:
     return evaluation.forecast_overlay(history, paired, days)
 
 
+def arima_bias_scorecard(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """Whether the ARIMA forecast's bias correction earns its keep, on raw and on clean hold-out counts.
+
+    The published correction lifts a busy series by several percent. The model learns clean counts but
+    is scored on raw ones, which are higher too, so one bias can hide behind the other.
+    """
+    variants, raw = arima.back_transforms(), hold_out_raw_trips(spark, data_dir, year)
+    forecast = arima_forecast(year_history(spark, data_dir, year)).withColumns(variants).select("date", *variants)
+    on_raw, on_clean = (
+        evaluation.daily_actuals(trips).withColumn("actuals", F.lit(name))
+        for name, trips in {"raw": raw, "clean": clean_trips(raw)}.items()
+    )
+    paired = evaluation.attach_actuals(forecast, on_raw.unionByName(on_clean))
+    return evaluation.score_models(paired, list(variants), ["actuals"]).withColumnRenamed("model", "correction")
+
+
 def zone_model_scorecard(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The replay and regression forecasts of every pickup zone scored on the hold-out, the better one marked."""
     history = checkpointed(year_history(spark, data_dir, year, BY_ZONE))

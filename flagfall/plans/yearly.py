@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.errors import MissingInputError
+from flagfall.operators import kpi
 from flagfall.plans.anomalies import publish_anomaly_report
 from flagfall.plans.forecasts import publish_forecasts
 from flagfall.plans.inputs import YEAR
-from flagfall.plans.kpis import KPI_TABLES, publish_kpi_tables
+from flagfall.plans.kpis import publish_kpi_tables
 from flagfall.plans.outputs import OutputFolder
 from flagfall.plans.quality import clean_and_audit
 from flagfall.plans.scoring import publish_scores
@@ -27,14 +28,16 @@ class Stage:
 
 STAGES = {
     "clean": Stage(clean_and_audit, ["clean_trips", "qa_summary"]),
-    "aggregate": Stage(lambda _, out: publish_kpi_tables(out), list(KPI_TABLES)),
+    "aggregate": Stage(lambda _, out: publish_kpi_tables(out), kpi.TABLES),
     "anomalies": Stage(lambda _, out: publish_anomaly_report(out), ["anomaly_report"]),
     "forecast": Stage(lambda _, out: publish_forecasts(out), ["forecast_history", "demand_forecast"]),
     "score": Stage(publish_scores, ["forecast_by_model", "model_scorecard"]),
 }
 
 
-def run_year(spark: SparkSession, year: int, data_dir: str, output_dir: str, stop_after: str | None = None) -> list[str]:
+def run_year(
+    spark: SparkSession, year: int, data_dir: str, output_dir: str, stop_after: str | None = None
+) -> list[str]:
     """Run the stages that ``output_dir`` has no record of, up to ``stop_after``, and return their names."""
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"There is no stage {stop_after!r}; the stages are {', '.join(STAGES)}.")

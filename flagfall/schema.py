@@ -56,6 +56,9 @@ CHARGES = (
 LAST_CITY_ZONE = 263
 LAST_ZONE = 265
 
+# The trip columns in an order that sorts quickly, because the first one nearly always decides.
+PICKUP_FIRST = (PICKUP, *(name for name in TRIP if name != PICKUP))
+
 INTEGER_TYPES = ("int", "bigint")
 NUMERIC_COLUMNS = tuple(name for name, kind in TRIP.items() if kind in (*INTEGER_TYPES, "double"))
 

@@ -70,10 +70,26 @@ def checkpointed(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a SQL setting for the length of a block, and then put the caller's value back."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Cache a table for the length of a block. Lost partitions are recomputed from its lineage."""
-    table.persist()
+    # By default a cached table keeps every shuffle partition, however small, and so does each pass over it.
+    with setting(table.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        table.persist()
     try:
         yield table
     finally:

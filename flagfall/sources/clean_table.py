@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flagfall import schema
 from flagfall.operators.cleaning import dedupe_trips
+from flagfall.operators.revisions import highest_issues
 from flagfall.schema import PICKUP
 from flagfall.sources import filesystem
 
@@ -15,7 +16,8 @@ from flagfall.sources import filesystem
 MAX_BROADCAST_FINGERPRINTS = 2_000_000
 
 _PARTITION = "source_month="
-_STORED = {**schema.CLEAN_TRIPS, "load_id": "string"}
+# Two more columns tell where a trip came from. Being in the same files, they can't get out of step with it.
+_STORED = {**schema.CLEAN_TRIPS, "issue_no": "int", "load_id": "string"}
 
 
 @dataclass(frozen=True)
@@ -34,10 +36,13 @@ class CleanTable:
         """The stored trips, of all or of the given months."""
         return self._scan(months).select(*schema.CLEAN_TRIPS)
 
+    def issues(self, months: Sequence[str]) -> dict[str, int]:
+        """The issue in force for those of the months that were stored from a reissue."""
+        return highest_issues(self._scan(months).where(F.col("issue_no").isNotNull()))
+
     def replace_months(self, trips: DataFrame) -> None:
-        """Replace in full the months that ``trips`` has rows for, and no others."""
-        writer = self._writer(trips.select(*schema.CLEAN_TRIPS)).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
+        """Replace in full the months that ``trips`` has rows for, and no others. An ``issue_no`` is kept."""
+        self._writer(trips).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def insert_new(self, valid: DataFrame, load_id: str) -> DataFrame:
         """Add, once each, the valid trips that the table doesn't hold yet. No stored file changes.
@@ -49,10 +54,9 @@ class CleanTable:
         if self.months():
             spans = valid.groupBy("source_month").agg(F.min(PICKUP), F.max(PICKUP), F.count("*")).collect()
             months = [span.source_month for span in spans]
-            # The pickup time goes first because it nearly decides the order of a sort-merge join.
-            identity = [PICKUP, "source_month", *(name for name in schema.TRIP if name != PICKUP)]
-            new = new.join(_possible_matches(self.read(months), valid, spans), identity, "left_anti")
-        self._writer(new.select(*schema.CLEAN_TRIPS, F.lit(load_id).alias("load_id"))).parquet(self.path, mode="append")
+            held = _possible_matches(self.read(months), valid, spans)
+            new = new.join(held, [*schema.PICKUP_FIRST, "source_month"], "left_anti")
+        self._writer(new.withColumn("load_id", F.lit(load_id))).parquet(self.path, mode="append")
         return self._scan(months).where(F.col("load_id") == load_id).select(*schema.CLEAN_TRIPS)
 
     def _scan(self, months: Sequence[str] | None) -> DataFrame:
@@ -64,8 +68,10 @@ class CleanTable:
 
     @staticmethod
     def _writer(trips: DataFrame) -> DataFrameWriter:
-        # Rebalancing merges small months and splits large ones, which gives files of even size.
-        return trips.hint("rebalance", "source_month").write.partitionBy("source_month")
+        # Without this every task would write a sliver of every month. Rebalancing merges small days and
+        # splits large ones, so files are of even size and their statistics let readers skip other days.
+        by_day = trips.withColumn("pickup_date", F.to_date(PICKUP)).hint("rebalance", "pickup_date")
+        return by_day.select(*(name for name in _STORED if name in trips.columns)).write.partitionBy("source_month")
 
 
 def _possible_matches(stored: DataFrame, incoming: DataFrame, spans: Sequence[Row]) -> DataFrame:

@@ -23,7 +23,12 @@ _NULL_ON_READ = chr(0xFDD0)
 
 
 def write_csv(table: DataFrame, path: str, order_by: Sequence[str]) -> None:
-    """Overwrite a CSV folder. A small table makes one part; a large one, several that follow on in order."""
+    """Write a CSV folder, over an earlier one but never over anything else.
+
+    A small table makes one part; a large one, several that follow on in order.
+    """
+    if not all(name.startswith(("part-", "_", ".")) for name in filesystem.list_names(table.sparkSession, path)):
+        raise FileExistsError(f"{path} holds something other than an earlier report, so it is not overwritten.")
     table.orderBy(*order_by).write.options(**_DIALECT).csv(path, mode="overwrite")
 
 

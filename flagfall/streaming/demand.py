@@ -1,13 +1,17 @@
 """Demand as it comes in: the hourly series, alerts on it, the busiest zones and the forecast's error."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from flagfall.functions.calendar import months_of
 from flagfall.operators import anomalies, evaluation, zones
 from flagfall.operators.cleaning import with_source_month
 from flagfall.operators.kpi import kpi_by, kpi_hourly_timeseries
 from flagfall.plans.outputs import REPORTS
+from flagfall.session import setting
 from flagfall.sources.snapshots import SnapshotTable
 from flagfall.streaming.base import RunningReport, StreamJob
 
@@ -78,7 +82,9 @@ class ForecastErrorStream(StreamJob):
 
     output_mode = "complete"
 
-    def __init__(self, spark: SparkSession, folder: str, months: list[str], forecast: DataFrame, model: str = "baseline"):
+    def __init__(
+        self, spark: SparkSession, folder: str, months: Sequence[str], forecast: DataFrame, model: str = "baseline"
+    ):
         super().__init__(spark, folder)
         self.months = months
         self.model = model
@@ -88,6 +94,11 @@ class ForecastErrorStream(StreamJob):
             spark, f"{folder}/errors", {"date": "date", model: "double", "real_data": "bigint", **running}
         )
 
+    def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
+        # Every state partition is committed in every batch, and a few dozen counts need only one.
+        with setting(self.spark, "spark.sql.shuffle.partitions", "1"):
+            return super().start(deliveries, every)
+
     def transform(self, deliveries: DataFrame) -> DataFrame:
         return evaluation.daily_actuals(with_source_month(deliveries, self.months))
 

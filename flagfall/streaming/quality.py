@@ -48,7 +48,7 @@ class QaSummaryStream(RunningReport):
 
 
 class LateArrivalStream(StreamJob):
-    """Per day of receipt, how many late rows came and how late, to judge how long a month stays open."""
+    """Per day of receipt, how many late rows came and how late, which shows how long a month stays open."""
 
     def transform(self, deliveries: DataFrame) -> DataFrame:
         trips = prepare_trips(with_source_month(deliveries), keep=["batch_id", "received_at"])

@@ -8,11 +8,13 @@ import pandas as pd
 from pandas.tseries.holiday import USFederalHolidayCalendar
 
 from flagfall import schema
-from flagfall.plans.kpis_sql import KEYED_TRIPS
+from flagfall.plans.kpis_sql import KEYED_TRIPS, with_calendar
+from flagfall.plans.quality_sql import distinct_valid
 from flagfall.plans.scoring_sql import HOLD_OUT_ROWS
 from tests.compare import run_sql
 
 HOLIDAYS = USFederalHolidayCalendar().holidays("1970-01-01", "2100-12-31")
+HOLD_OUT_TRIPS = with_calendar(distinct_valid("raw_trips", "2020-%"))
 ARIMA_TERMS = ["beta", "ar1", "ar2", "ma1", "sar", "sma", "sigma2"]
 
 
@@ -21,7 +23,8 @@ def as_series(counts, first_day="2019-01-01") -> pd.Series:
 
 
 def _counts_by_zone(data_dir: str, rows_sql: str, zone: str) -> dict[int, pd.Series]:
-    counts = run_sql(data_dir, f"SELECT {zone} AS zone, date::TIMESTAMP AS day, count(*) AS n FROM ({rows_sql}) GROUP BY ALL")
+    sql = f"SELECT {zone} AS zone, date::TIMESTAMP AS day, count(*) AS n FROM ({rows_sql}) GROUP BY ALL"
+    counts = run_sql(data_dir, sql)
     return {zone: rows.set_index("day").n.sort_index().asfreq("D") for zone, rows in counts.to_pandas().groupby("zone")}
 
 
@@ -38,8 +41,8 @@ def zone_actuals(data_dir: str) -> dict[int, pd.Series]:
     return _counts_by_zone(data_dir, HOLD_OUT_ROWS, "pulocationid")
 
 
-def city_actuals(data_dir: str) -> pd.Series:
-    return _counts_by_zone(data_dir, HOLD_OUT_ROWS, "0")[0]
+def city_actuals(data_dir: str, clean=False) -> pd.Series:
+    return _counts_by_zone(data_dir, HOLD_OUT_TRIPS if clean else HOLD_OUT_ROWS, "0")[0]
 
 
 def days_after(series: pd.Series, horizon=60) -> pd.DatetimeIndex:
@@ -124,7 +127,8 @@ def best_gain_nearby(history: pd.Series, parameters: dict) -> float:
         for name, value in parameters.items()
         for step in (-0.01, 0.01)
     ]
-    return max(model.log_likelihood for model in moved if model.admissible) - DenseArima(history, **parameters).log_likelihood
+    best = max(model.log_likelihood for model in moved if model.admissible)
+    return best - DenseArima(history, **parameters).log_likelihood
 
 
 def read_value(text: str, kind: str):

@@ -121,7 +121,8 @@ def write_tables(folder: Path, **tables) -> str:
 
 def file_states(folder) -> dict:
     """Every file below a folder with its time of change, to show what a job has touched."""
-    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    files = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
 
 
 def write_awkward_tables(folder: Path) -> str:
@@ -134,6 +135,9 @@ def write_awkward_tables(folder: Path) -> str:
         *(trip("2019-01-31 23:59:59.999999", store_and_fwd_flag=flag) for flag in ("N", "n", "N ", "", "Y", None)),
         trip("2019-02-01 00:00:00", 100, dolocationid=265, payment_type=4, total_amount=12.01),
         trip("2019-02-01 00:00:00", filed="2019-01"),
+        *[trip("2019-01-01 00:00:00", filed="2019-02")] * 2,
+        *[trip("2019-01-31 23:59:59.999999", total_amount=-12.0)] * 2,
+        trip("2019-04-04 10:00:00", total_amount=-12.0),
         trip("2019-03-10 01:50:00", 40, trip_distance=0.0, total_amount=11.0, vendorid=7),
         trip("2019-03-10 02:30:00", 60, trip_distance=70.0, pulocationid=263),
         trip("2019-11-03 01:30:00", 599.99, payment_type=0),
@@ -146,6 +150,8 @@ def write_awkward_tables(folder: Path) -> str:
         trip("2027-12-31 10:00:00", filed="2019-06"),
         trip("2019-12-31 23:55:00", source_file="other fleet [b]_2019-12.parquet"),
         *(trip(source_file=name) for name in ("cabs_2019-01.parquet.tmp", "cabs_2019-13.parquet", "2019-01.parquet")),
+        trip("2019-12-30 12:00:00", source_file="_2019-12.parquet"),
+        trip(source_file=""),
         trip("2018-12-31 10:00:00"),
         *[trip("2020-01-01 10:00:00")] * 3,
         trip("2020-01-02 10:00:00", total_amount=-12.0),

@@ -61,7 +61,8 @@ def test_every_zone_gets_a_maximum_or_a_reason(spark, small_dir):
 
 
 def test_known_parameters_are_recovered():
-    ar, ma = np.convolve([1, -0.5, 0.2], [1, 0, 0, 0, 0, 0, 0, -0.8]), np.convolve([1, -0.7], [1, 0, 0, 0, 0, 0, 0, -0.3])
+    ar = np.convolve([1, -0.5, 0.2], [1, 0, 0, 0, 0, 0, 0, -0.8])
+    ma = np.convolve([1, -0.7], [1, 0, 0, 0, 0, 0, 0, -0.3])
     holidays = (np.arange(4000) % 37 == 0).astype(float)
     fit = arima_solver.fit(simulate(ar, ma, 4000, seed=3) - 0.3 * holidays, holidays, Order())
     found = np.concatenate([[fit["beta"]], fit["ar"], fit["ma"], fit["sar"], fit["sma"]])
@@ -72,7 +73,8 @@ def test_known_parameters_are_recovered():
 def test_a_series_without_a_maximum_is_reported_and_stops_nothing(spark):
     only_holidays = 1 + brute_force.as_series([0] * 60).index.isin(brute_force.HOLIDAYS)
     daily = daily_frame(spark, exact=only_holidays, flat=[3] * 28, short=range(1, 28), weekly=[3, 9, 4, 7, 1, 8, 2] * 4)
-    forecast = arima.forecast_sarimax(arima.fit_sarimax(series.daily_history(daily, ["name"]), ["name"]), 1, bias_weight=0)
+    models = arima.fit_sarimax(series.daily_history(daily, ["name"]), ["name"])
+    forecast = arima.forecast_sarimax(models, 1, bias_weight=0)
     assert values(forecast, "name", "status", "arima") == [
         ("exact", "not_converged", None),
         ("flat", "constant", None),

@@ -33,7 +33,8 @@ def test_distinct_days_are_in_week_order(spark):
 
 
 def test_a_tie_at_the_cut_goes_to_the_lower_zone(spark):
-    totals = frame(spark, [("pickup", 9, 25), ("pickup", 5, 50), ("pickup", 7, 25)], side="string", locationid="bigint", trips="bigint")
+    rows = [("pickup", 9, 25), ("pickup", 5, 50), ("pickup", 7, 25)]
+    totals = frame(spark, rows, side="string", locationid="bigint", trips="bigint")
     top = zones.top_zones(zones.rank_zones(totals, ["side"]), 2)
     assert values(top, "locationid", "cumulative_pct") == [(5, 50), (7, 75)]
 

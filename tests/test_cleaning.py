@@ -140,4 +140,5 @@ def test_a_rerun_replaces_its_months_and_spares_other_years(spark, awkward_dir,
 
 
 def test_the_strict_audit_can_be_limited_to_named_months(spark, awkward_dir):
-    assert values(quality.strict_qa_summary(spark, awkward_dir, ["2019-04", "2020-01"]), "month") == ["2019-04", "2020-01"]
+    months = ["2019-04", "2020-01"]
+    assert values(quality.strict_qa_summary(spark, awkward_dir, months), "month") == months

@@ -33,12 +33,14 @@ def test_given_exports(spark, data_dir, tmp_path):
 
 def test_odd_values_headers_and_line_endings(spark, tmp_path):
     # All of this text is corrupted on purpose for the test.
-    numbers = ["2.0", "2.", ".5", "1.5", "+1", "-0", "007", "1e3", "$4", "٣", " 3 ", "\t3", "1d", "0x1", "", "NaN", "-INF"]
-    numbers += ["Infinity", "2147483647", "2147483648", "-2147483648.00", "9223372036854775808", "1.0000000000000000001"]
+    numbers = ["2.0", "2.", ".5", "1.5", "+1", "-0", "007", "1e3", "$4", "٣", " 3 ", "\t3", "1d", "0x1"]
+    numbers += ["", "NaN", "-INF", "Infinity", "1.0000000000000000001"]
+    numbers += ["2147483647", "2147483648", "-2147483648.00", "9223372036854775808"]
+    one_of_each_type = ("vendorid", "pulocationid", "extra", "store_and_fwd_flag")
     times = ["2019-02-30 08:00:00", "2020-02-29 23:59:59", "2019-03-10 02:30:00", "2019-01-01 24:00:00", "NaN", ""]
     times += ["2019-01-01T08:00:00", "2019-1-1 08:00:00", "2019-01-01 08:00:60", "2019-01-01", "0000-01-01 00:00:00"]
     odd_values = [
-        *(line(**{name: text}) for name in ("vendorid", "pulocationid", "extra", "store_and_fwd_flag") for text in numbers),
+        *(line(**{name: text}) for name in one_of_each_type for text in numbers),
         *(line(tpep_dropoff_datetime=text) for text in times),
     ]
     backwards = [name for name in reversed(schema.TRIP) if name not in schema.DEFAULTS]

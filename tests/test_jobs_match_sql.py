@@ -39,6 +39,8 @@ JOBS = {
     quality.validity_counts: quality_sql.VALIDITY_COUNTS,
     quality.vendor_quality: quality_sql.VENDOR_QUALITY,
     quality.fare_reconciliation: quality_sql.FARE_RECONCILIATION,
+    quality.refund_impact: quality_sql.REFUND_IMPACT,
+    quality.misfiled_trips: quality_sql.MISFILED_TRIPS,
     profiling.null_profile: profiling_sql.NULL_PROFILE,
     profiling.source_file_shape: profiling_sql.SOURCE_FILE_SHAPE,
     profiling.trip_preview: profiling_sql.TRIP_PREVIEW,

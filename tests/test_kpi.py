@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from flagfall.errors import MissingInputError
 from flagfall.operators import kpi, sketches
-from flagfall.plans import kpis, kpis_sql
+from flagfall.plans import kpis, kpis_sql, quality
 from flagfall.plans.outputs import REPORTS, OutputFolder
 from flagfall.schema import PICKUP
 from tests.builders import clean_frame, trip, values
-from tests.compare import run_sql
+from tests.compare import assert_same_rows, run_sql
 
 
 def assert_within_rank(estimate, sample, share, error):
     ordered = np.sort(sample)
-    positions = np.clip([np.floor((share - error) * len(ordered)), np.ceil((share + error) * len(ordered)) + 1], 1, len(ordered))
+    count = len(ordered)
+    positions = np.clip([np.floor((share - error) * count), np.ceil((share + error) * count) + 1], 1, count)
     lowest, highest = ordered[positions.astype(int) - 1]
     assert lowest <= estimate <= highest
 
@@ -36,6 +37,14 @@ def test_a_week_in_two_months_averages_its_pieces_unless_pooled(spark):
     assert values(kpi.kpi_weekly(clean_frame(spark, rows), pooled=True), *columns) == [(date(2019, 1, 28), 4, 40, 25)]
 
 
+def test_grains_that_share_passes_equal_separate_ones(spark, small_dir):
+    trips, grains = quality.clean_trips(spark, small_dir), [[], ["vendorid", "week_start"], ["year", "dolocationid"]]
+    for keys, shared in zip(grains, kpi.kpi_at_grains(trips, grains)):
+        assert_same_rows(shared, kpi.kpi_by(trips, keys))
+    with pytest.raises(ValueError, match="whole numbers"):
+        kpi.kpi_at_grains(trips, [["store_and_fwd_flag"]])
+
+
 def test_no_trips_give_an_empty_table(spark):
     assert kpi.kpi_daily(clean_frame(spark, [trip(vendorid=3)])).collect() == []
 
@@ -73,9 +82,9 @@ def test_approximate_percentiles_keep_their_rank_error(spark, any_dir):
 
 def test_merged_summaries_give_pooled_statistics(spark, any_dir):
     periods = f"""
-        SELECT grain, date_trunc(grain, date)::DATE, list(trip_duration)
+        SELECT grain, date_trunc(grain, date)::DATE AS start, list(trip_duration) AS minutes
         FROM (SELECT *, unnest(['week', 'month', 'year']) AS grain FROM ({kpis_sql.KEYED_TRIPS})) GROUP BY ALL"""
-    expected = {(grain, start): sample for grain, start, sample in map(dict.values, run_sql(any_dir, periods).to_pylist())}
+    expected = {(row["grain"], row["start"]): row["minutes"] for row in run_sql(any_dir, periods).to_pylist()}
     found = {(row.grain, row.period_start): row for row in kpis.approx_merged_percentiles(spark, any_dir).collect()}
     assert found.keys() == expected.keys()
     for period, row in found.items():
@@ -86,4 +95,4 @@ def test_merged_summaries_give_pooled_statistics(spark, any_dir):
 
 def test_a_daily_summary_stays_small(spark):
     trips = spark.range(1_000_000).select(F.lit(date(2019, 5, 1)).alias(PICKUP), F.rand(1).alias("trip_duration"))
-    assert len(sketches.daily_duration_summaries(trips).first().duration_sketch) < 25_000
+    assert len(sketches.daily_duration_summaries(trips).first().trip_duration_sketch) < 25_000

@@ -4,7 +4,7 @@ import pytest
 
 from flagfall import schema
 from flagfall.operators.cleaning import prepare_trips
-from flagfall.plans import kpis, maintenance, maintenance_sql, quality_sql
+from flagfall.plans import kpis, maintenance, maintenance_sql, quality, quality_sql
 from flagfall.plans.outputs import OutputFolder
 from flagfall.sources import clean_table
 from flagfall.sources.forecast_table import ForecastTable
@@ -45,7 +45,7 @@ def test_cleaning_goes_on_after_a_crash_between_writing_and_recording(spark, awk
 def test_issues_can_come_in_any_order_and_touch_only_their_month(spark, tmp_path):
     def apply(issue_no, **changes):
         rows = [trip(issue_no=issue_no, pulocationid=issue_no, **changes)]
-        maintenance.apply_reissues(raw_frame(spark, rows, schema.REISSUED_TRIPS), out)
+        maintenance.apply_reissues(raw_frame(spark, rows, schema.REISSUED_TRIPS), out.clean_table)
 
     out = OutputFolder(spark, str(tmp_path))
     out.clean_table.replace_months(clean_frame(spark, [trip(), trip("2019-02-02 08:00:00")]))
@@ -59,7 +59,13 @@ def test_issues_can_come_in_any_order_and_touch_only_their_month(spark, tmp_path
     assert file_states(out.clean_table.path) == replaced
     apply(10)
     assert values(out.clean_trips(), "source_month", "pulocationid") == [("2019-01", 10), ("2019-02", 10)]
-    assert maintenance.issues_in_force(out) == {"2019-01": 10}
+    assert out.clean_table.issues(["2019-01", "2019-02"]) == {"2019-01": 10}
+
+
+def test_issues_apply_again_after_the_year_is_cleaned_anew(spark, awkward_dir, tmp_path):
+    first = maintenance.replace_reissued_months(spark, awkward_dir, output_dir=str(tmp_path)).toArrow()
+    quality.clean_trips(spark, awkward_dir, output_dir=str(tmp_path))
+    assert_same_rows(maintenance.replace_reissued_months(spark, awkward_dir, output_dir=str(tmp_path)), first)
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
@@ -100,5 +106,8 @@ def test_an_older_filing_that_comes_later_replaces_nothing(spark, tmp_path):
     before = file_states(table.path)
     for delivery in ([filing(7, "2019-12-01 09:00:00")], newer[:1], [filing(8, day=None)]):
         table.upsert(frame(spark, delivery, **schema.FILED_FORECASTS))
-    assert values(table.read(), "forecast_date", "entry_id", "model_a") == [(date(2020, 1, 2), 1, None), (date(2020, 2, 1), 2, 1)]
+    assert values(table.read(), "forecast_date", "entry_id", "model_a") == [
+        (date(2020, 1, 2), 1, None),
+        (date(2020, 2, 1), 2, 1),
+    ]
     assert touched_folders(before, file_states(table.path)) == {"forecast_month=2020-01"}

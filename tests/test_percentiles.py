@@ -3,7 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flagfall.operators import joins
+from flagfall.operators import percentiles
 from flagfall.operators.percentiles import exact_percentiles
 from tests.builders import INF, NAN, frame, values
 
@@ -12,7 +12,8 @@ WANTED = {name: ("value", share) for name, share in SHARES.items()}
 
 
 def assert_like_numpy(spark, groups, **options):
-    table = frame(spark, [(name, float(v)) for name, sample in groups.items() for v in sample], band="string", value="double")
+    rows = [(name, float(value)) for name, sample in groups.items() for value in sample]
+    table = frame(spark, rows, band="string", value="double")
     found = {row.band: row[1:] for row in exact_percentiles(table, ["band"], WANTED, **options).collect()}
     assert found.keys() == groups.keys()
     for name, sample in groups.items():
@@ -42,7 +43,7 @@ def test_crowded_spans_are_narrowed_until_they_are_small(spark):
 
 
 def test_spans_too_many_to_broadcast_are_joined_by_shuffle(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(percentiles, "MAX_BROADCAST_ROWS", 0)
     assert_like_numpy(spark, awkward_groups())
 
 

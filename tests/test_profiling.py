@@ -35,8 +35,8 @@ def test_the_sample_has_exact_sizes_and_resembles_its_months(spark, data_dir):
         drawn = sample[sample.source_month == month]
         assert len(drawn) == round(len(rows) / 100)
         for column in (PICKUP, "total_amount"):
-            shares = [np.searchsorted(np.sort(part[column]), rows[column], "right") / len(part) for part in (rows, drawn)]
-            assert np.abs(shares[0] - shares[1]).max() <= 3 / np.sqrt(len(drawn))
+            whole, part = (np.searchsorted(np.sort(some[column]), rows[column], "right") for some in (rows, drawn))
+            assert np.abs(whole / len(rows) - part / len(drawn)).max() <= 3 / np.sqrt(len(drawn))
 
 
 def test_sample_sizes_take_halves_to_even_and_copies_are_drawn_singly(spark):

@@ -52,7 +52,8 @@ def test_underdetermined_fits_take_the_least_weights(spark):
     }
     history = series.daily_history(daily_frame(spark, **samples), ["name"])
     for name, terms in regression.fit_linear(regression.training_features(history, ["name"]), ["name"]).collect():
-        assert_close([terms[term] for term in regression.TERMS], brute_force.linear_fit(brute_force.as_series(samples[name])))
+        expected = brute_force.linear_fit(brute_force.as_series(samples[name]))
+        assert_close([terms[term] for term in regression.TERMS], expected)
 
 
 def test_billions_of_trips_a_day_lose_no_precision(spark):
@@ -64,7 +65,8 @@ def test_billions_of_trips_a_day_lose_no_precision(spark):
 
 def test_predictions_feed_back_as_last_weeks_demand(spark):
     weights = dict.fromkeys(regression.TERMS, 0.0) | {"intercept": 10.0, "lag_7": 0.5}
-    model = spark.range(1).select(F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values()))).alias("coefficients"))
+    coefficients = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
+    model = spark.range(1).select(coefficients.alias("coefficients"))
     forecast = regression.forecast_linear(series.daily_history(daily_frame(spark, a=[100] * 9)), model, horizon=21)
     assert values(forecast, "step", "linear_reg") == list(enumerate([60] * 7 + [40] * 7 + [30] * 7))
 

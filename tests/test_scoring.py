@@ -29,8 +29,10 @@ def quick_forecasts(trips: pd.Series) -> dict:
 
 
 def test_scores_by_hand(spark):
-    rows = [("a", 0, 2), ("a", 10, 8), ("a", 20, 24), ("a", None, None), ("zero", 0, 1), ("gap", 5, None), ("gap", 5, 5)]
-    scores = evaluation.score_models(frame(spark, rows, name="string", real_data="bigint", guess="double"), ["guess"], ["name"])
+    rows = [("a", 0, 2), ("a", 10, 8), ("a", 20, 24), ("a", None, None)]
+    rows += [("zero", 0, 1), ("gap", 5, None), ("gap", 5, 5)]
+    paired = frame(spark, rows, name="string", real_data="bigint", guess="double")
+    scores = evaluation.score_models(paired, ["guess"], ["name"])
     assert values(scores, "name", *FIGURES) == [
         ("a", 3, 0, pytest.approx(8**0.5), pytest.approx(8 / 3), pytest.approx(20)),
         ("gap", 2, 1, None, None, None),
@@ -40,7 +42,7 @@ def test_scores_by_hand(spark):
 
 def test_the_simpler_model_wins_a_tie(spark):
     errors = {"tie": (1.0000005, 1.0), "clear": (1.1, 1.0), "one": (None, 9.0), "none": (None, None)}
-    rows = [(name, model, rmse) for name, pair in errors.items() for model, rmse in zip(("Baseline", "Linear_Reg"), pair)]
+    rows = [(name, *score) for name, pair in errors.items() for score in zip(("Baseline", "Linear_Reg"), pair)]
     marked = evaluation.mark_best(frame(spark, rows, name="string", model="string", rmse="double"), ["name"])
     assert values(marked.where("is_best IS NOT false"), "name", "model") == [
         ("clear", "Linear_Reg"),
@@ -51,7 +53,8 @@ def test_the_simpler_model_wins_a_tie(spark):
 
 def test_the_city_forecasts_their_scores_and_their_charts(spark, any_dir):
     trips, actual = brute_force.city_trips(any_dir), brute_force.city_actuals(any_dir)
-    expected = pd.DataFrame({**quick_forecasts(trips), "ARIMA": by_date(forecasts.forecast_arima(spark, any_dir)).arima})
+    arima = by_date(forecasts.forecast_arima(spark, any_dir)).arima
+    expected = pd.DataFrame({**quick_forecasts(trips), "ARIMA": arima})
     side_by_side = by_date(forecasts.demand_forecast(spark, any_dir))
     assert list(side_by_side.index) == list(expected.index)
     assert_close(side_by_side, expected)
@@ -87,6 +90,17 @@ def test_a_short_series_is_only_replayed_and_unpaired_days_score_null(spark, tmp
     assert values(scoring.model_scorecard(spark, data_dir).drop("model")) == [(0, None, None, None)] * 3
 
 
+def test_bias_corrections_are_scored_on_raw_and_clean_counts(spark, any_dir):
+    forecast = by_date(forecasts.forecast_arima(spark, any_dir))
+    lifts = {"published": forecast.mse / 4, "uncorrected": 0, "half_variance": forecast.sigma2 / 2}
+    counts = {"raw": brute_force.city_actuals(any_dir), "clean": brute_force.city_actuals(any_dir, clean=True)}
+    found = scoring.arima_bias_scorecard(spark, any_dir).toPandas().set_index(["actuals", "correction"])
+    assert len(found) == len(counts) * len(lifts)
+    for actuals, correction in found.index:
+        expected = brute_force.scores(counts[actuals], np.exp(forecast.log_forecast + lifts[correction]))
+        assert_close(found.loc[(actuals, correction), FIGURES], expected)
+
+
 def test_zone_scores(spark, any_dir):
     zones, actuals = brute_force.zone_trips(any_dir), brute_force.zone_actuals(any_dir)
     found = scoring.zone_model_scorecard(spark, any_dir).toPandas().set_index(["pulocationid", "model"]).sort_index()

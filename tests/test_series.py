@@ -21,7 +21,8 @@ def test_gaps_become_rows_and_are_filled_per_series(spark):
 
 def test_the_first_week_borrows_the_last(spark):
     history = series.daily_history(daily_frame(spark, a=range(1, 11), b=range(1, 8), c=range(1, 7)), KEYS)
-    assert column(series.circular_lag(history, KEYS), "lag_7") == [4, 5, 6, 7, 8, 9, 10, 1, 2, 3, *range(1, 8), *[None] * 6]
+    lags = column(series.circular_lag(history, KEYS), "lag_7")
+    assert lags == [4, 5, 6, 7, 8, 9, 10, 1, 2, 3, *range(1, 8), *[None] * 6]
 
 
 def test_the_replay_wraps_short_series_and_keeps_gaps(spark):

@@ -21,7 +21,8 @@ def write_month(folder, name, rows, without=(), **types):
 
 
 def test_drifting_files_load_into_one_schema(spark, tmp_path):
-    write_month(tmp_path, "a_2019-01.parquet", [trip(vendorid=2.0, ratecodeid=NAN)], vendorid="double", ratecodeid="double")
+    as_doubles = {"vendorid": "double", "ratecodeid": "double"}
+    write_month(tmp_path, "a_2019-01.parquet", [trip(vendorid=2.0, ratecodeid=NAN)], **as_doubles)
     write_month(tmp_path, "b [x]_2019-02.parquet", [trip(extra=INF)] * 2, ["airport_fee"], vendorid="bigint")
     write_month(tmp_path, "a_2019-03.parquet.tmp", [trip()])
     write_month(tmp_path, "a_2020-01.parquet", [trip()])
@@ -51,7 +52,12 @@ def test_missing_files_are_named(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("column", "kind", "value"),
-    [("vendorid", "double", 1.5), ("vendorid", "bigint", 2**40), ("vendorid", "string", "x"), (schema.PICKUP, "string", "noon")],
+    [
+        ("vendorid", "double", 1.5),
+        ("vendorid", "bigint", 2**40),
+        ("vendorid", "string", "x"),
+        (schema.PICKUP, "string", "noon"),
+    ],
 )
 def test_a_value_that_would_be_altered_is_refused(spark, column, kind, value):
     with pytest.raises(Exception, match=f"{column} holds {value}"):
@@ -65,14 +71,23 @@ def test_times_given_as_text_are_parsed(spark):
 
 
 def test_csv_gives_back_every_value(spark, tmp_path):
-    names = [None, "", " ", " a ", 'say "hi"', '"', "a,b", "back\\slash\\", '\\"', "Zoë", "a\nb", "#1", "null", "x" * 30_000]
+    names = [None, "", " ", " a ", 'say "hi"', '"', "a,b", "back\\slash\\", '\\"', "Zoë", "a\nb", "#1", "null"]
+    names.append("x" * 30_000)
     columns = {"name": "string", "id": "int", "amount": "double", "day": "date", "time": "timestamp_ntz"}
-    rows = [(name, number, 0.1 + number / 3, date(2019, 3, 10), datetime(2019, 3, 10, 2, 30)) for number, name in enumerate(names)]
+    skipped = datetime(2019, 3, 10, 2, 30)
+    rows = [(name, number, 0.1 + number / 3, skipped.date(), skipped) for number, name in enumerate(names)]
     table = frame(spark, [*rows, (None,) * 5], **columns)
     csv_reports.write_csv(table, str(tmp_path / "report"), ["id"])
     assert_same_rows(csv_reports.read_csv(spark, str(tmp_path / "report"), columns), table)
 
 
+def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            csv_reports.write_csv(spark.range(1), str(path), ["id"])
+
+
 def test_a_report_header_may_differ_in_case_but_not_in_names(spark, tmp_path):
     out = OutputFolder(spark, str(tmp_path))
     (tmp_path / "reports").mkdir()

@@ -100,7 +100,8 @@ def test_an_alert_is_withdrawn_and_revised_as_its_hour_fills(spark, inbox, folde
 
 
 def test_a_zone_drops_out_of_the_ranking_and_comes_back(spark, inbox, folder):
-    job = TopZonesStream(spark, folder, frame(spark, [(1, "Harbour")], locationid="bigint", zone_name="string"), count=1)
+    zones = frame(spark, [(1, "Harbour")], locationid="bigint", zone_name="string")
+    job = TopZonesStream(spark, folder, zones, count=1)
     for zone, trips, leader in [(1, 1, (1, "Harbour", 100)), (2, 3, (2, None, 75)), (1, 3, (1, "Harbour", 50))]:
         job.catch_up(inbox.deliver([trip(minutes=10 + number, pulocationid=zone) for number in range(trips)]))
         assert values(job.result(), "pulocationid", "zone_name", "cumulative_pct") == [leader]
@@ -111,7 +112,8 @@ def test_running_errors_count_every_row_once_and_end_at_a_gap(spark, inbox, fold
     forecast = frame(spark, list(zip(days, [3.0, 9.0, 4.0, None, 1.0])), date="date", baseline="double")
     job = ForecastErrorStream(spark, folder, ["2020-01"], forecast)
     job.catch_up(inbox.deliver([trip(f"{day} 08:00:00") for day in days if day.day != 2]))
-    again = inbox.deliver([*[trip("2020-01-01 08:00:00", vendorid=None)] * 3, trip("2020-01-01 09:00:00", filed="2020-02")])
+    invalid, misfiled = trip("2020-01-01 08:00:00", vendorid=None), trip("2020-01-01 09:00:00", filed="2020-02")
+    again = inbox.deliver([invalid, invalid, invalid, misfiled])
     crash_after_storing(job, again)
     job.catch_up(again)
     assert values(job.result()) == [

@@ -6,12 +6,11 @@ import pytest
 
 from flagfall.errors import MissingInputError
 from flagfall.operators import duration_model, zone_patterns
-from flagfall.plans import ingest_sql, kpis_sql, quality_sql, zone_models
+from flagfall.plans import ingest_sql, kpis_sql, zone_models
+from tests.brute_force import HOLD_OUT_TRIPS
 from tests.builders import clean_frame, trip, values
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 
-HOLD_OUT_TRIPS = kpis_sql.with_calendar(quality_sql.distinct_valid("raw_trips", "2020-%"))
-
 
 def test_flow_shares_are_where_a_long_walk_ends(spark, any_dir):
     trips = run_sql(any_dir, kpis_sql.KEYED_TRIPS).to_pandas()
@@ -51,7 +50,8 @@ def test_clusters_are_stable_and_beat_the_busiest_quarter(spark, data_dir):
 def test_as_many_clusters_are_used_as_there_are_profiles(spark, hours, clusters):
     rows = [trip(f"2019-01-15 {hour:02d}:00:00", pulocationid=zone) for zone, hour in enumerate(hours, start=1)]
     found = zone_patterns.zone_profile_clusters(clean_frame(spark, rows))
-    assert values(found, "pulocationid", "cluster", "distance") == [(zone, c, 0) for zone, c in enumerate(clusters, start=1)]
+    assert values(found, "pulocationid", "cluster") == list(enumerate(clusters, start=1))
+    assert set(values(found, "distance")) == {0}
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "data_dir"])
@@ -65,15 +65,16 @@ def test_hourly_demand_beats_the_plain_weekly_mean_on_the_hold_out(spark, reques
     assert found.predicted_trips.between(0, len(past)).all()
 
     scored = found[found.date.isin(coming.date)].assign(dow=lambda rows: pd.to_datetime(rows.date).dt.dayofweek)
-    scored = scored.join(coming.groupby(key).size().rename("truth"), key).join(past.groupby(slot).size().rename("seen"), slot)
-    scored = scored.fillna(0)
+    scored = scored.join(coming.groupby(key).size().rename("truth"), key)
+    scored = scored.join(past.groupby(slot).size().rename("seen"), slot).fillna(0)
     yardstick = scored.seen / scored.dow.map(pd.date_range("2019-01-01", "2019-12-31").dayofweek.value_counts())
     assert np.mean((scored.predicted_trips - scored.truth) ** 2) < np.mean((yardstick - scored.truth) ** 2)
 
 
 def test_the_hold_out_changes_no_hourly_prediction(spark, awkward_dir, tmp_path):
     raw = pq.read_table(f"{awkward_dir}/raw_trips.parquet")
-    pq.write_table(raw.filter(pc.invert(pc.match_substring(raw["source_file"], "2020"))), tmp_path / "raw_trips.parquet")
+    in_hold_out = pc.match_substring(raw["source_file"], "2020")
+    pq.write_table(raw.filter(pc.invert(in_hold_out)), tmp_path / "raw_trips.parquet")
     with_hold_out = zone_models.zone_hourly_demand_forecast(spark, awkward_dir).toArrow()
     assert np.isfinite(with_hold_out["predicted_trips"]).all()
     assert_same_rows(zone_models.zone_hourly_demand_forecast(spark, str(tmp_path)), with_hold_out)
