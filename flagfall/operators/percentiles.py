@@ -5,7 +5,7 @@ or a busy zone can overflow. Here no task ever holds a group. Values are counted
 running counts show which bands hold the wanted ranks; all other values are out of the search.
 While a remaining span is still crowded, it is cut into slices and counted again. The last pass
 counts single values. Every pass is a plain count that is combined before the shuffle, and two
-passes are enough until groups reach some hundred million rows.
+passes are enough until groups reach tens of millions of rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -21,7 +21,11 @@ from flagfall.session import checkpointed
 BANDS_PER_UNIT = 48
 LAST_BAND = 4096
 SLICES_PER_SPAN = 1024
-MAX_SORTED_VALUES = 5_000_000
+
+# A span is crowded if it is too large to sort in one task. It also is if it has kept over a quarter of
+# a sizeable group, because counting that again is cheaper than shuffling its values.
+MAX_SORTED_VALUES = 2_000_000
+BUNCHED = "size > 100000 AND size * 4 > total"
 
 
 def exact_percentiles(
@@ -46,14 +50,13 @@ def exact_percentiles(
         f"(measure = {measure} AND below <= ceil({_rank(share)}) AND below + size > floor({_rank(share)}))"
         for measure, share in targets.values()
     )
+    is_crowded = f"low < high AND (size > {max_sorted_values} OR ({BUNCHED}))"
 
     spans = _count_bands(values, group).where(holds_target)
     crowded = True
     while crowded:
         spans = checkpointed(spans)
-        span_count, crowded = spans.selectExpr(
-            "count(*)", f"any(size > {max_sorted_values} AND low < high)"
-        ).first()
+        span_count, crowded = spans.selectExpr("count(*)", f"any({is_crowded})").first()
         part = F.width_bucket("value", "low", "high", SLICES_PER_SPAN) if crowded else F.col("value")
         spans = _count_parts(_inside(values, spans, span_count, group), group, part).where(holds_target)
 
