@@ -9,12 +9,14 @@ from flagfall.operators.series import HORIZON
 from flagfall.plans import anomalies, charts, forecasts, ingest, kpis, maintenance, quality, scoring, yearly
 from flagfall.plans.inputs import HOLD_OUT_MONTHS, YEAR
 from flagfall.plans.outputs import OutputFolder
-from flagfall.session import build_session
+from flagfall.session import build_session, fit_shuffles_to
+from flagfall.sources.filesystem import total_bytes
 
 # Each command's help text, and whether it reads the data folder or only earlier output.
 COMMANDS = {
     "year": ("run all stages of a year, going on where an earlier run stopped", True),
     "clean": ("store the clean table and the quality report", True),
+    "resume-cleaning": ("store the clean table a few months at a time, skipping finished ones", True),
     "aggregate": ("publish the KPI tables from the clean table", False),
     "anomalies": ("publish the unusual hours of the hourly series", False),
     "forecast": ("publish three demand forecasts from the daily KPI table", False),
@@ -30,8 +32,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A missing input ends it with a plain message."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    spark = build_session(options.cores)
+    fit_shuffles_to(spark, total_bytes(spark, getattr(options, "input", options.output)))
     try:
-        _run(options, OutputFolder(build_session(options.cores), options.output, options.year))
+        _run(options, OutputFolder(spark, options.output, options.year))
     except MissingInputError as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
@@ -48,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--year", type=int, default=YEAR)
         command.add_argument("--cores", type=int, help="run locally on this many cores; omit under spark-submit")
     commands["year"].add_argument("--stop-after", choices=yearly.STAGES)
+    commands["resume-cleaning"].add_argument("--months-per-step", type=int, default=maintenance.MONTHS_PER_STEP)
     commands["anomalies"].add_argument("--threshold", type=float, default=THRESHOLD, help="in standard deviations")
     commands["forecast"].add_argument("--horizon", type=int, default=HORIZON, help="in days")
     commands["score"].add_argument("--months", type=int, nargs="+", default=HOLD_OUT_MONTHS, help="of the next year")
@@ -61,6 +66,8 @@ def _run(options: argparse.Namespace, out: OutputFolder) -> None:
             print(f"Ran {', '.join(ran)}." if ran else "Nothing was left to do.")
         case "clean":
             quality.clean_and_audit(options.input, out)
+        case "resume-cleaning":
+            maintenance.resume_cleaning(out.spark, options.input, out.year, out.path, options.months_per_step).show()
         case "aggregate":
             kpis.publish_kpi_tables(out)
         case "anomalies":

@@ -12,7 +12,8 @@ from flagfall.functions.trip import avg_speed, trip_duration
 from flagfall.operators.rules import PICKED_UP_IN_SOURCE_MONTH, STANDARD, RuleSet
 
 # Two rows that agree in these are copies of one trip. Duration and speed follow from them.
-TRIP_IDENTITY = ("source_month", *schema.TRIP)
+# Joins, and aggregations that outgrow memory, sort by the columns in this order.
+TRIP_IDENTITY = (*schema.PICKUP_FIRST, "source_month")
 
 
 def with_source_month(trips: DataFrame, months: Sequence[str] | None = None) -> DataFrame:
@@ -47,7 +48,7 @@ def with_duration_and_speed(trips: DataFrame, rules: RuleSet = STANDARD) -> Data
 
 def prepare_trips(raw: DataFrame, rules: RuleSet = STANDARD, keep: Sequence[str] = ()) -> DataFrame:
     """Every raw row with its defaults, duration and speed, after the ``keep`` columns and its month."""
-    trips = fill_defaults(scrub_non_finite(raw.select(*keep, *TRIP_IDENTITY)))
+    trips = fill_defaults(scrub_non_finite(raw.select(*keep, "source_month", *schema.TRIP)))
     return with_duration_and_speed(trips, rules)
 
 
@@ -83,7 +84,8 @@ def dedupe_trips(prepared: DataFrame, rules: RuleSet = STANDARD, within: Sequenc
     Each task drops its own copies before the shuffle, so a trip that is repeated without end
     still reaches its reducer only once per task.
     """
-    return with_duration_and_speed(prepared.select(*within, *TRIP_IDENTITY).distinct(), rules)
+    distinct = prepared.select(*TRIP_IDENTITY, *within).distinct()
+    return with_duration_and_speed(distinct, rules).select(*within, *schema.CLEAN_TRIPS)
 
 
 def count_copies(prepared: DataFrame, rules: RuleSet = STANDARD) -> DataFrame:

@@ -18,10 +18,15 @@ from flagfall.sources.forecast_table import ForecastTable
 from flagfall.sources.tables import read_filed_forecasts, read_late_trips, read_reissued_trips
 
 FIRST_ISSUE = 1
+MONTHS_PER_STEP = 6
 
 
 def resume_cleaning(
-    spark: SparkSession, data_dir: str, year: int = YEAR, output_dir: str | None = None, months_per_step: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    year: int = YEAR,
+    output_dir: str | None = None,
+    months_per_step: int = MONTHS_PER_STEP,
 ) -> DataFrame:
     """Clean the months of a year that no earlier run into ``output_dir`` has finished, and report on all."""
     out = OutputFolder(spark, output_dir, year)
@@ -29,7 +34,7 @@ def resume_cleaning(
     return cleaning_progress(out)
 
 
-def clean_unfinished_months(raw: DataFrame, out: OutputFolder, months_per_step: int = 6) -> None:
+def clean_unfinished_months(raw: DataFrame, out: OutputFolder, months_per_step: int = MONTHS_PER_STEP) -> None:
     """Clean the months of ``raw`` that aren't on record, replacing whatever a stopped run left of them.
 
     Months are committed and recorded ``months_per_step`` at a time, which is the most a stop can cost.

@@ -21,6 +21,8 @@ SETTINGS = {
     # Most jobs start with the same cleaning stage; these two let them share its compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM never compiles a longer method, which a large rule set could otherwise produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -29,10 +31,15 @@ LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": (
         "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
     ),
+    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# About two million trips, which one task can deduplicate in memory. Beyond the cap, tasks spill instead.
+INPUT_BYTES_PER_PARTITION = 32 << 20
+MAX_SHUFFLE_PARTITIONS = 100_000
+
 
 def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on ``cores`` local threads, or without ``cores`` wherever spark-submit points."""
@@ -43,6 +50,13 @@ def build_session(cores: int | None = None, settings: Mapping[str, str] | None =
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def fit_shuffles_to(spark: SparkSession, input_bytes: int) -> None:
+    """Raise the number of shuffle partitions to suit that much Parquet. Small shuffles still merge theirs."""
+    wanted = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    if wanted > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set("spark.sql.shuffle.partitions", wanted)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall import schema
-from flagfall.operators.cleaning import dedupe_trips
+from flagfall.operators.cleaning import TRIP_IDENTITY, dedupe_trips
 from flagfall.operators.revisions import highest_issues
 from flagfall.schema import PICKUP
 from flagfall.sources import filesystem
@@ -55,7 +55,7 @@ class CleanTable:
             spans = valid.groupBy("source_month").agg(F.min(PICKUP), F.max(PICKUP), F.count("*")).collect()
             months = [span.source_month for span in spans]
             held = _possible_matches(self.read(months), valid, spans)
-            new = new.join(held, [*schema.PICKUP_FIRST, "source_month"], "left_anti")
+            new = new.join(held, list(TRIP_IDENTITY), "left_anti")
         self._writer(new.withColumn("load_id", F.lit(load_id))).parquet(self.path, mode="append")
         return self._scan(months).where(F.col("load_id") == load_id).select(*schema.CLEAN_TRIPS)
 

@@ -33,6 +33,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder; 0 if it doesn't exist."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, location = _locate(spark, folder)

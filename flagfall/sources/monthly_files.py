@@ -5,11 +5,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField
 
 from flagfall import schema
 from flagfall.errors import MissingInputError
+from flagfall.functions.calendar import months_of
 from flagfall.functions.file_names import month_of_name
+from flagfall.functions.reuse import once_per_row
 from flagfall.operators.cleaning import scrub_non_finite
 from flagfall.session import side_by_side
 from flagfall.sources import filesystem
@@ -22,18 +23,17 @@ def find_monthly_files(spark: SparkSession, folder: str, months: Sequence[str] |
 
 
 def scan_year(spark: SparkSession, folder: str, year: int) -> DataFrame:
-    """The trips in whichever monthly files a year has. It must have at least one."""
-    names = [name for name in find_monthly_files(spark, folder) if month_of_name(name)[:4] == f"{year:04d}"]
-    return scan_files(spark, folder, names)
+    """``scan_months`` for whichever months of a year have a file. There must be at least one."""
+    return scan_months(spark, folder, list(map(month_of_name, find_monthly_files(spark, folder, months_of(year)))))
 
 
 def scan_months(spark: SparkSession, folder: str, months: Sequence[str]) -> DataFrame:
-    """The trips in the files of the named months, each of which must have one."""
+    """The trips of the named months, with null for NaN and infinities. Each month must have a file."""
     names = find_monthly_files(spark, folder, months)
     missing = sorted(set(months) - set(map(month_of_name, names)))
     if missing:
         raise MissingInputError(f"{folder} has no trip file for {', '.join(missing)}.")
-    return scan_files(spark, folder, names)
+    return scrub_non_finite(scan_files(spark, folder, names))
 
 
 def scan_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
@@ -50,7 +50,7 @@ def scan_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFr
         trips = conform_types(spark.read.parquet(filesystem.literal_path(f"{folder}/{name}")))
         return trips.select(F.lit(name).alias("source_file"), F.lit(month_of_name(name)).alias("source_month"), "*")
 
-    return scrub_non_finite(reduce(DataFrame.unionByName, side_by_side(spark, scan, names)))
+    return reduce(DataFrame.union, side_by_side(spark, scan, names))
 
 
 def conform_types(trips: DataFrame, time_format: str | None = None) -> DataFrame:
@@ -59,25 +59,27 @@ def conform_types(trips: DataFrame, time_format: str | None = None) -> DataFrame
     An absent column becomes null. Times that come as text are parsed, as ISO times or by
     ``time_format``. A fractional code or unreadable text fails the job instead of being altered.
     """
-    fields = {field.name.lower(): field for field in trips.schema}
-    return trips.select(
-        *(_conform(fields.get(name), kind, time_format).alias(name) for name, kind in schema.TRIP.items())
-    )
-
-
-def _conform(field: StructField | None, kind: str, time_format: str | None) -> Column:
-    if field is None:
-        return F.lit(None).cast(kind)
-    value = F.col(field.name)
-    if field.dataType.simpleString() == kind:
-        return value
-    if kind in schema.INTEGER_TYPES and not isinstance(field.dataType, IntegralType):
-        number = F.expr(f"try_cast(`{field.name}` AS double)")
-        missing = value.isNull() | (F.abs(number) >= float("inf"))
-        converted = F.when(number == F.rint(number), number.try_cast(kind))
-    elif kind == "timestamp_ntz" and time_format and isinstance(field.dataType, StringType):
-        missing, converted = value.isNull(), F.to_timestamp_ntz(value, F.lit(time_format))
+    trips = trips.toDF(*(name.lower() for name in trips.columns))
+    found = dict(trips.dtypes)
+    absent = {name: F.lit(None).cast(kind) for name, kind in schema.TRIP.items() if name not in found}
+    drifted = [name for name, kind in schema.TRIP.items() if found.get(name, kind) != kind]
+    if drifted:
+        converted = (_convert(name, found[name], time_format).alias(name) for name in drifted)
+        unchanged = (name for name, kind in schema.TRIP.items() if found.get(name) == kind)
+        trips = trips.select(*unchanged, once_per_row(*converted))
+    return trips.withColumns(absent).select(*schema.TRIP)
+
+
+def _convert(name: str, found_type: str, time_format: str | None) -> Column:
+    """A column as its declared type, or an error for a value that wouldn't survive the cast."""
+    kind = schema.TRIP[name]
+    if kind == "timestamp_ntz" and found_type == "string" and time_format:
+        converted = F.to_timestamp_ntz(name, F.lit(time_format))
+    elif kind in schema.INTEGER_TYPES:
+        number = f"try_cast({name} AS double)" if found_type == "string" else name
+        converted = F.expr(f"if({number} = try_cast({number} AS {kind}), try_cast({number} AS {kind}), NULL)")
     else:
-        missing, converted = value.isNull(), value.try_cast(kind)
-    refusal = F.raise_error(F.format_string(f"{field.name} holds %s, which is not a valid {kind}.", value))
-    return F.when(missing, None).otherwise(F.coalesce(converted, refusal))
+        converted = F.expr(f"try_cast({name} AS {kind})")
+    present = f"abs({name}) < double('inf')" if found_type in ("float", "double") else f"{name} IS NOT NULL"
+    refusal = f"raise_error('{name} holds ' || {name} || ', which is not a valid {kind}.')"
+    return F.coalesce(converted, F.expr(f"if({present}, {refusal}, NULL)"))

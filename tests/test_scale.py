@@ -5,6 +5,7 @@ from contextlib import redirect_stdout
 from io import StringIO
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,8 +13,8 @@ from flagfall import session
 from flagfall.operators import cleaning, kpi
 from flagfall.plans import anomalies, charts, forecasts, insights, kpis, profiling, quality, scoring, zone_models
 from flagfall.plans.inputs import year_trips
-from flagfall.schema import DROPOFF, RAW_TRIPS
-from tests.builders import trip
+from flagfall.schema import DROPOFF, RAW_TRIPS, TRIP
+from tests.builders import arrow_table, trip
 
 # Jobs that are one lazy plan, and the most shuffles that each may take.
 SHUFFLES = {
@@ -39,9 +40,9 @@ SHUFFLES = {
 }
 
 
-def plan_of(table) -> str:
+def plan_of(table, mode="formatted") -> str:
     with redirect_stdout(StringIO()) as text:
-        table.explain("formatted")
+        table.explain(mode)
     return text.getvalue()
 
 
@@ -65,6 +66,15 @@ def test_months_and_rules_reach_the_files(spark, small_dir):
     assert "LessThanOrEqual(pulocationid,263)" in pushed
 
 
+def test_cleaning_generates_methods_short_enough_for_the_jvm_to_compile(spark, small_dir, tmp_path):
+    drifted = TRIP | dict.fromkeys(["vendorid", "passenger_count", "ratecodeid", "payment_type"], "double")
+    pq.write_table(arrow_table([trip()], drifted | {"pulocationid": "int"}), tmp_path / "cabs_2019-01.parquet")
+    for data_dir in (small_dir, str(tmp_path)):
+        with session.setting(spark, "spark.sql.adaptive.enabled", "false"):
+            code = plan_of(year_trips(spark, data_dir, 2019), "codegen")
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_actuals_read_two_columns(spark, small_dir):
     plan = plan_of(scoring.daily_actuals(spark, small_dir))
     assert "ReadSchema: struct<source_file:string,tpep_pickup_datetime:timestamp_ntz>" in plan
@@ -97,6 +107,14 @@ def test_jobs_leave_no_cache_and_no_changed_setting_behind(spark, small_dir):
     assert spark.conf.getAll == before
 
 
+def test_shuffles_grow_with_the_input_but_never_shrink(spark):
+    separate, counts = spark.newSession(), []
+    for input_bytes in (1 << 20, 1 << 40, 1 << 30, 1 << 50):
+        session.fit_shuffles_to(separate, input_bytes)
+        counts.append(int(separate.conf.get("spark.sql.shuffle.partitions")))
+    assert counts == [8, 32_768, 32_768, session.MAX_SHUFFLE_PARTITIONS]
+
+
 def test_scratch_files_go_to_the_configured_shared_folder(spark):
     assert session.fresh_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
     assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()
