@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flagfall.operators import arima_solver
 from flagfall.operators.arima_solver import Order
-from flagfall.operators.series import HORIZON, future_dates, mark_holidays
+from flagfall.operators.series import HORIZON, future_dates, mark_holidays, spread
 from flagfall.schema import Schema, ddl
 from flagfall.session import send_with_tasks
 
@@ -71,14 +71,12 @@ def fit_sarimax(
         ]
         return pd.DataFrame([found or dict.fromkeys(FIT) for found in fits], columns=list(FIT))
 
-    # The rows are few and small but slow to fit, so they must not be merged by size into one task.
     # Marking the function nondeterministic keeps the optimizer from running it again inside a filter.
-    tasks = history.sparkSession.sparkContext.defaultParallelism if keys else len(orders)
     fitted = fit.asNondeterministic()(F.expr("if(status IS NULL, series.value, NULL)"), "series.is_holiday", "orders")
     counted = F.slice("errors", burn_in + 1, F.col("days").cast("int"))
     squares = F.aggregate(counted, F.lit(0.0), lambda so_far, error: so_far + error * error)
     return (
-        series.repartition(tasks, *keys, "orders")
+        spread(series, [*keys, "orders"] if len(orders) > 1 else keys)
         .withColumn("fit", fitted)
         .select(*keys, "orders", "days", "last_date", "status", "fit.*")
         .withColumn("status", F.expr("coalesce(status, if(sigma2 IS NULL, 'not_converged', 'ok'))"))

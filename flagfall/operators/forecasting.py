@@ -15,12 +15,14 @@ MODELS = {"baseline": "Baseline", "linear_reg": "Linear_Reg", "arima": "ARIMA"}
 
 def linear_forecast(history: DataFrame, horizon: int = HORIZON, keys: Sequence[str] = ()) -> DataFrame:
     """Fit the regression to each series on its own and forecast with it."""
+    history = series.spread(history, keys)
     models = regression.fit_linear(regression.training_features(history, keys), keys)
     return regression.forecast_linear(history, models, horizon, keys)
 
 
 def pooled_linear_forecast(history: DataFrame, horizon: int = HORIZON, keys: Sequence[str] = ()) -> DataFrame:
     """Fit one regression to all series together, and forecast each with it from its own last week."""
+    history = series.spread(history, keys)
     model = regression.fit_linear(regression.training_features(history, keys))
     return regression.forecast_linear(history, model, horizon, keys)
 

@@ -155,7 +155,7 @@ def kpi_hourly_timeseries(trips: DataFrame, keys: Sequence[str] = ()) -> DataFra
 
 
 def kpi_tables(trips: DataFrame) -> dict[str, DataFrame]:
-    """The eight published tables by name. Together they read the trips only once more than one of them does."""
+    """The eight published tables by name. The seven with percentiles share their passes over the trips."""
     tables = dict(zip(GRAINS, kpi_at_grains(trips, list(GRAINS.values()))))
     tables["kpi_weekly"] = merge_months(tables["kpi_weekly"])
     tables["kpi_hourly"] = _week_slots(tables["kpi_hourly"])

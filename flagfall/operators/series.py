@@ -105,6 +105,11 @@ def cut_at_month_ends(history: DataFrame, horizon: int = HORIZON, keys: Sequence
     )
 
 
+def spread(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Share the series out among all cores. They are small but slow to model, and by size would get one task."""
+    return series.repartition(series.sparkSession.sparkContext.defaultParallelism, *keys) if keys else series
+
+
 def mark_holidays(days: DataFrame) -> DataFrame:
     """Add ``is_holiday``, 1 or 0, for the ``date`` column."""
     return days.withColumn("is_holiday", is_holiday("date"))

@@ -11,9 +11,8 @@ from flagfall.operators import kpi, revisions
 from flagfall.operators.cleaning import clean_trips, dedupe_trips, prepare_trips, valid_trips
 from flagfall.plans.inputs import YEAR, year_raw_trips, year_trips
 from flagfall.plans.outputs import OutputFolder
-from flagfall.schema import PICKUP
 from flagfall.session import checkpointed
-from flagfall.sources.clean_table import CleanTable
+from flagfall.sources.clean_table import CleanTable, rows_per_day
 from flagfall.sources.forecast_table import ForecastTable
 from flagfall.sources.tables import read_filed_forecasts, read_late_trips, read_reissued_trips
 
@@ -116,9 +115,7 @@ def refresh_daily_kpis(late: DataFrame, out: OutputFolder) -> DataFrame:
     All those days are checked, not just the ones with newly inserted trips, so a run that stopped
     between the merge and the upsert is made good by the next.
     """
-    (dates,) = late.select(F.collect_set(F.to_date(PICKUP).cast("string"))).first()
-    months = sorted({day[: len("yyyy-MM")] for day in dates})
-    trips = out.clean_table.read(months).where(F.to_date(PICKUP).isin(dates))
+    trips = out.clean_table.read_days(rows_per_day(late))
     upserted = checkpointed(revisions.upsert_daily_kpis(out.report("kpi_daily"), kpi.kpi_by(trips, ["date"])))
     out.publish("kpi_daily", upserted)
     return upserted

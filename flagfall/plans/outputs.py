@@ -143,10 +143,10 @@ class OutputFolder:
 
     def has_report(self, name: str) -> bool:
         """Whether a report has been published in full."""
-        return filesystem.exists(self.spark, f"{self.report_path(name)}/_SUCCESS")
+        return filesystem.is_complete(self.spark, self.report_path(name))
 
     def report(self, name: str) -> DataFrame:
-        """A published report, which must exist."""
+        """A published report, which must exist. Its header may differ in case, such as Date for date."""
         return read_csv(self.spark, self.report_path(name), REPORTS[name].columns)
 
     def publish(self, name: str, table: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
-"""The clean trip table: Parquet, one partition per source month, no trip twice."""
+"""The clean trip table: Parquet, one partition per source month, clustered by day, no trip twice."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall import schema
@@ -16,13 +17,17 @@ from flagfall.sources import filesystem
 MAX_BROADCAST_FINGERPRINTS = 2_000_000
 
 _PARTITION = "source_month="
-# Two more columns tell where a trip came from. Being in the same files, they can't get out of step with it.
-_STORED = {**schema.CLEAN_TRIPS, "issue_no": "int", "load_id": "string"}
+# The date lets Parquet skip other days. The other two tell where a trip came from, and being in the
+# same files, they can't get out of step with it.
+_STORED = {**schema.CLEAN_TRIPS, "pickup_date": "date", "issue_no": "int", "load_id": "string"}
 
 
 @dataclass(frozen=True)
 class CleanTable:
-    """Reads, replaces and adds to the clean table at ``path``. One job writes at a time."""
+    """Reads, replaces and adds to the clean table at ``path``. One job writes at a time.
+
+    Every trip in it is picked up in its source month, as the standard rules demand.
+    """
 
     spark: SparkSession
     path: str
@@ -32,17 +37,21 @@ class CleanTable:
         names = filesystem.list_names(self.spark, self.path)
         return [name.removeprefix(_PARTITION) for name in names if name.startswith(_PARTITION)]
 
-    def read(self, months: Sequence[str] | None = None) -> DataFrame:
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The stored trips, of all or of the given months."""
         return self._scan(months).select(*schema.CLEAN_TRIPS)
 
-    def issues(self, months: Sequence[str]) -> dict[str, int]:
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The stored trips that were picked up on the given days."""
+        return self._scan_days(days).select(*schema.CLEAN_TRIPS)
+
+    def issues(self, months: Collection[str]) -> dict[str, int]:
         """The issue in force for those of the months that were stored from a reissue."""
         return highest_issues(self._scan(months).where(F.col("issue_no").isNotNull()))
 
     def replace_months(self, trips: DataFrame) -> None:
         """Replace in full the months that ``trips`` has rows for, and no others. An ``issue_no`` is kept."""
-        self._writer(trips).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        _writer(trips).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def insert_new(self, valid: DataFrame, load_id: str) -> DataFrame:
         """Add, once each, the valid trips that the table doesn't hold yet. No stored file changes.
@@ -50,38 +59,43 @@ class CleanTable:
         Returns all trips stored under ``load_id``. Repeating a load adds only what an interrupted
         attempt left out, and returns the same as if there had been no interruption.
         """
-        new, months = dedupe_trips(valid), None
+        new, days = dedupe_trips(valid), None
         if self.months():
-            spans = valid.groupBy("source_month").agg(F.min(PICKUP), F.max(PICKUP), F.count("*")).collect()
-            months = [span.source_month for span in spans]
-            held = _possible_matches(self.read(months), valid, spans)
+            days = rows_per_day(valid)
+            held = self.read_days(days)
+            if sum(days.values()) <= MAX_BROADCAST_FINGERPRINTS:
+                held = _with_fingerprint_in(held, valid)
             new = new.join(held, list(TRIP_IDENTITY), "left_anti")
-        self._writer(new.withColumn("load_id", F.lit(load_id))).parquet(self.path, mode="append")
-        return self._scan(months).where(F.col("load_id") == load_id).select(*schema.CLEAN_TRIPS)
+        _writer(new.withColumn("load_id", F.lit(load_id))).parquet(self.path, mode="append")
+        touched = self._scan() if days is None else self._scan_days(days)
+        return touched.where(F.col("load_id") == load_id).select(*schema.CLEAN_TRIPS)
 
-    def _scan(self, months: Sequence[str] | None) -> DataFrame:
+    def _scan(self, months: Collection[str] | None = None) -> DataFrame:
         wanted = [month for month in self.months() if months is None or month in months]
         if not wanted:
             return schema.empty_table(self.spark, _STORED)
         folders = (filesystem.literal_path(f"{self.path}/{_PARTITION}{month}") for month in wanted)
         return self.spark.read.schema(schema.ddl(_STORED)).option("basePath", self.path).parquet(*folders)
 
-    @staticmethod
-    def _writer(trips: DataFrame) -> DataFrameWriter:
-        # Without this every task would write a sliver of every month. Rebalancing merges small days and
-        # splits large ones, so files are of even size and their statistics let readers skip other days.
-        by_day = trips.withColumn("pickup_date", F.to_date(PICKUP)).hint("rebalance", "pickup_date")
-        return by_day.select(*(name for name in _STORED if name in trips.columns)).write.partitionBy("source_month")
+    def _scan_days(self, days: Collection[date]) -> DataFrame:
+        listed = ", ".join(f"DATE '{day}'" for day in days)
+        months = {f"{day.year:04d}-{day.month:02d}" for day in days}
+        return self._scan(months).where(f"pickup_date IN ({listed or 'NULL'})")
 
 
-def _possible_matches(stored: DataFrame, incoming: DataFrame, spans: Sequence[Row]) -> DataFrame:
-    """The stored trips that could equal an incoming one, so that the others are never shuffled.
+def rows_per_day(trips: DataFrame) -> dict[date, int]:
+    """The number of rows on each pickup date. The calendar bounds its size."""
+    return dict(trips.groupBy(F.to_date(PICKUP)).count().collect())
 
-    ``spans`` has the month, first pickup, last pickup and row count of each incoming month.
-    """
-    in_span = (f"{PICKUP} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'" for _, first, last, _ in spans)
-    stored = stored.where(" OR ".join(in_span) or "false")
-    if sum(rows for *_, rows in spans) > MAX_BROADCAST_FINGERPRINTS:
-        return stored
+
+def _with_fingerprint_in(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The stored trips that could equal an incoming one, so that only these are shuffled and compared."""
     fingerprint = F.xxhash64(*schema.TRIP).alias("fingerprint")
     return stored.select("*", fingerprint).join(F.broadcast(incoming.select(fingerprint)), "fingerprint", "left_semi")
+
+
+def _writer(trips: DataFrame) -> DataFrameWriter:
+    # Without rebalancing, every task would write a sliver of every month. It merges small days and splits
+    # large ones, so files are of even size.
+    by_day = trips.withColumn("pickup_date", F.to_date(PICKUP)).hint("rebalance", "pickup_date")
+    return by_day.select(*(name for name in _STORED if name in by_day.columns)).write.partitionBy("source_month")

@@ -34,7 +34,7 @@ def write_csv(table: DataFrame, path: str, order_by: Sequence[str]) -> None:
 
 def read_csv(spark: SparkSession, path: str, columns: schema.Schema, check_header: bool = True) -> DataFrame:
     """A CSV file or folder with declared columns, which its header must name in order, in any case."""
-    if not filesystem.exists(spark, path):
-        raise MissingInputError(f"There is no CSV table at {path}.")
+    if not filesystem.is_complete(spark, path):
+        raise MissingInputError(f"There is no complete CSV table at {path}.")
     reader = spark.read.schema(schema.ddl(columns)).options(**_DIALECT, nullValue=_NULL_ON_READ)
     return reader.csv(filesystem.literal_path(path), multiLine=True, mode="FAILFAST", enforceSchema=not check_header)

@@ -33,6 +33,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at the path, or a folder that Spark has finished writing."""
+    if exists(spark, f"{path}/_SUCCESS"):
+        return True
+    names = list_names(spark, path)
+    return bool(names) and "_temporary" not in names
+
+
 def total_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files below a folder; 0 if it doesn't exist."""
     system, location = _locate(spark, folder)

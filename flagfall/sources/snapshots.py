@@ -47,7 +47,7 @@ class SnapshotTable(_NumberedFolders):
         names = filesystem.list_names(self.spark, self.path)
         numbers = sorted((int(name.removeprefix(_BATCH)) for name in names if name.startswith(_BATCH)), reverse=True)
         earlier = (number for number in numbers if before is None or number < before)
-        return next((n for n in earlier if filesystem.exists(self.spark, f"{self._folder(n)}/_SUCCESS")), None)
+        return next((number for number in earlier if filesystem.is_complete(self.spark, self._folder(number))), None)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The ``latest`` version; no rows if there is none."""

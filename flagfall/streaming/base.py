@@ -22,11 +22,14 @@ from flagfall.sources.snapshots import SnapshotTable
 def read_deliveries(
     spark: SparkSession, inbox: str, columns: schema.Schema = schema.RAW_TRIPS, max_bytes_per_batch: int = 256 << 30
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder or below it, as a stream. Files must appear whole."""
+    """The Parquet files that arrive in a folder or below it, as a stream. Files must appear whole.
+
+    A row without a ``source_file`` takes the name of its own file, so monthly files can be dropped in as they are.
+    """
     reader = spark.readStream.schema(schema.ddl(columns))
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes_per_batch).parquet(
-        filesystem.literal_path(inbox)
-    )
+    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes_per_batch)
+    rows = reader.parquet(filesystem.literal_path(inbox))
+    return rows.withColumn("source_file", F.coalesce("source_file", "_metadata.file_name")).select(*columns)
 
 
 def read_trip_deliveries(spark: SparkSession, raw_inbox: str, late_inbox: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 from contextlib import redirect_stdout
+from datetime import date
 from io import StringIO
 from unittest.mock import Mock
 
@@ -13,6 +14,7 @@ from flagfall import session
 from flagfall.operators import cleaning, kpi
 from flagfall.plans import anomalies, charts, forecasts, insights, kpis, profiling, quality, scoring, zone_models
 from flagfall.plans.inputs import year_trips
+from flagfall.plans.outputs import OutputFolder
 from flagfall.schema import DROPOFF, RAW_TRIPS, TRIP
 from tests.builders import arrow_table, trip
 
@@ -75,6 +77,14 @@ def test_cleaning_generates_methods_short_enough_for_the_jvm_to_compile(spark, s
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
+def test_reading_some_days_skips_other_months_and_days(spark, small_dir):
+    out = OutputFolder(spark)
+    quality.clean_trips(spark, small_dir, output_dir=out.path)
+    days = out.clean_table.read_days([date(2019, 3, 1), date(2019, 3, 9)])
+    assert all("source_month=2019-03" in path for path in days.inputFiles())
+    assert "PushedFilters: [In(pickup_date, [2019-03-01,2019-03-09])]" in plan_of(days)
+
+
 def test_actuals_read_two_columns(spark, small_dir):
     plan = plan_of(scoring.daily_actuals(spark, small_dir))
     assert "ReadSchema: struct<source_file:string,tpep_pickup_datetime:timestamp_ntz>" in plan

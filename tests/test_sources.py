@@ -99,6 +99,12 @@ def test_a_report_header_may_differ_in_case_but_not_in_names(spark, tmp_path):
         out.report("demand_forecast").collect()
 
 
+def test_a_half_written_report_counts_as_missing(spark, tmp_path):
+    (tmp_path / "reports" / "kpi_daily_2019.csv" / "_temporary").mkdir(parents=True)
+    with pytest.raises(MissingInputError, match="kpi_daily_2019"):
+        OutputFolder(spark, str(tmp_path)).report("kpi_daily")
+
+
 def test_the_zone_list_can_be_a_csv_file(spark, tmp_path):
     lines = ['"LocationID","Borough","Zone","service_zone"', '1,"North","Old","Core"', '2,"South","A, B",', '1,,"New",']
     (tmp_path / "cab_zone_lookup.csv").write_text("\r\n".join(lines))

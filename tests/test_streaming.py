@@ -139,6 +139,13 @@ def test_a_late_batch_split_over_deliveries_counts_once(spark, tmp_path, folder)
     assert values(job.result()) == [(date(2019, 2, 1), 2, 3, 2, 1, 0.75, 2), (date(2019, 2, 2), 1, 1, 0, 0, None, None)]
 
 
+def test_a_plain_monthly_file_gets_its_month_from_its_name(spark, inbox, folder):
+    pq.write_table(arrow_table([trip(), trip("2019-02-02 08:00:00")], schema.TRIP), inbox.folder / "a_2019-02.parquet")
+    job = QaSummaryStream(spark, folder)
+    job.catch_up(read_deliveries(spark, str(inbox.folder)))
+    assert values(job.result(), "month", "total_rows", "qa_timedate_fail_pct") == [("2019-02", 2, 50)]
+
+
 def test_a_job_can_run_on_and_pick_up_new_files(spark, inbox, folder):
     job = HourlySeriesStream(spark, folder)
     query = job.start(inbox.deliver([trip()]), every="100 milliseconds")
