@@ -1,19 +1,23 @@
 """The command line: a whole year, or one step of it, from a data folder into an output folder."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from flagfall.errors import MissingInputError
 from flagfall.operators.anomalies import THRESHOLD
 from flagfall.operators.series import HORIZON
-from flagfall.plans import anomalies, charts, forecasts, ingest, kpis, maintenance, quality, scoring, yearly
+from flagfall.plans import anomalies, charts, forecasts, ingest, kpis, maintenance, profiling, quality, scoring, yearly
 from flagfall.plans.inputs import HOLD_OUT_MONTHS, YEAR
 from flagfall.plans.outputs import OutputFolder
 from flagfall.session import build_session, fit_shuffles_to
 from flagfall.sources.filesystem import total_bytes
 
+SHOWN_ROWS = 500
+
 # Each command's help text, and whether it reads the data folder or only earlier output.
 COMMANDS = {
+    "explore": ("describe raw files and publish their audit under the strict rules", True),
     "year": ("run all stages of a year, going on where an earlier run stopped", True),
     "clean": ("store the clean table and the quality report", True),
     "resume-cleaning": ("store the clean table a few months at a time, skipping finished ones", True),
@@ -22,6 +26,7 @@ COMMANDS = {
     "forecast": ("publish three demand forecasts from the daily KPI table", False),
     "score": ("score the published forecasts on the hold-out months", True),
     "charts": ("publish the data behind each chart from the KPI tables", True),
+    "overlay": ("publish the data of the chart of history, forecasts and actuals", False),
     "reissues": ("replace the months that were published again", True),
     "late-trips": ("merge late trips and update the daily KPI table", True),
     "exports": ("store the trips in CSV exports and quarantine unreadable lines", True),
@@ -32,6 +37,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A missing input ends it with a plain message."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("flagfall").setLevel(logging.INFO)
     spark = build_session(options.cores)
     fit_shuffles_to(spark, total_bytes(spark, getattr(options, "input", options.output)))
     try:
@@ -51,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=True, help="the output folder")
         command.add_argument("--year", type=int, default=YEAR)
         command.add_argument("--cores", type=int, help="run locally on this many cores; omit under spark-submit")
+    commands["explore"].add_argument("--months", nargs="+", metavar="yyyy-MM", help="all by default")
     commands["year"].add_argument("--stop-after", choices=yearly.STAGES)
     commands["resume-cleaning"].add_argument("--months-per-step", type=int, default=maintenance.MONTHS_PER_STEP)
     commands["anomalies"].add_argument("--threshold", type=float, default=THRESHOLD, help="in standard deviations")
@@ -61,6 +69,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run(options: argparse.Namespace, out: OutputFolder) -> None:
     match options.command:
+        case "explore":
+            for job in (profiling.source_file_shape, profiling.trip_preview, profiling.null_profile):
+                job(out.spark, options.input, options.months).show(SHOWN_ROWS, truncate=40)
+            quality.strict_qa_summary(out.spark, options.input, options.months, out.path)
         case "year":
             ran = yearly.run_year(out.spark, out.year, options.input, out.path, options.stop_after)
             print(f"Ran {', '.join(ran)}." if ran else "Nothing was left to do.")
@@ -78,6 +90,8 @@ def _run(options: argparse.Namespace, out: OutputFolder) -> None:
             scoring.publish_scores(options.input, out, options.months).show()
         case "charts":
             charts.publish_chart_datasets(options.input, out)
+        case "overlay":
+            scoring.publish_overlay(out)
         case "reissues":
             maintenance.replace_reissued_months(out.spark, options.input, out.year, out.path)
         case "late-trips":

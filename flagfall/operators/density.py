@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.numeric import SUMMATION_NOISE
@@ -29,11 +29,16 @@ def density_histogram(table: DataFrame, column: str, bins: int = 36) -> DataFram
         least, greatest = least - 0.5, greatest + 0.5
     width = (greatest - least) / bins
 
-    own_bin = F.least(F.floor((F.col("value") - least) / width) + 1, F.lit(bins))
+    def lower_edge(number: Column) -> Column:
+        return (number - 1) * width + least
+
+    # Division finds the nearest edge. Comparing with it, as it is reported, decides the side.
+    nearest = F.floor((F.col("value") - least) / width + 1.5)
+    own_bin = F.least(nearest - (F.col("value") < lower_edge(nearest)).cast("int"), F.lit(bins))
     return _sum_on_axis(values.select(own_bin.alias("bin"), "count"), bins).select(
         "bin",
-        ((F.col("bin") - 1) * width + least).alias("lo"),
-        F.when(F.col("bin") == bins, greatest).otherwise(F.col("bin") * width + least).alias("hi"),
+        lower_edge(F.col("bin")).alias("lo"),
+        F.when(F.col("bin") == bins, greatest).otherwise(lower_edge(F.col("bin") + 1)).alias("hi"),
         "count",
         (F.col("count") / (total * width)).alias("density"),
     )

@@ -17,9 +17,9 @@ HOLD_OUT_MONTHS = (1, 2)
 BY_ZONE = ("pulocationid",)
 
 
-def dated_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rows of every file that has a source month, in any year."""
-    return read_raw_trips(spark, data_dir).where(F.col("source_month").isNotNull())
+def dated_raw_trips(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None) -> DataFrame:
+    """The raw rows of every file that has a source month, or of the named months (yyyy-MM)."""
+    return read_raw_trips(spark, data_dir, months).where(F.col("source_month").isNotNull())
 
 
 def year_raw_trips(spark: SparkSession, data_dir: str, year: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that keep stored tables right when work is interrupted or data changes. All are safe to repeat."""
 
+import logging
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from flagfall.sources.clean_table import CleanTable, rows_per_day
 from flagfall.sources.forecast_table import ForecastTable
 from flagfall.sources.tables import read_filed_forecasts, read_late_trips, read_reissued_trips
 
+log = logging.getLogger(__name__)
+
 FIRST_ISSUE = 1
 MONTHS_PER_STEP = 6
 
@@ -44,6 +47,7 @@ def clean_unfinished_months(raw: DataFrame, out: OutputFolder, months_per_step:
     raw_rows = dict(sorted(unfinished.groupBy("source_month").count().collect()))
     for start in range(0, len(raw_rows), months_per_step):
         months = list(raw_rows)[start : start + months_per_step]
+        log.info("Cleaning %s", ", ".join(months))
         out.clean_table.replace_months(clean_trips(raw.where(named_for(months))))
         for month in months:
             ledger.record(month, run_no=run_no, raw_rows=raw_rows[month])
@@ -67,6 +71,7 @@ def apply_reissues(reissued: DataFrame, table: CleanTable) -> None:
     in_force = table.issues(list(usable))
     newer = {month: issue for month, issue in usable.items() if month not in in_force or issue > in_force[month]}
     if newer:
+        log.info("Replacing months by these issues: %s", newer)
         table.replace_months(dedupe_trips(revisions.of_issues(valid, newer), within=["issue_no"]))
 
 

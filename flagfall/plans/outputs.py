@@ -6,6 +6,7 @@
     ledgers/NAME/                       records of finished work
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ from flagfall.sources.csv_reports import read_csv, write_csv
 from flagfall.sources.ledger import Ledger
 from flagfall.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Report:
@@ -94,6 +97,7 @@ REPORTS = {
     "forecast_by_model": Report(
         {**_DATE, "model": "string", "predicted": "double", "real_data": "bigint"}, ["date", "model"]
     ),
+    "forecast_overlay": Report({**_DATE, "series": "string", "value": "double"}, ["series", "date"]),
     "model_scorecard": Report({"model": "string", "days": "bigint", **_SCORES}, ["model"]),
     "filed_forecast_scorecard": Report(
         {"run_id": "bigint", "model": "string", "days": "bigint", "missing_days": "bigint", **_SCORES},
@@ -152,6 +156,7 @@ class OutputFolder:
     def publish(self, name: str, table: DataFrame) -> DataFrame:
         """Overwrite a report, and return it as read back."""
         write_csv(table.select(*REPORTS[name].columns), self.report_path(name), REPORTS[name].order_by)
+        log.info("Published %s", self.report_path(name))
         return self.report(name)
 
     def table_path(self, name: str) -> str:

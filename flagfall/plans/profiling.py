@@ -1,4 +1,6 @@
-"""Jobs for getting to know raw trip files before trusting them."""
+"""Jobs for getting to know raw trip files before trusting them: all files, or those of named ``months``."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,28 +14,30 @@ from flagfall.session import cached
 from flagfall.sources.tables import read_raw_trips
 
 
-def source_file_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_file_shape(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None) -> DataFrame:
     """Each raw file's size, columns and time span, and its rows that belong to another month."""
-    return profiling.source_file_shape(read_raw_trips(spark, data_dir))
+    return profiling.source_file_shape(read_raw_trips(spark, data_dir, months))
 
 
-def trip_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
+def trip_preview(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None, rows: int = 5) -> DataFrame:
     """The first trips of each raw file, untouched, and the same ones on every run."""
-    return profiling.preview(read_raw_trips(spark, data_dir), rows)
+    return profiling.preview(read_raw_trips(spark, data_dir, months), rows)
 
 
-def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_profile(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None) -> DataFrame:
     """Missing values per monthly file and column, before and after defaults."""
-    return profiling.null_profile(dated_raw_trips(spark, data_dir))
+    return profiling.null_profile(dated_raw_trips(spark, data_dir, months))
 
 
-def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_column_profile(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None) -> DataFrame:
     """The range and about how many different values each numeric column has per monthly file, to spot drift."""
-    return profiling.column_profile(dated_raw_trips(spark, data_dir))
+    return profiling.column_profile(dated_raw_trips(spark, data_dir, months))
 
 
-def sample_valid_trips(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 0) -> DataFrame:
+def sample_valid_trips(
+    spark: SparkSession, data_dir: str, months: Sequence[str] | None = None, fraction: float = 0.01, seed: int = 0
+) -> DataFrame:
     """An exact share of each month's strictly valid trips, at random, to plot amount against time."""
-    valid = valid_trips(prepare_trips(read_raw_trips(spark, data_dir), STRICT), STRICT)
+    valid = valid_trips(prepare_trips(read_raw_trips(spark, data_dir, months), STRICT), STRICT)
     with cached(valid.select("source_month", PICKUP, "total_amount")) as population:
         return exact_sample(population, ["source_month"], fraction, seed)

@@ -50,9 +50,8 @@ def strict_qa_summary(
     spark: SparkSession, data_dir: str, months: Sequence[str] | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Publish counts and percentages of strict-rule failures for all months, or the named ones (yyyy-MM)."""
-    raw = dated_raw_trips(spark, data_dir) if months is None else read_raw_trips(spark, data_dir, months)
-    summary = audit.qa_summary_detailed(cleaning.prepare_trips(raw, STRICT), STRICT)
-    return OutputFolder(spark, output_dir).publish("strict_qa_summary", summary)
+    prepared = cleaning.prepare_trips(dated_raw_trips(spark, data_dir, months), STRICT)
+    return OutputFolder(spark, output_dir).publish("strict_qa_summary", audit.qa_summary_detailed(prepared, STRICT))
 
 
 def dropped_trips(spark: SparkSession, data_dir: str, year: int = YEAR, output_dir: str | None = None) -> DataFrame:
@@ -62,9 +61,9 @@ def dropped_trips(spark: SparkSession, data_dir: str, year: int = YEAR, output_d
     return OutputFolder(spark, output_dir, year).store(f"dropped_trips_{year}", by_month, ["source_month"])
 
 
-def validity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def validity_counts(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None) -> DataFrame:
     """Per monthly file, how the standard and the strict rules agree and disagree."""
-    return audit.validity_counts(cleaning.prepare_trips(dated_raw_trips(spark, data_dir)))
+    return audit.validity_counts(cleaning.prepare_trips(dated_raw_trips(spark, data_dir, months)))
 
 
 def vendor_quality(spark: SparkSession, data_dir: str) -> DataFrame:

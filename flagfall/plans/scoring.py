@@ -34,6 +34,13 @@ def publish_scores(data_dir: str, out: OutputFolder, months: Sequence[int] = HOL
     return out.publish("model_scorecard", evaluation.score_models(paired))
 
 
+def publish_overlay(out: OutputFolder) -> DataFrame:
+    """Publish the data of the overlay chart from the published history, forecasts and actuals."""
+    actuals = out.report("forecast_by_model").select("date", "real_data").distinct()
+    paired = evaluation.attach_actuals(out.report("demand_forecast"), actuals)
+    return out.publish("forecast_overlay", evaluation.forecast_overlay(out.report("forecast_history"), paired))
+
+
 def model_scorecard(
     spark: SparkSession,
     data_dir: str,

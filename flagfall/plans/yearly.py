@@ -1,5 +1,6 @@
 """A year from raw files to all reports, in stages that survive a stop."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -17,6 +18,8 @@ from flagfall.plans.outputs import OutputFolder
 from flagfall.plans.quality import clean_and_audit
 from flagfall.plans.scoring import publish_scores
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -45,7 +48,10 @@ def run_year(
     ledger = out.ledger("stages")
     finished, run_no, ran = ledger.entries(), ledger.next_run_no(), []
     for name, stage in STAGES.items():
-        if name not in finished:
+        if name in finished:
+            log.info("Skipping stage %s of %d, which run %d finished", name, year, finished[name]["run_no"])
+        else:
+            log.info("Running stage %s of %d", name, year)
             stage.run(data_dir, out)
             ledger.record(name, run_no=run_no)
             ran.append(name)

@@ -50,6 +50,12 @@ def test_the_last_bin_includes_its_upper_edge(spark):
     assert values(histogram) == [(1, 0, 2, 2, 0.2), (2, 2, 4, 3, 0.3)]
 
 
+def test_values_on_an_edge_are_counted_by_the_reported_edges(spark):
+    sample = [0.1 + tenths / 10 for tenths in range(37)]
+    for number, lo, hi, count, _ in values(density.density_histogram(numbers(spark, *sample), "v")):
+        assert count == sum(lo <= value and (value < hi or number == 36) for value in sample)
+
+
 def test_equal_values_get_bins_around_them_but_no_curve(spark):
     histogram = density.density_histogram(numbers(spark, 3, 3), "v", bins=2)
     assert values(histogram) == [(1, 2.5, 3, 0, 0), (2, 3, 3.5, 2, 2)]

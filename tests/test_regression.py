@@ -1,9 +1,12 @@
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from flagfall.operators import forecasting, regression, series
 from flagfall.plans import forecasts, zone_models
+from flagfall.session import checkpointed
 from tests import brute_force
 from tests.builders import daily_frame, values
 
@@ -24,6 +27,16 @@ def test_the_city_fit_and_forecast_equal_plain_least_squares(spark, any_dir):
     assert_close(forecast.linear_reg, brute_force.linear_forecast(history))
 
 
+def test_fitted_values_equal_those_of_mllib(spark, data_dir):
+    features = checkpointed(forecasts.forecast_features(spark, data_dir))
+    independent = [term for term in regression.TERMS if term not in ("intercept", "day_0", "month_1")]
+    vectors = VectorAssembler(inputCols=independent, outputCol="features").transform(features)
+    model = LinearRegression(labelCol="target", solver="normal").fit(vectors)
+    days = model.transform(vectors).drop("features").toPandas()
+    (terms,) = regression.fit_linear(features).first()
+    assert_close(days.assign(intercept=1)[list(terms)] @ list(terms.values()), days.prediction)
+
+
 def test_each_zone_is_forecast_as_if_it_were_alone(spark, any_dir):
     histories = {zone: trips.ffill() for zone, trips in brute_force.zone_trips(any_dir).items()}
     found = zone_models.zone_forecast_linear(spark, any_dir).toPandas().sort_values("date").groupby("pulocationid")

@@ -63,6 +63,21 @@ def test_the_command_line_runs_monthly_files_and_redoes_only_the_failed_stage(sp
     shutil.copy(f"{small_dir}/zone_lookup.parquet", data)
     cli.main(["charts", *folders])
     assert_matches_sql(out.report("top_zones"), small_dir, charts_sql.TOP_ZONES)
+    cli.main(["overlay", "--output", out.path])
+    assert_same_rows(out.report("forecast_overlay"), scoring.forecast_overlay(spark, small_dir))
     cli.main(["forecast", "--output", out.path, "--horizon", "5"])
     cli.main(["anomalies", "--output", out.path, "--threshold", "100"])
     assert (out.report("demand_forecast").count(), out.report("anomaly_report").count()) == (5, 0)
+
+
+def test_the_command_line_explores_and_maintains(spark, awkward_dir, tmp_path, capsys):
+    out, folders = OutputFolder(spark, str(tmp_path)), ["--input", awkward_dir, "--output", str(tmp_path)]
+    cli.main(["explore", *folders, "--months", "2019-04"])
+    assert "cabs_2019-04.parquet" in capsys.readouterr().out
+    assert values(out.report("strict_qa_summary"), "month") == ["2019-04"]
+
+    cli.main(["resume-cleaning", *folders, "--months-per-step", "12"])
+    cli.main(["reissues", *folders])
+    cli.main(["late-trips", *folders])
+    assert out.clean_table.issues(["2019-01"]) == {"2019-01": 3}
+    assert sum(values(out.report("kpi_daily"), "trips")) == out.clean_trips().count()
