@@ -62,6 +62,9 @@ def fit_sarimax(
         .where("days > 0")
         .withColumn("orders", F.explode(F.array(*map(_order_literal, orders))))
     )
+    if keys or len(orders) > 1:
+        # By the keys alone, Spark could take this for the shuffle that grouped the series, and drop it.
+        series = spread(series, [*keys, "orders"])
 
     @F.pandas_udf(ddl(FIT))
     def fit(values: pd.Series, holidays: pd.Series, chosen: pd.DataFrame) -> pd.DataFrame:
@@ -76,8 +79,7 @@ def fit_sarimax(
     counted = F.slice("errors", burn_in + 1, F.col("days").cast("int"))
     squares = F.aggregate(counted, F.lit(0.0), lambda so_far, error: so_far + error * error)
     return (
-        spread(series, [*keys, "orders"] if len(orders) > 1 else keys)
-        .withColumn("fit", fitted)
+        series.withColumn("fit", fitted)
         .select(*keys, "orders", "days", "last_date", "status", "fit.*")
         .withColumn("status", F.expr("coalesce(status, if(sigma2 IS NULL, 'not_converged', 'ok'))"))
         .withColumn("mse", F.try_divide(squares, F.size(counted)))

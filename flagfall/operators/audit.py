@@ -8,7 +8,9 @@ from flagfall.functions.calendar import month_text
 from flagfall.functions.numeric import percent, rounded_percent
 from flagfall.functions.trip import avg_speed
 from flagfall.operators.cleaning import count_copies, dedupe_trips, failed_rules, flag_trips, passes, valid_trips
+from flagfall.operators.joins import possible_matches
 from flagfall.operators.rules import PICKED_UP_IN_SOURCE_MONTH, STANDARD, STRICT, RuleSet
+from flagfall.session import checkpointed
 
 # A total within half a cent of its charges matches them.
 FARE_TOLERANCE = 0.005
@@ -156,13 +158,13 @@ def misfiled_trips(prepared: DataFrame, rules: RuleSet = STANDARD) -> DataFrame:
 
     ``lost_trips`` and ``lost_money`` cover those that their own month's file doesn't have either.
     """
-    sound = valid_trips(prepared.where(F.col("source_month").isNotNull()), rules.amended(qa_timedate="true"))
-    # However often a trip is repeated, the set of months that file it is bounded by the calendar.
-    elsewhere = F.collect_set(F.expr(f"if({PICKED_UP_IN_SOURCE_MONTH}, NULL, source_month)"))
+    elsewhere = rules.amended(qa_timedate=f"NOT ({PICKED_UP_IN_SOURCE_MONTH})")
+    strays = checkpointed(dedupe_trips(valid_trips(prepared, elsewhere), rules))
+    trip = list(schema.PICKUP_FIRST)
+    at_home = possible_matches(valid_trips(prepared, rules).select(*trip), strays, trip, strays.count()).distinct()
     return (
-        sound.groupBy(*schema.PICKUP_FIRST)
-        .agg(elsewhere.alias("elsewhere"), F.expr(f"NOT any({PICKED_UP_IN_SOURCE_MONTH}) AS lost"))
-        .withColumn("source_month", F.explode("elsewhere"))
+        strays.join(at_home.withColumn("lost", F.lit(False)), trip, "left")
+        .fillna(True, ["lost"])
         .groupBy("source_month", month_text(schema.PICKUP).alias("pickup_month"))
         .agg(
             F.count("*").alias("trips"),

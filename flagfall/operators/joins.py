@@ -1,12 +1,13 @@
-"""Joining a table with figures computed for its groups."""
+"""Joins that broadcast only what has been counted, and otherwise shuffle."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most rows of keys and a few numbers that are sent to every executor, roughly 100 MB.
+# The most that is sent to every executor, roughly 100 MB: rows of keys and a few numbers, or bare hashes.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_HASHES = 2_000_000
 
 
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
@@ -14,6 +15,17 @@ def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table
 
 
+def possible_matches(large: DataFrame, small: DataFrame, columns: Sequence[str], row_count: int) -> DataFrame:
+    """The rows of ``large`` that could equal a row of ``small``, to spare an exact join all the others.
+
+    Only a hash per row of ``small`` is broadcast, and only if its ``row_count`` allows. Otherwise all rows stay.
+    """
+    if row_count > MAX_BROADCAST_HASHES:
+        return large
+    hashed = F.xxhash64(*columns).alias("row_hash")
+    return large.select("*", hashed).join(F.broadcast(small.select(hashed)), "row_hash", "left_semi").drop("row_hash")
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on grouping keys, in which null is a key like any other."""
     renamed = {key: f"right_{key}" for key in keys}

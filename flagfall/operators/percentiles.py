@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.operators.joins import MAX_BROADCAST_ROWS, join_groups
+from flagfall.operators.joins import broadcast_if_small, join_groups, possible_matches
 from flagfall.session import checkpointed
 
 # Bands are equal steps in the fourth root of a value, about 5% wide for trip measures: few enough to
@@ -80,12 +80,9 @@ def _banded_values(table: DataFrame, keys: Mapping[str, str], columns: Sequence[
 def _inside(values: DataFrame, spans: DataFrame, span_count: int, group: Sequence[str]) -> DataFrame:
     """The values that lie in a span, each with that span's columns."""
     band = [*group, "measure", "band"]
-    if span_count <= MAX_BROADCAST_ROWS:
-        # Looking up one number is several times faster than looking up all keys, and rules out nearly as much.
-        hashed = F.xxhash64(*band).alias("hashed")
-        values = values.select("*", hashed).join(F.broadcast(spans.select(hashed)), "hashed", "left_semi")
-        spans = F.broadcast(spans)
-    return join_groups(values, spans, band).where("value BETWEEN low AND high")
+    # Looking up one hash is several times faster than looking up all keys, and rules out nearly as much.
+    candidates = possible_matches(values, spans, band, span_count)
+    return join_groups(candidates, broadcast_if_small(spans, span_count), band).where("value BETWEEN low AND high")
 
 
 def _count_bands(values: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # The JVM never compiles a longer method, which a large rule set could otherwise produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Nearly every trip is a group of its own in deduplication, so the small first-level map only adds misses.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

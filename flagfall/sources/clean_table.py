@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from flagfall import schema
 from flagfall.operators.cleaning import TRIP_IDENTITY, dedupe_trips
+from flagfall.operators.joins import possible_matches
 from flagfall.operators.revisions import highest_issues
 from flagfall.schema import PICKUP
 from flagfall.sources import filesystem
 
-# The most incoming trips whose 8-byte fingerprints are broadcast to thin out the stored ones.
-MAX_BROADCAST_FINGERPRINTS = 2_000_000
-
 _PARTITION = "source_month="
 # The date lets Parquet skip other days. The other two tell where a trip came from, and being in the
 # same files, they can't get out of step with it.
@@ -62,9 +60,7 @@ class CleanTable:
         new, days = dedupe_trips(valid), None
         if self.months():
             days = rows_per_day(valid)
-            held = self.read_days(days)
-            if sum(days.values()) <= MAX_BROADCAST_FINGERPRINTS:
-                held = _with_fingerprint_in(held, valid)
+            held = possible_matches(self.read_days(days), valid, TRIP_IDENTITY, sum(days.values()))
             new = new.join(held, list(TRIP_IDENTITY), "left_anti")
         _writer(new.withColumn("load_id", F.lit(load_id))).parquet(self.path, mode="append")
         touched = self._scan() if days is None else self._scan_days(days)
@@ -88,12 +84,6 @@ def rows_per_day(trips: DataFrame) -> dict[date, int]:
     return dict(trips.groupBy(F.to_date(PICKUP)).count().collect())
 
 
-def _with_fingerprint_in(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored trips that could equal an incoming one, so that only these are shuffled and compared."""
-    fingerprint = F.xxhash64(*schema.TRIP).alias("fingerprint")
-    return stored.select("*", fingerprint).join(F.broadcast(incoming.select(fingerprint)), "fingerprint", "left_semi")
-
-
 def _writer(trips: DataFrame) -> DataFrameWriter:
     # Without rebalancing, every task would write a sliver of every month. It merges small days and splits
     # large ones, so files are of even size.

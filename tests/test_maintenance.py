@@ -3,10 +3,11 @@ from datetime import date
 import pytest
 
 from flagfall import schema
+from flagfall.operators import joins
 from flagfall.operators.cleaning import prepare_trips
 from flagfall.plans import kpis, maintenance, maintenance_sql, quality, quality_sql
 from flagfall.plans.outputs import OutputFolder
-from flagfall.sources import clean_table
+from flagfall.sources.clean_table import CleanTable
 from flagfall.sources.forecast_table import ForecastTable
 from flagfall.sources.ledger import Ledger
 from tests.builders import clean_frame, file_states, filing, frame, raw_frame, trip, values
@@ -70,8 +71,8 @@ def test_issues_apply_again_after_the_year_is_cleaned_anew(spark, awkward_dir, t
 
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_only_unseen_trips_are_inserted(spark, tmp_path, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(clean_table, "MAX_BROADCAST_FINGERPRINTS", broadcast_limit)
-    table = clean_table.CleanTable(spark, str(tmp_path / "clean"))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", broadcast_limit)
+    table = CleanTable(spark, str(tmp_path / "clean"))
     table.replace_months(clean_frame(spark, [trip(), trip("2019-03-10 02:30:00")]))
     before = file_states(table.path)
     rows = [trip(extra=-0.0, ratecodeid=None), trip("2019-03-10 02:30:00"), *[trip(store_and_fwd_flag="n")] * 2]

@@ -3,7 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flagfall.operators import percentiles
+from flagfall.operators import joins
 from flagfall.operators.percentiles import exact_percentiles
 from tests.builders import INF, NAN, frame, values
 
@@ -43,7 +43,8 @@ def test_crowded_spans_are_narrowed_until_they_are_small(spark):
 
 
 def test_spans_too_many_to_broadcast_are_joined_by_shuffle(spark, monkeypatch):
-    monkeypatch.setattr(percentiles, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 0)
     assert_like_numpy(spark, awkward_groups())
 
 

@@ -24,7 +24,7 @@ SHUFFLES = {
     quality.validity_counts: 2,
     quality.vendor_quality: 2,
     quality.fare_reconciliation: 2,
-    quality.misfiled_trips: 2,
+    quality.refund_impact: 3,
     profiling.null_profile: 1,
     profiling.trip_preview: 1,
     kpis.kpi_hourly_timeseries: 2,
@@ -99,6 +99,12 @@ def test_a_filter_on_its_status_does_not_fit_a_model_twice(spark, small_dir):
     assert steps_of(forecasts.forecast_arima(spark, small_dir)).count("ArrowEvalPython") == 1
 
 
+def test_zones_are_fitted_in_parallel(spark, small_dir):
+    with session.setting(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)):
+        fitted = zone_models.zone_forecast_arima(spark, small_dir).withColumn("task", F.spark_partition_id())
+        assert fitted.toPandas().task.nunique() > spark.sparkContext.defaultParallelism / 2
+
+
 def test_a_third_of_all_rows_can_be_one_trip_and_the_rest_one_group(spark):
     same = {name: F.lit(str(value)).cast(RAW_TRIPS[name]) for name, value in trip().items()}
     rows = spark.range(300_000, numPartitions=8).withColumns(same)
