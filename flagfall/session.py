@@ -30,9 +30,11 @@ SETTINGS = {
 
 LOCAL_SETTINGS = {
     "spark.driver.memory": "12g",
+    # A fixed young generation and small pages keep reusing the same memory, which is cheaper than touching more.
     "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+        "-XX:+UseParallelGC -Xmn1g -XX:InitialRAMPercentage=10 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
     ),
+    "spark.buffer.pageSize": "2m",
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.ui.showConsoleProgress": "false",
