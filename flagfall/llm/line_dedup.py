@@ -10,9 +10,10 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.reuse import bind
 from flagfall.llm import arrays
 from flagfall.llm.parcels import PARCELS, Batches, Channel, bucket_count
 from flagfall.llm.tables import one_row_per_id, salted_join, settled, unused_name
@@ -51,17 +52,19 @@ def dedup_lines(
     documents = one_row_per_id(documents, "doc_id", "text")
     key, removed = unused_name(documents, "trimmed_id"), unused_name(documents, "trimmed_lines")
     repeats = _repeated_lines(documents, max_edits, min_words).groupBy(F.col("doc_id").alias(key))
-    removals = settled(repeats.agg(F.sort_array(F.collect_list("line")).alias(removed)))
+    numbers = repeats.agg(F.sort_array(F.collect_list("line")).alias("numbers"))
+    # One flag per line, up to the last one that goes, lets a text of any length be trimmed in linear time.
+    stays = "array_append(array_repeat(true, number - coalesce(get(numbers, place - 1), -1) - 1), false)"
+    flagged = F.struct("numbers", F.expr(f"flatten(transform(numbers, (number, place) -> {stays}))").alias("stays"))
+    removals = settled(numbers.select(key, flagged.alias(removed)))
     joined = documents.join(removals.hint("shuffle_hash"), F.col("doc_id") == F.col(key), "left")
 
-    lines = unused_name(joined, "lines")
-    split = joined.withColumn(lines, F.when(F.col(key).isNotNull(), F.split("text", "\n")))
-    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-    trimmed = F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
-    columns = {"text": F.when(F.col(key).isNull(), F.col("text")).otherwise(trimmed)}
+    flags = F.col(removed).stays
+    staying = F.filter(F.split("text", "\n"), lambda _, number: F.coalesce(F.get(flags, number), F.lit(True)))
+    columns = {"text": F.when(F.col(key).isNull(), F.col("text")).otherwise(F.array_join(staying, "\n"))}
     if removed_column:
-        columns[removed_column] = F.coalesce(removed, F.array().cast("array<int>"))
-    return split.withColumns(columns).drop(*{key, removed, lines} - {removed_column})
+        columns[removed_column] = F.coalesce(F.col(removed).numbers, F.array().cast("array<int>"))
+    return joined.withColumns(columns).drop(*{key, removed} - {removed_column})
 
 
 def word_edits(left: list[bytes], right: list[bytes], bound: int) -> int:
@@ -120,10 +123,12 @@ def _verify(matches: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
     line, earlier = ["doc_id", "line"], ["earlier_doc_id", "earlier_line"]
     involved = matches.select(*line).union(matches.select(*earlier))
     wanted = involved.groupBy("doc_id").agg(F.collect_set("line").alias("numbers"))
-    split = texts.join(wanted.hint("shuffle_hash"), "doc_id").withColumn("lines", F.split("text", "\n"))
-    # The lines are named twice, which keeps the optimizer from splitting the text anew for each number.
-    picked = F.expr("transform(numbers, n -> struct(n AS line, IF(n < size(lines), lines[n], '') AS content))")
-    contents = settled(split.select("doc_id", F.inline(picked)))
+
+    def pick(lines: Column) -> Column:
+        return F.transform("numbers", lambda number: F.struct(number.alias("line"), lines[number].alias("content")))
+
+    picked = F.inline(bind(F.split("text", "\n"), pick))
+    contents = settled(texts.join(wanted.hint("shuffle_hash"), "doc_id").select("doc_id", picked))
 
     @F.arrow_udf("int")
     def distance(left: pa.Array, right: pa.Array) -> pa.Array:
