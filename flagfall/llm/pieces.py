@@ -21,6 +21,8 @@ from flagfall.llm.texts import apply_kernel, as_binary, begins_character, code_p
 
 SPACE_MARK = "▁"
 STRAY_BYTE = re.compile("[\udc80-\udcff]")
+# Two bytes that UTF-8 never uses. The first stands for a control piece, which keeps the bytes around it apart.
+CONTROL_MARK, OTHER_STRAY_BYTE = b"\xff", b"\xfe"
 
 
 class PieceModel:
@@ -60,7 +62,7 @@ class PieceModel:
         )
         strips_space = normalizer.add_dummy_prefix or normalizer.remove_extra_whitespaces
         marked = [strips_space and entry.piece.startswith(SPACE_MARK) for entry in model.pieces]
-        self._decoder = _Decoder(surfaces, np.array(marked), trainer.unk_id)
+        self._decoder = _Decoder(surfaces, marked, trainer.unk_id, normalizer.remove_extra_whitespaces)
 
     def encode(self, text: Column | str) -> Column:
         """The piece ids of each whole text, without begin or end marks. A null or empty text has none.
@@ -133,32 +135,36 @@ class _Encoder:
 
 
 class _Decoder:
-    def __init__(self, surfaces: list[bytes], marked: np.ndarray, unknown_id: int):
-        # The second half is how each piece reads at the start of a text.
+    def __init__(self, surfaces: list[bytes], marked: list[bool], unknown_id: int, squeezes_spaces: bool):
         openings = [surface[1:] if strips else surface for surface, strips in zip(surfaces, marked)]
-        self.surfaces = pa.array(surfaces + openings, pa.large_binary())
+        self.begins_text = np.array(list(map(bool, openings if squeezes_spaces else surfaces)))
         self.size, self.unknown_id = len(surfaces), unknown_id
-        self.visible = np.array([bool(surface) for surface in surfaces])
+        # The second half is how each piece reads until the text has begun.
+        both = [surface.replace(CONTROL_MARK, OTHER_STRAY_BYTE) for surface in surfaces + openings]
+        both[: self.size] = [surface or CONTROL_MARK for surface in both[: self.size]]
+        self.surfaces = pa.array(both, pa.large_binary())
 
     def __call__(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(self.unknown_id).to_numpy()
-        ids = np.where((ids >= 0) & (ids < self.size), ids, self.unknown_id)
+        ids = np.where((ids >= 0) & (ids < self.size), ids, self.unknown_id).astype(np.int32)
         offsets = arrays.offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        hidden = np.flatnonzero(~self.visible[ids])
-        ids, offsets = np.delete(ids, hidden), offsets - np.searchsorted(hidden, offsets)
-        ids[offsets[:-1][np.diff(offsets) > 0]] += self.size
+        beginners = np.flatnonzero(np.append(self.begins_text[ids], True))
+        begun = np.minimum(beginners[np.searchsorted(beginners, offsets[:-1])] + 1, offsets[1:])
+        ids[arrays.ranges(offsets[:-1], begun - offsets[:-1])] += self.size
         data, starts = flat_bytes(self.surfaces.take(ids))
-        return _valid_text(as_binary(data, starts[offsets]))
+        return _valid_text(as_binary(data, starts[offsets]), CONTROL_MARK)
 
 
 def _column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def _valid_text(column: pa.Array) -> pa.Array:
-    """The column as strings, with U+FFFD for each byte that is not part of a UTF-8 character."""
+def _valid_text(column: pa.Array, separator: bytes | None = None) -> pa.Array:
+    """The column as strings without the separator, with U+FFFD for each byte that is not part of a UTF-8 character."""
     raw = column.cast(pa.binary())
     try:
         return raw.cast(pa.string())
     except pa.ArrowInvalid:
-        return pa.array([STRAY_BYTE.sub("�", text.decode(errors="surrogateescape")) for text in raw.to_pylist()])
+        rows = (text.split(separator) if separator else [text] for text in raw.to_pylist())
+        escaped = ("".join(part.decode(errors="surrogateescape") for part in parts) for parts in rows)
+        return pa.array([STRAY_BYTE.sub("\N{REPLACEMENT CHARACTER}", text) for text in escaped])
