@@ -18,10 +18,16 @@ from flagfall.llm.parcels import Batches
 from flagfall.llm.tables import one_row_per_id, settled
 from flagfall.llm.texts import Texts, apply_kernel, bounded_slices, code_points
 
+DITTO_ROW = 0
+
 
 @dataclass(frozen=True)
 class Features:
-    """How words map to the rows of the embedding table."""
+    """How words map to the rows of the embedding table.
+
+    A mean of vectors cannot tell a text that is stuck on one word from a text about that word. So a word that
+    equals the one before it is read as a ditto mark, which has a vector of its own.
+    """
 
     buckets: int = 1 << 18
     ngram_sizes: tuple[int, ...] = (3, 4)
@@ -49,7 +55,12 @@ class Features:
             ngrams = arrays.hash_windows(characters, size)
             hashes[arrays.ranges(filled, count)] = ngrams[arrays.ranges(edges[:-1], count)]
             filled += count
-        return numbers, words.offsets, (hashes % self.buckets).view(np.int64), offsets
+
+        read = np.full(len(numbers), len(examples))
+        changes = arrays.run_offsets(numbers, arrays.owners_of(words.counts))[:-1]
+        read[changes] = numbers[changes]
+        rows = np.append((hashes % self.buckets).view(np.int64), DITTO_ROW)
+        return read, words.offsets, rows, np.append(offsets, len(rows))
 
 
 @dataclass(frozen=True)
