@@ -1,5 +1,6 @@
 """Session set-up, and the few helpers through which jobs cache, checkpoint and run side by side."""
 
+import re
 import sys
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -14,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# These settings only affect speed. Results are the same in any session.
+# These settings only affect speed and disk use. Results are the same in any session.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Most jobs start with the same cleaning stage; these two let them share its compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",
@@ -69,7 +71,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="flagfall-")
     if context.getCheckpointDir() is None:
@@ -78,8 +80,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/flagfall-{uuid4().hex}"
+    """A path for scratch files that no other run uses. All of them lie below ``scratch`` in the shared folder."""
+    return f"{shared_folder(spark)}/scratch/{uuid4().hex}"
+
+
+def fresh_result_folder(spark: SparkSession) -> str:
+    """A new path for results that should last: in the warehouse, or else below ``results`` in the shared folder.
+
+    Spark's default warehouse does not count, since it lies in the working directory of one machine.
+    """
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    is_default = re.fullmatch("(file:.*/)?spark-warehouse", warehouse)
+    parent = f"{shared_folder(spark)}/results" if is_default else warehouse
+    return f"{parent}/flagfall-{uuid4().hex}"
 
 
 def checkpointed(table: DataFrame) -> DataFrame:
