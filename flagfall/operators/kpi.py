@@ -1,16 +1,16 @@
 """Trip volume, revenue, duration, speed and distance at any grain. The input is clean trips."""
 
-from collections.abc import Sequence
-from itertools import starmap
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.calendar import CALENDAR_KEYS, month_start, month_text
 from flagfall.functions.labels import WEEKDAYS, decode_labels
 from flagfall.functions.numeric import percent
-from flagfall.operators.percentiles import exact_percentiles
-from flagfall.schema import INTEGER_TYPES, PICKUP
+from flagfall.operators.grains import Grains
+from flagfall.operators.percentiles import MAX_SORTED_VALUES, PercentileSearch, bands_for, exact_percentiles
+from flagfall.schema import PICKUP
 from flagfall.session import checkpointed
 
 TOTALS = {
@@ -20,10 +20,10 @@ TOTALS = {
     "distance_sum": "sum(trip_distance)",
 }
 MEANS = {
-    "duration_mean": "avg(trip_duration)",
-    "speed_mean": "avg(avg_speed)",
-    "passenger_mean": "avg(passenger_count)",
-    "distance_mean": "avg(trip_distance)",
+    "duration_mean": "trip_duration",
+    "speed_mean": "avg_speed",
+    "passenger_mean": "passenger_count",
+    "distance_mean": "trip_distance",
 }
 PERCENTILES = {
     "duration_p50": ("trip_duration", 0.5),
@@ -62,6 +62,11 @@ GRAINS = {
     "kpi_monthly_payment_type": ("month", "payment_type"),
 }
 TABLES = (*GRAINS, "kpi_hourly_timeseries")
+HOURS = ("date", "hour")
+
+# Trips are added up, and counted into bands, in these cells. Every grain that they determine is rolled up from them.
+TOTAL_CELLS = ("date", "hour", "payment_type")
+BAND_CELLS = ("date", "payment_type")
 
 # All that the measures and the calendar keys read of a trip.
 MEASURED_COLUMNS = (PICKUP, "trip_duration", "avg_speed", "trip_distance", "total_amount", "passenger_count")
@@ -81,34 +86,39 @@ def kpi_by(trips: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEAS
     return _with_month_text(_measure(_with_keys(trips, keys), keys, measures))
 
 
-def kpi_at_grains(trips: DataFrame, grains: Sequence[Sequence[str]]) -> list[DataFrame]:
-    """``kpi_by`` for several lists of keys, with each pass over the trips shared by all of them.
+def kpi_at_grains(
+    trips: DataFrame,
+    grains: Sequence[Sequence[str]],
+    plain_grains: Sequence[Sequence[str]] = (),
+    max_sorted_values: int = MAX_SORTED_VALUES,
+) -> list[DataFrame]:
+    """``kpi_by`` for several lists of keys, and after them without percentiles for the ``plain_grains``.
 
-    Keys must be dates, months or whole numbers. They travel as numbers in a few common slots, which
-    keeps the rows much narrower than grouping sets with a column for every key of every grain.
+    All share three passes over the trips: for totals, for bands, and for the values near each percentile. A crowded
+    group costs further passes for its own grain only. Keys must be dates, months or whole numbers.
     """
-    keyed = _with_keys(trips, [key for keys in grains for key in keys])
-    types = {key: kind for key, kind in keyed.dtypes if any(key in keys for keys in grains)}
-    if not set(types.values()) <= {"date", *INTEGER_TYPES}:
-        raise ValueError(f"Grains that share passes need dates or whole numbers as keys, not {types}.")
-
-    numbers = {key: f"unix_date(`{key}`)" if kind == "date" else f"`{key}`" for key, kind in types.items()}
-
-    def packed(slot: int) -> str:
-        cases = (f"WHEN {grain} THEN {numbers[keys[slot]]}" for grain, keys in enumerate(grains) if slot < len(keys))
-        return f"CASE grain {' '.join(cases)} ELSE 0 END"
-
-    def unpacked(slot: int, key: str) -> str:
-        value = f"date_from_unix_date(int(slot_{slot}))" if types[key] == "date" else f"slot_{slot}"
-        return f"cast({value} AS {types[key]}) AS `{key}`"
-
-    slots = {f"slot_{slot}": F.expr(packed(slot)) for slot in range(max(map(len, grains)))}
-    stacked = keyed.withColumn("grain", F.explode(F.lit(list(range(len(grains)))))).withColumns(slots)
-    measured = _measure(stacked, ["grain", *slots], MEASURES)
-    return [
-        _with_month_text(measured.where(f"grain = {grain}").selectExpr(*starmap(unpacked, enumerate(keys)), *MEASURES))
-        for grain, keys in enumerate(grains)
-    ]
+    keyed = _with_keys(trips, [key for keys in [*grains, *plain_grains, TOTAL_CELLS] for key in keys])
+    types = dict(keyed.dtypes)
+    ranked, totalled = Grains(grains, types), Grains([*grains, *plain_grains], types)
+
+    total_cells = totalled.with_cells(TOTAL_CELLS)
+    sums = TOTALS | {name: f"sum({column})" for name, column in MEANS.items()}
+    cells = total_cells.stack(keyed).groupBy(*total_cells.group).agg(*_named(sums))
+    merged = {name: f"sum({name}) / sum(trips)" if name in MEANS else f"sum({name})" for name in sums}
+    totals = checkpointed(totalled.roll_up(cells, total_cells).groupBy(*totalled.group).agg(*_named(merged)))
+
+    band_cells = ranked.with_cells(BAND_CELLS)
+    group_sizes = dict(totals.groupBy("grain").avg("trips").collect())
+    smallest = (min((group_sizes.get(grain, 0) for grain in fed), default=0) for fed in ranked.fed_by(band_cells))
+    search, in_cells = (PercentileSearch(own.group, list(PERCENTILES.values())) for own in (ranked, band_cells))
+    bands = in_cells.count_bands(band_cells.stack(keyed), F.lit(list(map(bands_for, smallest)))[F.col("grain")])
+    bands = search.merge_bands(ranked.roll_up(bands, band_cells))
+    percentiles = search.finish(bands, lambda numbers: ranked.stack(keyed, numbers), max_sorted_values)
+
+    measured = _combined(totals, percentiles.toDF(*ranked.group, *PERCENTILES), ranked.group, MEASURES)
+    tables = [ranked.unstack(measured, grain, MEASURES) for grain in range(len(grains))]
+    tables += [totalled.unstack(totals, grain, list(sums)) for grain in range(len(grains), len(totalled.keys))]
+    return list(map(_with_month_text, tables))
 
 
 def merge_months(monthly: DataFrame) -> DataFrame:
@@ -154,13 +164,17 @@ def kpi_hourly_timeseries(trips: DataFrame, keys: Sequence[str] = ()) -> DataFra
     return kpi_by(trips, [*keys, "date", "hour"], SERIES_MEASURES)
 
 
-def kpi_tables(trips: DataFrame) -> dict[str, DataFrame]:
-    """The eight published tables by name. The seven with percentiles share their passes over the trips."""
-    tables = dict(zip(GRAINS, kpi_at_grains(trips, list(GRAINS.values()))))
-    tables["kpi_weekly"] = merge_months(tables["kpi_weekly"])
-    tables["kpi_hourly"] = _week_slots(tables["kpi_hourly"])
-    shares = {name: share_of_year(table) for name, table in tables.items()}
-    return {**shares, "kpi_hourly_timeseries": kpi_hourly_timeseries(trips)}
+def kpi_tables(trips: DataFrame, names: Sequence[str] = TABLES) -> dict[str, DataFrame]:
+    """The published tables by name, all eight or the named ones, from shared passes over the trips."""
+    ranked = [name for name in names if name in GRAINS]
+    if not ranked:
+        return dict.fromkeys(names, kpi_hourly_timeseries(trips))
+    *tables, hours = kpi_at_grains(trips, [GRAINS[name] for name in ranked], [HOURS])
+    merges = {"kpi_weekly": merge_months, "kpi_hourly": _week_slots}
+    built = {"kpi_hourly_timeseries": hours.select(*HOURS, *SERIES_MEASURES)}
+    for name, table in zip(ranked, tables):
+        built[name] = share_of_year(merges[name](table) if name in merges else table)
+    return {name: built[name] for name in names}
 
 
 def _with_keys(trips: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -173,15 +187,28 @@ def _with_month_text(kpi: DataFrame) -> DataFrame:
     return kpi.withColumn("month", month_text("month")) if "month" in kpi.columns else kpi
 
 
+def _named(formulas: Mapping[str, str]) -> list[Column]:
+    return [F.expr(f"{formula} AS {name}") for name, formula in formulas.items()]
+
+
 def _measure(keyed: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    formulas = {name: formula for name, formula in (TOTALS | MEANS).items() if name in ("trips", *measures)}
-    kpi = keyed.groupBy(*keys).agg(*(F.expr(f"{formula} AS {name}") for name, formula in formulas.items()))
-    percentiles = {name: PERCENTILES[name] for name in measures if name in PERCENTILES}
-    if not percentiles:
+    formulas = TOTALS | {name: f"avg({column})" for name, column in MEANS.items()}
+    kpi = keyed.groupBy(*keys).agg(*_named({name: formulas[name] for name in formulas if name in ("trips", *measures)}))
+    wanted = {name: PERCENTILES[name] for name in measures if name in PERCENTILES}
+    if not wanted:
         return kpi.select(*keys, *measures)
+    if set(keys) <= CALENDAR_KEYS.keys():
+        return _combined(kpi, exact_percentiles(keyed, keys, wanted), keys, measures)
+    # Other keys can make so many groups that narrow bands would hardly combine any rows.
+    kpi = checkpointed(kpi)
+    bands = bands_for(kpi.select(F.avg("trips")).first()[0] or 0)
+    return _combined(kpi, exact_percentiles(keyed, keys, wanted, bands_per_unit=bands), keys, measures)
+
+
+def _combined(totals: DataFrame, percentiles: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     # Each group has one row in either table. Stacking and merging them also works without any key.
-    both = kpi.unionByName(exact_percentiles(keyed, keys, percentiles), allowMissingColumns=True)
-    return checkpointed(both.groupBy(*keys).agg(*(F.expr(f"max({name}) AS {name}") for name in measures)))
+    both = totals.unionByName(percentiles, allowMissingColumns=True)
+    return checkpointed(both.groupBy(*keys).agg(*_named({name: f"max({name})" for name in measures})))
 
 
 def _week_slots(monthly: DataFrame) -> DataFrame:

@@ -1,38 +1,49 @@
 """Exact percentiles for groups of any size.
 
 Spark's ``percentile`` gathers all values of a group in one task's memory, which a month of trips
-or a busy zone can overflow. Here no task ever holds a group. Values are counted into bands, and
-running counts show which bands hold the wanted ranks; all other values are out of the search.
-While a remaining span is still crowded, it is cut into slices and counted again. The last pass
-counts single values. Every pass is a plain count that is combined before the shuffle, and two
-passes are enough until groups reach tens of millions of rows.
+or a busy zone can overflow. Here no task ever holds a large group. Values are counted into bands, and
+running counts show which band holds a wanted rank: that is the percentile's span, and all other values are
+out of the search. A span that is still crowded is cut into slices and counted again, on its own. The last
+pass sorts the values of each span. Two passes are enough until groups reach hundreds of millions of rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.operators.joins import broadcast_if_small, join_groups, possible_matches
+from flagfall.operators.joins import broadcast_if_small, join_groups
 from flagfall.session import checkpointed
 
-# Bands are equal steps in the fourth root of a value, about 5% wide for trip measures: few enough to
-# count cheaply, narrow enough to rule out most values. Their width affects only speed.
+# Bands are equal steps in the fourth root of a value; this many to a unit makes them about 5% wide for
+# trip measures. Their width affects only speed.
 BANDS_PER_UNIT = 48
+MAX_BANDS_PER_UNIT = 256
 LAST_BAND = 4096
 SLICES_PER_SPAN = 1024
 
 # A span is crowded if it is too large to sort in one task. It also is if it has kept over a quarter of
 # a sizeable group, because counting that again is cheaper than shuffling its values.
-MAX_SORTED_VALUES = 2_000_000
+MAX_SORTED_VALUES = 1_000_000
 BUNCHED = "size > 100000 AND size * 4 > total"
 
+# A span holds ``size`` values from ``low`` to ``high``, which come after ``below`` of the group's ``total``.
+# Unless it is open, those figures tell all its values.
+_IS_OPEN = "low < high AND size > 2"
+
+
+def bands_for(rows_per_group: float) -> int:
+    """The bands per unit that balance the counts of the first pass against the values that the last one gathers."""
+    return max(1, min(round(rows_per_group**0.5 / 2), MAX_BANDS_PER_UNIT))
+
 
 def exact_percentiles(
     table: DataFrame,
     keys: Sequence[str],
     wanted: Mapping[str, tuple[str, float]],
     max_sorted_values: int = MAX_SORTED_VALUES,
+    bands_per_unit: int = BANDS_PER_UNIT,
 ) -> DataFrame:
     """One row per group, with a linearly interpolated percentile for each entry of ``wanted``.
 
@@ -41,79 +52,118 @@ def exact_percentiles(
     ``max_sorted_values`` values of one span. ``table`` is read once per pass, and all passes but
     the last run at once, so it should be stored or cached.
     """
-    columns = list(dict.fromkeys(column for column, _ in wanted.values()))
-    targets = {name: (columns.index(column), share) for name, (column, share) in wanted.items()}
-    # Keys go by position inside, so that no name can clash with the working columns.
+    # Columns go by position inside, so that no name can clash with the working columns.
     group = [f"key_{position}" for position in range(len(keys))]
-    values = _banded_values(table, dict(zip(keys, group)), columns)
-    holds_target = " OR ".join(
-        f"(measure = {measure} AND below <= ceil({_rank(share)}) AND below + size > floor({_rank(share)}))"
-        for measure, share in targets.values()
-    )
-    is_crowded = f"low < high AND (size > {max_sorted_values} OR ({BUNCHED}))"
-
-    spans = _count_bands(values, group).where(holds_target)
-    crowded = True
-    while crowded:
-        spans = checkpointed(spans)
-        span_count, crowded = spans.selectExpr("count(*)", f"any({is_crowded})").first()
-        part = F.width_bucket("value", "low", "high", SLICES_PER_SPAN) if crowded else F.col("value")
-        spans = _count_parts(_inside(values, spans, span_count, group), group, part).where(holds_target)
-
-    percentiles = spans.groupBy(*group).agg(*(_interpolate(*target).alias(name) for name, target in targets.items()))
-    return percentiles.toDF(*keys, *wanted)
-
-
-def _banded_values(table: DataFrame, keys: Mapping[str, str], columns: Sequence[str]) -> DataFrame:
-    """One row per finite ``value``, with its column's position as ``measure`` and its ``band``."""
-    listed = ", ".join(f"double(`{column}`)" for column in columns)
-    band = f"int(signum(value) * least(sqrt(sqrt(abs(value))) * {BANDS_PER_UNIT}, {LAST_BAND}))"
-    return (
-        table.selectExpr(
-            *(f"`{key}` AS {alias}" for key, alias in keys.items()), f"posexplode(array({listed})) AS (measure, value)"
+    values = {column: f"value_{position}" for position, (column, _) in enumerate(wanted.values())}
+    named = (f"`{column}` AS {alias}" for column, alias in [*zip(keys, group), *values.items()])
+    rows = table.selectExpr("0 AS grain", *named)
+    search = PercentileSearch(["grain", *group], [(values[column], share) for column, share in wanted.values()])
+    found = search.finish(search.count_bands(rows, F.lit(bands_per_unit)), lambda _: rows, max_sorted_values)
+    return found.drop("grain").toDF(*keys, *wanted)
+
+
+@dataclass(frozen=True)
+class PercentileSearch:
+    """The steps of ``exact_percentiles``, for rows of several grains. ``group`` starts with their ``grain`` number."""
+
+    group: Sequence[str]
+    targets: Sequence[tuple[str, float]]
+
+    @property
+    def _columns(self) -> list[str]:
+        return list(dict.fromkeys(column for column, _ in self.targets))
+
+    def count_bands(self, rows: DataFrame, bands_per_unit: Column) -> DataFrame:
+        """The first pass: per group, column and band, the ``size``, ``low`` and ``high`` of its finite values."""
+        listed = ", ".join(f"double({column})" for column in self._columns)
+        values = rows.selectExpr(*self.group, f"posexplode(array({listed})) AS (measure, value)")
+        band = F.signum("value") * F.least(F.sqrt(F.sqrt(F.abs("value"))) * bands_per_unit, F.lit(LAST_BAND))
+        finite = values.where("abs(value) < double('inf')")
+        return finite.groupBy(*self.group, "measure", band.cast("int").alias("band")).agg(*_extent())
+
+    def merge_bands(self, bands: DataFrame) -> DataFrame:
+        """Add up band counts that were rolled up from finer groups."""
+        merged = (F.sum("size").alias("size"), F.min("low").alias("low"), F.max("high").alias("high"))
+        return bands.groupBy(*self.group, "measure", "band").agg(*merged)
+
+    def finish(
+        self, bands: DataFrame, rows_of: Callable[[list[int]], DataFrame], max_sorted_values: int = MAX_SORTED_VALUES
+    ) -> DataFrame:
+        """The group and one column per target. Each further pass asks ``rows_of`` for just the grains that it needs."""
+        is_crowded = f"{_IS_OPEN} AND (size > {max_sorted_values} OR ({BUNCHED}))"
+        spans = self._first_spans(bands)
+        while True:
+            by_target = F.expr("sort_array(collect_list(struct(target, rank, total, below, size, low, high)))")
+            flags = (F.expr(f"any({is_crowded}) AS crowded"), F.expr(f"any({_IS_OPEN}) AS open"))
+            groups = checkpointed(spans.groupBy(*self.group).agg(by_target.alias("spans"), *flags))
+            grains = (f"collect_set(if({flag}, grain, NULL))" for flag in ("crowded", "open"))
+            count, crowded, unsettled = groups.selectExpr(f"count(*) * {len(self.targets)}", *grains).first()
+            if not crowded:
+                return self._sort_spans(groups, rows_of(unsettled), count)
+            spans = groups.select(*self.group, F.inline("spans"))
+            narrowed = self._narrow(broadcast_if_small(spans.where(is_crowded), count), rows_of(crowded))
+            spans = spans.where(f"NOT ({is_crowded})").unionByName(narrowed)
+
+    def _first_spans(self, bands: DataFrame) -> DataFrame:
+        column = Window.partitionBy(*self.group, "measure")
+        below = F.sum("size").over(column.orderBy("band")) - F.col("size")
+        placed = bands.repartition(*self.group).withColumns({"below": below, "total": F.sum("size").over(column)})
+        targets = (
+            f"struct({target} AS target, {self._columns.index(name)} AS source, {share}D * (total - 1) AS rank)"
+            for target, (name, share) in enumerate(self.targets)
+        )
+        aimed = placed.selectExpr("*", f"inline(array({', '.join(targets)}))")
+        return self._holding_rank(aimed.where("source = measure"))
+
+    def _narrow(self, spans: DataFrame, rows: DataFrame) -> DataFrame:
+        """Cut each span into slices, count them, and keep the one with the wanted rank."""
+        value = F.expr(f"array({', '.join(f'double({column})' for column, _ in self.targets)})[target]")
+        inside = join_groups(rows, spans, self.group).withColumn("value", value).where("value BETWEEN low AND high")
+        span = [*self.group, "target", "rank", "total", "below"]
+        slices = inside.groupBy(*span, F.width_bucket("value", "low", "high", SLICES_PER_SPAN)).agg(*_extent())
+        before = F.sum("size").over(Window.partitionBy(*self.group, "target").orderBy("low")) - F.col("size")
+        return self._holding_rank(slices.withColumn("below", F.col("below") + before))
+
+    def _holding_rank(self, parts: DataFrame) -> DataFrame:
+        """Each target's span. A rank between two parts needs only the last value of one and the first of the other."""
+        holding = parts.where("below <= ceil(rank) AND below + size > floor(rank)")
+        return holding.groupBy(*self.group, "target").agg(
+            F.expr("min(rank) AS rank"),
+            F.expr("min(total) AS total"),
+            F.expr("if(count(*) = 1, min(below), max(below) - 1) AS below"),
+            F.expr("if(count(*) = 1, min(size), 2) AS size"),
+            F.expr("if(count(*) = 1, min(low), min(high)) AS low"),
+            F.expr("if(count(*) = 1, max(high), max(low)) AS high"),
         )
-        .where("abs(value) < double('inf')")
-        .withColumn("band", F.expr(band))
-    )
-
-
-def _inside(values: DataFrame, spans: DataFrame, span_count: int, group: Sequence[str]) -> DataFrame:
-    """The values that lie in a span, each with that span's columns."""
-    band = [*group, "measure", "band"]
-    # Looking up one hash is several times faster than looking up all keys, and rules out nearly as much.
-    candidates = possible_matches(values, spans, band, span_count)
-    return join_groups(candidates, broadcast_if_small(spans, span_count), band).where("value BETWEEN low AND high")
-
-
-def _count_bands(values: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Each band as a span: ``size`` values from ``low`` to ``high``, after ``below`` of ``total``."""
-    rising = Window.partitionBy(*group, "measure").orderBy("band")
-    running = F.sum("size").over(rising.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum("size").over(rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    bands = values.groupBy(*group, "measure", "band").agg(*_extent())
-    return bands.withColumns({"below": running - F.col("size"), "total": total})
-
 
-def _count_parts(inside: DataFrame, group: Sequence[str], part: Column) -> DataFrame:
-    """Cut each span into smaller ones, one for each value of ``part``."""
-    span = [*group, "measure", "band", "below", "total"]
-    rising = Window.partitionBy(*span).orderBy("low").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    parts = inside.groupBy(*span, part.alias("part")).agg(*_extent()).drop("part")
-    return parts.withColumn("below", F.col("below") + F.sum("size").over(rising) - F.col("size"))
+    def _sort_spans(self, groups: DataFrame, rows: DataFrame, span_count: int) -> DataFrame:
+        """The last pass. A task sends one record per group, with the values that it has of the group's open spans."""
+        numbers = range(len(self.targets))
+        spans = (f"get(filter(spans, span -> span.target = {n}), 0) AS span_{n}" for n in numbers)
+        groups = groups.selectExpr(*self.group, "open", *spans)
+        ends, inside, picked = [], [], []
+        for n, (column, _) in enumerate(self.targets):
+            is_open = f"span_{n}.low < span_{n}.high AND span_{n}.size > 2"
+            ends += [f"if({is_open}, span_{n}.low, NULL) AS low_{n}", f"span_{n}.high AS high_{n}"]
+            inside.append(f"double({column}) BETWEEN low_{n} AND high_{n}")
+            picked.append(f"if({inside[n]}, double({column}), NULL) AS picked_{n}")
+        limits = groups.where("open").selectExpr(*self.group, *ends)
+        hits = join_groups(rows, broadcast_if_small(limits, span_count), self.group).where(" OR ".join(inside))
+        lists = (F.expr(f"sort_array(collect_list(picked_{n})) AS sorted_{n}") for n in numbers)
+        gathered = hits.selectExpr(*self.group, *picked).groupBy(*self.group).agg(*lists)
+        return join_groups(groups, gathered, self.group, "left").selectExpr(*self.group, *map(_interpolated, numbers))
 
 
 def _extent() -> list[Column]:
     return [F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")]
 
 
-def _rank(share: float) -> str:
-    """Where a percentile lies among a group's sorted values, counted from 0."""
-    return f"(double({share}) * (total - 1))"
+def _interpolated(target: int) -> str:
+    span = f"span_{target}"
 
+    def value_at(rounding: str) -> str:
+        place = f"int({rounding}({span}.rank) - {span}.below)"
+        return f"coalesce(get(sorted_{target}, {place}), if({place} = 0, {span}.low, {span}.high))"
 
-def _interpolate(measure: int, share: float) -> Column:
-    rank = _rank(share)
-    lower = f"min(if(measure = {measure} AND below + size > floor({rank}), low, NULL))"
-    upper = f"min(if(measure = {measure} AND below + size > ceil({rank}), low, NULL))"
-    weight = f"min(if(measure = {measure}, {rank} - floor({rank}), NULL))"
-    return F.expr(f"{lower} + ({upper} - {lower}) * {weight}")
+    lower, upper = value_at("floor"), value_at("ceil")
+    return f"{lower} + ({upper} - {lower}) * ({span}.rank - floor({span}.rank)) AS percentile_{target}"
