@@ -8,7 +8,7 @@ from flagfall.functions.calendar import month_text
 from flagfall.functions.numeric import percent, rounded_percent
 from flagfall.functions.trip import avg_speed
 from flagfall.operators.cleaning import count_copies, dedupe_trips, failed_rules, flag_trips, passes, valid_trips
-from flagfall.operators.joins import possible_matches
+from flagfall.operators.joins import broadcast_if_small, possible_matches
 from flagfall.operators.rules import PICKED_UP_IN_SOURCE_MONTH, STANDARD, STRICT, RuleSet
 from flagfall.session import checkpointed
 
@@ -138,33 +138,39 @@ def refund_impact(prepared: DataFrame, rules: RuleSet = STANDARD) -> DataFrame:
     A refund is a second row for the same ride with the total negated. Cleaning drops that row but keeps
     the trip, so the KPI tables count money that was paid back. Each refund cancels one trip at most.
     """
-    is_refund = F.col("total_amount") < 0
+    ride = ["source_month", *RIDE, "total_amount"]
+    refunds = dedupe_trips(prepared.where("total_amount < 0"), rules).withColumn("total_amount", -F.col("total_amount"))
+    refunds = checkpointed(refunds.groupBy(*ride).agg(F.count("*").alias("refunds")))
+    trips = dedupe_trips(valid_trips(prepared, rules), rules)
+    # Only trips that have a refund are grouped by their ride. All others of a month are one group, added up in place.
     rides = (
-        dedupe_trips(prepared.where(passes(rules) | is_refund), rules)
-        .groupBy("source_month", *RIDE, F.abs("total_amount").alias("amount"))
-        .agg(F.count_if(~is_refund).alias("trips"), F.count_if(is_refund).alias("refunds"))
-        .withColumn("refunded_trips", F.least("trips", "refunds"))
-    )
-    months = rides.groupBy(F.col("source_month").alias("month")).agg(
-        *(F.sum(name).alias(name) for name in ("trips", "refunds", "refunded_trips")),
-        F.expr("sum(amount * trips) AS total_money"),
-        F.expr("sum(amount * refunded_trips) AS refunded_money"),
+        trips.join(broadcast_if_small(refunds, refunds.count()), ride, "left")
+        .groupBy("source_month", "refunds", F.when(F.col("refunds").isNotNull(), F.struct(*ride)).alias("ride"))
+        .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("total_money"))
+        .withColumn("refunded_trips", F.expr("least(trips, coalesce(refunds, 0))"))
+        .withColumn("refunded_money", F.expr("ride.total_amount * refunded_trips"))
+        .drop("refunds", "ride")
     )
+    sums = (F.sum(name).alias(name) for name in ("trips", "refunds", "refunded_trips", "total_money", "refunded_money"))
+    both = rides.unionByName(refunds.select("source_month", "refunds"), allowMissingColumns=True)
+    months = both.groupBy(F.col("source_month").alias("month")).agg(*sums).fillna(0)
     return months.withColumn("refunded_pct", percent("refunded_money", "total_money"))
 
 
 def misfiled_trips(prepared: DataFrame, rules: RuleSet = STANDARD) -> DataFrame:
     """Per source month and pickup month, the distinct trips whose only fault is being in the wrong file.
 
-    ``lost_trips`` and ``lost_money`` cover those that their own month's file doesn't have either.
+    ``lost_trips`` and ``lost_money`` cover those that their own month's file doesn't have either. A trip that
+    lies in several wrong files is lost once, and counted under the earliest of them.
     """
     elsewhere = rules.amended(qa_timedate=f"NOT ({PICKED_UP_IN_SOURCE_MONTH})")
     strays = checkpointed(dedupe_trips(valid_trips(prepared, elsewhere), rules))
     trip = list(schema.PICKUP_FIRST)
     at_home = possible_matches(valid_trips(prepared, rules).select(*trip), strays, trip, strays.count()).distinct()
     return (
-        strays.join(at_home.withColumn("lost", F.lit(False)), trip, "left")
-        .fillna(True, ["lost"])
+        strays.join(at_home.withColumn("held", F.lit(True)), trip, "left")
+        .withColumn("earliest", F.min("source_month").over(Window.partitionBy(*trip)))
+        .withColumn("lost", F.expr("held IS NULL AND source_month = earliest"))
         .groupBy("source_month", month_text(schema.PICKUP).alias("pickup_month"))
         .agg(
             F.count("*").alias("trips"),

@@ -167,9 +167,13 @@ MISFILED_TRIPS = f"""
 WITH strays AS (
     SELECT DISTINCT * FROM ({PREPARE_TRIPS})
     WHERE {" AND ".join(f"({rule}) = {name != 'qa_timedate'}" for name, rule in STANDARD_RULES.items())}
-), at_home AS (SELECT * EXCLUDE source_month, true AS held FROM ({distinct_valid("raw_trips", "%")}))
+), at_home AS (SELECT * EXCLUDE source_month, true AS held FROM ({distinct_valid("raw_trips", "%")})),
+losses AS (
+    SELECT * EXCLUDE (source_month, held), min(source_month) AS source_month, true AS lost
+    FROM strays NATURAL LEFT JOIN at_home WHERE held IS NULL GROUP BY ALL
+)
 SELECT source_month, strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month, count(*) AS trips,
-    count(*) - count(held) AS lost_trips, coalesce(sum(total_amount) FILTER (held IS NULL), 0) AS lost_money
-FROM strays NATURAL LEFT JOIN at_home
+    count(lost) AS lost_trips, coalesce(sum(total_amount) FILTER (lost), 0) AS lost_money
+FROM strays NATURAL LEFT JOIN losses
 GROUP BY ALL
 """
