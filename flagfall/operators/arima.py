@@ -7,6 +7,7 @@ and a fitted model is a plain row that can be stored and used for any horizon.
 
 from collections.abc import Sequence
 from itertools import product
+from statistics import NormalDist
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,8 @@ from flagfall.session import send_with_tasks
 
 DEFAULT_ORDER = Order()
 CANDIDATE_ORDERS = tuple(
-    Order(p=p, q=q, seasonal_p=seasonal, seasonal_q=seasonal) for p, q, seasonal in product((0, 1, 2), (1, 2), (0, 1))
+    Order(p=p, q=q, seasonal_p=seasonal_p, seasonal_q=seasonal_q)
+    for p, q, seasonal_p, seasonal_q in product(range(3), range(3), range(2), range(2))
 )
 MIN_DAYS = 28
 
@@ -29,23 +31,29 @@ BIAS_WEIGHT = 0.25
 
 # errors: of predicting each day from the days before. feedback: the weights of the latest days,
 # whose values without the holiday effect are in recent. echo: what past shocks add to the next days.
+# spreads: the standard deviation of each next day, as far as intervals were asked for.
 FIT: Schema = {
     "beta": "double",
     **dict.fromkeys(("ar", "ma", "sar", "sma"), "array<double>"),
     "sigma2": "double",
     "log_likelihood": "double",
-    **dict.fromkeys(("errors", "feedback", "recent", "echo"), "array<double>"),
+    **dict.fromkeys(("errors", "feedback", "recent", "echo", "spreads"), "array<double>"),
 }
 
 
 def fit_sarimax(
-    history: DataFrame, keys: Sequence[str] = (), orders: Sequence[Order] = (DEFAULT_ORDER,), burn_in: int = 0
+    history: DataFrame,
+    keys: Sequence[str] = (),
+    orders: Sequence[Order] = (DEFAULT_ORDER,),
+    burn_in: int = 0,
+    interval_days: int = 0,
 ) -> DataFrame:
     """One model per series and order, with its ``status``. One bad series never fails the job.
 
     The status is 'too_short', 'constant', 'not_converged' or 'ok', and only 'ok' has parameters.
     ``mse`` is over all days after ``burn_in``. The first day has no earlier one, so its error is about
     the log level itself; a burn-in of 1 leaves it out, which lowers the forecasts of a busy series.
+    ``prediction_intervals`` can be had for the first ``interval_days`` of a forecast.
     """
     send_with_tasks(__name__, arima_solver.__name__)
     day = F.struct("date", F.log("historical").alias("value"), "is_holiday")
@@ -69,7 +77,7 @@ def fit_sarimax(
     @F.pandas_udf(ddl(FIT))
     def fit(values: pd.Series, holidays: pd.Series, chosen: pd.DataFrame) -> pd.DataFrame:
         fits = [
-            None if days is None else arima_solver.fit(days, flags, Order(*order))
+            None if days is None else arima_solver.fit(days, flags, Order(*order), interval_days)
             for days, flags, order in zip(values, holidays, chosen.itertuples(index=False))
         ]
         return pd.DataFrame([found or dict.fromkeys(FIT) for found in fits], columns=list(FIT))
@@ -106,10 +114,19 @@ def forecast_sarimax(models: DataFrame, horizon: int = HORIZON, bias_weight: flo
     return (
         days.withColumn("log_forecast", F.expr("path[step] + beta * is_holiday"))
         .withColumn("arima", F.exp(F.col("log_forecast") + F.col("mse") * bias_weight))
-        .drop("path", "feedback", "recent", "echo")
+        .withColumn("log_se", F.get("spreads", "step"))
+        .drop("path", "feedback", "recent", "echo", "spreads")
     )
 
 
+def prediction_intervals(forecast: DataFrame, levels: Sequence[int]) -> DataFrame:
+    """Each row of ``forecast_sarimax`` once per ``level`` in percent, with bounds that take its parameters as known."""
+    widths = (F.struct(F.lit(level), F.lit(NormalDist().inv_cdf(0.5 + level / 200))) for level in levels)
+    bounds = {"lower_bound": "exp(log_forecast - z * log_se)", "upper_bound": "exp(log_forecast + z * log_se)"}
+    by_level = forecast.select("*", F.inline(F.array(*widths)).alias("level", "z"))
+    return by_level.withColumns({name: F.expr(bound) for name, bound in bounds.items()}).drop("z")
+
+
 def back_transforms() -> dict[str, Column]:
     """Ways to turn a row of ``forecast_sarimax`` into trips: as published, and the two textbook ones."""
     return {

@@ -94,3 +94,9 @@ def forecast_overlay(history: DataFrame, paired: DataFrame, days: int = 30) -> D
     past = last_n_days(history, days).selectExpr("date", "'Historical' AS series", "historical AS value")
     lines = {**MODELS, "real_data": "Real_Data"}
     return past.unionByName(paired.withColumnsRenamed(lines).unpivot("date", list(lines.values()), "series", "value"))
+
+
+def interval_coverage(paired: DataFrame) -> DataFrame:
+    """Add whether each day's interval has ``covered`` its actual, and the percentage of days at that ``level``."""
+    covered = paired.withColumn("covered", F.expr("real_data BETWEEN lower_bound AND upper_bound"))
+    return covered.withColumn("coverage_pct", F.expr("100 * avg(int(covered)) OVER (PARTITION BY level)"))

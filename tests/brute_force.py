@@ -118,6 +118,9 @@ class DenseArima:
         self.mse = np.mean(np.square([level[0], *(standardised * factor.diagonal())]))
         coming = covariance[len(changes) :] @ np.linalg.solve(factor.T, standardised)
         self.log_forecast = level[-1] + np.cumsum(coming) + beta * days_after(history, horizon).isin(HOLIDAYS)
+        explained = np.linalg.solve(factor, covariance[len(changes) :].T)
+        unexplained = covariance[np.abs(days[:horizon, None] - days[:horizon]), 0] - explained.T @ explained
+        self.log_se = np.sqrt(unexplained.cumsum(axis=0).cumsum(axis=1).diagonal())
 
 
 def best_gain_nearby(history: pd.Series, parameters: dict) -> float:
