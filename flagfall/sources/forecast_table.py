@@ -1,42 +1,52 @@
-"""The table of current filed forecasts: one entry per run and day, partitioned by forecast month."""
+"""The table of current filed forecasts: one entry per run and day, partitioned by a hash bucket of the run."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.functions.calendar import month_text
 from flagfall.operators.revisions import latest_filings
 from flagfall.schema import FILED_FORECASTS, empty_table
+from flagfall.session import checkpointed
 from flagfall.sources import filesystem
 from flagfall.sources.tables import read_table
 
-_STORED = {**FILED_FORECASTS, "forecast_month": "string"}
+_STORED = {**FILED_FORECASTS, "run_bucket": "int"}
 
 
 @dataclass(frozen=True)
 class ForecastTable:
-    """Reads and upserts the table at ``path``. One job writes at a time."""
+    """Reads and upserts the table at ``path``. One job writes at a time, and always with the same ``buckets``."""
 
     spark: SparkSession
     path: str
+    buckets: int = 32
 
     def read(self) -> DataFrame:
         """The current entries."""
         return self._scan().select(*FILED_FORECASTS)
 
     def upsert(self, delivery: DataFrame) -> None:
-        """Let later filings replace earlier ones, rewriting only the months that the delivery touches.
+        """Let later filings replace earlier ones, rewriting only the buckets in which an entry is new or wins.
 
         The winner depends on the entries alone, so deliveries can come twice and in any order.
         """
-        delivery = delivery.select(*FILED_FORECASTS, month_text("forecast_date").alias("forecast_month"))
-        (months,) = delivery.select(F.collect_set("forecast_month")).first()
-        if months:
-            current = latest_filings(self._scan().where(F.col("forecast_month").isin(months)).unionByName(delivery))
-            writer = current.write.partitionBy("forecast_month").option("partitionOverwriteMode", "dynamic")
+        bucket = F.pmod(F.xxhash64("run_id"), self.buckets).cast("int")
+        winners = checkpointed(latest_filings(delivery.select(*FILED_FORECASTS, bucket.alias("run_bucket"))))
+        if filesystem.exists(self.spark, self.path):
+            same_day = "new.run_id = old.run_id AND new.forecast_date = old.forecast_date"
+            is_beaten = F.expr(f"{same_day} AND (new.filed_at, new.entry_id) <= (old.filed_at, old.entry_id)")
+            winners = checkpointed(winners.alias("new").join(self._beside(winners).alias("old"), is_beaten, "anti"))
+        if not winners.isEmpty():
+            current = latest_filings(self._beside(winners).unionByName(winners)).hint("rebalance", "run_bucket")
+            writer = current.write.partitionBy("run_bucket").option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.path, mode="overwrite")
 
+    def _beside(self, entries: DataFrame) -> DataFrame:
+        """The stored entries of the buckets that the given ones fall into."""
+        (buckets,) = entries.select(F.collect_set("run_bucket")).first()
+        return self._scan().where(F.col("run_bucket").isin(buckets))
+
     def _scan(self) -> DataFrame:
         if filesystem.exists(self.spark, self.path):
             return read_table(self.spark, self.path, _STORED)
