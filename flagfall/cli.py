@@ -7,8 +7,20 @@ from collections.abc import Sequence
 from flagfall.errors import MissingInputError
 from flagfall.operators.anomalies import THRESHOLD
 from flagfall.operators.series import HORIZON
-from flagfall.plans import anomalies, charts, forecasts, ingest, kpis, maintenance, profiling, quality, scoring, yearly
-from flagfall.plans.inputs import HOLD_OUT_MONTHS, YEAR
+from flagfall.plans import (
+    analyses,
+    anomalies,
+    charts,
+    forecasts,
+    ingest,
+    kpis,
+    maintenance,
+    profiling,
+    quality,
+    scoring,
+    yearly,
+)
+from flagfall.plans.inputs import HOLD_OUT_MONTHS, YEAR, StoredTrips
 from flagfall.plans.outputs import OutputFolder
 from flagfall.session import build_session, fit_shuffles_to
 from flagfall.sources.filesystem import total_bytes
@@ -18,7 +30,8 @@ SHOWN_ROWS = 500
 # Each command's help text, and whether it reads the data folder or only earlier output.
 COMMANDS = {
     "explore": ("describe raw files and publish their audit under the strict rules", True),
-    "year": ("run all stages of a year, going on where an earlier run stopped", True),
+    "check-files": ("show each monthly file's real columns and valid rows, and what cleaning would stop at", True),
+    "year": ("run all stages of a year, or those that are unfinished or out of date", True),
     "clean": ("store the clean table and the quality report", True),
     "resume-cleaning": ("store the clean table a few months at a time, skipping finished ones", True),
     "aggregate": ("publish the KPI tables from the clean table", False),
@@ -29,6 +42,9 @@ COMMANDS = {
     "overlay": ("publish the data of the chart of history, forecasts and actuals", False),
     "reissues": ("replace the months that were published again", True),
     "late-trips": ("merge late trips and update the daily KPI table", True),
+    "refresh": ("apply reissues and late trips, and bring all reports of the year up to date", True),
+    "compact": ("rewrite the months of the clean table that are split into small files", False),
+    "analyse": ("publish the route, zone, insight and model reports from the clean table", True),
     "exports": ("store the trips in CSV exports and quarantine unreadable lines", True),
 }
 
@@ -73,6 +89,8 @@ def _run(options: argparse.Namespace, out: OutputFolder) -> None:
             for job in (profiling.source_file_shape, profiling.trip_preview, profiling.null_profile):
                 job(out.spark, options.input, options.months).show(SHOWN_ROWS, truncate=40)
             quality.strict_qa_summary(out.spark, options.input, options.months, out.path)
+        case "check-files":
+            profiling.check_monthly_files(out.spark, options.input, out.year).show(SHOWN_ROWS, truncate=False)
         case "year":
             ran = yearly.run_year(out.spark, out.year, options.input, out.path, options.stop_after)
             print(f"Ran {', '.join(ran)}." if ran else "Nothing was left to do.")
@@ -96,5 +114,11 @@ def _run(options: argparse.Namespace, out: OutputFolder) -> None:
             maintenance.replace_reissued_months(out.spark, options.input, out.year, out.path)
         case "late-trips":
             maintenance.upsert_daily_kpis(out.spark, options.input, out.year, out.path)
+        case "refresh":
+            yearly.refresh_year_reports(out.spark, options.input, out.year, out.path)
+        case "compact":
+            maintenance.compact_clean_table(out.clean_table).show(SHOWN_ROWS)
+        case "analyse":
+            analyses.publish_analyses(StoredTrips(out.clean_table.path, options.input), out)
         case "exports":
             ingest.parse_trip_exports(out.spark, options.input, out.path)

@@ -2,4 +2,4 @@
 
 
 class MissingInputError(FileNotFoundError):
-    """A file, month or table that a job needs is not there."""
+    """A file, month, column or table that a job needs is not there."""

@@ -1,5 +1,6 @@
 """Wall-clock arithmetic and the calendar periods by which trips are grouped."""
 
+import datetime
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -13,6 +14,17 @@ def months_of(year: int, months: Iterable[int] = range(1, 13)) -> list[str]:
     return [f"{year:04d}-{month:02d}" for month in months]
 
 
+def month_of_day(day: datetime.date) -> str:
+    """The month of a date as yyyy-MM."""
+    return day.isoformat()[:7]
+
+
+def days_of(month: str) -> list[datetime.date]:
+    """The dates of a month that is written as yyyy-MM."""
+    first = datetime.date.fromisoformat(f"{month}-01")
+    return [day for day in (first + datetime.timedelta(offset) for offset in range(31)) if day.month == first.month]
+
+
 def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
     """Signed, fractional seconds between two wall-clock times.
 

@@ -38,9 +38,14 @@ def column_profile(raw: DataFrame, keys: Sequence[str] = ("source_month",)) -> D
     return _per_column(scrub_non_finite(raw), keys, schema.NUMERIC_COLUMNS, statistics)
 
 
-def source_file_shape(raw: DataFrame) -> DataFrame:
-    """Per file, its rows and columns, its time span, and the rows picked up outside its month."""
-    columns = [name for name in raw.columns if name in schema.TRIP]
+def source_file_shape(raw: DataFrame, own_columns: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """Per file, its rows and columns, its time span, and the rows picked up outside its month.
+
+    ``own_columns`` lists, by file name, the columns of files that were brought to a common schema on reading.
+    """
+    by_file = F.create_map(*(F.lit(part) for entry in (own_columns or {}).items() for part in entry))
+    common = F.lit([name for name in raw.columns if name in schema.TRIP])
+    columns = F.coalesce(F.try_element_at(by_file.cast("map<string, array<string>>"), "source_file"), common)
     pickup_months = raw.groupBy("source_file", month_start(PICKUP).alias("pickup_month")).agg(
         F.count("*").alias("trips"), F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup")
     )
@@ -54,8 +59,8 @@ def source_file_shape(raw: DataFrame) -> DataFrame:
         .groupBy("source_file", "source_month")
         .agg(
             F.sum("trips").alias("row_count"),
-            F.lit(len(columns)).alias("column_count"),
-            F.lit(",".join(columns)).alias("column_names"),
+            F.size(columns).alias("column_count"),
+            F.lower(F.array_join(columns, ",")).alias("column_names"),
             F.min("first_pickup").alias("first_pickup"),
             F.max("last_pickup").alias("last_pickup"),
             F.expr(rows_where("<")).alias("rows_before_month"),

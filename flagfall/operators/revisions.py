@@ -1,6 +1,7 @@
 """Data that changes after it was first published: reissued months, late trips and refiled forecasts."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,9 @@ from flagfall.operators.cleaning import TRIP_IDENTITY, passes, scrub_non_finite
 from flagfall.operators.kpi import MEASURES, share_of_year
 from flagfall.schema import PICKUP
 
+# Sums of the same trips in another order differ by less than this share.
+ROUNDING = 1e-11
+
 
 def highest_issues(valid: DataFrame) -> dict[str, int]:
     """For each source month, the highest ``issue_no`` that has a valid trip."""
@@ -70,17 +74,17 @@ def merge_summary(late: DataFrame, inserted: DataFrame, merged: DataFrame) -> Da
     )
 
 
-def upsert_daily_kpis(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
-    """The daily KPI table with recomputed days in place, fresh shares, and each day's ``row_state``.
+def upsert_daily_kpis(stored: DataFrame, recomputed: DataFrame, checked: Collection[date]) -> DataFrame:
+    """The daily KPI table with the ``checked`` days as ``recomputed``, fresh shares, and each day's ``row_state``.
 
-    Late trips only ever add to a day, so a day whose count is the same as before is 'kept'.
+    A checked day that has no trips any more goes. One whose measures differ by no more than rounding is 'kept'.
     """
     old = stored.select("date", F.struct(*MEASURES).alias("old"))
     new = recomputed.select("date", F.struct(*MEASURES).alias("new"))
-    state = F.expr("CASE WHEN old IS NULL THEN 'inserted' WHEN new.trips != old.trips THEN 'updated' ELSE 'kept' END")
-    days = old.join(new, "date", "full").select(
-        "date", state.alias("row_state"), F.when(state == "kept", F.col("old")).otherwise(F.col("new")).alias("kpi")
-    )
+    differs = " OR ".join(f"abs(new.{name} - old.{name}) > {ROUNDING} * abs(old.{name})" for name in MEASURES)
+    state = F.expr(f"CASE WHEN old IS NULL THEN 'inserted' WHEN {differs} THEN 'updated' ELSE 'kept' END")
+    remaining = old.join(new, "date", "full").where(F.col("new").isNotNull() | ~F.col("date").isin(list(checked)))
+    days = remaining.select("date", state.alias("row_state"), F.coalesce("new", "old").alias("kpi"))
     return share_of_year(days.select("date", "kpi.*", "row_state")).select(
         "date", *MEASURES, "trip_pct", "money_pct", "row_state"
     )

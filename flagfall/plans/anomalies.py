@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flagfall.operators import anomalies, incidents
 from flagfall.operators.anomalies import THRESHOLD
 from flagfall.operators.kpi import kpi_hourly_timeseries
-from flagfall.plans.inputs import BY_ZONE, YEAR, year_trips
+from flagfall.plans.inputs import BY_ZONE, YEAR, Source, year_trips
 from flagfall.plans.outputs import OutputFolder
 from flagfall.session import checkpointed
 
@@ -18,45 +18,45 @@ def publish_anomaly_report(out: OutputFolder, threshold: float = THRESHOLD) -> D
 
 
 def anomaly_report(
-    spark: SparkSession, data_dir: str, year: int = YEAR, threshold: float = THRESHOLD, output_dir: str | None = None
+    spark: SparkSession, source: Source, year: int = YEAR, threshold: float = THRESHOLD, output_dir: str | None = None
 ) -> DataFrame:
     """Publish a year's hourly series and its hours of unusual demand, slow traffic or high revenue per mile."""
     out = OutputFolder(spark, output_dir, year)
-    out.publish("kpi_hourly_timeseries", _hourly_series(spark, data_dir, year))
+    out.publish("kpi_hourly_timeseries", _hourly_series(spark, source, year))
     return publish_anomaly_report(out, threshold)
 
 
-def seasonal_zscores(spark: SparkSession, data_dir: str, year: int = YEAR, threshold: float = THRESHOLD) -> DataFrame:
+def seasonal_zscores(spark: SparkSession, source: Source, year: int = YEAR, threshold: float = THRESHOLD) -> DataFrame:
     """Every hour of the year scored against its weekday and hour, with each test's outcome."""
-    return anomalies.label_anomalies(anomalies.seasonal_zscores(_hourly_series(spark, data_dir, year)), threshold)
+    return anomalies.label_anomalies(anomalies.seasonal_zscores(_hourly_series(spark, source, year)), threshold)
 
 
 def zone_anomaly_report(
-    spark: SparkSession, data_dir: str, year: int = YEAR, threshold: float = THRESHOLD
+    spark: SparkSession, source: Source, year: int = YEAR, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Unusual hours in each pickup zone, measured against that zone's own weekly rhythm."""
-    return anomalies.anomaly_report(_hourly_series(spark, data_dir, year, BY_ZONE), threshold, BY_ZONE)
+    return anomalies.anomaly_report(_hourly_series(spark, source, year, BY_ZONE), threshold, BY_ZONE)
 
 
 def clipped_volume_anomalies(
-    spark: SparkSession, data_dir: str, year: int = YEAR, threshold: float = THRESHOLD
+    spark: SparkSession, source: Source, year: int = YEAR, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Hours of unusual demand, including those that more extreme hours hide."""
-    return anomalies.clipped_volume_anomalies(_hourly_series(spark, data_dir, year), threshold)
+    return anomalies.clipped_volume_anomalies(_hourly_series(spark, source, year), threshold)
 
 
-def anomaly_episodes(spark: SparkSession, data_dir: str, year: int = YEAR, threshold: float = THRESHOLD) -> DataFrame:
+def anomaly_episodes(spark: SparkSession, source: Source, year: int = YEAR, threshold: float = THRESHOLD) -> DataFrame:
     """Runs of unusual or silent hours, such as a storm, a festival night or an outage."""
-    return incidents.anomaly_episodes(_hourly_series(spark, data_dir, year), threshold)
+    return incidents.anomaly_episodes(_hourly_series(spark, source, year), threshold)
 
 
 def zones_behind_anomalies(
-    spark: SparkSession, data_dir: str, year: int = YEAR, threshold: float = THRESHOLD, count: int = 5
+    spark: SparkSession, source: Source, year: int = YEAR, threshold: float = THRESHOLD, count: int = 5
 ) -> DataFrame:
     """Each hour of unusual city demand, explained by the pickup zones that moved it most."""
-    zone_series = checkpointed(_hourly_series(spark, data_dir, year, BY_ZONE))
+    zone_series = checkpointed(_hourly_series(spark, source, year, BY_ZONE))
     return incidents.zones_behind_anomalies(zone_series, threshold, count)
 
 
-def _hourly_series(spark: SparkSession, data_dir: str, year: int, keys: Sequence[str] = ()) -> DataFrame:
-    return kpi_hourly_timeseries(year_trips(spark, data_dir, year), keys)
+def _hourly_series(spark: SparkSession, source: Source, year: int, keys: Sequence[str] = ()) -> DataFrame:
+    return kpi_hourly_timeseries(year_trips(spark, source, year), keys)

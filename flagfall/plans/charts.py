@@ -1,4 +1,4 @@
-"""Jobs that give the data behind each chart, one by one from raw trips or all together from KPI tables."""
+"""Jobs that give the data behind each chart, one by one from trips or all together from KPI tables."""
 
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.operators import charts, density, kpi, zones
-from flagfall.plans.inputs import YEAR, listed_zones, year_trips
+from flagfall.plans.inputs import YEAR, Source, listed_zones, repeatedly_read_trips, year_trips
 from flagfall.plans.kpis import publish_kpi_tables
 from flagfall.plans.outputs import OutputFolder
 from flagfall.schema import PICKUP
-from flagfall.session import cached, side_by_side
+from flagfall.session import side_by_side
 
 CHARTED_KPI_TABLES = (
     "kpi_daily",
@@ -23,11 +23,11 @@ CHARTED_KPI_TABLES = (
 )
 
 
-def publish_chart_datasets(data_dir: str, out: OutputFolder) -> dict[str, DataFrame]:
+def publish_chart_datasets(source: Source, out: OutputFolder) -> dict[str, DataFrame]:
     """Publish every chart's data from the published KPI tables and the zone list, and return it by name."""
     daily, weekly, hourly, pickups, dropoffs, payments = map(out.report, CHARTED_KPI_TABLES)
     totals = zones.zone_totals(pickups, "pickup").unionByName(zones.zone_totals(dropoffs, "dropoff"))
-    pareto = zones.zone_pareto(totals, listed_zones(out.spark, data_dir))
+    pareto = zones.zone_pareto(totals, listed_zones(out.spark, source))
     datasets: dict[str, Callable[[], DataFrame]] = {
         "daily_distance_density": lambda: density.kernel_density(daily, "distance_mean"),
         "daily_distance_histogram": lambda: _distance_histogram(daily),
@@ -47,7 +47,7 @@ def publish_chart_datasets(data_dir: str, out: OutputFolder) -> dict[str, DataFr
 def chart_datasets(spark: SparkSession, data_dir: str, year: int = YEAR, output_dir: str | None = None) -> DataFrame:
     """Go from a year's raw trips to all chart data. Returns each dataset's rows and null cells as read back."""
     out = OutputFolder(spark, output_dir, year)
-    out.clean_table.replace_months(year_trips(spark, data_dir, year))
+    out.replace_year(year_trips(spark, data_dir, year))
     publish_kpi_tables(out, CHARTED_KPI_TABLES)
 
     def size(name: str, dataset: DataFrame) -> DataFrame:
@@ -60,80 +60,80 @@ def chart_datasets(spark: SparkSession, data_dir: str, year: int = YEAR, output_
     return reduce(DataFrame.unionByName, (size(name, dataset) for name, dataset in published.items()))
 
 
-def daily_revenue(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def daily_revenue(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """Revenue per pickup date."""
-    return charts.daily_revenue(_totals(spark, data_dir, year, ["date"]))
+    return charts.daily_revenue(_totals(spark, source, year, ["date"]))
 
 
 def revenue_vs_trips(
-    spark: SparkSession, data_dir: str, year: int = YEAR, first: date | None = None, last: date | None = None
+    spark: SparkSession, source: Source, year: int = YEAR, first: date | None = None, last: date | None = None
 ) -> DataFrame:
     """Daily revenue beside daily trips from ``first`` to ``last``, by default over the whole year."""
-    daily = _totals(spark, data_dir, year, ["date"])
+    daily = _totals(spark, source, year, ["date"])
     return charts.revenue_vs_trips(daily, first or date(year, 1, 1), last or date(year, 12, 31))
 
 
-def payment_pivot(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def payment_pivot(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """Revenue and trips as a table of months by ways of paying."""
-    return charts.payment_pivot(_totals(spark, data_dir, year, ["month", "payment_type"]))
+    return charts.payment_pivot(_totals(spark, source, year, ["month", "payment_type"]))
 
 
-def zone_pareto(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def zone_pareto(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """All pickup and drop-off zones ranked by trips, with their names and the running share of the year."""
-    return zones.zone_pareto(zones.trips_by_side(year_trips(spark, data_dir, year)), listed_zones(spark, data_dir))
+    return zones.zone_pareto(zones.trips_by_side(year_trips(spark, source, year)), listed_zones(spark, source))
 
 
-def top_zones(spark: SparkSession, data_dir: str, year: int = YEAR, count: int = zones.TOP_ZONES) -> DataFrame:
+def top_zones(spark: SparkSession, source: Source, year: int = YEAR, count: int = zones.TOP_ZONES) -> DataFrame:
     """The busiest pickup zones and the busiest drop-off zones."""
-    return zones.top_zones(zone_pareto(spark, data_dir, year), count)
+    return zones.top_zones(zone_pareto(spark, source, year), count)
 
 
-def speed_by_hour(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def speed_by_hour(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """The congestion index: typical speed for each hour of the day."""
-    monthly = kpi.kpi_by(year_trips(spark, data_dir, year), kpi.GRAINS["kpi_hourly"], ["speed_mean"])
+    monthly = kpi.kpi_by(year_trips(spark, source, year), kpi.GRAINS["kpi_hourly"], ["speed_mean"])
     return charts.speed_by_hour(kpi.merge_months(monthly))
 
 
-def week_profile(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def week_profile(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """Trips through the hours of the week, in week order."""
-    return charts.week_profile(_totals(spark, data_dir, year, ["dow", "hour"]))
+    return charts.week_profile(_totals(spark, source, year, ["dow", "hour"]))
 
 
-def heatmap_revenue_per_trip(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def heatmap_revenue_per_trip(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """Revenue per trip as a grid of weekdays by hours."""
-    return charts.heatmap_revenue_per_trip(_totals(spark, data_dir, year, ["dow", "hour"]))
+    return charts.heatmap_revenue_per_trip(_totals(spark, source, year, ["dow", "hour"]))
 
 
-def heatmap_trips(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def heatmap_trips(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """Trips as a grid of weekdays by hours."""
-    return charts.heatmap_trips(_totals(spark, data_dir, year, ["dow", "hour"]))
+    return charts.heatmap_trips(_totals(spark, source, year, ["dow", "hour"]))
 
 
-def daily_distance_histogram(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def daily_distance_histogram(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """A density histogram of the days' mean trip distance."""
-    return _distance_histogram(_totals(spark, data_dir, year, ["date"]))
+    return _distance_histogram(_totals(spark, source, year, ["date"]))
 
 
-def daily_distance_density(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def daily_distance_density(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """A smooth density curve of the days' mean trip distance."""
-    return density.kernel_density(_totals(spark, data_dir, year, ["date"]), "distance_mean")
+    return density.kernel_density(_totals(spark, source, year, ["date"]), "distance_mean")
 
 
-def approx_trip_distance_density(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def approx_trip_distance_density(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """A smooth density curve of distance over all single trips. Only the kernels' far tails are left out."""
-    return density.kernel_density(year_trips(spark, data_dir, year), "trip_distance")
+    return density.kernel_density(year_trips(spark, source, year), "trip_distance")
 
 
-def duration_band(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def duration_band(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """The weekly band from median to 95th-percentile trip duration."""
-    with cached(year_trips(spark, data_dir, year).select(PICKUP, "trip_duration")) as trips:
+    with repeatedly_read_trips(spark, source, year, [PICKUP, "trip_duration"]) as trips:
         pieces = kpi.kpi_by(trips, kpi.GRAINS["kpi_weekly"], ["duration_p50", "duration_p95"])
     return charts.duration_band(kpi.merge_months(pieces))
 
 
-def _totals(spark: SparkSession, data_dir: str, year: int, keys: Sequence[str]) -> DataFrame:
+def _totals(spark: SparkSession, source: Source, year: int, keys: Sequence[str]) -> DataFrame:
     """The measures that charts read of a KPI table, without the passes that its percentiles would take."""
-    return kpi.kpi_by(year_trips(spark, data_dir, year), keys, ["trips", "total_money", "distance_mean"])
+    return kpi.kpi_by(year_trips(spark, source, year), keys, ["trips", "total_money", "distance_mean"])
 
 
 def _distance_histogram(daily: DataFrame) -> DataFrame:

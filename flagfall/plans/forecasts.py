@@ -1,70 +1,88 @@
 """Jobs that forecast the whole city's daily trips from one year of history."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.operators import arima, forecasting, regression, series
 from flagfall.operators.series import HORIZON
-from flagfall.plans.inputs import YEAR, year_history
+from flagfall.plans.inputs import YEAR, Source, folder_of, year_history
 from flagfall.plans.kpis import kpi_daily
 from flagfall.plans.outputs import OutputFolder
 from flagfall.schema import PICKUP
 from flagfall.session import checkpointed
 from flagfall.sources.tables import read_raw_trips
 
+log = logging.getLogger(__name__)
+
 
 def publish_forecasts(out: OutputFolder, horizon: int = HORIZON) -> DataFrame:
     """Publish the gap-filled history and the three forecasts from the published daily KPI table."""
     history = out.publish("forecast_history", series.daily_history(out.report("kpi_daily").select("date", "trips")))
-    return out.publish("demand_forecast", forecasting.forecast_all(history, horizon))
+    by_arima = arima.forecast_sarimax(city_arima_model(history), horizon).select("date", "arima")
+    others = forecasting.forecast_all(history, horizon, models=["baseline", "linear_reg"])
+    return out.publish("demand_forecast", others.join(by_arima, "date", "left"))
+
+
+def city_arima_model(history: DataFrame, interval_days: int = 0) -> DataFrame:
+    """The ARIMA model of one series. If there is none, a warning says why and the result has no row."""
+    model = checkpointed(arima.fit_sarimax(history, interval_days=interval_days))
+    for days, status in model.where("status != 'ok'").select("days", "status").collect():
+        log.warning("No ARIMA model fits the city's %d days of history, so it has no forecast: %s.", days, status)
+    return model.where("status = 'ok'")
 
 
 def demand_forecast(
-    spark: SparkSession, data_dir: str, year: int = YEAR, horizon: int = HORIZON, output_dir: str | None = None
+    spark: SparkSession, source: Source, year: int = YEAR, horizon: int = HORIZON, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish a year's daily KPIs and history, and the replay, regression and ARIMA forecasts side by side."""
+    """Publish a year's history and its replay, regression and ARIMA forecasts side by side.
+
+    They are made from the daily KPI table in the output folder, which is built first if it is not there.
+    """
     out = OutputFolder(spark, output_dir, year)
-    out.publish("kpi_daily", kpi_daily(spark, data_dir, year))
+    if not out.has_report("kpi_daily"):
+        out.publish("kpi_daily", kpi_daily(spark, source, year))
     return publish_forecasts(out, horizon)
 
 
-def holiday_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def holiday_dimension(spark: SparkSession, source: Source) -> DataFrame:
     """The observed holidays over the span of all raw pickups, those of wrong clocks included."""
-    return series.holiday_dimension(read_raw_trips(spark, data_dir), PICKUP)
+    return series.holiday_dimension(read_raw_trips(spark, folder_of(source)), PICKUP)
 
 
-def forecast_history(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def forecast_history(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """The city's daily trips without gaps, as the models are trained on them."""
-    return year_history(spark, data_dir, year)
+    return year_history(spark, source, year)
 
 
-def forecast_features(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def forecast_features(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """The regression's training table: calendar flags and last week's demand for each day."""
-    return regression.training_features(year_history(spark, data_dir, year))
+    return regression.training_features(year_history(spark, source, year))
 
 
-def forecast_baseline(spark: SparkSession, data_dir: str, year: int = YEAR, horizon: int = HORIZON) -> DataFrame:
+def forecast_baseline(spark: SparkSession, source: Source, year: int = YEAR, horizon: int = HORIZON) -> DataFrame:
     """The yardstick for all other models: the past year replayed from its first day."""
-    return series.forecast_baseline(year_history(spark, data_dir, year), horizon)
+    return series.forecast_baseline(year_history(spark, source, year), horizon)
 
 
-def linear_demand_fit(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def linear_demand_fit(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """What each calendar flag and last week's demand add to a day's trips."""
-    return regression.linear_terms(regression.fit_linear(forecast_features(spark, data_dir, year)))
+    return regression.linear_terms(regression.fit_linear(forecast_features(spark, source, year)))
 
 
-def forecast_linear(spark: SparkSession, data_dir: str, year: int = YEAR, horizon: int = HORIZON) -> DataFrame:
+def forecast_linear(spark: SparkSession, source: Source, year: int = YEAR, horizon: int = HORIZON) -> DataFrame:
     """The regression's forecast, with its own predictions fed back as last week's demand."""
-    history = checkpointed(year_history(spark, data_dir, year))
+    history = checkpointed(year_history(spark, source, year))
     return forecasting.linear_forecast(history, horizon).where("status = 'ok'").drop("status")
 
 
-def seasonal_arima_fit(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
-    """The parameters of the weekly ARIMA model; no row for a series that it can't be fitted to."""
-    model = arima.fit_sarimax(year_history(spark, data_dir, year)).where("status = 'ok'")
+def seasonal_arima_fit(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
+    """The parameters of the weekly ARIMA model; a warning and no row for a series that it can't be fitted to."""
+    model = city_arima_model(year_history(spark, source, year))
     return model.select("days", *arima.named_parameters(), "log_likelihood", "mse")
 
 
-def forecast_arima(spark: SparkSession, data_dir: str, year: int = YEAR, horizon: int = HORIZON) -> DataFrame:
+def forecast_arima(spark: SparkSession, source: Source, year: int = YEAR, horizon: int = HORIZON) -> DataFrame:
     """The ARIMA forecast, allowing for coming holidays, with the parameters that gave it."""
-    forecast = forecasting.arima_forecast(year_history(spark, data_dir, year), horizon).where("status = 'ok'")
+    forecast = arima.forecast_sarimax(city_arima_model(year_history(spark, source, year)), horizon)
     return forecast.select("date", "step", "is_holiday", "log_forecast", "arima", *arima.named_parameters(), "mse")

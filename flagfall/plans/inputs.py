@@ -1,15 +1,20 @@
 """What most jobs start from: a year's trips, the hold-out months after it, and the zones."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.errors import MissingInputError
 from flagfall.functions.calendar import months_of
 from flagfall.operators.cleaning import clean_trips
 from flagfall.operators.kpi import kpi_by
 from flagfall.operators.series import daily_history
 from flagfall.operators.zones import zone_dimension
+from flagfall.session import cached
+from flagfall.sources.clean_table import CleanTable
 from flagfall.sources.tables import read_raw_trips, read_zone_lookup
 
 YEAR = 2019
@@ -17,33 +22,71 @@ HOLD_OUT_MONTHS = (1, 2)
 BY_ZONE = ("pulocationid",)
 
 
+@dataclass(frozen=True)
+class StoredTrips:
+    """Given to an analysis job in place of a data folder, this makes it read a clean table instead of cleaning anew.
+
+    The job then scans only the columns that it needs, and sees reissues and late trips. ``data_dir`` is where it
+    finds whatever else it reads, such as the zone list or the hold-out months.
+    """
+
+    clean_table: str
+    data_dir: str | None = None
+
+
+Source = str | StoredTrips
+
+
+def folder_of(source: Source) -> str:
+    """The data folder of a source."""
+    folder = source.data_dir if isinstance(source, StoredTrips) else source
+    if folder is None:
+        raise MissingInputError("This job reads more than clean trips, so it needs a data folder too.")
+    return folder
+
+
 def dated_raw_trips(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None) -> DataFrame:
     """The raw rows of every file that has a source month, or of the named months (yyyy-MM)."""
     return read_raw_trips(spark, data_dir, months).where(F.col("source_month").isNotNull())
 
 
-def year_raw_trips(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
-    """The raw rows of a year's files."""
-    return read_raw_trips(spark, data_dir, months_of(year))
+def year_raw_trips(spark: SparkSession, data_dir: str, year: int, months: Sequence[int] | None = None) -> DataFrame:
+    """The raw rows of whichever files a year has, or of the given months, each of which must have one."""
+    if months is None:
+        return read_raw_trips(spark, data_dir, months_of(year), any_months=True)
+    return read_raw_trips(spark, data_dir, months_of(year, months))
 
 
 def hold_out_raw_trips(
-    spark: SparkSession, data_dir: str, year: int, months: Sequence[int] = HOLD_OUT_MONTHS
+    spark: SparkSession, source: Source, year: int, months: Sequence[int] = HOLD_OUT_MONTHS
 ) -> DataFrame:
-    """The raw rows of the given months of the year after ``year``."""
-    return read_raw_trips(spark, data_dir, months_of(year + 1, months))
+    """The raw rows of the given months of the year after ``year``, each of which must have a file."""
+    return year_raw_trips(spark, folder_of(source), year + 1, months)
+
+
+def year_trips(spark: SparkSession, source: Source, year: int) -> DataFrame:
+    """A year's clean trips: the stored ones, of which there must be some, or else straight from its raw files."""
+    if not isinstance(source, StoredTrips):
+        return clean_trips(year_raw_trips(spark, source, year))
+    table = CleanTable(spark, source.clean_table)
+    if set(months_of(year)).isdisjoint(table.months()):
+        raise MissingInputError(f"{table.path} has no clean trips of {year}. Clean the year first.")
+    return table.read(months_of(year))
 
 
-def year_trips(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
-    """A year's clean trips, straight from its raw files."""
-    return clean_trips(year_raw_trips(spark, data_dir, year))
+def repeatedly_read_trips(
+    spark: SparkSession, source: Source, year: int, columns: Sequence[str]
+) -> AbstractContextManager[DataFrame]:
+    """Some columns of ``year_trips`` for a block with several passes. Raw trips are cleaned once, and cached."""
+    trips = year_trips(spark, source, year).select(*columns)
+    return nullcontext(trips) if isinstance(source, StoredTrips) else cached(trips)
 
 
-def year_history(spark: SparkSession, data_dir: str, year: int, keys: Sequence[str] = ()) -> DataFrame:
+def year_history(spark: SparkSession, source: Source, year: int, keys: Sequence[str] = ()) -> DataFrame:
     """A year's daily counts of clean trips, without gaps."""
-    return daily_history(kpi_by(year_trips(spark, data_dir, year), [*keys, "date"], ["trips"]), keys)
+    return daily_history(kpi_by(year_trips(spark, source, year), [*keys, "date"], ["trips"]), keys)
 
 
-def listed_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def listed_zones(spark: SparkSession, source: Source) -> DataFrame:
     """The zone dimension, straight from the zone list."""
-    return zone_dimension(read_zone_lookup(spark, data_dir))
+    return zone_dimension(read_zone_lookup(spark, folder_of(source)))

@@ -8,29 +8,29 @@ from pyspark.sql import functions as F
 from flagfall.operators import insights, zones
 from flagfall.operators.kpi import kpi_by
 from flagfall.operators.series import holiday_dimension
-from flagfall.plans.inputs import YEAR, listed_zones, year_trips
+from flagfall.plans.inputs import YEAR, Source, listed_zones, year_trips
 
 
-def revenue_gap_by_month(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def revenue_gap_by_month(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """Which months earn less per trip, and how closely revenue follows volume in each."""
-    return insights.revenue_gap_by_month(_daily_totals(spark, data_dir, year))
+    return insights.revenue_gap_by_month(_daily_totals(spark, source, year))
 
 
-def holiday_dips(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def holiday_dips(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """How far trips and revenue fall on each of the year's holidays."""
     year_ends = spark.range(1).select(F.explode(F.lit([date(year, 1, 1), date(year, 12, 31)])).alias("date"))
-    return insights.holiday_dips(_daily_totals(spark, data_dir, year), holiday_dimension(year_ends, "date"))
+    return insights.holiday_dips(_daily_totals(spark, source, year), holiday_dimension(year_ends, "date"))
 
 
-def hour_value_profile(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def hour_value_profile(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """Whether quiet early hours earn more per trip because of long airport rides."""
-    return insights.hour_value_profile(year_trips(spark, data_dir, year), listed_zones(spark, data_dir))
+    return insights.hour_value_profile(year_trips(spark, source, year), listed_zones(spark, source))
 
 
-def zone_concentration(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def zone_concentration(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """How few zones make up half of all trips, for the year and for each month."""
-    return zones.zone_concentration(year_trips(spark, data_dir, year))
+    return zones.zone_concentration(year_trips(spark, source, year))
 
 
-def _daily_totals(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
-    return kpi_by(year_trips(spark, data_dir, year), ["date"], ["trips", "total_money"])
+def _daily_totals(spark: SparkSession, source: Source, year: int) -> DataFrame:
+    return kpi_by(year_trips(spark, source, year), ["date"], ["trips", "total_money"])

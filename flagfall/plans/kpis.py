@@ -1,117 +1,108 @@
-"""Jobs that build a year's KPI tables, one by one from raw trips or all together from the clean table."""
+"""Jobs that build a year's KPI tables, one by one or all together."""
 
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flagfall.errors import MissingInputError
 from flagfall.operators import kpi, sketches
 from flagfall.operators.zones import attach_zone
-from flagfall.plans.inputs import YEAR, listed_zones, year_trips
-from flagfall.plans.outputs import REPORTS, OutputFolder
-from flagfall.session import cached, side_by_side
+from flagfall.plans.inputs import YEAR, Source, StoredTrips, listed_zones, repeatedly_read_trips, year_trips
+from flagfall.plans.outputs import OutputFolder
+from flagfall.session import side_by_side
 
 
 def publish_kpi_tables(out: OutputFolder, names: Sequence[str] = kpi.TABLES) -> None:
     """Publish KPI tables from the year's stored clean trips, of which there must be some."""
-    if not out.has_clean_trips():
-        raise MissingInputError(f"{out.clean_table.path} has no clean trips of {out.year}. Clean the year first.")
-    tables = kpi.kpi_tables(out.clean_trips())
-    side_by_side(out.spark, lambda name: out.publish(name, tables[name]), names)
+    version = out.table_version()
+    tables = kpi.kpi_tables(year_trips(out.spark, StoredTrips(out.clean_table.path), out.year), names)
+    side_by_side(out.spark, lambda name: out.publish(name, tables[name], version), names)
 
 
 def kpi_tables(spark: SparkSession, data_dir: str, year: int = YEAR, output_dir: str | None = None) -> DataFrame:
     """Clean a year and publish all eight KPI tables. Returns them stacked, each row under its joined key."""
     out = OutputFolder(spark, output_dir, year)
-    out.clean_table.replace_months(year_trips(spark, data_dir, year))
+    out.replace_year(year_trips(spark, data_dir, year))
     publish_kpi_tables(out)
-    keyed = (
-        out.report(name).withColumns({"kpi_table": F.lit(name), "row_key": F.concat_ws("|", *REPORTS[name].order_by)})
-        for name in kpi.TABLES
-    )
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), keyed)
-    return stacked.select("kpi_table", "row_key", *kpi.MEASURES, "trip_pct", "money_pct")
+    return out.stacked_reports(kpi.TABLES, "kpi_table", [*kpi.MEASURES, "trip_pct", "money_pct"])
 
 
-def kpi_daily(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def kpi_daily(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """Volume, revenue, duration, speed and distance per pickup date, with each day's share of the year."""
-    return _from_raw_trips(spark, data_dir, year, kpi.kpi_daily)
+    return _with_percentiles(spark, source, year, kpi.kpi_daily)
 
 
-def kpi_weekly(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def kpi_weekly(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """KPIs per week. A week that spans two months averages the statistics of its two pieces."""
-    return _from_raw_trips(spark, data_dir, year, kpi.kpi_weekly)
+    return _with_percentiles(spark, source, year, kpi.kpi_weekly)
 
 
-def kpi_weekly_pooled(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def kpi_weekly_pooled(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """KPIs per week, each taken once over all the week's trips."""
-    return _from_raw_trips(spark, data_dir, year, partial(kpi.kpi_weekly, pooled=True))
+    return _with_percentiles(spark, source, year, partial(kpi.kpi_weekly, pooled=True))
 
 
-def kpi_hourly(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def kpi_hourly(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """KPIs per weekday and hour, averaged over the year's months."""
-    return _from_raw_trips(spark, data_dir, year, kpi.kpi_hourly)
+    return _with_percentiles(spark, source, year, kpi.kpi_hourly)
 
 
-def kpi_hourly_pooled(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def kpi_hourly_pooled(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """KPIs per weekday and hour, each taken once over the whole year."""
-    return _from_raw_trips(spark, data_dir, year, partial(kpi.kpi_hourly, pooled=True))
+    return _with_percentiles(spark, source, year, partial(kpi.kpi_hourly, pooled=True))
 
 
-def kpi_monthly(spark: SparkSession, data_dir: str, year: int = YEAR, by: Sequence[str] = ()) -> DataFrame:
+def kpi_monthly(spark: SparkSession, source: Source, year: int = YEAR, by: Sequence[str] = ()) -> DataFrame:
     """KPIs per pickup month, and within it ``by`` any trip columns."""
-    return _from_raw_trips(spark, data_dir, year, partial(kpi.kpi_monthly, by=by), by)
+    return _with_percentiles(spark, source, year, partial(kpi.kpi_monthly, by=by), by)
 
 
-def kpi_monthly_pickup(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def kpi_monthly_pickup(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """KPIs per month and pickup zone."""
-    return kpi_monthly(spark, data_dir, year, ["pulocationid"])
+    return kpi_monthly(spark, source, year, ["pulocationid"])
 
 
-def kpi_monthly_dropoff(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def kpi_monthly_dropoff(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """KPIs per pickup month and drop-off zone."""
-    return kpi_monthly(spark, data_dir, year, ["dolocationid"])
+    return kpi_monthly(spark, source, year, ["dolocationid"])
 
 
-def kpi_monthly_payment_type(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def kpi_monthly_payment_type(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """KPIs per month and way of paying."""
-    return kpi_monthly(spark, data_dir, year, ["payment_type"])
+    return kpi_monthly(spark, source, year, ["payment_type"])
 
 
-def kpi_routes(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def kpi_routes(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """KPIs per pair of pickup and drop-off zone, with the zones' names."""
-    ends, zones = ["pulocationid", "dolocationid"], listed_zones(spark, data_dir)
-    routes = _from_raw_trips(spark, data_dir, year, kpi.kpi_routes, ends)
+    ends, zones = ["pulocationid", "dolocationid"], listed_zones(spark, source)
+    routes = _with_percentiles(spark, source, year, kpi.kpi_routes, ends)
     routes = attach_zone(routes, zones, "pulocationid", alias="pickup_name")
     routes = attach_zone(routes, zones, "dolocationid", alias="dropoff_name")
     return routes.select(*ends, "pickup_name", "dropoff_name", *kpi.MEASURES, "trip_pct", "money_pct")
 
 
-def kpi_hourly_timeseries(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def kpi_hourly_timeseries(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """Trips, speed, revenue and distance for every hour of the year that has trips."""
-    return kpi.kpi_hourly_timeseries(year_trips(spark, data_dir, year))
+    return kpi.kpi_hourly_timeseries(year_trips(spark, source, year))
 
 
-def approx_kpi_percentiles(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def approx_kpi_percentiles(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """Monthly percentiles within 0.1% of their rank, from one pass and without caching the trips."""
-    trips = year_trips(spark, data_dir, year).withColumnRenamed("source_month", "month")
+    trips = year_trips(spark, source, year).withColumnRenamed("source_month", "month")
     return sketches.approx_kpi_percentiles(trips, ["month"])
 
 
 def approx_merged_percentiles(
-    spark: SparkSession, data_dir: str, year: int = YEAR, output_dir: str | None = None
+    spark: SparkSession, source: Source, year: int = YEAR, output_dir: str | None = None
 ) -> DataFrame:
     """Store a small duration summary per date, and answer weeks, months and the year from those alone."""
-    summaries = sketches.daily_duration_summaries(year_trips(spark, data_dir, year))
+    summaries = sketches.daily_duration_summaries(year_trips(spark, source, year))
     stored = OutputFolder(spark, output_dir, year).store(f"duration_summaries_{year}", summaries)
     return sketches.merge_duration_summaries(stored)
 
 
-def _from_raw_trips(
-    spark: SparkSession, data_dir: str, year: int, build: Callable[[DataFrame], DataFrame], keys: Sequence[str] = ()
+def _with_percentiles(
+    spark: SparkSession, source: Source, year: int, build: Callable[[DataFrame], DataFrame], keys: Sequence[str] = ()
 ) -> DataFrame:
-    """A table with percentiles. Their passes read a few cached columns, so the year is cleaned once."""
-    with cached(year_trips(spark, data_dir, year).select(*keys, *kpi.MEASURED_COLUMNS)) as trips:
+    with repeatedly_read_trips(spark, source, year, [*keys, *kpi.MEASURED_COLUMNS]) as trips:
         return build(trips)

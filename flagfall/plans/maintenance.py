@@ -12,8 +12,9 @@ from flagfall.operators import kpi, revisions
 from flagfall.operators.cleaning import clean_trips, dedupe_trips, prepare_trips, valid_trips
 from flagfall.plans.inputs import YEAR, year_raw_trips, year_trips
 from flagfall.plans.outputs import OutputFolder
-from flagfall.session import checkpointed
-from flagfall.sources.clean_table import CleanTable, rows_per_day
+from flagfall.schema import small_table
+from flagfall.session import cached, checkpointed
+from flagfall.sources.clean_table import TARGET_FILE_BYTES, CleanTable
 from flagfall.sources.forecast_table import ForecastTable
 from flagfall.sources.tables import read_filed_forecasts, read_late_trips, read_reissued_trips
 
@@ -48,7 +49,7 @@ def clean_unfinished_months(raw: DataFrame, out: OutputFolder, months_per_step:
     for start in range(0, len(raw_rows), months_per_step):
         months = list(raw_rows)[start : start + months_per_step]
         log.info("Cleaning %s", ", ".join(months))
-        out.clean_table.replace_months(clean_trips(raw.where(named_for(months))))
+        out.clean_table.replace_months(clean_trips(raw.where(named_for(months))), months)
         for month in months:
             ledger.record(month, run_no=run_no, raw_rows=raw_rows[month])
 
@@ -61,18 +62,27 @@ def cleaning_progress(out: OutputFolder) -> DataFrame:
     return months.select("source_month", "raw_rows", F.col("trips").alias("clean_rows"), "total_money", "run_no")
 
 
-def apply_reissues(reissued: DataFrame, table: CleanTable) -> None:
+def apply_reissues(reissued: DataFrame, out: OutputFolder) -> None:
     """Replace each month by its highest issue with valid trips, unless that or a later one is in force.
 
-    An issue is a whole month, so late trips merged into the month before have to be merged again.
+    Late trips that were delivered for the month stay, also those that only the replaced issue had held.
     """
     valid = valid_trips(prepare_trips(reissued, keep=["issue_no"]))
     usable = revisions.highest_issues(valid)
-    in_force = table.issues(list(usable))
+    in_force = out.clean_table.issues(list(usable))
     newer = {month: issue for month, issue in usable.items() if month not in in_force or issue > in_force[month]}
     if newer:
         log.info("Replacing months by these issues: %s", newer)
-        table.replace_months(dedupe_trips(revisions.of_issues(valid, newer), within=["issue_no"]))
+        late = out.late_table.read(newer).withColumn("issue_no", revisions.issue_of_month(newer))
+        trips = dedupe_trips(revisions.of_issues(valid, newer).unionByName(late), within=["issue_no"])
+        out.clean_table.replace_months(trips, newer)
+
+
+def apply_late_trips(late: DataFrame, out: OutputFolder) -> DataFrame:
+    """Keep the valid ones of prepared ``late`` rows for later reissues, merge them, and return the inserted trips."""
+    with cached(valid_trips(late)) as valid:
+        out.late_table.insert_new(valid, load_id=uuid4().hex)
+        return out.clean_table.insert_new(valid, load_id=uuid4().hex)
 
 
 def replace_reissued_months(
@@ -80,7 +90,7 @@ def replace_reissued_months(
 ) -> DataFrame:
     """Replace the months that were published again. Returns each date's issue, trips and revenue afterwards."""
     out = _with_clean_table(spark, data_dir, year, output_dir)
-    apply_reissues(read_reissued_trips(spark, data_dir, months_of(year)), out.clean_table)
+    apply_reissues(read_reissued_trips(spark, data_dir, months_of(year)), out)
     days = kpi.kpi_by(out.clean_trips(), ["date", "source_month"], ["trips", "total_money"])
     issue_no = F.coalesce(revisions.issue_of_month(out.clean_table.issues(months_of(year))), F.lit(FIRST_ISSUE))
     return days.select("date", "source_month", issue_no.alias("issue_no"), "trips", "total_money")
@@ -100,7 +110,7 @@ def merge_late_trips(spark: SparkSession, data_dir: str, year: int = YEAR, outpu
     """Add the valid late trips that the clean table lacks. Returns per month what became of the late rows."""
     out = _with_clean_table(spark, data_dir, year, output_dir)
     late = prepare_trips(read_late_trips(spark, data_dir, months_of(year)))
-    inserted = out.clean_table.insert_new(valid_trips(late), load_id=uuid4().hex)
+    inserted = apply_late_trips(late, out)
     return revisions.merge_summary(late, inserted, out.clean_trips())
 
 
@@ -108,24 +118,38 @@ def upsert_daily_kpis(spark: SparkSession, data_dir: str, year: int = YEAR, outp
     """Merge late trips and bring the published daily KPI table up to date. Returns it with each row's state."""
     out = _with_clean_table(spark, data_dir, year, output_dir)
     if not out.has_report("kpi_daily"):
-        out.publish("kpi_daily", kpi.kpi_daily(out.clean_trips()))
-    late = valid_trips(prepare_trips(read_late_trips(spark, data_dir, months_of(year))))
-    out.clean_table.insert_new(late, load_id=uuid4().hex)
-    return refresh_daily_kpis(late, out)
+        out.publish("kpi_daily", kpi.kpi_daily(out.clean_trips()), out.table_version())
+    apply_late_trips(prepare_trips(read_late_trips(spark, data_dir, months_of(year))), out)
+    return refresh_daily_kpis(out)
 
 
-def refresh_daily_kpis(late: DataFrame, out: OutputFolder) -> DataFrame:
-    """Recompute from the clean table the days on which valid ``late`` trips fall, and upsert them.
+def refresh_daily_kpis(out: OutputFolder) -> DataFrame:
+    """Recompute the days of the clean table that were written to since the daily KPI table was built, and upsert them.
 
-    All those days are checked, not just the ones with newly inserted trips, so a run that stopped
-    between the merge and the upsert is made good by the next.
+    That covers reissues too, and a merge whose own run stopped before the upsert.
     """
-    trips = out.clean_table.read_days(rows_per_day(late))
-    upserted = checkpointed(revisions.upsert_daily_kpis(out.report("kpi_daily"), kpi.kpi_by(trips, ["date"])))
-    out.publish("kpi_daily", upserted)
+    version = out.table_version()
+    days = out.clean_table.changes.days_since(out.report_version("kpi_daily"), out.year)
+    recomputed = kpi.kpi_by(out.clean_table.read_days(days), ["date"])
+    upserted = checkpointed(revisions.upsert_daily_kpis(out.report("kpi_daily"), recomputed, days))
+    out.publish("kpi_daily", upserted, version)
     return upserted
 
 
+def compact_clean_table(table: CleanTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Rewrite the months that deliveries have split into small files. Returns each month's trips and files."""
+    table.recover()
+    before, rewritten = table.files(), table.compact(target_bytes)
+    columns = {"source_month": "string", **dict.fromkeys(["files_before", "files_after", "bytes_after"], "bigint")}
+    rows = [
+        dict(zip(columns, [month, len(before[month]), len(files), sum(files.values())]))
+        for month, files in table.files().items()
+    ]
+    months = kpi.kpi_by(table.read(), ["source_month"], ["trips", "total_money"])
+    described = months.join(small_table(table.spark, rows, columns), "source_month")
+    return described.withColumn("rewritten", F.col("source_month").isin(rewritten))
+
+
 def upsert_filed_forecasts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 2
 ) -> DataFrame:
@@ -142,6 +166,7 @@ def upsert_filed_forecasts(
 def _with_clean_table(spark: SparkSession, data_dir: str, year: int, output_dir: str | None) -> OutputFolder:
     """The output folder, after cleaning the year into it unless it has clean trips of that year."""
     out = OutputFolder(spark, output_dir, year)
+    out.clean_table.recover()
     if not out.has_clean_trips():
-        out.clean_table.replace_months(year_trips(spark, data_dir, year))
+        out.replace_year(year_trips(spark, data_dir, year))
     return out

@@ -1,16 +1,19 @@
 """The layout of an output folder, and the declared columns and order of every published report.
 
     clean_trips/source_month=yyyy-MM/   the clean table
+    clean_trips.log/                    which days each write to it has touched
     reports/NAME_YEAR.csv/              CSV with a header
-    tables/NAME/                        other Parquet tables
+    tables/NAME/                        other Parquet tables, among them all valid late trips so far
     ledgers/NAME/                       records of finished work
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flagfall.functions.calendar import months_of
 from flagfall.operators import anomalies, density, kpi
@@ -19,7 +22,7 @@ from flagfall.operators.forecasting import MODELS
 from flagfall.operators.rules import STANDARD, STRICT
 from flagfall.plans.inputs import YEAR
 from flagfall.schema import Schema
-from flagfall.session import fresh_folder
+from flagfall.session import fresh_result_folder
 from flagfall.sources import filesystem
 from flagfall.sources.clean_table import CleanTable
 from flagfall.sources.csv_reports import read_csv, write_csv
@@ -28,6 +31,9 @@ from flagfall.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+# A file within a report that tells which version of the clean table it was built from.
+_VERSION_FILE = "_clean_table_version"
+
 
 @dataclass(frozen=True)
 class Report:
@@ -42,6 +48,10 @@ def _doubles(*names: str) -> Schema:
     return dict.fromkeys(names, "double")
 
 
+def _counts(*names: str) -> Schema:
+    return dict.fromkeys(names, "bigint")
+
+
 def _measures(*names: str) -> Schema:
     return {name: "bigint" if name in ("trips", "passenger_sum") else "double" for name in names}
 
@@ -52,6 +62,12 @@ def _kpi_report(keys: Schema, measures: Sequence[str] = kpi.MEASURES, **labels:
 
 _DATE = {"date": "date"}
 _MONTH = {"month": "string"}
+_ZONE = {"pulocationid": "bigint"}
+_ZONE_DAY = {**_ZONE, **_DATE}
+_ROUTE = {**_ZONE, "dolocationid": "bigint"}
+_PERIOD = {"side": "string", "period": "string"}
+_STATUS = {"status": "string"}
+_ARIMA = _doubles("arima", "beta", "ar1", "ar2", "ma1", "sar", "sma", "sigma2", "mse")
 _WEEKDAY = {"dow": "int", "day": "string"}
 _SCORES = _doubles("rmse", "mae", "mape")
 _RANKING = Report(
@@ -121,6 +137,48 @@ REPORTS = {
     ),
     "daily_distance_density": Report(density.CURVE, ["point"]),
     "duration_band": Report({"week_start": "date", **_doubles("duration_p50", "duration_p95")}, ["week_start"]),
+    "kpi_weekly_pooled": _kpi_report({"week_start": "date"}),
+    "kpi_hourly_pooled": _kpi_report({"dow": "int", "hour": "int"}),
+    "kpi_routes": Report(
+        {**_ROUTE, "pickup_name": "string", "dropoff_name": "string", **_kpi_report({}).columns}, list(_ROUTE)
+    ),
+    "zone_concentration": Report(
+        {**_PERIOD, **_counts("zones", "zones_for_half", "top_zone"), "top_zone_pct": "double"}, list(_PERIOD)
+    ),
+    "hour_value_profile": Report(
+        {
+            "hour": "int",
+            **_measures("trips", "revenue_per_trip", "distance_mean", "airport_pct"),
+            **_doubles("airport_revenue_per_trip", "other_revenue_per_trip"),
+        },
+        ["hour"],
+    ),
+    "revenue_gap_by_month": Report(
+        {**_MONTH, "days": "bigint", **_doubles("revenue_per_trip", "gap_pct", "correlation")}, ["month"]
+    ),
+    "holiday_dips": Report(
+        {
+            **_DATE,
+            **_measures("trips", "total_money", "usual_trips", "usual_money"),
+            **_doubles("trips_pct_of_usual", "money_pct_of_usual"),
+        },
+        ["date"],
+    ),
+    "fare_reconciliation": Report(
+        {
+            **_MONTH,
+            "vendorid": "int",
+            **_counts("trips", "over_trips"),
+            "over_money": "double",
+            "under_trips": "bigint",
+            "under_money": "double",
+        },
+        ["month", "vendorid"],
+    ),
+    "zone_anomaly_report": Report({**_ZONE, **anomalies.REPORT}, ["pulocationid", "date", "hour"]),
+    "zone_daily_series": Report({**_ZONE_DAY, **_counts("trips", "historical", "lag_7")}, list(_ZONE_DAY)),
+    "zone_forecast_linear": Report({**_ZONE_DAY, "step": "int", "linear_reg": "double", **_STATUS}, list(_ZONE_DAY)),
+    "zone_forecast_arima": Report({**_ZONE_DAY, "step": "int", **_STATUS, **_ARIMA}, list(_ZONE_DAY)),
 }
 
 
@@ -129,9 +187,10 @@ class OutputFolder:
 
     def __init__(self, spark: SparkSession, path: str | None = None, year: int = YEAR):
         self.spark = spark
-        self.path = path or fresh_folder(spark)
+        self.path = path or fresh_result_folder(spark)
         self.year = year
         self.clean_table = CleanTable(spark, f"{self.path}/clean_trips")
+        self.late_table = CleanTable(spark, self.table_path("late_trips"))
 
     def has_clean_trips(self) -> bool:
         """Whether the clean table has any month of the year."""
@@ -141,6 +200,14 @@ class OutputFolder:
         """The year's stored clean trips."""
         return self.clean_table.read(months_of(self.year))
 
+    def replace_year(self, trips: DataFrame) -> None:
+        """Make these clean trips all that the clean table holds of the year."""
+        self.clean_table.replace_months(trips, months_of(self.year))
+
+    def table_version(self) -> int:
+        """A number that rises whenever the year's stored clean trips may have changed."""
+        return self.clean_table.changes.version(self.year)
+
     def report_path(self, name: str) -> str:
         """Where a report lies."""
         return f"{self.path}/reports/{name}{f'_{self.year}' if REPORTS[name].yearly else ''}.csv"
@@ -153,12 +220,28 @@ class OutputFolder:
         """A published report, which must exist. Its header may differ in case, such as Date for date."""
         return read_csv(self.spark, self.report_path(name), REPORTS[name].columns)
 
-    def publish(self, name: str, table: DataFrame) -> DataFrame:
-        """Overwrite a report, and return it as read back."""
+    def stacked_reports(self, names: Sequence[str], name_column: str, columns: Sequence[str]) -> DataFrame:
+        """Published reports as one table, each row under its report's name and its key values joined by bars."""
+        keyed = (
+            self.report(name).select(F.lit(name).alias(name_column), F.concat_ws("|", *key).alias("row_key"), "*")
+            for name, key in ((name, REPORTS[name].order_by) for name in names)
+        )
+        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), keyed)
+        return stacked.select(name_column, "row_key", *columns)
+
+    def publish(self, name: str, table: DataFrame, table_version: int | None = None) -> DataFrame:
+        """Overwrite a report, and return it as read back. It can note the ``table_version`` that it was built from."""
         write_csv(table.select(*REPORTS[name].columns), self.report_path(name), REPORTS[name].order_by)
+        if table_version is not None:
+            filesystem.create_text(self.spark, self.report_path(name), _VERSION_FILE, str(table_version))
         log.info("Published %s", self.report_path(name))
         return self.report(name)
 
+    def report_version(self, name: str) -> int:
+        """The version of the clean table that a report was built from; 0 if it does not say."""
+        path = f"{self.report_path(name)}/{_VERSION_FILE}"
+        return int(filesystem.read_text(self.spark, path)) if filesystem.exists(self.spark, path) else 0
+
     def table_path(self, name: str) -> str:
         """Where a Parquet table lies."""
         return f"{self.path}/tables/{name}"

@@ -1,22 +1,75 @@
 """Jobs for getting to know raw trip files before trusting them: all files, or those of named ``months``."""
 
+import logging
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flagfall import schema
+from flagfall.functions.calendar import months_of
+from flagfall.functions.file_names import month_of_name
 from flagfall.operators import profiling
-from flagfall.operators.cleaning import prepare_trips, valid_trips
+from flagfall.operators.cleaning import passes, prepare_trips, valid_trips
 from flagfall.operators.rules import STRICT
 from flagfall.operators.sampling import exact_sample
-from flagfall.plans.inputs import dated_raw_trips
+from flagfall.plans.inputs import YEAR, dated_raw_trips
 from flagfall.schema import PICKUP
-from flagfall.session import cached
-from flagfall.sources.tables import read_raw_trips
+from flagfall.session import cached, side_by_side
+from flagfall.sources.monthly_files import find_monthly_files, missing_columns, read_as_stored, scan_files
+from flagfall.sources.tables import is_stacked, read_raw_trips
+
+log = logging.getLogger(__name__)
+
+FILE_CHECK: schema.Schema = {
+    "source_month": "string",
+    "status": "string",
+    "row_count": "bigint",
+    "column_count": "int",
+    "column_names": "string",
+    "missing_columns": "string",
+    "valid_rows": "bigint",
+}
+
+
+def check_monthly_files(
+    spark: SparkSession, folder: str, year: int = YEAR, months: Sequence[int] = range(1, 13)
+) -> DataFrame:
+    """Before cleaning, one row per monthly file with its real columns and valid rows, and one per month without any.
+
+    ``status`` is 'ok', or else what cleaning would stop at: 'missing_file', 'missing_column' if a column without a
+    default is absent, or 'unreadable' for a broken file or value. A fault in one file stops no other's check.
+    """
+
+    def check(name: str) -> dict:
+        row = {"source_month": month_of_name(name), "status": "unreadable"}
+        try:
+            stored = read_as_stored(spark, f"{folder}/{name}")
+            missing = missing_columns(stored)
+            row |= {"column_count": len(stored.columns), "column_names": ",".join(stored.columns)}
+            row |= {"missing_columns": ",".join(missing), "row_count": stored.count()}
+            if not set(missing) <= schema.DEFAULTS.keys():
+                return row | {"status": "missing_column"}
+            (valid_rows,) = prepare_trips(scan_files(spark, folder, [name])).select(F.count_if(passes())).first()
+            return row | {"status": "ok", "valid_rows": valid_rows}
+        except (PySparkException, Py4JJavaError) as error:
+            log.warning("Cannot read %s/%s: %s", folder, name, error)
+            return row
+
+    wanted = months_of(year, months)
+    rows = side_by_side(spark, check, find_monthly_files(spark, folder, wanted))
+    absent = set(wanted) - {row["source_month"] for row in rows}
+    rows += [{"source_month": month, "status": "missing_file"} for month in absent]
+    return schema.small_table(spark, sorted(rows, key=lambda row: row["source_month"]), FILE_CHECK)
 
 
 def source_file_shape(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None) -> DataFrame:
-    """Each raw file's size, columns and time span, and its rows that belong to another month."""
-    return profiling.source_file_shape(read_raw_trips(spark, data_dir, months))
+    """Each raw file's size, own columns and time span, and its rows that belong to another month."""
+    names = [] if is_stacked(spark, data_dir) else find_monthly_files(spark, data_dir, months)
+    own_columns = {name: read_as_stored(spark, f"{data_dir}/{name}").columns for name in names}
+    return profiling.source_file_shape(read_raw_trips(spark, data_dir, months, any_columns=True), own_columns)
 
 
 def trip_preview(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None, rows: int = 5) -> DataFrame:

@@ -3,12 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flagfall.functions.calendar import months_of
+from flagfall.functions.file_names import named_for
 from flagfall.operators import audit, cleaning
+from flagfall.operators.revisions import of_issues
 from flagfall.operators.rules import STRICT
-from flagfall.plans.inputs import YEAR, dated_raw_trips, year_raw_trips, year_trips
+from flagfall.plans.inputs import YEAR, Source, dated_raw_trips, year_raw_trips, year_trips
 from flagfall.plans.outputs import OutputFolder
-from flagfall.sources.tables import read_raw_trips
+from flagfall.session import checkpointed
+from flagfall.sources.tables import read_raw_trips, read_reissued_trips
 
 
 def prepare_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +31,20 @@ def flag_trips_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.flag_trips(cleaning.prepare_trips(read_raw_trips(spark, data_dir), STRICT), STRICT)
 
 
-def clean_trips(spark: SparkSession, data_dir: str, year: int = YEAR, output_dir: str | None = None) -> DataFrame:
-    """Store a year's distinct valid trips by month and return them. A rerun replaces its months."""
+def clean_trips(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = YEAR,
+    output_dir: str | None = None,
+    months: Sequence[int] | None = None,
+) -> DataFrame:
+    """Store a year's distinct valid trips by month, or those of ``months`` that must each have a file.
+
+    A rerun replaces these months, also those that have no clean trips any more. Returns the year's stored trips.
+    """
     out = OutputFolder(spark, output_dir, year)
-    out.clean_table.replace_months(year_trips(spark, data_dir, year))
+    trips = cleaning.clean_trips(year_raw_trips(spark, data_dir, year, months))
+    out.clean_table.replace_months(trips, months_of(year) if months is None else months_of(year, months))
     return out.clean_trips()
 
 
@@ -42,10 +57,32 @@ def qa_summary(spark: SparkSession, data_dir: str, year: int = YEAR, output_dir:
 def clean_and_audit(data_dir: str, out: OutputFolder) -> None:
     """Store the clean table and publish the quality report, shuffling the trips for only one of them."""
     prepared = cleaning.prepare_trips(year_raw_trips(out.spark, data_dir, out.year))
-    out.clean_table.replace_months(cleaning.dedupe_trips(cleaning.valid_trips(prepared)))
+    out.replace_year(cleaning.dedupe_trips(cleaning.valid_trips(prepared)))
     out.publish("qa_summary", audit.qa_report(audit.qa_counts(prepared, out.clean_trips())))
 
 
+def audit_issues_in_force(data_dir: str, out: OutputFolder) -> None:
+    """Bring the quality report in line with the issue that each month is stored from. Late rows don't count."""
+    issues, reissued_months = out.clean_table.issues(months_of(out.year)), out.ledger("reissued_months")
+    for month in issues.keys() - reissued_months.entries().keys():
+        reissued_months.record(month)
+    # Only months that were ever reissued can have changed. After a stop while publishing, all are audited.
+    is_published = out.has_report("qa_summary")
+    months = list(reissued_months.entries()) if is_published else months_of(out.year)
+    if not months:
+        return
+    rows = year_raw_trips(out.spark, data_dir, out.year).where(named_for(sorted(set(months) - issues.keys())))
+    if issues:
+        reissued = of_issues(read_reissued_trips(out.spark, data_dir, list(issues)), issues)
+        rows = rows.unionByName(reissued.drop("issue_no"))
+    report = audit.qa_summary(cleaning.prepare_trips(rows))
+    if is_published:
+        report = checkpointed(report)
+        others = out.report("qa_summary").where(~F.col("month").isin(months) | F.col("month").isin(list(issues)))
+        report = checkpointed(others.join(report, "month", "anti").unionByName(report))
+    out.publish("qa_summary", report)
+
+
 def strict_qa_summary(
     spark: SparkSession, data_dir: str, months: Sequence[str] | None = None, output_dir: str | None = None
 ) -> DataFrame:
@@ -71,9 +108,9 @@ def vendor_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.vendor_quality(cleaning.prepare_trips(dated_raw_trips(spark, data_dir)))
 
 
-def fare_reconciliation(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def fare_reconciliation(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """Billed totals against the sum of their charges, which no quality rule checks, by month and vendor."""
-    return audit.fare_reconciliation(year_trips(spark, data_dir, year))
+    return audit.fare_reconciliation(year_trips(spark, source, year))
 
 
 def refund_impact(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:

@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.errors import MissingInputError
-from flagfall.functions.calendar import months_of
 from flagfall.operators import arima, evaluation
 from flagfall.operators.cleaning import clean_trips
 from flagfall.operators.forecasting import arima_forecast, forecast_all
 from flagfall.operators.revisions import latest_filings
 from flagfall.operators.series import HORIZON, cut_at_month_ends
-from flagfall.plans.inputs import BY_ZONE, HOLD_OUT_MONTHS, YEAR, hold_out_raw_trips, year_history
+from flagfall.plans.forecasts import city_arima_model
+from flagfall.plans.inputs import BY_ZONE, HOLD_OUT_MONTHS, YEAR, Source, folder_of, hold_out_raw_trips, year_history
 from flagfall.plans.outputs import OutputFolder
 from flagfall.schema import FILED_MODELS
 from flagfall.session import checkpointed
@@ -22,13 +21,9 @@ from flagfall.sources.tables import read_filed_forecasts
 QUICK_MODELS = ("baseline", "linear_reg")
 
 
-def publish_scores(data_dir: str, out: OutputFolder, months: Sequence[int] = HOLD_OUT_MONTHS) -> DataFrame:
+def publish_scores(source: Source, out: OutputFolder, months: Sequence[int] = HOLD_OUT_MONTHS) -> DataFrame:
     """Publish the published forecasts beside the actuals, and their scores. Every month must have a file."""
-    raw = hold_out_raw_trips(out.spark, data_dir, out.year, months)
-    found = {row.source_month for row in raw.select("source_month").distinct().collect()}
-    missing = [month for month in months_of(out.year + 1, months) if month not in found]
-    if missing:
-        raise MissingInputError(f"{data_dir} has no trips for the hold-out months {', '.join(missing)}.")
+    raw = hold_out_raw_trips(out.spark, source, out.year, months)
     paired = checkpointed(evaluation.attach_actuals(out.report("demand_forecast"), evaluation.daily_actuals(raw)))
     out.publish("forecast_by_model", evaluation.forecast_by_model(paired))
     return out.publish("model_scorecard", evaluation.score_models(paired))
@@ -43,45 +38,58 @@ def publish_overlay(out: OutputFolder) -> DataFrame:
 
 def model_scorecard(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     year: int = YEAR,
     months: Sequence[int] = HOLD_OUT_MONTHS,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish the three city forecasts and their RMSE, MAE and MAPE on the hold-out months."""
     out = OutputFolder(spark, output_dir, year)
-    out.publish("demand_forecast", forecast_all(checkpointed(year_history(spark, data_dir, year))))
-    return publish_scores(data_dir, out, months)
+    out.publish("demand_forecast", forecast_all(checkpointed(year_history(spark, source, year))))
+    return publish_scores(source, out, months)
 
 
 def daily_actuals(
-    spark: SparkSession, data_dir: str, year: int = YEAR, months: Sequence[int] = HOLD_OUT_MONTHS
+    spark: SparkSession, source: Source, year: int = YEAR, months: Sequence[int] = HOLD_OUT_MONTHS
 ) -> DataFrame:
     """The raw trips per day in the hold-out months: the truth that forecasts are scored on."""
-    return evaluation.daily_actuals(hold_out_raw_trips(spark, data_dir, year, months))
+    return evaluation.daily_actuals(hold_out_raw_trips(spark, source, year, months))
 
 
-def forecast_by_model(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def forecast_by_model(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """Each model's forecast beside the real count, day by day."""
-    forecasts = forecast_all(checkpointed(year_history(spark, data_dir, year)))
-    return evaluation.forecast_by_model(evaluation.attach_actuals(forecasts, daily_actuals(spark, data_dir, year)))
+    forecasts = forecast_all(checkpointed(year_history(spark, source, year)))
+    return evaluation.forecast_by_model(evaluation.attach_actuals(forecasts, daily_actuals(spark, source, year)))
 
 
-def forecast_overlay(spark: SparkSession, data_dir: str, year: int = YEAR, days: int = 30) -> DataFrame:
+def forecast_overlay(spark: SparkSession, source: Source, year: int = YEAR, days: int = 30) -> DataFrame:
     """Recent history, the three forecasts and the real counts as one long table for an overlay chart."""
-    history = checkpointed(year_history(spark, data_dir, year))
-    paired = evaluation.attach_actuals(forecast_all(history), daily_actuals(spark, data_dir, year))
+    history = checkpointed(year_history(spark, source, year))
+    paired = evaluation.attach_actuals(forecast_all(history), daily_actuals(spark, source, year))
     return evaluation.forecast_overlay(history, paired, days)
 
 
-def arima_bias_scorecard(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def forecast_intervals(
+    spark: SparkSession, source: Source, year: int = YEAR, horizon: int = HORIZON, levels: Sequence[int] = (80, 95)
+) -> DataFrame:
+    """Prediction intervals around the city's ARIMA forecast, and the share of hold-out days that each level covers."""
+    model = city_arima_model(year_history(spark, source, year), horizon)
+    intervals = arima.prediction_intervals(arima.forecast_sarimax(model, horizon), levels)
+    paired = evaluation.attach_actuals(intervals, daily_actuals(spark, source, year), how="left")
+    return evaluation.interval_coverage(paired).select(
+        *("date", "level", "step", "log_forecast", "log_se", "arima", "lower_bound", "upper_bound"),
+        *("real_data", "covered", "coverage_pct", *arima.named_parameters(), "mse"),
+    )
+
+
+def arima_bias_scorecard(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """Whether the ARIMA forecast's bias correction earns its keep, on raw and on clean hold-out counts.
 
     The published correction lifts a busy series by several percent. The model learns clean counts but
     is scored on raw ones, which are higher too, so one bias can hide behind the other.
     """
-    variants, raw = arima.back_transforms(), hold_out_raw_trips(spark, data_dir, year)
-    forecast = arima_forecast(year_history(spark, data_dir, year)).withColumns(variants).select("date", *variants)
+    variants, raw = arima.back_transforms(), hold_out_raw_trips(spark, source, year)
+    forecast = arima_forecast(year_history(spark, source, year)).withColumns(variants).select("date", *variants)
     on_raw, on_clean = (
         evaluation.daily_actuals(trips).withColumn("actuals", F.lit(name))
         for name, trips in {"raw": raw, "clean": clean_trips(raw)}.items()
@@ -90,27 +98,27 @@ def arima_bias_scorecard(spark: SparkSession, data_dir: str, year: int = YEAR) -
     return evaluation.score_models(paired, list(variants), ["actuals"]).withColumnRenamed("model", "correction")
 
 
-def zone_model_scorecard(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def zone_model_scorecard(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """The replay and regression forecasts of every pickup zone scored on the hold-out, the better one marked."""
-    history = checkpointed(year_history(spark, data_dir, year, BY_ZONE))
-    actuals = evaluation.daily_actuals(hold_out_raw_trips(spark, data_dir, year), BY_ZONE)
+    history = checkpointed(year_history(spark, source, year, BY_ZONE))
+    actuals = evaluation.daily_actuals(hold_out_raw_trips(spark, source, year), BY_ZONE)
     paired = evaluation.attach_actuals(forecast_all(history, HORIZON, BY_ZONE, QUICK_MODELS), actuals, BY_ZONE, "left")
     return evaluation.mark_best(evaluation.score_models(paired, QUICK_MODELS, BY_ZONE), BY_ZONE)
 
 
-def rolling_backtest(spark: SparkSession, data_dir: str, year: int = YEAR, horizon: int = HORIZON) -> DataFrame:
+def rolling_backtest(spark: SparkSession, source: Source, year: int = YEAR, horizon: int = HORIZON) -> DataFrame:
     """The replay and regression forecasts refitted at every month end and scored on the clean counts after it."""
-    history = checkpointed(year_history(spark, data_dir, year))
+    history = checkpointed(year_history(spark, source, year))
     forecasts = forecast_all(cut_at_month_ends(history, horizon), horizon, ["origin"], QUICK_MODELS)
     paired = evaluation.attach_actuals(forecasts, history.selectExpr("date", "trips AS real_data"))
     return evaluation.score_models(paired, QUICK_MODELS, ["origin"])
 
 
 def filed_forecast_scorecard(
-    spark: SparkSession, data_dir: str, year: int = YEAR, output_dir: str | None = None
+    spark: SparkSession, source: Source, year: int = YEAR, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the scores of every run and model that outside planners have filed, on its latest entries."""
-    entries = latest_filings(read_filed_forecasts(spark, data_dir)).withColumnRenamed("forecast_date", "date")
-    actuals = evaluation.zone_and_city_actuals(hold_out_raw_trips(spark, data_dir, year))
+    entries = latest_filings(read_filed_forecasts(spark, folder_of(source))).withColumnRenamed("forecast_date", "date")
+    actuals = evaluation.zone_and_city_actuals(hold_out_raw_trips(spark, source, year))
     scores = evaluation.score_models(evaluation.attach_actuals(entries, actuals, BY_ZONE), FILED_MODELS, ["run_id"])
     return OutputFolder(spark, output_dir, year).publish("filed_forecast_scorecard", scores)

@@ -1,4 +1,4 @@
-"""A year from raw files to all reports, in stages that survive a stop."""
+"""A year from raw files to all reports, in stages that survive a stop and catch up with later changes."""
 
 import logging
 from collections.abc import Callable, Sequence
@@ -9,28 +9,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.errors import MissingInputError
+from flagfall.functions.calendar import months_of
 from flagfall.operators import kpi
+from flagfall.operators.cleaning import prepare_trips
 from flagfall.plans.anomalies import publish_anomaly_report
 from flagfall.plans.forecasts import publish_forecasts
 from flagfall.plans.inputs import YEAR
 from flagfall.plans.kpis import publish_kpi_tables
+from flagfall.plans.maintenance import apply_late_trips, apply_reissues
 from flagfall.plans.outputs import OutputFolder
-from flagfall.plans.quality import clean_and_audit
+from flagfall.plans.quality import audit_issues_in_force, clean_and_audit
 from flagfall.plans.scoring import publish_scores
+from flagfall.sources.tables import read_late_trips, read_reissued_trips
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Stage:
-    """A step that reads the data folder or what earlier steps stored, and the outputs that it writes."""
+    """A step that reads the data folder or what earlier steps stored, and the outputs that it writes.
+
+    When the clean table has changed since, the step is run again, or its ``refresh`` if it has one.
+    """
 
     run: Callable[[str, OutputFolder], object]
     outputs: Sequence[str]
+    refresh: Callable[[str, OutputFolder], object] | None = None
 
 
 STAGES = {
-    "clean": Stage(clean_and_audit, ["clean_trips", "qa_summary"]),
+    "clean": Stage(clean_and_audit, ["clean_trips", "qa_summary"], audit_issues_in_force),
     "aggregate": Stage(lambda _, out: publish_kpi_tables(out), kpi.TABLES),
     "anomalies": Stage(lambda _, out: publish_anomaly_report(out), ["anomaly_report"]),
     "forecast": Stage(lambda _, out: publish_forecasts(out), ["forecast_history", "demand_forecast"]),
@@ -41,19 +49,20 @@ STAGES = {
 def run_year(
     spark: SparkSession, year: int, data_dir: str, output_dir: str, stop_after: str | None = None
 ) -> list[str]:
-    """Run the stages that ``output_dir`` has no record of, up to ``stop_after``, and return their names."""
+    """Run the stages that are unfinished or behind the clean table, up to ``stop_after``, and return their names."""
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"There is no stage {stop_after!r}; the stages are {', '.join(STAGES)}.")
     out = OutputFolder(spark, output_dir, year)
     ledger = out.ledger("stages")
-    finished, run_no, ran = ledger.entries(), ledger.next_run_no(), []
+    finished, run_no, ran = _finished_stages(out), ledger.next_run_no(), []
+    out.clean_table.recover()
     for name, stage in STAGES.items():
-        if name in finished:
+        if name in finished and finished[name].get("table_version", 0) == out.table_version():
             log.info("Skipping stage %s of %d, which run %d finished", name, year, finished[name]["run_no"])
         else:
             log.info("Running stage %s of %d", name, year)
-            stage.run(data_dir, out)
-            ledger.record(name, run_no=run_no)
+            (stage.refresh if name in finished and stage.refresh else stage.run)(data_dir, out)
+            ledger.record(f"{name}.{run_no:06d}", run_no=run_no, table_version=out.table_version())
             ran.append(name)
         if name == stop_after:
             break
@@ -62,7 +71,7 @@ def run_year(
 
 def run_manifest(out: OutputFolder) -> DataFrame:
     """Every output of the finished stages, with its rows as stored and the run that wrote it."""
-    stages = out.ledger("stages").entries()
+    stages = _finished_stages(out)
     if not stages:
         raise MissingInputError(f"No stage of {out.year} has finished in {out.path}.")
 
@@ -86,3 +95,28 @@ def full_year_run(
     run_year(spark, year, data_dir, out.path, stop_after=pause_after)
     run_year(spark, year, data_dir, out.path)
     return run_manifest(out)
+
+
+def refresh_year_reports(
+    spark: SparkSession, data_dir: str, year: int = YEAR, output_dir: str | None = None
+) -> DataFrame:
+    """Apply the folder's reissues and late trips to a finished year, and bring all its reports up to date.
+
+    A year that is not finished yet is run first. Returns the KPI tables, the quality and anomaly reports and the
+    forecasts as stored, stacked.
+    """
+    out = OutputFolder(spark, output_dir, year)
+    if _finished_stages(out).keys() < STAGES.keys():
+        run_year(spark, year, data_dir, out.path)
+    apply_reissues(read_reissued_trips(spark, data_dir, months_of(year)), out)
+    apply_late_trips(prepare_trips(read_late_trips(spark, data_dir, months_of(year))), out)
+    run_year(spark, year, data_dir, out.path)
+    figures = ["trip_pct", "money_pct", "total_rows", "total_dropped_count", "anomaly_type", "baseline", "linear_reg"]
+    reports = [*kpi.TABLES, "qa_summary", "anomaly_report", "demand_forecast"]
+    return out.stacked_reports(reports, "output_name", [*kpi.MEASURES, *figures])
+
+
+def _finished_stages(out: OutputFolder) -> dict[str, dict]:
+    """What is on record about the latest run of each stage."""
+    entries = sorted(out.ledger("stages").entries().items(), key=lambda entry: entry[1]["run_no"])
+    return {step.partition(".")[0]: details for step, details in entries}

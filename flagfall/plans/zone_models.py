@@ -1,71 +1,75 @@
 """Jobs that model each pickup zone, or single trips, instead of the city as a whole."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.operators import arima, duration_model, forecasting, series, zone_patterns
+from flagfall.operators.arima_solver import Order
 from flagfall.operators.hourly_demand import forecast_hourly_demand
 from flagfall.operators.series import HORIZON
 from flagfall.operators.zones import attach_zone
-from flagfall.plans.inputs import BY_ZONE, YEAR, listed_zones, year_history, year_trips
-from flagfall.session import cached, checkpointed
+from flagfall.plans.inputs import BY_ZONE, YEAR, Source, listed_zones, repeatedly_read_trips, year_history, year_trips
+from flagfall.session import checkpointed
 
 
-def zone_daily_series(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def zone_daily_series(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """Each zone's daily trips from its own first to its own last day, gap-filled, beside last week's."""
-    return series.circular_lag(year_history(spark, data_dir, year, BY_ZONE), BY_ZONE)
+    return series.circular_lag(year_history(spark, source, year, BY_ZONE), BY_ZONE)
 
 
-def zone_forecast_baseline(spark: SparkSession, data_dir: str, year: int = YEAR, horizon: int = HORIZON) -> DataFrame:
+def zone_forecast_baseline(spark: SparkSession, source: Source, year: int = YEAR, horizon: int = HORIZON) -> DataFrame:
     """Each zone's past year replayed."""
-    return series.forecast_baseline(year_history(spark, data_dir, year, BY_ZONE), horizon, BY_ZONE)
+    return series.forecast_baseline(year_history(spark, source, year, BY_ZONE), horizon, BY_ZONE)
 
 
-def zone_forecast_linear(spark: SparkSession, data_dir: str, year: int = YEAR, horizon: int = HORIZON) -> DataFrame:
+def zone_forecast_linear(spark: SparkSession, source: Source, year: int = YEAR, horizon: int = HORIZON) -> DataFrame:
     """Each zone forecast by a regression of its own."""
-    return forecasting.linear_forecast(checkpointed(year_history(spark, data_dir, year, BY_ZONE)), horizon, BY_ZONE)
+    return forecasting.linear_forecast(checkpointed(year_history(spark, source, year, BY_ZONE)), horizon, BY_ZONE)
 
 
-def pooled_zone_forecast(spark: SparkSession, data_dir: str, year: int = YEAR, horizon: int = HORIZON) -> DataFrame:
+def pooled_zone_forecast(spark: SparkSession, source: Source, year: int = YEAR, horizon: int = HORIZON) -> DataFrame:
     """Each zone with a week of history, forecast by one regression fitted to all zones together."""
-    history = checkpointed(year_history(spark, data_dir, year, BY_ZONE))
+    history = checkpointed(year_history(spark, source, year, BY_ZONE))
     return forecasting.pooled_linear_forecast(history, horizon, BY_ZONE).where("status = 'ok'").drop("status")
 
 
-def zone_forecast_arima(spark: SparkSession, data_dir: str, year: int = YEAR, horizon: int = HORIZON) -> DataFrame:
+def zone_forecast_arima(spark: SparkSession, source: Source, year: int = YEAR, horizon: int = HORIZON) -> DataFrame:
     """Each zone forecast by a seasonal ARIMA model of its own, or the status that says why not."""
-    forecast = forecasting.arima_forecast(year_history(spark, data_dir, year, BY_ZONE), horizon, BY_ZONE)
+    forecast = forecasting.arima_forecast(year_history(spark, source, year, BY_ZONE), horizon, BY_ZONE)
     return forecast.select(*BY_ZONE, "date", "step", "status", "arima", *arima.named_parameters(), "mse")
 
 
-def zone_arima_order_search(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
-    """The ARIMA orders that suit each zone best, and how much they gain over the default ones."""
-    return arima.search_orders(year_history(spark, data_dir, year, BY_ZONE), BY_ZONE)
+def zone_arima_order_search(
+    spark: SparkSession, source: Source, year: int = YEAR, candidates: Sequence[Order] = arima.CANDIDATE_ORDERS
+) -> DataFrame:
+    """The ARIMA orders among the ``candidates`` that suit each zone best, and their gain over the default ones."""
+    return arima.search_orders(year_history(spark, source, year, BY_ZONE), BY_ZONE, candidates)
 
 
 def zone_hourly_demand_forecast(
-    spark: SparkSession, data_dir: str, year: int = YEAR, horizon: int = HORIZON
+    spark: SparkSession, source: Source, year: int = YEAR, horizon: int = HORIZON
 ) -> DataFrame:
     """Trips per zone for every hour of the first days of the next year."""
-    return forecast_hourly_demand(year_trips(spark, data_dir, year), date(year + 1, 1, 1), horizon)
+    return forecast_hourly_demand(year_trips(spark, source, year), date(year + 1, 1, 1), horizon)
 
 
-def zone_flow_rank(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def zone_flow_rank(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """Where cabs end up in the long run when they follow the year's trips, as a share per zone."""
-    shares = zone_patterns.zone_flow_rank(year_trips(spark, data_dir, year))
-    named = attach_zone(shares, listed_zones(spark, data_dir), "locationid")
+    shares = zone_patterns.zone_flow_rank(year_trips(spark, source, year))
+    named = attach_zone(shares, listed_zones(spark, source), "locationid")
     return named.select("locationid", "zone_name", "trips_out", "trips_in", "flow_share")
 
 
-def zone_profile_clusters(spark: SparkSession, data_dir: str, year: int = YEAR, clusters: int = 4) -> DataFrame:
+def zone_profile_clusters(spark: SparkSession, source: Source, year: int = YEAR, clusters: int = 4) -> DataFrame:
     """Pickup zones grouped by daily rhythm, such as commuter, office and night-life zones."""
-    return zone_patterns.zone_profile_clusters(year_trips(spark, data_dir, year), clusters)
+    return zone_patterns.zone_profile_clusters(year_trips(spark, source, year), clusters)
 
 
-def trip_duration_model(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def trip_duration_model(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """Every clean trip of the next year with the duration that a model trained on ``year`` predicts."""
     columns = [*duration_model.INPUT_COLUMNS, "trip_duration"]
-    with cached(year_trips(spark, data_dir, year).select(*columns)) as training:
+    with repeatedly_read_trips(spark, source, year, columns) as training:
         model = duration_model.fit_duration_model(training)
-    return model.predict(year_trips(spark, data_dir, year + 1).select(*columns))
+    return model.predict(year_trips(spark, source, year + 1).select(*columns))

@@ -1,8 +1,10 @@
 """Declared columns and types of the input tables, and the defaults for missing trip values."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Schema = Mapping[str, str]
 
@@ -91,3 +93,8 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table without rows, which the optimizer drops from joins and unions."""
     columns = (f"cast(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())
     return spark.range(1).selectExpr(*columns).limit(0)
+
+
+def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: Schema) -> DataFrame:
+    """A few rows as a table that needs no Python worker. A value that a row lacks is null."""
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{ddl(schema)}>>")))

@@ -1,18 +1,26 @@
 """The clean trip table: Parquet, one partition per source month, clustered by day, no trip twice."""
 
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall import schema
+from flagfall.errors import MissingInputError
+from flagfall.functions.calendar import days_of, month_of_day
 from flagfall.operators.cleaning import TRIP_IDENTITY, dedupe_trips
 from flagfall.operators.joins import possible_matches
 from flagfall.operators.revisions import highest_issues
 from flagfall.schema import PICKUP
+from flagfall.session import fresh_folder
 from flagfall.sources import filesystem
+from flagfall.sources.change_log import ChangeLog
+from flagfall.sources.ledger import Ledger
+
+TARGET_FILE_BYTES = 128 << 20
 
 _PARTITION = "source_month="
 # The date lets Parquet skip other days. The other two tell where a trip came from, and being in the
@@ -22,7 +30,7 @@ _STORED = {**schema.CLEAN_TRIPS, "pickup_date": "date", "issue_no": "int", "load
 
 @dataclass(frozen=True)
 class CleanTable:
-    """Reads, replaces and adds to the clean table at ``path``. One job writes at a time.
+    """Reads, replaces, adds to and compacts the clean table at ``path``. One job writes at a time.
 
     Every trip in it is picked up in its source month, as the standard rules demand.
     """
@@ -30,10 +38,19 @@ class CleanTable:
     spark: SparkSession
     path: str
 
+    @property
+    def changes(self) -> ChangeLog:
+        """The record of which days each write has touched. It lies beside the table."""
+        return ChangeLog(self.spark, f"{self.path}.log/changes")
+
     def months(self) -> list[str]:
         """The source months that have stored trips."""
-        names = filesystem.list_names(self.spark, self.path)
-        return [name.removeprefix(_PARTITION) for name in names if name.startswith(_PARTITION)]
+        return list(self.files())
+
+    def files(self, months: Collection[str] | None = None) -> dict[str, dict[str, int]]:
+        """The names and sizes of the data files of each month that has any, of all or of the given months."""
+        found = {month: filesystem.data_files(self.spark, self._folder(month)) for month in self._partitions(months)}
+        return {month: files for month, files in found.items() if files}
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The stored trips, of all or of the given months."""
@@ -47,36 +64,97 @@ class CleanTable:
         """The issue in force for those of the months that were stored from a reissue."""
         return highest_issues(self._scan(months).where(F.col("issue_no").isNotNull()))
 
-    def replace_months(self, trips: DataFrame) -> None:
-        """Replace in full the months that ``trips`` has rows for, and no others. An ``issue_no`` is kept."""
-        _writer(trips).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+    def replace_months(self, trips: DataFrame, months: Collection[str]) -> None:
+        """Make ``trips``, which lie in the given months, all that those months hold. An ``issue_no`` is kept."""
+        self.recover()
+        before = self.files(months)
+        self.changes.begin("replace", [day for month in months for day in days_of(month)])
+        self._overwrite(_by_day(trips))
+        # A month without trips was not written above, so it has its old files still, and is now written empty.
+        for month, files in self.files(before).items():
+            if files == before[month]:
+                nothing = schema.empty_table(self.spark, _STORED).write.partitionBy("source_month")
+                nothing.option("partitionOverwriteMode", "static").parquet(self._folder(month), mode="overwrite")
 
     def insert_new(self, valid: DataFrame, load_id: str) -> DataFrame:
         """Add, once each, the valid trips that the table doesn't hold yet. No stored file changes.
 
-        Returns all trips stored under ``load_id``. Repeating a load adds only what an interrupted
-        attempt left out, and returns the same as if there had been no interruption.
+        Returns all trips stored under ``load_id``. Repeating a load adds only what an interrupted attempt left out,
+        and returns the same as if there had been no interruption. ``valid`` is read three times, so it should be
+        cached. Of the stored trips, only the fingerprints of the touched days are shuffled.
+        """
+        self.recover()
+        days, is_repeat = rows_per_day(valid), self.changes.has_begun(load_id)
+        months, fingerprint = set(map(month_of_day, days)), _fingerprint()
+        before, new = self.files(months), dedupe_trips(valid)
+        if before:
+            stored, arriving = (trips.withColumns(fingerprint) for trips in (self.read_days(days), valid))
+            held = possible_matches(stored.select(*fingerprint), arriving, list(fingerprint), sum(days.values()))
+            new = new.withColumns(fingerprint).join(held, list(fingerprint), "left_anti")
+
+        change = self.changes.begin(load_id, days)
+        loaded = _by_day(new.withColumn("load_id", F.lit(load_id)))
+        loaded.write.partitionBy("source_month").parquet(self.path, mode="append")
+        added = {month: files.keys() - before.get(month, {}).keys() for month, files in self.files(months).items()}
+        self.changes.end(change, [day for day in days if added.get(month_of_day(day))])
+
+        paths = [f"{self._folder(month)}/{name}" for month, names in added.items() for name in names]
+        own = self._scan_days(days).where(F.col("load_id") == load_id) if is_repeat else self._scan_paths(paths)
+        return own.select(*schema.CLEAN_TRIPS)
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+        """Rewrite the months that have several files under half the target size, and return them. No trip changes.
+
+        Their trips are first copied to the shared folder, and the copy is put on record. If the job stops while it
+        replaces the months, the next write to the table completes that first.
         """
-        new, days = dedupe_trips(valid), None
-        if self.months():
-            days = rows_per_day(valid)
-            held = possible_matches(self.read_days(days), valid, TRIP_IDENTITY, sum(days.values()))
-            new = new.join(held, list(TRIP_IDENTITY), "left_anti")
-        _writer(new.withColumn("load_id", F.lit(load_id))).parquet(self.path, mode="append")
-        touched = self._scan() if days is None else self._scan_days(days)
-        return touched.where(F.col("load_id") == load_id).select(*schema.CLEAN_TRIPS)
+        self.recover()
+        files = self.files()
+        months = [month for month in files if sum(2 * size < target_bytes for size in files[month].values()) > 1]
+        if months:
+            copy = CleanTable(self.spark, fresh_folder(self.spark))
+            _evenly_filed(self, months, target_bytes).write.partitionBy("source_month").parquet(copy.path)
+            number = len(self._compactions().entries()) // 2 + 1
+            self._compactions().record(f"{number}-copied", copy=copy.path, months=months, target_bytes=target_bytes)
+            self.recover()
+        return months
+
+    def recover(self) -> None:
+        """Complete a compaction whose copy is on record but may not have replaced its months yet."""
+        entries = self._compactions().entries()
+        number = len(entries) // 2 + 1
+        if pending := entries.get(f"{number}-copied"):
+            copy = CleanTable(self.spark, pending["copy"])
+            self._overwrite(_evenly_filed(copy, pending["months"], pending["target_bytes"]))
+            self._compactions().record(f"{number}-replaced")
+
+    def _compactions(self) -> Ledger:
+        return Ledger(self.spark, f"{self.path}.log/compactions")
+
+    def _overwrite(self, stored: DataFrame) -> None:
+        writer = stored.write.partitionBy("source_month").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite")
+
+    def _folder(self, month: str) -> str:
+        return f"{self.path}/{_PARTITION}{month}"
+
+    def _partitions(self, months: Collection[str] | None) -> list[str]:
+        names = filesystem.list_names(self.spark, self.path)
+        stored = (name.removeprefix(_PARTITION) for name in names if name.startswith(_PARTITION))
+        return [month for month in stored if months is None or month in months]
 
     def _scan(self, months: Collection[str] | None = None) -> DataFrame:
-        wanted = [month for month in self.months() if months is None or month in months]
-        if not wanted:
+        return self._scan_paths([self._folder(month) for month in self._partitions(months)])
+
+    def _scan_paths(self, paths: Collection[str]) -> DataFrame:
+        if not paths:
             return schema.empty_table(self.spark, _STORED)
-        folders = (filesystem.literal_path(f"{self.path}/{_PARTITION}{month}") for month in wanted)
-        return self.spark.read.schema(schema.ddl(_STORED)).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(schema.ddl(_STORED)).option("basePath", self.path)
+        return reader.parquet(*map(filesystem.literal_path, paths))
 
     def _scan_days(self, days: Collection[date]) -> DataFrame:
-        listed = ", ".join(f"DATE '{day}'" for day in days)
-        months = {f"{day.year:04d}-{day.month:02d}" for day in days}
-        return self._scan(months).where(f"pickup_date IN ({listed or 'NULL'})")
+        listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+        return self._scan(set(map(month_of_day, days))).where(f"pickup_date IN ({listed or 'NULL'})")
 
 
 def rows_per_day(trips: DataFrame) -> dict[date, int]:
@@ -84,8 +162,33 @@ def rows_per_day(trips: DataFrame) -> dict[date, int]:
     return dict(trips.groupBy(F.to_date(PICKUP)).count().collect())
 
 
-def _writer(trips: DataFrame) -> DataFrameWriter:
+def _fingerprint() -> dict[str, Column]:
+    """A trip's pickup time and 128 bits hashed from all its values, by which copies are told from other trips."""
+    return {PICKUP: F.col(PICKUP), **{f"hash_{seed}": F.xxhash64(F.lit(seed), *TRIP_IDENTITY) for seed in (1, 2)}}
+
+
+def _by_day(trips: DataFrame) -> DataFrame:
     # Without rebalancing, every task would write a sliver of every month. It merges small days and splits
     # large ones, so files are of even size.
-    by_day = trips.withColumn("pickup_date", F.to_date(PICKUP)).hint("rebalance", "pickup_date")
-    return by_day.select(*(name for name in _STORED if name in by_day.columns)).write.partitionBy("source_month")
+    dated = trips.withColumn("pickup_date", F.to_date(PICKUP))
+    return dated.select(*(name for name in _STORED if name in dated.columns)).hint("rebalance", "pickup_date")
+
+
+def _evenly_filed(table: CleanTable, months: Collection[str], target_bytes: int) -> DataFrame:
+    """A table's months with one partition per file to be, of about the target size and holding consecutive days."""
+    rows, days = table._scan(months), dict(sorted(rows_per_day(table.read(months)).items()))
+    files = {month: max(1, round(sum(sizes.values()) / target_bytes)) for month, sizes in table.files(months).items()}
+    if missing := sorted(set(months) - set(files)):
+        raise MissingInputError(f"{table.path} has no trips of {', '.join(missing)}.")
+    month_rows, done, stretches = Counter(), Counter(), []
+    for day, count in days.items():
+        month_rows[month_of_day(day)] += count
+    for day, count in days.items():
+        month = month_of_day(day)
+        earlier, per_row = sum(n for other, n in files.items() if other < month), files[month] / month_rows[month]
+        stretches.append(f"DATE '{day}', array({earlier + done[month] * per_row}D, {count * per_row}D)")
+        done[month] += count
+    # Each day takes a stretch of its month's files, and a hash places each trip within that stretch.
+    stretch = F.expr(f"map({', '.join(stretches)})[pickup_date]")
+    place = (F.pmod(F.xxhash64(*TRIP_IDENTITY), 1 << 16) + 0.5) / (1 << 16)
+    return rows.repartitionById(sum(files.values()), F.floor(stretch[0] + stretch[1] * place).cast("int"))

@@ -33,6 +33,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def data_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The names and sizes of the files in a folder that Spark's readers don't ignore."""
+    system, location = _locate(spark, f"{literal_path(folder)}/[^_.]*")
+    return {status.getPath().getName(): status.getLen() for status in system.globStatus(location) or []}
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether there is a file at the path, or a folder that Spark has finished writing."""
     if exists(spark, f"{path}/_SUCCESS"):

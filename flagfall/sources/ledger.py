@@ -4,9 +4,8 @@ import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flagfall.schema import Schema, ddl
+from flagfall.schema import Schema, small_table
 from flagfall.sources import filesystem
 
 
@@ -32,8 +31,7 @@ class Ledger:
     def table(self, step_column: str, details: Schema) -> DataFrame:
         """The entries as rows: the step's name and the chosen details."""
         rows = [{step_column: step, **recorded} for step, recorded in self.entries().items()]
-        row_type = ddl({step_column: "string", **details})
-        return self.spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{row_type}>>")))
+        return small_table(self.spark, rows, {step_column: "string", **details})
 
     def record(self, step: str, **details: object) -> None:
         """Mark a step as finished."""

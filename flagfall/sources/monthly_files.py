@@ -1,6 +1,6 @@
 """A folder of monthly Parquet files whose column names, types and sets drift over time."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,13 @@ def find_monthly_files(spark: SparkSession, folder: str, months: Sequence[str] |
     return [name for name, month in named.items() if month and (months is None or month in months)]
 
 
+def require_months(folder: str, wanted: Sequence[str], found: Collection[str]) -> None:
+    """Stop with the names of the wanted months that were not found."""
+    missing = sorted(set(wanted) - set(found))
+    if missing:
+        raise MissingInputError(f"{folder} has no trip file for {', '.join(missing)}.")
+
+
 def scan_year(spark: SparkSession, folder: str, year: int) -> DataFrame:
     """``scan_months`` for whichever months of a year have a file. There must be at least one."""
     return scan_months(spark, folder, list(map(month_of_name, find_monthly_files(spark, folder, months_of(year)))))
@@ -30,27 +37,48 @@ def scan_year(spark: SparkSession, folder: str, year: int) -> DataFrame:
 def scan_months(spark: SparkSession, folder: str, months: Sequence[str]) -> DataFrame:
     """The trips of the named months, with null for NaN and infinities. Each month must have a file."""
     names = find_monthly_files(spark, folder, months)
-    missing = sorted(set(months) - set(map(month_of_name, names)))
-    if missing:
-        raise MissingInputError(f"{folder} has no trip file for {', '.join(missing)}.")
+    require_months(folder, months, list(map(month_of_name, names)))
     return scrub_non_finite(scan_files(spark, folder, names))
 
 
-def scan_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+def scan_files(spark: SparkSession, folder: str, names: Sequence[str], any_columns: bool = False) -> DataFrame:
     """``source_file``, ``source_month`` and the trip columns of the named files; repeats are kept.
 
     Parquet can't read a column as integers from one file and as doubles from the next, so each
     file is read with its own schema and then brought to the declared one. Its name is a constant
     in the plan, and a later filter on the name or the month removes its scan altogether.
+
+    A file that lacks a column without a default would have no valid trip. That is an error which names
+    the file and the column, unless ``any_columns``.
     """
     if not names:
         raise MissingInputError(f"{folder} has no trip files named *_yyyy-MM.parquet for the wanted months.")
+    return scan_paths(spark, [f"{folder}/{name}" for name in names], any_columns)
+
+
+def scan_paths(spark: SparkSession, paths: Sequence[str], any_columns: bool = False) -> DataFrame:
+    """``scan_files`` for one or more files in any folders."""
+
+    def scan(path: str) -> DataFrame:
+        name, stored = path.rpartition("/")[2], read_as_stored(spark, path)
+        required = [column for column in missing_columns(stored) if column not in schema.DEFAULTS]
+        if required and not any_columns:
+            raise MissingInputError(f"{path} has no column {', '.join(required)}.")
+        month = F.lit(month_of_name(name)).cast("string")
+        return conform_types(stored).select(F.lit(name).alias("source_file"), month.alias("source_month"), "*")
+
+    return reduce(DataFrame.union, side_by_side(spark, scan, paths))
+
+
+def read_as_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A file with its own columns and types."""
+    return spark.read.parquet(filesystem.literal_path(path))
 
-    def scan(name: str) -> DataFrame:
-        trips = conform_types(spark.read.parquet(filesystem.literal_path(f"{folder}/{name}")))
-        return trips.select(F.lit(name).alias("source_file"), F.lit(month_of_name(name)).alias("source_month"), "*")
 
-    return reduce(DataFrame.union, side_by_side(spark, scan, names))
+def missing_columns(trips: DataFrame) -> list[str]:
+    """The trip columns that a table has in no spelling, in their declared order."""
+    found = {name.lower() for name in trips.columns}
+    return [name for name in schema.TRIP if name not in found]
 
 
 def conform_types(trips: DataFrame, time_format: str | None = None) -> DataFrame:

@@ -1,12 +1,14 @@
 """The input tables of a data folder, each read with its declared schema."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall import schema
 from flagfall.errors import MissingInputError
+from flagfall.functions.file_names import month_of_name, named_for
 from flagfall.operators.cleaning import with_source_month
 from flagfall.sources import filesystem, monthly_files
 from flagfall.sources.csv_reports import read_csv
@@ -19,15 +21,35 @@ def read_table(spark: SparkSession, path: str, columns: schema.Schema) -> DataFr
     return spark.read.schema(schema.ddl(columns)).parquet(filesystem.literal_path(path))
 
 
-def read_raw_trips(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None) -> DataFrame:
+def read_raw_trips(
+    spark: SparkSession,
+    data_dir: str,
+    months: Sequence[str] | None = None,
+    any_months: bool = False,
+    any_columns: bool = False,
+) -> DataFrame:
     """Raw trips with ``source_file`` and ``source_month``, of all files or of the given months.
 
     The folder holds either one stacked table, ``raw_trips.parquet``, or the monthly files as published.
+    Each given month must have a file unless ``any_months``, and each file all required columns unless ``any_columns``.
     """
-    stacked = f"{data_dir}/raw_trips.parquet"
-    if filesystem.exists(spark, stacked):
-        return with_source_month(read_table(spark, stacked, schema.RAW_TRIPS), months)
-    return monthly_files.scan_files(spark, data_dir, monthly_files.find_monthly_files(spark, data_dir, months))
+    required = [] if any_months or months is None else months
+    if not is_stacked(spark, data_dir):
+        names = monthly_files.find_monthly_files(spark, data_dir, months)
+        monthly_files.require_months(data_dir, required, list(map(month_of_name, names)))
+        return monthly_files.scan_files(spark, data_dir, names, any_columns)
+    stacked = read_table(spark, f"{data_dir}/raw_trips.parquet", schema.RAW_TRIPS)
+    if required:
+        # Each task stops at the first row of the month that it is looking for.
+        sightings = (stacked.where(named_for([month])).select(F.lit(month)).limit(1) for month in required)
+        found = [month for (month,) in reduce(DataFrame.union, sightings).collect()]
+        monthly_files.require_months(data_dir, required, found)
+    return with_source_month(stacked, months)
+
+
+def is_stacked(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the folder holds its raw trips as one table rather than as monthly files."""
+    return filesystem.exists(spark, f"{data_dir}/raw_trips.parquet")
 
 
 def read_reissued_trips(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None) -> DataFrame:

@@ -121,7 +121,8 @@ def write_tables(folder: Path, **tables) -> str:
 
 def file_states(folder) -> dict:
     """Every file below a folder with its time of change, to show what a job has touched."""
-    files = (path for path in Path(folder).rglob("*") if path.is_file())
+    folder = Path(str(folder).removeprefix("file:"))
+    files = (path for path in folder.rglob("*") if path.is_file())
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
 
 

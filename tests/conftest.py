@@ -6,6 +6,12 @@ from flagfall.session import build_session
 from tests import builders
 
 
+def given_folder(name):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
@@ -24,13 +30,21 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """A full year and its hold-out, with about 55,000 trips."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
     """The same with a tenth of the trips."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_folder("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """A full year in which values are missing and rows and keys repeat."""
+    if not os.path.isdir(given_folder("odd")):
+        pytest.skip("TEST_DATA_DIR has no folder named odd.")
+    return given_folder("odd")
 
 
 @pytest.fixture(scope="session")

@@ -5,7 +5,7 @@ import pytest
 
 from flagfall.operators import arima, arima_solver, series
 from flagfall.operators.arima_solver import Order
-from flagfall.plans import forecasts, zone_models
+from flagfall.plans import forecasts, scoring, zone_models
 from tests import brute_force
 from tests.brute_force import ARIMA_TERMS, DenseArima
 from tests.builders import daily_frame, values
@@ -97,10 +97,10 @@ def test_the_search_finds_a_weekly_rhythm_only_where_there_is_one(spark):
     plain = simulate([1], [1, -0.5], 365, seed=5, noise=0.02)
     daily = daily_frame(spark, plain=np.exp(12 + plain), short=[1, 2], weekly=np.exp(12 + weekly))
     chosen = arima.search_orders(series.daily_history(daily, ["name"]), ["name"])
-    assert values(chosen, "name", "status", "fitted_candidates", "seasonal_p") == [
-        ("plain", "ok", len(arima.CANDIDATE_ORDERS), 0),
-        ("short", "too_short", 0, None),
-        ("weekly", "ok", len(arima.CANDIDATE_ORDERS), 1),
+    assert values(chosen, "name", "status", "fitted_candidates", "p", "q", "seasonal_p", "seasonal_q") == [
+        ("plain", "ok", len(arima.CANDIDATE_ORDERS), 0, 1, 0, 0),
+        ("short", "too_short", 0, None, None, None, None),
+        ("weekly", "ok", len(arima.CANDIDATE_ORDERS), 0, 1, 1, 0),
     ]
     with pytest.raises(ValueError, match="same differencing"):
         arima.search_orders(daily, ["name"], [Order(d=0), Order(d=1)])
@@ -120,3 +120,45 @@ def test_the_search_picks_each_zones_lowest_bic(spark, small_dir):
     busiest = max(histories, key=lambda zone: histories[zone].sum())
     lowest, order = min((bic(histories[busiest], order), order) for order in arima.CANDIDATE_ORDERS)
     assert (chosen[busiest].bic, *(chosen[busiest][name] for name in Order._fields)) == (pytest.approx(lowest), *order)
+
+
+@pytest.mark.parametrize("days", [28, 60])
+def test_a_singular_fit_to_a_series_without_noise_is_refused_and_reported(spark, caplog, days):
+    history = series.daily_history(daily_frame(spark, a=[1, 2] * (days // 2)))
+    assert forecasts.city_arima_model(history).collect() == []
+    assert "not_converged" in caplog.text
+
+
+def test_the_next_start_is_tried_when_a_climb_breaks_down(monkeypatch):
+    climb = arima_solver._climb
+
+    def failing_at_first(height, starts, attempt):
+        if attempt < 2:
+            raise np.linalg.LinAlgError
+        return climb(height, starts, attempt)
+
+    monkeypatch.setattr(arima_solver, "_climb", failing_at_first)
+    fit = arima_solver.fit(simulate([1], [1, -0.5], 2000, seed=5), np.zeros(2000), Order(0, 1, 1, 0, 0, 0))
+    assert fit["ma"] == pytest.approx([-0.5], abs=0.05)
+
+
+def test_a_long_climb_is_not_cut_short():
+    summit = arima_solver._climb(lambda points: -((points[:, 0] - 1000) ** 2), np.zeros((1, 1)), 0)
+    assert summit == pytest.approx(1000, abs=0.1)
+
+
+def test_a_failed_city_fit_is_reported(spark, caplog):
+    only_holidays = 1 + brute_force.as_series([0] * 60).index.isin(brute_force.HOLIDAYS)
+    assert forecasts.city_arima_model(series.daily_history(daily_frame(spark, a=only_holidays))).collect() == []
+    assert "60 days of history, so it has no forecast: not_converged" in caplog.text
+
+
+def test_intervals_follow_the_conditional_variance_and_count_their_hits(spark, any_dir):
+    history, actuals = brute_force.city_trips(any_dir).ffill(), brute_force.city_actuals(any_dir)
+    levels = scoring.forecast_intervals(spark, any_dir).toPandas().sort_values("step").groupby("level")
+    for (_, rows), z in zip(levels, (1.2815516, 1.9599640), strict=True):
+        dense, real = assert_is_maximum(history, rows), actuals.reindex(brute_force.days_after(history))
+        lower, upper = np.exp(dense.log_forecast - z * dense.log_se), np.exp(dense.log_forecast + z * dense.log_se)
+        np.testing.assert_allclose(rows[["log_se", "lower_bound", "upper_bound"]].T, [dense.log_se, lower, upper], 1e-5)
+        assert list(rows.covered.isna()) == list(real.isna())
+        np.testing.assert_allclose(rows.coverage_pct, 100 * real.between(lower, upper).sum() / real.count())

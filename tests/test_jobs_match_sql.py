@@ -1,4 +1,4 @@
-"""Every job that SQL can state, against that SQL: on a full year, and on hand-made odd rows."""
+"""Every job that SQL can state, against that SQL: on a full year, on a dirtier one, and on hand-made odd rows."""
 
 import pytest
 
@@ -100,3 +100,8 @@ JOBS = {
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_job_matches_its_sql(spark, job, any_dir):
     assert_matches_sql(job(spark, any_dir), any_dir, JOBS[job])
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_job_matches_its_sql_despite_nulls_and_repeats(spark, job, odd_dir):
+    assert_matches_sql(job(spark, odd_dir), odd_dir, JOBS[job])

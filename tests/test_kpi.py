@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flagfall.errors import MissingInputError
 from flagfall.operators import kpi, sketches
+from flagfall.operators.grains import Grains
 from flagfall.plans import kpis, kpis_sql, quality
 from flagfall.plans.outputs import REPORTS, OutputFolder
 from flagfall.schema import PICKUP
@@ -45,6 +46,22 @@ def test_grains_that_share_passes_equal_separate_ones(spark, small_dir):
         kpi.kpi_at_grains(trips, [["store_and_fwd_flag"]])
 
 
+@pytest.mark.parametrize("max_sorted_values", [10**6, 40])
+def test_only_a_crowded_grain_takes_more_than_three_passes(spark, small_dir, monkeypatch, max_sorted_values):
+    trips, grains = quality.clean_trips(spark, small_dir), [["date"], [], ["date", "pulocationid"]]
+    passes, stack = [], Grains.stack
+
+    def counted(self, rows, numbers=None):
+        passes.append(numbers)
+        return stack(self, rows, numbers)
+
+    monkeypatch.setattr(Grains, "stack", counted)
+    tables = kpi.kpi_at_grains(trips, grains, max_sorted_values=max_sorted_values)
+    assert passes[2:-1] == ([[1]] if max_sorted_values == 40 else [])
+    assert not any(table.inputFiles() for table in tables)
+    assert_same_rows(tables[1], kpi.kpi_by(trips, []))
+
+
 def test_no_trips_give_an_empty_table(spark):
     assert kpi.kpi_daily(clean_frame(spark, [trip(vendorid=3)])).collect() == []
 

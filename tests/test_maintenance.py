@@ -1,16 +1,18 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from flagfall import schema
 from flagfall.operators import joins
 from flagfall.operators.cleaning import prepare_trips
 from flagfall.plans import kpis, maintenance, maintenance_sql, quality, quality_sql
 from flagfall.plans.outputs import OutputFolder
+from flagfall.session import setting
 from flagfall.sources.clean_table import CleanTable
 from flagfall.sources.forecast_table import ForecastTable
 from flagfall.sources.ledger import Ledger
-from tests.builders import clean_frame, file_states, filing, frame, raw_frame, trip, values
+from tests.builders import clean_frame, file_states, filing, frame, raw_frame, trip, values, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 
 
@@ -30,7 +32,7 @@ def test_cleaning_goes_on_after_a_crash_between_writing_and_recording(spark, awk
         patch.setattr(Ledger, "record", crash_in_september)
         maintenance.resume_cleaning(spark, awkward_dir, output_dir=str(tmp_path), months_per_step=4)
     out = OutputFolder(spark, str(tmp_path))
-    out.clean_table.replace_months(clean_frame(spark, [trip("2019-10-20 20:00:00")]))
+    out.clean_table.replace_months(clean_frame(spark, [trip("2019-10-20 20:00:00")]), ["2019-10"])
     stopped = file_states(out.clean_table.path)
 
     progress = maintenance.resume_cleaning(spark, awkward_dir, output_dir=str(tmp_path)).toArrow()
@@ -46,10 +48,10 @@ def test_cleaning_goes_on_after_a_crash_between_writing_and_recording(spark, awk
 def test_issues_can_come_in_any_order_and_touch_only_their_month(spark, tmp_path):
     def apply(issue_no, **changes):
         rows = [trip(issue_no=issue_no, pulocationid=issue_no, **changes)]
-        maintenance.apply_reissues(raw_frame(spark, rows, schema.REISSUED_TRIPS), out.clean_table)
+        maintenance.apply_reissues(raw_frame(spark, rows, schema.REISSUED_TRIPS), out)
 
     out = OutputFolder(spark, str(tmp_path))
-    out.clean_table.replace_months(clean_frame(spark, [trip(), trip("2019-02-02 08:00:00")]))
+    out.replace_year(clean_frame(spark, [trip(), trip("2019-02-02 08:00:00")]))
     original = file_states(out.clean_table.path)
     apply(3)
     replaced = file_states(out.clean_table.path)
@@ -73,7 +75,7 @@ def test_issues_apply_again_after_the_year_is_cleaned_anew(spark, awkward_dir, t
 def test_only_unseen_trips_are_inserted(spark, tmp_path, monkeypatch, broadcast_limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", broadcast_limit)
     table = CleanTable(spark, str(tmp_path / "clean"))
-    table.replace_months(clean_frame(spark, [trip(), trip("2019-03-10 02:30:00")]))
+    table.replace_months(clean_frame(spark, [trip(), trip("2019-03-10 02:30:00")]), ["2019-01", "2019-03"])
     before = file_states(table.path)
     rows = [trip(extra=-0.0, ratecodeid=None), trip("2019-03-10 02:30:00"), *[trip(store_and_fwd_flag="n")] * 2]
     inserted = table.insert_new(prepare_trips(raw_frame(spark, rows)), "first")
@@ -111,4 +113,77 @@ def test_an_older_filing_that_comes_later_replaces_nothing(spark, tmp_path):
         (date(2020, 1, 2), 1, None),
         (date(2020, 2, 1), 2, 1),
     ]
-    assert touched_folders(before, file_states(table.path)) == {"forecast_month=2020-01"}
+    assert file_states(table.path) == before
+
+
+def test_refiling_one_run_rewrites_only_its_bucket(spark, tmp_path):
+    table = ForecastTable(spark, str(tmp_path / "forecasts"))
+    filings = [filing(run_id, run_id=run_id) for run_id in range(40)]
+    table.upsert(frame(spark, filings, **schema.FILED_FORECASTS))
+    before = file_states(table.path)
+    table.upsert(frame(spark, [*filings, filing(99, run_id=7)], **schema.FILED_FORECASTS))
+    assert values(table.read(), "entry_id") == [*range(7), *range(8, 40), 99]
+    assert len(touched_folders(before, file_states(table.path))) == 1 < len(touched_folders(before, {}))
+
+
+def test_a_rerun_clears_a_month_that_has_turned_invalid(spark, tmp_path):
+    february = [trip("2019-02-02 08:00:00", minutes) for minutes in (5, 6, 7)]
+    earlier = write_tables(tmp_path / "earlier", raw_trips=[trip(), *february, trip("2019-03-03 08:00:00")])
+    later = write_tables(tmp_path / "later", raw_trips=[trip(), february[0] | {"vendorid": 3}])
+    rerun, fresh = OutputFolder(spark), OutputFolder(spark)
+    for data_dir, out in ((earlier, rerun), (later, rerun), (later, fresh)):
+        quality.clean_and_audit(data_dir, out)
+    assert rerun.clean_table.months() == ["2019-01"]
+    assert values(spark.read.parquet(rerun.clean_table.path), "source_month") == ["2019-01"]
+    assert_same_rows(rerun.report("qa_summary"), fresh.report("qa_summary"))
+    quality.clean_trips(spark, earlier, output_dir=rerun.path)
+    assert_same_rows(*(kpis.kpi_tables(spark, later, output_dir=out.path) for out in (rerun, fresh)))
+
+
+def split_table(spark, path):
+    """Two months, of which January has had three deliveries."""
+    table = CleanTable(spark, str(path))
+    table.replace_months(clean_frame(spark, [trip(), trip("2019-02-02 08:00:00")]), ["2019-01", "2019-02"])
+    for minutes in (20, 30, 40):
+        own = table.insert_new(clean_frame(spark, [trip(minutes=minutes)]), f"load/{minutes}")
+        assert len(own.inputFiles()) == 1
+    return table
+
+
+def test_compaction_rewrites_only_split_months_and_only_once(spark, tmp_path):
+    table = split_table(spark, tmp_path / "clean")
+    trips, before, version = table.read().toArrow(), file_states(table.path), table.changes.version(2019)
+    months = maintenance.compact_clean_table(table)
+    assert values(months, "source_month", "trips", "files_before", "files_after", "rewritten") == [
+        ("2019-01", 4, 4, 1, True),
+        ("2019-02", 1, 1, 1, False),
+    ]
+    assert_same_rows(table.read(), trips)
+    assert touched_folders(before, file_states(table.path)) == {"source_month=2019-01"}
+    assert (table.compact(), table.changes.version(2019)) == ([], version)
+    assert values(table.insert_new(clean_frame(spark, [trip(minutes=30)]), "load/30"), "trip_duration") == [30]
+
+
+def test_compaction_goes_on_after_a_stop_that_left_a_month_out(spark, tmp_path, monkeypatch):
+    table, overwrite = split_table(spark, tmp_path / "clean"), CleanTable._overwrite
+
+    def crash_midway(self, stored):
+        overwrite(self, stored.limit(1))
+        raise ConnectionError("the cluster went away")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(CleanTable, "_overwrite", crash_midway)
+        table.compact()
+    table.insert_new(clean_frame(spark, [trip(minutes=40), trip(minutes=50)]), "next")
+    assert values(table.read(), "trip_duration") == [10, 10, 20, 30, 40, 50]
+
+
+def test_compacted_files_are_near_the_target_size_even_if_one_day_is_most_of_a_month(spark, tmp_path):
+    table, target = CleanTable(spark, str(tmp_path / "clean")), 100_000
+    days = clean_frame(spark, [*(trip(minutes=minutes) for minutes in range(5, 12)), trip("2019-01-20 08:00:00")])
+    many = days.withColumn("extra", F.explode(F.sequence(F.lit(1), F.lit(8000)))).withColumn("extra", F.rand(1))
+    with setting(spark, "spark.sql.files.maxRecordsPerFile", "1000"):
+        table.replace_months(many, ["2019-01"])
+    table.compact(target)
+    assert all(target / 2 <= size <= 2 * target for size in table.files()["2019-01"].values())
+    assert table.read().distinct().count() == table.read().count() == 64_000

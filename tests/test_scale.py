@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from flagfall import session
 from flagfall.operators import cleaning, kpi
 from flagfall.plans import anomalies, charts, forecasts, insights, kpis, profiling, quality, scoring, zone_models
-from flagfall.plans.inputs import year_trips
+from flagfall.plans.inputs import StoredTrips, year_trips
 from flagfall.plans.outputs import OutputFolder
 from flagfall.schema import DROPOFF, RAW_TRIPS, TRIP
 from tests.builders import arrow_table, trip
+from tests.compare import assert_same_rows
 
 # Jobs that are one lazy plan, and the most shuffles that each may take.
 SHUFFLES = {
@@ -85,6 +86,25 @@ def test_reading_some_days_skips_other_months_and_days(spark, small_dir):
     assert "PushedFilters: [In(pickup_date, [2019-03-01,2019-03-09])]" in plan_of(days)
 
 
+@pytest.mark.parametrize(
+    ("job", "columns"),
+    [(charts.heatmap_trips, ""), (zone_models.zone_forecast_arima, ",pulocationid:bigint")],
+    ids=["heatmap", "zone forecasts"],
+)
+def test_stored_trips_are_pruned_and_not_cleaned_again(spark, small_dir, job, columns):
+    out = OutputFolder(spark)
+    quality.clean_trips(spark, small_dir, output_dir=out.path)
+    stored = job(spark, StoredTrips(out.clean_table.path))
+    assert re.findall("ReadSchema: (.*)", plan_of(stored)) == [f"struct<tpep_pickup_datetime:timestamp_ntz{columns}>"]
+    assert "total_amount" not in plan_of(stored)
+    assert_same_rows(stored, job(spark, small_dir))
+
+
+def test_refunds_are_matched_without_shuffling_the_trips_again(spark, small_dir):
+    shuffles = re.findall(r"Arguments: hashpartitioning\((.*)", plan_of(quality.refund_impact(spark, small_dir)))
+    assert len([keys for keys in shuffles if "tpep_pickup_datetime#" in keys]) == 1
+
+
 def test_actuals_read_two_columns(spark, small_dir):
     plan = plan_of(scoring.daily_actuals(spark, small_dir))
     assert "ReadSchema: struct<source_file:string,tpep_pickup_datetime:timestamp_ntz>" in plan
@@ -96,7 +116,8 @@ def test_a_file_is_cut_to_its_first_rows_before_the_shuffle(spark, small_dir):
 
 
 def test_a_filter_on_its_status_does_not_fit_a_model_twice(spark, small_dir):
-    assert steps_of(forecasts.forecast_arima(spark, small_dir)).count("ArrowEvalPython") == 1
+    fitted = zone_models.zone_forecast_arima(spark, small_dir).where("status = 'ok'")
+    assert steps_of(fitted).count("ArrowEvalPython") == 1
 
 
 def test_zones_are_fitted_in_parallel(spark, small_dir):
@@ -136,8 +157,18 @@ def test_scratch_files_go_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+def test_results_do_not_lie_among_scratch_files_and_unused_checkpoints_are_released(spark):
+    assert OutputFolder(spark).path.startswith(spark.conf.get("spark.sql.warehouse.dir"))
+    settings = {"spark.sql.warehouse.dir": "file:/home/me/spark-warehouse", "spark.checkpoint.dir": "hdfs:///shared"}
+    plain = Mock(**{"conf.get": settings.get})
+    assert session.fresh_result_folder(plain).startswith("hdfs:///shared/results/")
+    assert session.fresh_folder(plain).startswith("hdfs:///shared/scratch/")
+    assert spark.conf.get("spark.cleaner.referenceTracking.cleanCheckpoints") == "true"
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(cluster)

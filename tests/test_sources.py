@@ -7,11 +7,12 @@ import pytest
 from flagfall import schema
 from flagfall.errors import MissingInputError
 from flagfall.operators.zones import zone_dimension
+from flagfall.plans import profiling, quality, scoring
 from flagfall.plans.outputs import OutputFolder
 from flagfall.sources import csv_reports, monthly_files, tables
 from flagfall.sources.ledger import Ledger
 from flagfall.sources.snapshots import SnapshotTable
-from tests.builders import INF, NAN, arrow_table, frame, trip, values
+from tests.builders import INF, NAN, arrow_table, frame, trip, values, write_tables
 from tests.compare import assert_same_rows
 
 
@@ -50,6 +51,41 @@ def test_missing_files_are_named(spark, tmp_path):
         tables.read_late_trips(spark, str(tmp_path))
 
 
+def test_jobs_stop_at_a_named_month_without_a_file_but_accept_part_of_a_year(spark, tmp_path):
+    rows = [trip(), trip("2020-01-01 08:00:00")]
+    for row in rows:
+        write_month(tmp_path, row["source_file"], [row])
+    for folder in (str(tmp_path), write_tables(tmp_path / "stacked", raw_trips=rows)):
+        with pytest.raises(MissingInputError, match="no trip file for 2020-02"):
+            scoring.daily_actuals(spark, folder)
+        with pytest.raises(MissingInputError, match="no trip file for 2019-05"):
+            quality.strict_qa_summary(spark, folder, ["2019-01", "2019-05"])
+        with pytest.raises(MissingInputError, match="no trip file for 2019-02"):
+            quality.clean_trips(spark, folder, months=[1, 2])
+        assert quality.clean_trips(spark, folder).count() == 1
+
+
+def test_faulty_files_are_shown_as_they_are_and_stop_the_cleaning(spark, tmp_path):
+    write_month(tmp_path, "a_2019-01.parquet", [trip(), trip(), trip(vendorid=3)], ["airport_fee"])
+    write_month(tmp_path, "a_2019-02.parquet", [trip()], ["total_amount", "ratecodeid"])
+    assert values(profiling.source_file_shape(spark, str(tmp_path)), "column_count") == [17, 18]
+    with pytest.raises(MissingInputError, match=r"a_2019-02.parquet has no column total_amount\."):
+        quality.clean_trips(spark, str(tmp_path))
+
+    # Both of these are corrupted on purpose.
+    write_month(tmp_path, "a_2019-03.parquet", [trip(vendorid=1.5)], vendorid="double")
+    (tmp_path / "a_2019-04.parquet").write_text("half a download")
+    checked = profiling.check_monthly_files(spark, str(tmp_path), months=range(1, 6))
+    assert values(checked.drop("column_names")) == [
+        ("2019-01", "ok", 3, 18, "airport_fee", 2),
+        ("2019-02", "missing_column", 1, 17, "ratecodeid,total_amount", None),
+        ("2019-03", "unreadable", 1, 19, "", None),
+        ("2019-04", "unreadable", None, None, None, None),
+        ("2019-05", "missing_file", None, None, None, None),
+    ]
+    assert checked.first().column_names.startswith("VendorID,tpep_pickup_datetime,")
+
+
 @pytest.mark.parametrize(
     ("column", "kind", "value"),
     [

@@ -6,9 +6,20 @@ import pytest
 
 from flagfall import cli
 from flagfall.errors import MissingInputError
-from flagfall.plans import anomalies_sql, charts_sql, forecasts_sql, quality_sql, scoring, yearly
+from flagfall.plans import (
+    analyses,
+    analyses_sql,
+    anomalies_sql,
+    charts_sql,
+    forecasts_sql,
+    quality_sql,
+    scoring,
+    yearly,
+)
+from flagfall.plans.inputs import StoredTrips
 from flagfall.plans.outputs import OutputFolder
-from tests.builders import file_states, values
+from flagfall.plans.yearly_sql import REFRESHED_REPORTS, REFRESHED_TRIPS
+from tests.builders import file_states, late, trip, values, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 
 
@@ -53,7 +64,7 @@ def test_the_command_line_runs_monthly_files_and_redoes_only_the_failed_stage(sp
     split_into_monthly_files(small_dir, data, "2019|2020-01")
     with pytest.raises(SystemExit, match="1"):
         cli.main(["year", *folders])
-    assert "hold-out months 2020-02" in capsys.readouterr().err
+    assert "no trip file for 2020-02" in capsys.readouterr().err
 
     split_into_monthly_files(small_dir, data, "2020-02")
     cli.main(["year", *folders])
@@ -81,3 +92,63 @@ def test_the_command_line_explores_and_maintains(spark, awkward_dir, tmp_path, c
     cli.main(["late-trips", *folders])
     assert out.clean_table.issues(["2019-01"]) == {"2019-01": 3}
     assert sum(values(out.report("kpi_daily"), "trips")) == out.clean_trips().count()
+
+
+def assert_refreshed(out, data_dir):
+    assert_matches_sql(out.clean_trips(), data_dir, REFRESHED_TRIPS)
+    for name, sql in REFRESHED_REPORTS.items():
+        assert_matches_sql(out.report(name), data_dir, sql)
+    stored = StoredTrips(out.clean_table.path, data_dir)
+    assert_same_rows(out.report("forecast_by_model"), scoring.forecast_by_model(out.spark, stored))
+
+
+@pytest.mark.parametrize("commands", [("reissues", "late-trips"), ("late-trips", "reissues")], ids=" then ".join)
+def test_reports_follow_reissues_and_late_trips_in_either_order(spark, tmp_path, commands):
+    corrected, withdrawn, resent = (trip(f"2019-12-{day} 08:00:00") for day in (10, 11, 12))
+    hold_out = [trip("2020-01-01 08:00:00"), trip("2020-02-01 08:00:00")]
+    data = write_tables(
+        tmp_path / "data",
+        raw_trips=[trip("2019-11-28 08:00:00"), corrected, withdrawn, resent, *hold_out],
+        reissued_trips=[corrected | {"issue_no": 2, "total_amount": 20.0}, withdrawn | {"issue_no": 2, "vendorid": 3}],
+        late_trips=[late(resent), late(trip("2019-12-31 08:00:00"))],
+    )
+    out = OutputFolder(spark)
+    cli.main(["year", "--input", data, "--output", out.path])
+    november = file_states(f"{out.clean_table.path}/source_month=2019-11")
+    for command in commands:
+        cli.main([command, "--input", data, "--output", out.path])
+    if commands[-1] == "late-trips":
+        assert_matches_sql(out.report("kpi_daily"), data, REFRESHED_REPORTS["kpi_daily"])
+    assert yearly.run_year(spark, 2019, data, out.path, stop_after="aggregate") == ["clean", "aggregate"]
+    assert yearly.run_year(spark, 2019, data, out.path) == ["anomalies", "forecast", "score"]
+
+    days = values(out.report("kpi_daily"), "date", "total_money")
+    assert [(date.day, money) for date, money in days] == [(28, 12), (10, 20), (12, 12), (31, 12)]
+    assert file_states(f"{out.clean_table.path}/source_month=2019-11") == november
+    assert_refreshed(out, data)
+
+
+def test_a_refresh_matches_its_sql_and_a_second_one_changes_no_output(spark, data_dir):
+    out = OutputFolder(spark)
+    stacked = yearly.refresh_year_reports(spark, data_dir, output_dir=out.path).toArrow()
+    assert_refreshed(out, data_dir)
+    reports, files = file_states(f"{out.path}/reports"), out.clean_table.files()
+    assert_same_rows(yearly.refresh_year_reports(spark, data_dir, output_dir=out.path), stacked)
+    assert (file_states(f"{out.path}/reports"), out.clean_table.files()) == (reports, files)
+
+
+def test_analyses_see_late_trips_and_need_no_raw_ones(spark, small_dir, tmp_path):
+    out = OutputFolder(spark)
+    with pytest.raises(MissingInputError, match="no clean trips of 2019"):
+        analyses.publish_analyses(StoredTrips(out.clean_table.path, small_dir), out)
+    stacked = analyses.analyse_stored_trips(spark, small_dir, output_dir=out.path).toArrow()
+    keys = list(zip(stacked["output_name"].to_pylist(), stacked["row_key"].to_pylist()))
+    assert len(set(keys)) == len(keys) == sum(out.report(name).count() for name in analyses.ANALYSES)
+    assert ("zone_concentration", "pickup|2019-03") in keys
+
+    files = out.clean_table.files()
+    shutil.copy(f"{small_dir}/zone_lookup.parquet", tmp_path)
+    cli.main(["analyse", "--input", str(tmp_path), "--output", out.path])
+    assert out.clean_table.files() == files
+    for name, sql in analyses_sql.WITH_LATE_TRIPS.items():
+        assert_matches_sql(out.report(name), small_dir, sql)
