@@ -14,8 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flagfall import schema
 from flagfall.operators.cleaning import prepare_trips, valid_trips, with_source_month
+from flagfall.session import cached
 from flagfall.sources import filesystem
 from flagfall.sources.clean_table import CleanTable
+from flagfall.sources.monthly_files import scan_paths
 from flagfall.sources.snapshots import SnapshotTable
 
 
@@ -25,6 +27,7 @@ def read_deliveries(
     """The Parquet files that arrive in a folder or below it, as a stream. Files must appear whole.
 
     A row without a ``source_file`` takes the name of its own file, so monthly files can be dropped in as they are.
+    They must have the declared types; for files that drift, see ``read_monthly_deliveries``.
     """
     reader = spark.readStream.schema(schema.ddl(columns))
     reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes_per_batch)
@@ -38,6 +41,18 @@ def read_trip_deliveries(spark: SparkSession, raw_inbox: str, late_inbox: str) -
     return read_deliveries(spark, raw_inbox).unionByName(late.select(*schema.RAW_TRIPS))
 
 
+def read_monthly_deliveries(spark: SparkSession, inbox: str, max_files_per_batch: int = 64) -> DataFrame:
+    """The paths of the Parquet files that arrive in a folder or below it, as a stream that any ``TripStream`` takes.
+
+    A file stream has one schema for all its files. Given only their paths, a batch reads each file with its own
+    schema and converts it as the batch loader does, so column names, types and sets may drift.
+    """
+    listing = "path string, modificationTime timestamp, length long, content binary"
+    reader = spark.readStream.format("binaryFile").schema(listing).option("maxFilesPerTrigger", max_files_per_batch)
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    return reader.load(filesystem.literal_path(inbox)).select("path")
+
+
 class StreamJob(ABC):
     """A job that keeps its checkpoint and tables in ``folder``, and goes on from there after a stop."""
 
@@ -71,7 +86,7 @@ class StreamJob(ABC):
 
 
 class TripStream(StreamJob):
-    """A job on prepared trips, which remembers in a clean table of its own which ones it has seen."""
+    """A job on trips, which remembers in a clean table which ones it has seen. Each batch is read once."""
 
     def __init__(self, spark: SparkSession, folder: str, months: Sequence[str] | None = None):
         super().__init__(spark, folder)
@@ -79,11 +94,19 @@ class TripStream(StreamJob):
         self.clean_table = CleanTable(spark, f"{folder}/clean_trips")
 
     def transform(self, deliveries: DataFrame) -> DataFrame:
-        return with_source_month(deliveries, self.months)
+        return deliveries if deliveries.columns == ["path"] else with_source_month(deliveries, self.months)
 
-    def new_trips(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        """Store and return the valid trips that no earlier batch had."""
-        return self.clean_table.insert_new(valid_trips(prepare_trips(batch)), load_id=f"batch-{batch_no}")
+    def update(self, batch: DataFrame, batch_no: int) -> None:
+        if batch.columns == ["path"]:
+            paths = [row.path for row in batch.collect()]
+            rows = scan_paths(self.spark, paths) if paths else schema.empty_table(self.spark, schema.RAW_TRIPS)
+            batch = with_source_month(rows, self.months)
+        with cached(prepare_trips(batch, keep=["source_file"])) as prepared:
+            self.add(prepared, self.clean_table.insert_new(valid_trips(prepared), f"batch-{batch_no}"), batch_no)
+
+    @abstractmethod
+    def add(self, prepared: DataFrame, new_trips: DataFrame, batch_no: int) -> None:
+        """Take in a batch: all its prepared rows, and the valid trips that no earlier batch had."""
 
 
 class RunningReport(TripStream):
@@ -97,9 +120,9 @@ class RunningReport(TripStream):
     sums: schema.Schema
     columns: schema.Schema
 
-    def update(self, batch: DataFrame, batch_no: int) -> None:
+    def add(self, prepared: DataFrame, new_trips: DataFrame, batch_no: int) -> None:
         totals = SnapshotTable(self.spark, f"{self.folder}/totals", {**self.keys, **self.sums})
-        both = self.tally(batch, self.new_trips(batch, batch_no)).unionByName(totals.read(before=batch_no))
+        both = self.tally(prepared, new_trips).unionByName(totals.read(before=batch_no))
         added = both.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self.sums))
         self._reports().write(self.report(totals.write(added, batch_no)), batch_no)
 
@@ -107,7 +130,7 @@ class RunningReport(TripStream):
         return self._reports().read()
 
     @abstractmethod
-    def tally(self, batch: DataFrame, new_trips: DataFrame) -> DataFrame:
+    def tally(self, prepared: DataFrame, new_trips: DataFrame) -> DataFrame:
         """What a batch adds to the ``sums`` of each of the ``keys``."""
 
     @abstractmethod

@@ -23,7 +23,7 @@ class HourlySeriesStream(RunningReport):
     sums = {"trips": "bigint", "speed_sum": "double", "total_money": "double", "distance_sum": "double"}
     columns = REPORTS["kpi_hourly_timeseries"].columns
 
-    def tally(self, batch: DataFrame, new_trips: DataFrame) -> DataFrame:
+    def tally(self, prepared: DataFrame, new_trips: DataFrame) -> DataFrame:
         hours = kpi_hourly_timeseries(new_trips)
         return hours.withColumn("speed_sum", F.col("speed_mean") * F.col("trips")).drop("speed_mean")
 
@@ -66,7 +66,7 @@ class TopZonesStream(RunningReport):
         self.dimension = dimension
         self.count = count
 
-    def tally(self, batch: DataFrame, new_trips: DataFrame) -> DataFrame:
+    def tally(self, prepared: DataFrame, new_trips: DataFrame) -> DataFrame:
         return kpi_by(new_trips, ["source_month", "pulocationid"], ["trips"]).toDF(*self.keys, *self.sums)
 
     def report(self, totals: DataFrame) -> DataFrame:

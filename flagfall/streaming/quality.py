@@ -1,6 +1,8 @@
 """Cleaning and auditing trips as they arrive."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall import schema
@@ -14,12 +16,28 @@ from flagfall.streaming.base import RunningReport, StreamJob, TripStream
 
 
 class CleanTripsStream(TripStream):
-    """Keeps each valid trip once, however late it or its copies come, and sets invalid rows aside."""
-
-    def update(self, batch: DataFrame, batch_no: int) -> None:
-        self.new_trips(batch, batch_no)
-        invalid = flag_trips(prepare_trips(batch, keep=["source_file"]).where(~passes()))
+    """Keeps each valid trip once, however late it or its copies come, and sets invalid rows aside.
+
+    It also feeds the ``reports``, which then share its reading, its checkpoint and its clean table, and are not
+    started themselves. A report sees the batches that come while it is attached, so attach it from the first.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        months: Sequence[str] | None = None,
+        reports: Sequence[RunningReport] = (),
+    ):
+        super().__init__(spark, folder, months)
+        self.reports = reports
+
+    def add(self, prepared: DataFrame, new_trips: DataFrame, batch_no: int) -> None:
+        invalid = flag_trips(prepared.where(~passes()))
         self._quarantine().write(invalid.withColumn("reason", failed_rules()).hint("rebalance"), batch_no)
+        for report in self.reports:
+            wanted = F.lit(True) if report.months is None else F.col("source_month").isin(list(report.months))
+            report.add(prepared.where(wanted), new_trips.where(wanted), batch_no)
 
     def result(self) -> DataFrame:
         return self.clean_table.read()
@@ -40,8 +58,8 @@ class QaSummaryStream(RunningReport):
     sums = dict.fromkeys(["total_rows", *(f"{rule}_fail_count" for rule in STANDARD.names), "clean_rows"], "bigint")
     columns = REPORTS["qa_summary"].columns
 
-    def tally(self, batch: DataFrame, new_trips: DataFrame) -> DataFrame:
-        return audit.qa_counts(prepare_trips(batch.where(F.col("source_month").isNotNull())), new_trips)
+    def tally(self, prepared: DataFrame, new_trips: DataFrame) -> DataFrame:
+        return audit.qa_counts(prepared.where(F.col("source_month").isNotNull()), new_trips)
 
     def report(self, totals: DataFrame) -> DataFrame:
         return audit.qa_report(totals)

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from flagfall import schema
 from flagfall.plans import kpis_sql, quality_sql
 from flagfall.plans.outputs import REPORTS
-from flagfall.streaming.base import read_deliveries, read_trip_deliveries
+from flagfall.streaming.base import read_deliveries, read_monthly_deliveries, read_trip_deliveries
 from flagfall.streaming.demand import AnomalyAlertStream, ForecastErrorStream, HourlySeriesStream, TopZonesStream
 from flagfall.streaming.quality import CleanTripsStream, LateArrivalStream, QaSummaryStream
 from tests.builders import arrow_table, frame, late, trip, values
@@ -157,3 +157,21 @@ def test_a_job_can_run_on_and_pick_up_new_files(spark, inbox, folder):
     finally:
         query.stop()
     assert values(job.result()) == [(date(2019, 1, 15), 8, 2, 9, 24, 4)]
+
+
+def test_one_cleaning_stream_feeds_several_reports_from_drifting_files(spark, tmp_path, inbox, folder):
+    reports = QaSummaryStream(spark, f"{folder}/quality"), HourlySeriesStream(spark, f"{folder}/hours", ["2019-02"])
+    job = CleanTripsStream(spark, folder, reports=reports)
+    deliveries = read_monthly_deliveries(spark, str(inbox.folder))
+    rows = [trip("2019-02-02 08:00:00"), trip()]
+    drifted = arrow_table(rows, schema.TRIP | {"passenger_count": "double"}).drop_columns("airport_fee")
+    pq.write_table(drifted.rename_columns({"vendorid": "VendorID"}), inbox.folder / "a 1%_2019-02.parquet")
+    crash_after_storing(job, deliveries)
+    for name in ("b_2019-01.parquet", "b_2019-02.parquet"):
+        pq.write_table(arrow_table(rows, schema.TRIP | {"vendorid": "bigint"}), inbox.folder / name)
+    job.catch_up(deliveries)
+
+    assert values(job.result(), "source_month") == ["2019-01", "2019-02"]
+    assert values(reports[0].result(), "total_rows", "total_dropped_count") == [(2, 1), (4, 3)]
+    assert values(reports[1].result(), "date", "trips") == [(date(2019, 2, 2), 1)]
+    assert len(list(tmp_path.rglob("clean_trips"))) == 1
