@@ -19,6 +19,9 @@ from flagfall.llm.tables import one_row_per_id, settled
 from flagfall.llm.texts import Texts, apply_kernel, bounded_slices, code_points
 
 DITTO_ROW = 0
+# The copies of a model are averaged on the executors, cut into this many blocks.
+AVERAGED_BLOCKS = 256
+BLOCKS = "block long, values binary"
 
 
 @dataclass(frozen=True)
@@ -117,7 +120,7 @@ def train_classifier(
     training: Training = Training(),
     features: Features = Features(),
 ) -> SubwordClassifier:
-    """Learn from the ``text`` of documents whose ``doc_id`` has a ``label`` from 0 up to ``classes`` in the other table.
+    """Learn from the ``text`` of documents whose ``doc_id`` has a ``label`` below ``classes`` in the other table.
 
     Null ids and other labels are ignored; an id that repeats counts once, with its lowest label and greatest text.
     Without any example, all classes are equally likely. The model does not depend on how the tables are partitioned.
@@ -148,14 +151,21 @@ def _averaged_pass(
             shard = pa.concat_batches(batches).sort_by("doc_id")
             own = [part.copy() for part in shared.value]
             _descend(*own, list(_examples(shard, features)), number, training)
-            yield pa.record_batch({"state": [[part.tobytes() for part in own]]})
+            blocks = np.array_split(np.concatenate([part.ravel() for part in own]), AVERAGED_BLOCKS)
+            yield pa.record_batch({"block": np.arange(len(blocks)), "values": [block.tobytes() for block in blocks]})
 
-    copies = [row.state for row in shards.mapInArrow(improve, "state array<binary>").collect()]
+    def average(copies: pa.Table) -> pa.Table:
+        # Sorted, the copies add up to the same bits in whatever order they arrive.
+        mean = np.mean([np.frombuffer(copy, np.float32) for copy in sorted(copies["values"].to_pylist())], axis=0)
+        return pa.table({"block": copies["block"][:1], "values": [mean.tobytes()]})
+
+    means = shards.mapInArrow(improve, BLOCKS).groupBy("block").applyInArrow(average, BLOCKS).toArrow()
     shared.destroy()
-    if not copies:
+    if not means.num_rows:
         return state
-    means = (np.mean([np.frombuffer(part, np.float32) for part in parts], axis=0) for parts in zip(*copies))
-    return [mean.reshape(part.shape) for mean, part in zip(means, state)]
+    values = np.frombuffer(b"".join(means.sort_by("block")["values"].to_pylist()), np.float32)
+    ends = np.cumsum([part.size for part in state])
+    return [mean.reshape(part.shape) for mean, part in zip(np.split(values, ends), state)]
 
 
 def _examples(shard: pa.RecordBatch, features: Features) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
