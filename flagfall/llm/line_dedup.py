@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from flagfall.functions.reuse import bind
 from flagfall.llm import arrays
 from flagfall.llm.parcels import PARCELS, Batches, Channel, bucket_count
-from flagfall.llm.tables import one_row_per_id, salted_join, settled, unused_name
+from flagfall.llm.tables import beside_texts, one_row_per_id, salted_join, settled, unused_name
 from flagfall.llm.texts import Texts, apply_kernel, identified_texts
 
 MATCH = np.dtype([("doc_id", "<i8"), ("line", "<i4"), ("earlier_doc_id", "<i8"), ("earlier_line", "<i4")])
 MATCHES = "doc_id long, line int, earlier_doc_id long, earlier_line int"
 
 VARIANTS_AT_ONCE = 1 << 20
+# For the limit on broadcasts, the flags and numbers of this many lines count as one row.
+LINES_PER_NARROW_ROW = 16
 # Multiplying by this moves the words of a polynomial hash one place to the left.
 ONE_PLACE_LEFT = np.uint64(pow(int(arrays.GOLDEN), -1, 1 << 64))
 
@@ -34,6 +36,7 @@ def repeated_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 8)
     both have the same words, or if both have ``min_words`` words and at most ``max_edits`` insertions, deletions
     or replacements of a word turn one into the other. The earlier line is one such line, and may be a repeat itself.
     A line of ``n`` words has about ``n ** max_edits`` variants, so bounds above 1 suit short lines only.
+    With a bound of 1, lines and texts of any length take linear time.
 
     Lines without words repeat nothing, and a null text has no lines. Rows without ``doc_id`` are left out, and of
     rows that share one, the greatest text counts. Other columns are ignored; an empty table gives an empty result.
@@ -57,9 +60,10 @@ def dedup_lines(
     stays = "array_append(array_repeat(true, number - coalesce(get(numbers, place - 1), -1) - 1), false)"
     flagged = F.struct("numbers", F.expr(f"flatten(transform(numbers, (number, place) -> {stays}))").alias("stays"))
     removals = settled(numbers.select(key, flagged.alias(removed)))
-    joined = documents.join(removals.hint("shuffle_hash"), F.col("doc_id") == F.col(key), "left")
-
     flags = F.col(removed).stays
+    (weight,) = removals.agg(F.sum(F.ceil(F.size(flags) / LINES_PER_NARROW_ROW))).first()
+    joined = documents.join(beside_texts(removals, weight or 0), F.col("doc_id") == F.col(key), "left")
+
     staying = F.filter(F.split("text", "\n"), lambda _, number: F.coalesce(F.get(flags, number), F.lit(True)))
     columns = {"text": F.when(F.col(key).isNull(), F.col("text")).otherwise(F.array_join(staying, "\n"))}
     if removed_column:
@@ -128,7 +132,7 @@ def _verify(matches: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
         return F.transform("numbers", lambda number: F.struct(number.alias("line"), lines[number].alias("content")))
 
     picked = F.inline(bind(F.split("text", "\n"), pick))
-    contents = settled(texts.join(wanted.hint("shuffle_hash"), "doc_id").select("doc_id", picked))
+    contents = settled(texts.join(beside_texts(wanted, matches.count()), "doc_id").select("doc_id", picked))
 
     @F.arrow_udf("int")
     def distance(left: pa.Array, right: pa.Array) -> pa.Array:

@@ -83,3 +83,11 @@ def lookup_join(
     if lookup.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, spread_by, how)
+
+
+def beside_texts(table: DataFrame, row_count: int) -> DataFrame:
+    """Prepare a narrow table for a join with texts. If its counted size allows, it is broadcast and no text moves.
+
+    Otherwise the texts are shuffled, but not sorted.
+    """
+    return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table.hint("shuffle_hash")
