@@ -47,6 +47,11 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*leading, *(name for name in judged.columns if name not in leading))
 
 
+def rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each policy and rule, how many documents would stay without the rule, and how many if it were fatal."""
+    return quality_rules.ablations(quality_rules.rule_ledger(read(spark, data_dir, "documents")))
+
+
 def similar_embeddings(spark: SparkSession, data_dir: str, k: int = 20, every: int = 20) -> DataFrame:
     """The ``k`` nearest other embeddings of each embedding whose id is divisible by ``every``."""
     embeddings = read(spark, data_dir, "embeddings")
@@ -83,7 +88,9 @@ def quality_scores(spark: SparkSession, data_dir: str, folds: int = 5, cutoff: f
     )
 
 
-def document_tokens(spark: SparkSession, data_dir: str, limit: int = 512, tokenizer_dir: str | None = None) -> DataFrame:
+def document_tokens(
+    spark: SparkSession, data_dir: str, limit: int = 512, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it has more tokens than ``limit``."""
     documents = read(spark, data_dir, "documents")
     counted = token_counts.count_tokens(documents, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
@@ -126,14 +133,8 @@ def unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_with_round_trip(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each row's ``piece_ids``, their number, and whether decoding them gives the text back."""
     model = PieceModel(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    encoded = documents.select("doc_id", text.alias("text"), model.encode(text).alias("piece_ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        "piece_ids",
-        (model.decode("piece_ids") == F.col("text")).alias("round_trips"),
-    )
+    encoded = documents.select("doc_id", model.encode_checked("text").alias("encoded")).select("doc_id", "encoded.*")
+    return encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "round_trips")
 
 
 def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from flagfall.llm import arrays
 from flagfall.llm.piece_lattice import NO_PIECE, Lattice
-from flagfall.llm.texts import apply_kernel, as_binary, begins_character, code_points, flat_bytes
+from flagfall.llm.texts import apply_kernel, as_binary, as_struct, begins_character, code_points, flat_bytes
 
 SPACE_MARK = "▁"
 STRAY_BYTE = re.compile("[\udc80-\udcff]")
@@ -78,6 +78,19 @@ class PieceModel:
         """
         return apply_kernel(self._decoder, _column(ids), "string")
 
+    def encode_checked(self, text: Column | str) -> Column:
+        """A struct of the ``piece_ids`` that ``encode`` gives, and ``round_trips``: whether they decode to the text.
+
+        Unlike ``encode`` followed by ``decode``, this takes one Python worker per task and sends the ids only once.
+        """
+        encoder, decoder = self._encoder, self._decoder
+
+        def both_ways(texts: pa.Array) -> pa.Array:
+            ids = encoder(texts)
+            return as_struct(piece_ids=ids, round_trips=pc.equal(decoder(ids), texts.fill_null("")))
+
+        return apply_kernel(both_ways, _column(text).cast("string"), "piece_ids array<int>, round_trips boolean")
+
 
 class _Encoder:
     def __init__(

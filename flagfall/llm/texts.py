@@ -115,6 +115,9 @@ def apply_kernel(kernel: Callable[[pa.Array], pa.Array], column: Column | str, r
         for batch in batches:
             for rows in bounded_slices(batch):
                 yield kernel(batch[rows])
+        # Idle workers stay alive, and would each hold on to their peak memory.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     # Without this mark the optimizer copies the call into each filter on its result, and runs it twice.
     return F.arrow_udf(sliced, result_type).asNondeterministic()(column)
