@@ -8,6 +8,7 @@
    link counts and a spanning forest, so no list of pairs ever leaves a task.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -16,11 +17,12 @@ from pyspark.sql import functions as F
 from flagfall.llm.components import connected_components
 from flagfall.llm.jaccard_tiles import TILE_LINKS, Similarity, hopeful_sets, link_sets
 from flagfall.llm.shingles import ordered_sets
-from flagfall.llm.tables import lookup_join, one_row_per_id, settled, with_group_totals
+from flagfall.llm.tables import lookup_join, one_row_per_id, settled, shuffle_partitions, with_group_totals
 
 # A tile joins two blocks. A block holds about this many shingles, and each set counts as at least SET_LOAD.
 BLOCK_LOAD = 1 << 20
 SET_LOAD = 1 << 11
+MIN_BLOCK_SETS = 96
 
 TILE = ["leader", "low_block", "high_block"]
 
@@ -100,8 +102,11 @@ def _tiled_prefixes(sets: DataFrame, similarity: Similarity, block_load: int) ->
     entries = settled(routes.join(outlines.hint("merge"), "doc_id"))
 
     set_load = F.least(F.greatest("n_shingles", F.lit(SET_LOAD)), F.lit(block_load))
-    loaded = with_group_totals(entries, ["leader"], ["doc_id"], load=(F.sum, set_load))
-    blocks = F.ceil(F.col("load") / block_load)
+    loaded = with_group_totals(entries, ["leader"], ["doc_id"], load=(F.sum, set_load), sets=(F.sum, F.lit(1)))
+    # A group that would fill only a few tiles is cut finer, until it has about one tile for every task.
+    for_all_tasks = math.isqrt(2 * shuffle_partitions(sets.sparkSession))
+    finer = F.least(F.ceil(F.col("sets") / MIN_BLOCK_SETS), F.lit(for_all_tasks))
+    blocks = F.greatest(F.ceil(F.col("load") / block_load), finer)
     block = F.pmod(F.xxhash64("doc_id", "leader"), blocks)
     paired = loaded.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     return paired.select(
