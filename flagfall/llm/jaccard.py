@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from flagfall.llm.components import connected_components
 from flagfall.llm.jaccard_tiles import TILE_LINKS, Similarity, hopeful_sets, link_sets
 from flagfall.llm.shingles import ordered_sets
-from flagfall.llm.tables import lookup_join, one_row_per_id, settled, shuffle_partitions, with_group_totals
+from flagfall.llm.tables import (
+    beside_texts,
+    lookup_join,
+    one_row_per_id,
+    settled,
+    shuffle_partitions,
+    with_group_totals,
+)
 
 # A tile joins two blocks. A block holds about this many shingles, and each set counts as at least SET_LOAD.
 BLOCK_LOAD = 1 << 20
@@ -35,9 +42,10 @@ def jaccard_join(
     Returns per document ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to, its own
     included) and ``n_links`` (how many documents it is linked with directly).
 
-    A shingle is ``width`` consecutive words with A-Z in lower case, compared by hash; a shorter text is one shingle.
-    A null text or one without words has an empty set and no links. Rows without ``doc_id`` are left out, and of rows
-    that share one, the greatest text counts. Other columns are ignored, and an empty table gives an empty result.
+    A shingle is ``width`` consecutive words with A-Z in lower case, compared by hash; a shorter text is one shingle,
+    and a long one counts in full. A null text or one without words has an empty set and no links. Rows without
+    ``doc_id`` are left out, and of rows that share one, the greatest text counts.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1.")
@@ -66,8 +74,8 @@ def jaccard_join(
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The document with the smallest id of each component of ``jaccard_join``, with all its columns."""
-    surplus = jaccard_join(documents, width, threshold).filter("doc_id != component_id").select("doc_id")
-    kept = one_row_per_id(documents, "doc_id", "text").join(settled(surplus).hint("shuffle_hash"), "doc_id", "anti")
+    surplus = settled(jaccard_join(documents, width, threshold).filter("doc_id != component_id").select("doc_id"))
+    kept = one_row_per_id(documents, "doc_id", "text").join(beside_texts(surplus, surplus.count()), "doc_id", "anti")
     return kept.to(documents.schema)
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.llm.tables import lookup_join, one_row_per_id, settled, shuffle_partitions, unused_name
+from flagfall.llm.tables import beside_texts, lookup_join, one_row_per_id, settled, shuffle_partitions, unused_name
 from flagfall.llm.texts import Texts, apply_kernel
 
 # Priorities are rounded to this many steps per doubling, which bounds how many different ones a source has.
@@ -41,7 +41,7 @@ def plan_mix(
     and ``inclusion`` (the probability of a copy beyond the source's whole ones). Null is a source like any other. A
     null or blank text has size 0 and is not taken. A priority that is null, NaN or not positive is the least.
     Rows without ``doc_id`` are left out; of rows that share one, that with the greatest text and source counts.
-    Other columns are ignored, and an empty table gives an empty plan.
+    Texts count in full, and ties go to the smaller id. Other columns are ignored; an empty table gives no rows.
     """
     if volume < 0 or max_copies < 1:
         raise ValueError("A mix needs a volume of at least 0 and must allow at least one copy.")
@@ -65,9 +65,9 @@ def plan_mix(
 def take_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document as many times as a plan of ``plan_mix`` says, with all its columns, whatever they are named."""
     key, copies = unused_name(documents, "planned_id"), unused_name(documents, "copies")
-    planned = plan.filter("copies > 0").select(F.col("doc_id").alias(key), F.col("copies").alias(copies))
+    planned = settled(plan.filter("copies > 0").select(F.col("doc_id").alias(key), F.col("copies").alias(copies)))
     unique = one_row_per_id(documents, "doc_id", "text", "source")
-    taken = unique.join(settled(planned).hint("shuffle_hash"), F.col("doc_id") == F.col(key))
+    taken = unique.join(beside_texts(planned, planned.count()), F.col("doc_id") == F.col(key))
     return taken.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).drop(key, copies)
 
 
