@@ -40,7 +40,7 @@ class Protection:
     """
 
     strictness: float = 1.25
-    min_texts: int = 3
+    min_texts: int = 2
     listed: Sequence[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
     stem_characters: int = 3
@@ -77,7 +77,7 @@ def sanitize(documents: DataFrame, protection: Protection = Protection()) -> Dat
     Spans count code points, exclude their end, and are ordered by start and then as in ``SPAN_KINDS``. Terms are
     only touched in texts that name the entity they give away, so a text without an entity stays as it is. A null
     text stays null and has no spans. Every row stays and counts as a document, repeated or not; so does every column
-    except those with the two new names. Only texts with an entity are shuffled.
+    except those with the two new names. Texts count in full, and only those with an entity are shuffled.
     """
     text = F.col("text").cast("string")
     scanned = documents.select(F.struct("*").alias("row"), text, _entities(text, protection).alias("entities"))
@@ -150,9 +150,14 @@ def _risky_terms(corpus: DataFrame, holders: DataFrame, protection: Protection)
     texts = holders.groupBy("text_key", "entities").agg(F.count("*").alias("copies"))
     named = settled(texts.select("text_key", "copies", F.explode("entities").alias("entity")))
     support = F.count("*") >= protection.min_texts
-    entities = named.groupBy("entity").agg(F.sum("copies").alias("n_entity"), support.alias("supported"))
-    recurring = salted_join(named, entities.filter("supported"), ["entity"], ["text_key"])
-    in_text = F.collect_list(F.struct(F.xxhash64("entity").alias("entity"), "n_entity")).alias("named")
+    # Entities that occur in the very same texts, as those of a directory do, are counted as one.
+    entities = named.groupBy("entity").agg(
+        F.bit_xor(F.xxhash64("text_key")).alias("whereabouts"),
+        F.sum("copies").alias("n_entity"),
+        support.alias("recurs"),
+    )
+    recurring = salted_join(named, entities.filter("recurs"), ["entity"], ["text_key"])
+    in_text = F.collect_set(F.struct(F.col("whereabouts").alias("entity"), "n_entity")).alias("named")
     contexts = settled(recurring.groupBy("text_key", "copies").agg(in_text))
 
     def discloses(together: Column) -> Column:
