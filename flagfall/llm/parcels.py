@@ -7,6 +7,7 @@ bucket into one binary value, a parcel. Spark shuffles the parcels, and the task
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,9 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.llm.arrays import offsets_of
+from flagfall.llm.arrays import offsets_of, run_offsets
 from flagfall.llm.tables import shuffle_partitions
+from flagfall.session import MAX_SHUFFLE_PARTITIONS
 
 PARCELS = "channel string, bucket int, records int, content binary"
 PARCEL_TYPES = pa.schema({"channel": pa.string(), "bucket": pa.int32(), "records": pa.int32(), "content": pa.binary()})
@@ -37,6 +39,7 @@ class Channel:
     """Records of one type, of which those with equal ``route`` hashes meet in one bucket.
 
     ``combine`` pre-aggregates before each hop: it returns the records to send on, and parcels of later channels.
+    Beyond ``max_tasks`` buckets, a task takes several of them, one after another.
     """
 
     name: str
@@ -45,6 +48,7 @@ class Channel:
     buckets: int
     combine: Callable[[np.ndarray], tuple[np.ndarray, Batches]] | None = None
     max_fan_out: int = MAX_FAN_OUT
+    max_tasks: int = MAX_SHUFFLE_PARTITIONS
 
     @property
     def lanes(self) -> int:
@@ -95,15 +99,18 @@ class Channel:
 
     def _hop(self, parcels: DataFrame, handle: Callable[[np.ndarray], Batches], schema: str) -> DataFrame:
         def receive(batches: Batches) -> Iterator[pa.RecordBatch]:
-            own = []
-            for batch in batches:
-                is_own = pc.equal(batch["channel"], self.name)
-                if is_own.true_count:
-                    own.append(batch.filter(is_own))
-                if is_own.false_count:
-                    yield batch.filter(pc.invert(is_own))
-            if own:
-                yield from handle(self._open(pa.Table.from_batches(own)))
-
-        partitions = math.ceil(self.buckets / self.lanes) * self.lanes
-        return parcels.repartitionById(partitions, "bucket").mapInArrow(receive, schema)
+            runs = (batch[a:b] for batch in batches for a, b in pairwise(run_offsets(batch["bucket"].to_numpy())))
+            for _, bucket in groupby(runs, key=lambda run: run["bucket"][0].as_py()):
+                own = []
+                for run in bucket:
+                    is_own = pc.equal(run["channel"], self.name)
+                    if is_own.true_count:
+                        own.append(run.filter(is_own))
+                    if is_own.false_count:
+                        yield run.filter(pc.invert(is_own))
+                if own:
+                    yield from handle(self._open(pa.Table.from_batches(own)))
+
+        buckets = math.ceil(self.buckets / self.lanes) * self.lanes
+        dealt = parcels.repartitionById(min(buckets, self.max_tasks), "bucket")
+        return (dealt.sortWithinPartitions("bucket") if buckets > self.max_tasks else dealt).mapInArrow(receive, schema)
