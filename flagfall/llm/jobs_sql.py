@@ -33,7 +33,8 @@ FROM sizes
 BASE_MEASUREMENTS = rf"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS text, {_WORDS.format(text="text")} AS words,
-           [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+           [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')]
+               AS lines
     FROM documents
 ),
 places AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),

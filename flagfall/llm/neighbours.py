@@ -39,11 +39,11 @@ def nearest_neighbours(
     sample_rows: int = 100_000,
     seed: int = 0,
 ) -> DataFrame:
-    """For each query the ``k`` vectors found with the largest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """For each query the ``k`` vectors found with the largest inner products.
 
-    Both tables have ``vec_id`` and ``embedding``. Each true neighbour is found with a probability of at least
-    ``confidence``. Scores are exact, in double precision, and ties go to the smaller id. Every vector is indexed;
-    only the boundaries of the cells are fitted on at most ``sample_rows`` of them.
+    Both tables have ``vec_id`` and ``embedding``, and the result ``query_id``, ``rank``, ``vec_id`` and ``score``. Each
+    true neighbour is found with a probability of at least ``confidence``. Scores are exact, in double precision, and
+    ties go to the smaller id. Every vector is indexed; only the cells' boundaries are fitted on ``sample_rows``.
 
     Vectors that are null, zero, or hold a null or non-finite component take no part, and neither do rows without an
     id. Of rows that share an id, the greatest vector counts. Shorter vectors count as padded with zeros. Other
@@ -63,8 +63,9 @@ def nearest_neighbours(
     matrix = np.random.default_rng(seed).normal(size=(max(size, query_size) + 1, projections))
     index = _Index(vectors, rows, Space(matrix, max_norm, chi_square_quantile(confidence, projections)), sample_rows)
     at_home = settled(index.search(queries.withColumn("floor", F.lit(-math.inf)), k, exclude_own_id, home=True))
-    filled = at_home.groupBy(F.col("query_id").alias("vec_id")).agg(F.min("score").alias("floor"), F.count("*").alias("n"))
-    floors = queries.join(filled.filter(F.col("n") == k).drop("n"), "vec_id", "left").fillna({"floor": -math.inf})
+    kth_score = F.when(F.count("*") == k, F.min("score")).alias("floor")
+    floors = at_home.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score)
+    floors = queries.join(floors, "vec_id", "left").fillna({"floor": -math.inf})
     return _best(at_home.union(index.search(floors, k, exclude_own_id, home=False)), k)
 
 
@@ -113,7 +114,8 @@ class _Index:
         blocks = F.broadcast(settled(sizes))
         asked = visits.join(blocks, "shard").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
         indexed = self.vectors.join(blocks, "shard").withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
-        return asked.groupBy("shard", "block").cogroup(indexed.groupBy("shard", "block")).applyInArrow(search_shard, FOUND)
+        tasks = asked.groupBy("shard", "block").cogroup(indexed.groupBy("shard", "block"))
+        return tasks.applyInArrow(search_shard, FOUND)
 
     def _routes(self, queries: DataFrame, home: bool) -> DataFrame:
         """The queries, each with the ``shards`` that it visits."""
@@ -140,7 +142,8 @@ class _Index:
 def _usable(table: DataFrame) -> DataFrame:
     vectors = table.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
-    return one_row_per_id(vectors, "vec_id", "embedding").filter(finite & F.exists("embedding", lambda value: value != 0))
+    non_zero = F.exists("embedding", lambda value: value != 0)
+    return one_row_per_id(vectors, "vec_id", "embedding").filter(finite & non_zero)
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:

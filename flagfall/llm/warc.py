@@ -23,6 +23,7 @@ from flagfall.llm.tables import one_row_per_id, settled, with_group_totals
 from flagfall.llm.texts import SLICE_BYTES, bounded_slices
 from flagfall.llm.warc_format import FormatError, decode_chunks, encode_chunks, format_record, parse_http, parse_records
 from flagfall.operators.joins import broadcast_if_small
+from flagfall.session import side_by_side
 from flagfall.sources import filesystem
 
 PAGE_URN = "urn:flagfall:page:"
@@ -64,7 +65,8 @@ def write_archives(pages: DataFrame, folder: str, layout: Layout = Layout(), cap
     Of pages with equal payloads that are large enough, the one with the smallest id is a response and the others
     revisit it. A record's id is ``PAGE_URN`` and its page's id. Null HTML is an empty payload and a null URL is
     ``about:blank``. Rows without ``page_id`` are left out, and of rows that share one, that with the greatest HTML and
-    URL counts. Other columns are ignored, and an empty table gives an archive without records.
+    URL counts. A page of any length is stored whole, in as many segments as it takes. Other columns are ignored, and
+    an empty table gives an archive without records.
     """
     date = (captured or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
@@ -85,19 +87,19 @@ def write_archives(pages: DataFrame, folder: str, layout: Layout = Layout(), cap
     # The separator that it insists on restores the last byte of a member, which is 0 for a record under 16 MiB.
     members = decided.mapInArrow(serialize, "member binary").select(F.col("member").cast("string"))
     members.write.option("maxRecordsPerFile", ARCHIVE_BYTES // layout.segment_bytes).text(folder, "none", lineSep="\0")
-    for name in filesystem.list_names(pages.sparkSession, folder):
-        if name.endswith(".txt"):
-            filesystem.rename(pages.sparkSession, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+    spark = pages.sparkSession
+    parts = [f"{folder}/{name.removesuffix('.txt')}" for name in filesystem.data_files(spark, folder)]
+    side_by_side(spark, lambda part: filesystem.rename(spark, f"{part}.txt", f"{part}.warc.gz"), parts)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """One row of ``RECORDS`` per logical record in the ``*.warc`` and ``*.warc.gz`` files below a folder.
 
     ``status`` is ``ok``, or else the record has no payload and it says why: ``missing_segment``,
-    ``conflicting_segments``, ``wrong_total_length``, ``broken_chunks`` or ``wrong_digest``. A segment stored twice counts
-    once. Where a file stops making sense, a ``broken_archive`` row has its path as ``url``. A revisit has no payload
-    either, but the size and digest that it states. Files are read once for whole records and once for segments, so
-    that only segments are shuffled. One file, compressed, and one record must fit in a task's memory.
+    ``conflicting_segments``, ``wrong_total_length``, ``broken_chunks`` or ``wrong_digest``. A segment stored twice
+    counts once. Where a file stops making sense, a ``broken_archive`` row has its path as ``url``. A revisit has no
+    payload either, but the size and digest that it states. Files are read once for whole records and once for
+    segments, so that only segments are shuffled. One file, compressed, and one record must fit in a task's memory.
     """
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     files = reader.load(filesystem.literal_path(folder)).select("path", "content")
