@@ -1,6 +1,7 @@
 """Which pickup days of a table were changed, and when, so that whatever was built from it can catch up."""
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -10,8 +11,6 @@ from pyspark.sql import SparkSession
 
 from flagfall.sources import filesystem
 
-_BEGUN, _ENDED = ".begun", ".ended"
-
 
 @dataclass(frozen=True)
 class ChangeLog:
@@ -23,43 +22,46 @@ class ChangeLog:
     spark: SparkSession
     folder: str
 
-    def begin(self, label: str, days: Collection[date]) -> str:
-        """Record the days that a change may touch, and return its name."""
-        numbers = (_number(name) for name in self._names())
-        change = f"{max(numbers, default=0) + 1:09d}-{quote(label, safe='')}"
-        self._write(change + _BEGUN, days)
+    def begin(self, days: Collection[date]) -> int:
+        """Record the days that a change may touch, and return its number."""
+        change = self._latest() + 1
+        self._write(f"{change}.begun", days)
         return change
 
-    def end(self, change: str, days: Collection[date]) -> None:
+    def end(self, change: int, days: Collection[date]) -> None:
         """Record the days that a change did touch."""
-        self._write(change + _ENDED, days)
+        self._write(f"{change}.ended", days)
 
-    def has_begun(self, label: str) -> bool:
-        """Whether a change with this label was ever begun."""
-        return any(name.partition("-")[2] == quote(label, safe="") + _BEGUN for name in self._names())
+    def claim(self, load_id: str) -> bool:
+        """Put a load on record, and tell whether this is the first attempt at it."""
+        name = f"{quote(load_id, safe='')}.load"
+        is_first = not self._has(name)
+        if is_first:
+            self._write(name, [])
+        return is_first
 
     def days_since(self, version: int, year: int) -> set[date]:
         """The days of a year that changes after the given one have touched."""
-        changes = (name for name in self._latest_entries() if _number(name) > version)
-        return {day for name in changes for day in self._days(name, year)}
+        return {day for change in range(self._latest(), version, -1) for day in self._days(change, year)}
 
     def version(self, year: int) -> int:
         """The number of the last change that touched a day of the year; 0 if there is none."""
-        return next((_number(name) for name in reversed(self._latest_entries()) if self._days(name, year)), 0)
+        return next((change for change in range(self._latest(), 0, -1) if self._days(change, year)), 0)
 
-    def _names(self) -> list[str]:
-        return [name for name in filesystem.list_names(self.spark, self.folder) if name.endswith((_BEGUN, _ENDED))]
+    def _latest(self) -> int:
+        """Found by bisection, since a stream adds too many entries to list them for each batch."""
+        limit = 1
+        while self._has(f"{limit}.begun"):
+            limit *= 2
+        return bisect_left(range(1, limit), True, key=lambda change: not self._has(f"{change}.begun"))
 
-    def _latest_entries(self) -> list[str]:
-        return list({_number(name): name for name in self._names()}.values())
+    def _has(self, name: str) -> bool:
+        return filesystem.exists(self.spark, f"{self.folder}/{name}")
 
-    def _days(self, name: str, year: int) -> list[date]:
+    def _days(self, change: int, year: int) -> list[date]:
+        name = f"{change}.ended" if self._has(f"{change}.ended") else f"{change}.begun"
         days = map(date.fromisoformat, json.loads(filesystem.read_text(self.spark, f"{self.folder}/{name}")))
         return [day for day in days if day.year == year]
 
     def _write(self, name: str, days: Collection[date]) -> None:
         filesystem.create_text(self.spark, self.folder, name, json.dumps(sorted(map(date.isoformat, days))))
-
-
-def _number(name: str) -> int:
-    return int(name.partition("-")[0])

@@ -68,7 +68,7 @@ class CleanTable:
         """Make ``trips``, which lie in the given months, all that those months hold. An ``issue_no`` is kept."""
         self.recover()
         before = self.files(months)
-        self.changes.begin("replace", [day for month in months for day in days_of(month)])
+        self.changes.begin([day for month in months for day in days_of(month)])
         self._overwrite(_by_day(trips))
         # A month without trips was not written above, so it has its old files still, and is now written empty.
         for month, files in self.files(before).items():
@@ -84,7 +84,7 @@ class CleanTable:
         cached. Of the stored trips, only the fingerprints of the touched days are shuffled.
         """
         self.recover()
-        days, is_repeat = rows_per_day(valid), self.changes.has_begun(load_id)
+        days, is_repeat = rows_per_day(valid), not self.changes.claim(load_id)
         months, fingerprint = set(map(month_of_day, days)), _fingerprint()
         before, new = self.files(months), dedupe_trips(valid)
         if before:
@@ -92,7 +92,7 @@ class CleanTable:
             held = possible_matches(stored.select(*fingerprint), arriving, list(fingerprint), sum(days.values()))
             new = new.withColumns(fingerprint).join(held, list(fingerprint), "left_anti")
 
-        change = self.changes.begin(load_id, days)
+        change = self.changes.begin(days)
         loaded = _by_day(new.withColumn("load_id", F.lit(load_id)))
         loaded.write.partitionBy("source_month").parquet(self.path, mode="append")
         added = {month: files.keys() - before.get(month, {}).keys() for month, files in self.files(months).items()}
