@@ -150,8 +150,9 @@ class PercentileSearch:
         limits = groups.where("open").selectExpr(*self.group, *ends)
         hits = join_groups(rows, broadcast_if_small(limits, span_count), self.group).where(" OR ".join(inside))
         lists = (F.expr(f"sort_array(collect_list(picked_{n})) AS sorted_{n}") for n in numbers)
-        gathered = hits.selectExpr(*self.group, *picked).groupBy(*self.group).agg(*lists)
-        return join_groups(groups, gathered, self.group, "left").selectExpr(*self.group, *map(_interpolated, numbers))
+        carried = (F.expr(f"any_value(span_{n}, true) AS span_{n}") for n in numbers)
+        both = hits.selectExpr(*self.group, *picked).unionByName(groups.drop("open"), allowMissingColumns=True)
+        return both.groupBy(*self.group).agg(*lists, *carried).selectExpr(*self.group, *map(_interpolated, numbers))
 
 
 def _extent() -> list[Column]:

@@ -19,9 +19,10 @@ log = logging.getLogger(__name__)
 def publish_forecasts(out: OutputFolder, horizon: int = HORIZON) -> DataFrame:
     """Publish the gap-filled history and the three forecasts from the published daily KPI table."""
     history = out.publish("forecast_history", series.daily_history(out.report("kpi_daily").select("date", "trips")))
-    by_arima = arima.forecast_sarimax(city_arima_model(history), horizon).select("date", "arima")
-    others = forecasting.forecast_all(history, horizon, models=["baseline", "linear_reg"])
-    return out.publish("demand_forecast", others.join(by_arima, "date", "left"))
+    forecasts = out.publish("demand_forecast", forecasting.forecast_all(history, horizon))
+    if forecasts.where("arima IS NOT NULL").isEmpty():
+        log.warning("No ARIMA model fits the city's history of %d, so its published forecast is empty.", out.year)
+    return forecasts
 
 
 def city_arima_model(history: DataFrame, interval_days: int = 0) -> DataFrame:

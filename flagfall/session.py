@@ -27,6 +27,8 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Nearly every trip is a group of its own in deduplication, so the small first-level map only adds misses.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage, and this is the cheapest description.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
