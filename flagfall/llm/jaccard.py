@@ -11,7 +11,7 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from flagfall.llm.components import connected_components
@@ -86,13 +86,20 @@ def _link(sets: DataFrame, similarity: Similarity, block_load: int) -> DataFrame
     """
     entries = _tiled_prefixes(sets, similarity, block_load)
     passed_on = entries.drop("n_shingles", "n_private", "sketch", "positions").schema
-    hopeful = entries.groupBy(*TILE).applyInArrow(
+    hopeful = _by_tile(entries).applyInArrow(
         lambda tile: hopeful_sets(tile, similarity).select(passed_on.names), passed_on
     )
-    tiles = sets.join(hopeful.hint("shuffle_hash"), "doc_id").groupBy(*TILE)
+    tiles = _by_tile(sets.join(hopeful.hint("shuffle_hash"), "doc_id"))
     return tiles.applyInArrow(lambda tile: link_sets(tile, similarity), TILE_LINKS)
 
 
+def _by_tile(rows: DataFrame) -> GroupedData:
+    """Group rows by tile. A leader's tiles go to the tasks in turn, where a hash would pile several on some."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    task = F.expr(f"int(pmod(hash(leader) + high_block * (high_block + 1) DIV 2 + low_block, {tasks}))")
+    return rows.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", *TILE)
+
+
 def _tiled_prefixes(sets: DataFrame, similarity: Similarity, block_load: int) -> DataFrame:
     """One row per set and tile, with the prefix shingles for which that tile answers.
 
