@@ -116,6 +116,12 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def release_memory() -> None:
+    """End a task by returning freed memory. Idle workers stay alive, and would each hold on to their peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 class SortedKeys:
     """Distinct hashes in sorted order. A directory of their leading bits takes the place of a binary search."""
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.llm.arrays import offsets_of, run_offsets
+from flagfall.llm.arrays import offsets_of, release_memory, run_offsets
 from flagfall.llm.tables import shuffle_partitions
 from flagfall.session import MAX_SHUFFLE_PARTITIONS
 
@@ -110,6 +110,7 @@ class Channel:
                         yield run.filter(pc.invert(is_own))
                 if own:
                     yield from handle(self._open(pa.Table.from_batches(own)))
+            release_memory()
 
         buckets = math.ceil(self.buckets / self.lanes) * self.lanes
         dealt = parcels.repartitionById(min(buckets, self.max_tasks), "bucket")

@@ -9,10 +9,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flagfall.llm.arrays import hash_spans, slices
+from flagfall.llm.arrays import hash_spans, release_memory, slices
 
 # A kernel sees about this much text at once, or one longer document. That bounds a task's working memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 class Spans(NamedTuple):
@@ -115,9 +115,7 @@ def apply_kernel(kernel: Callable[[pa.Array], pa.Array], column: Column | str, r
         for batch in batches:
             for rows in bounded_slices(batch):
                 yield kernel(batch[rows])
-        # Idle workers stay alive, and would each hold on to their peak memory.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        release_memory()
 
     # Without this mark the optimizer copies the call into each filter on its result, and runs it twice.
     return F.arrow_udf(sliced, result_type).asNondeterministic()(column)
