@@ -6,6 +6,7 @@ maps (Mytkowicz, Musuvathi and Schulte, 2014), so all chunks advance together, o
 """
 
 import re
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -69,16 +70,18 @@ def _state_maps(transducer: Transducer, state: int, chunks: np.ndarray) -> tuple
     """Per chunk its entry states and, for each, which entry of the next chunk it leads to and the tokens emitted.
 
     Every chunk is first read from the start state, and then from each state in which the chunk before it was left.
-    The transducer forgets all at a word's end, so the second reading nearly always closes the maps.
+    The transducer forgets all at a word's end, so the second reading nearly always closes the maps. Only along a
+    repetitive word does a state travel further, through chunks that recur; later readings are therefore remembered.
     """
     entries = np.zeros((len(chunks) + 1, 1), np.int64)
     entries[0] = state
     successors, counts = np.zeros((2, len(chunks), 1), np.int64)
     used = np.ones(len(entries), np.int64)
-    rows = np.arange(len(chunks))
+    rows, readings, run_once = np.arange(len(chunks)), 0, partial(_run_once, transducer, {})
     while len(rows):
-        columns = used[rows] - 1
-        exits, counts[rows, columns] = transducer.run(entries[rows, columns], chunks[rows])
+        columns, readings = used[rows] - 1, readings + 1
+        run = transducer.run if readings <= 2 else run_once
+        exits, counts[rows, columns] = run(entries[rows, columns], chunks[rows])
         new = (entries[rows + 1] != exits[:, None]).all(axis=1)
         opened = rows[new] + 1
         if used[opened].max(initial=0) == entries.shape[1]:
@@ -91,6 +94,15 @@ def _state_maps(transducer: Transducer, state: int, chunks: np.ndarray) -> tuple
     return entries, successors, counts
 
 
+def _run_once(transducer: Transducer, known: dict, states: np.ndarray, chunks: np.ndarray) -> np.ndarray:
+    """What ``Transducer.run`` gives, reading only those pairs of state and chunk that are not ``known`` yet."""
+    keys = list(zip(states.tolist(), map(bytes, chunks)))
+    if unseen := {key: row for row, key in enumerate(keys) if key not in known}:
+        rows = list(unseen.values())
+        known.update(zip(unseen, zip(*transducer.run(states[rows], chunks[rows]))))
+    return np.array([known[key] for key in keys]).T
+
+
 def _scan(successors: np.ndarray, counts: np.ndarray) -> None:
     """Compose each chunk's map with all before it, in place, doubling the reach at each step (Hillis and Steele)."""
     reach = 1
