@@ -14,6 +14,12 @@ UNKNOWN_PENALTY = 10.0
 VERDICT_SLOT_BITS = 20
 NO_PIECE = -1
 
+# A word with this many characters for each word of its length is searched as a batch of its own windows.
+LONG_WORD = 2048
+# Windows start this far apart. Most piece lengths divide it, which keeps the windows of a repetitive word in phase.
+WINDOW_STRIDE = 240
+WINDOWS_AT_ONCE = 2048
+
 
 class MergeOrder:
     """Tells which two pieces of a BPE model may stand side by side, by replaying the merges that form them."""
@@ -87,9 +93,44 @@ class Lattice:
         bounds = run_offsets(lengths[order])
         for start, end in zip(bounds, bounds[1:]):
             cells = starts[order[start:end]] + np.arange(lengths[order[start]])[:, None]
-            pieces[cells] = self._best_paths(mix(characters[cells] + 1))
+            words = mix(characters[cells] + 1)
+            if self.merge_order and len(words) >= LONG_WORD * (end - start):
+                pieces[cells.T] = [self._long_path(word) for word in words.T]
+            else:
+                pieces[cells] = self._best_paths(words)
         return pieces
 
+    def _long_path(self, word: np.ndarray) -> np.ndarray:
+        """The path through one long word of a BPE model, without a step for every character.
+
+        Only one path has neighbours that all stay apart. If the stitched one is not it, the whole word is searched.
+        """
+        path = self._stitched_path(word)
+        pieces = path[path != NO_PIECE]
+        if self.merge_order.allows(np.append(self.unknown_id, pieces[:-1]), pieces).all():
+            return path
+        return self._best_paths(word[:, None])[:, 0]
+
+    def _stitched_path(self, word: np.ndarray) -> np.ndarray:
+        """Search overlapping windows together, and join their paths as long as each agrees with the next.
+
+        Two windows are compared at a seam in the middle of their overlap. Where they differ, the search starts
+        again from the last piece before that seam's end.
+        """
+        seam, width = slice(2 * self.longest, 3 * self.longest), WINDOW_STRIDE + 5 * self.longest
+        path, start, count = np.full(len(word), NO_PIECE), 0, WINDOWS_AT_ONCE
+        while len(word) - start > width:
+            firsts = np.arange(start, min(start + count * WINDOW_STRIDE, len(word) - width), WINDOW_STRIDE)
+            paths = self._best_paths(word[firsts + np.arange(width)[:, None]])
+            agrees = (paths[WINDOW_STRIDE:, :-1][seam] == paths[seam, 1:]).all(axis=0)
+            joined = 1 + np.argmin(np.append(agrees, False))
+            found = np.append(paths[: seam.stop, 0], paths[seam.stop : seam.stop + WINDOW_STRIDE, :joined].T)
+            path[start : start + len(found)] = found
+            start += np.flatnonzero(found != NO_PIECE)[-1] + 1
+            count = min(8 * joined, WINDOWS_AT_ONCE)
+        path[start:] = self._best_paths(word[start:, None])[:, 0]
+        return path
+
     def _best_paths(self, characters: np.ndarray) -> np.ndarray:
         """Advance words of one length together; each is a column of character hashes."""
         length, count = characters.shape

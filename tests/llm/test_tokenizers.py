@@ -2,6 +2,7 @@ import json
 import random
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -9,7 +10,9 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tokenizers import Tokenizer
 
 from flagfall.llm import jobs, token_counts
+from flagfall.llm.piece_lattice import NO_PIECE, Lattice
 from flagfall.llm.pieces import PieceModel
+from flagfall.llm.texts import code_points
 from flagfall.llm.token_transducer import read_tokenizer
 from tests.builders import values
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
@@ -31,6 +34,14 @@ def hard_texts():
     return [*ODD_TEXTS, *mixed, *runs, unspaced, any_character, *(" " * size + "x" for size in range(40))]
 
 
+def unbroken_texts():
+    """Made-up words far longer than a window: runs in and out of phase, runs that break off, and random letters."""
+    rng = random.Random(10)
+    runs = [lead + unit * 12_000 for unit in (*"a-= ", "ha", "abc") for lead in ("", "x.")]
+    broken = "".join(rng.choice("aeo") * rng.randrange(900) for _ in range(20))
+    return [*runs, broken, *("".join(rng.choices(letters, k=30_000)) for letters in ("ACGT", "aeinst"))]
+
+
 @pytest.fixture(scope="module")
 def byte_path():
     return jobs.tokenizer_file(jobs.BYTE_TOKENIZER)
@@ -47,7 +58,7 @@ def library_counts(path, texts):
 
 
 def test_token_counts_equal_the_librarys(spark, byte_path):
-    texts = [*hard_texts(), "It's a very long text, isn't it?  " * 70_000]
+    texts = [*hard_texts(), *unbroken_texts(), "It's a very long text, isn't it?  " * 70_000]
     counted = values(token_counts.count_tokens(documents(spark, texts), byte_path), "doc_id", "n_bytes", "n_tokens")
     assert [row[1:] for row in counted] == library_counts(byte_path, texts)
 
@@ -75,7 +86,18 @@ def assert_like_library(spark, path, texts):
 
 
 def test_pieces_equal_the_librarys(spark, piece_path):
-    assert_like_library(spark, piece_path, [*hard_texts(), "A very long text goes on.\n" * 200_000])
+    assert_like_library(spark, piece_path, [*hard_texts(), *unbroken_texts(), "A very long text goes on.\n" * 200_000])
+
+
+def test_a_long_word_whose_end_decides_its_first_piece():
+    # A made-up vocabulary in which later pairs merge first, so the letters pair up from the word's far end.
+    word = "".join(map(chr, range(0x4E00, 0x4E00 + 2501)))
+    pieces = ["", *word, *(word[place : place + 2] for place in range(len(word) - 1))]
+    ids = {piece: number for number, piece in enumerate(pieces) if piece}
+    lattice = Lattice(ids, np.arange(len(pieces), dtype=float), unknown_id=0, by_merges=True)
+    path = lattice.segment(code_points(word), np.array([len(word)]))
+    expected = [word[0], *(word[place : place + 2] for place in range(1, len(word), 2))]
+    assert [pieces[number] for number in path[path != NO_PIECE]] == expected
 
 
 def test_a_unigram_model_without_bytes_that_squeezes_spaces(spark, piece_path, tmp_path):
