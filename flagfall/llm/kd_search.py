@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from flagfall.llm.arrays import run_offsets
+from flagfall.llm.arrays import ranges, run_offsets
 
 LEAF_POINTS = 64
 # Allowance for rounding, on scores and squared distances that are scaled to about 1.
@@ -94,6 +94,18 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
+def contenders(ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """The rows that can be among a query's best ``k``.
+
+    Equal vectors tie, and ties go to the smaller id. So only the first ``k`` of them can win, or one more where
+    a query passes over its own.
+    """
+    rows = np.ascontiguousarray(vectors).view(f"V{vectors.shape[1] * vectors.itemsize}").ravel()
+    kinds = np.unique(rows, return_inverse=True)[1]
+    order = np.lexsort((ids, kinds))
+    return order[ranges(0, np.diff(run_offsets(kinds[order]))) <= k]
+
+
 def search(
     space: Space,
     ids: np.ndarray,
@@ -108,6 +120,8 @@ def search(
     Each query takes the leaves in order of projected distance, twice as many at each step, and verifies their
     vectors until the next leaf is out of reach. Queries that take the same leaf in a step share one matrix product.
     """
+    contending = contenders(ids, vectors, k)
+    ids, vectors = ids[contending], vectors[contending]
     points = space.project_indexed(vectors)
     tree = KdTree.build(points, len(points) / LEAF_POINTS)
     homes = tree.leaves_of(points)

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from flagfall.llm import jobs, neighbours
-from flagfall.llm.kd_search import Space, chi_square_quantile, search
+from flagfall.llm.kd_search import Space, chi_square_quantile, contenders, search
 from flagfall.llm.neighbours import nearest_neighbours
 from tests.builders import INF, NAN, values
 from tests.llm.corpus import with_clashing_columns
@@ -67,6 +67,12 @@ def test_a_third_of_all_vectors_can_be_equal_and_ties_go_to_the_smaller_id(spark
     assert recall(found, vectors, range(0, 3000, 150), 20) == 1
 
 
+def test_only_copies_that_can_win_a_tie_are_verified():
+    vectors, ids = np.array([[1.0, 2], [1, 2], [2, 1], [1, 2], [1, 2], [1, 2]]), np.array([9, 3, 8, -1, 7, 5])
+    assert sorted(ids[contenders(ids, vectors, 2)]) == [-1, 3, 5, 8]
+    assert len(contenders(ids[:0], vectors[:0], 2)) == 0
+
+
 def test_unusable_vectors_odd_ids_and_empty_tables(spark):
     vectors = [[1, 2], [1, 2], [-3], [2, 0, 5], None, [], [0, -0.0], [1, None], [NAN, 1], [1, -INF], [7, 7]]
     table = with_clashing_columns(embeddings(spark, vectors, [-20, -20, *range(1, 9), None]))
