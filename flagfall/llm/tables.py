@@ -38,14 +38,16 @@ def with_fields(table: DataFrame, struct: Column) -> DataFrame:
 def one_row_per_id(table: DataFrame, id_column: str, *order: str) -> DataFrame:
     """Leave out rows without an id. Of rows that share one, keep the greatest by the ``order`` columns.
 
+    A hash of the whole row settles any tie that is left, so every pass and every retry keeps the same row.
     Only the ids are shuffled to find out whether any repeats; as a rule none does, and the rows stay where they are.
     """
     table = table.filter(F.col(id_column).isNotNull())
     if table.groupBy(F.col(id_column).alias("id")).count().filter("count > 1").isEmpty():
         return table
     place = unused_name(table, "place")
-    ranking = F.row_number().over(Window.partitionBy(id_column).orderBy(*map(F.desc, order)))
-    return table.withColumn(place, ranking).filter(F.col(place) == 1).drop(place)
+    ranking = F.row_number().over(Window.partitionBy(id_column).orderBy(*map(F.desc, order), place))
+    hashed = table.withColumn(place, F.xxhash64(F.to_json(F.struct("*"))))
+    return hashed.withColumn(place, ranking).filter(F.col(place) == 1).drop(place)
 
 
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:

@@ -56,6 +56,15 @@ def test_equal_keys_meet_in_one_bucket_and_no_record_is_lost(spark, limits):
     assert values(sums) == [(key, sum(range(key, 1000, 50))) for key in range(50)]
 
 
+def test_rows_that_tie_on_id_and_text_leave_the_same_one_in_any_order(spark):
+    rows = [(1, "same", source, {source or "": 1}) for source in ("a", "b", None, "c")] + [(1, "lesser", "z", {})]
+    schema = "doc_id long, text string, source string, `odd.name` map<string, int>"
+    shifted = (spark.createDataFrame(rows[shift:] + rows[:shift], schema).coalesce(1) for shift in range(3))
+    first, *others = (tables.one_row_per_id(table, "doc_id", "text").collect() for table in shifted)
+    assert [row.text for row in first] == ["same"]
+    assert others == [first, first]
+
+
 def test_a_hot_key_is_spread_over_tasks(spark):
     rows = spark.range(9000).withColumn("key", F.expr("if(id < 6000, 0, id)"))
     totalled = tables.with_group_totals(rows, ["key"], ["id"], size=(F.sum, F.lit(1)))
