@@ -39,17 +39,29 @@ def similar_documents(spark: SparkSession, data_dir: str, width: int = 4, thresh
     return jaccard.jaccard_join(read(spark, data_dir, "documents"), width, threshold)
 
 
-def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_ledger(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Measure the documents and store their rule ledger as Parquet, by default in the shared folder.
+
+    A finished ledger in ``ledger_dir`` is used as it is, and then no text is read.
+    """
+    folder = ledger_dir or fresh_folder(spark)
+    if not filesystem.exists(spark, f"{folder}/_SUCCESS"):
+        quality_rules.rule_ledger(read(spark, data_dir, "documents")).write.parquet(folder)
+    return spark.read.parquet(filesystem.literal_path(folder))
+
+
+def quality_ledger(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Each document's measurements and failure bits, the standard verdict, and whether even the minimal one fails."""
-    judged = quality_rules.apply_policy(quality_rules.rule_ledger(read(spark, data_dir, "documents")))
+    judged = quality_rules.apply_policy(stored_ledger(spark, data_dir, ledger_dir))
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    judged = judged.withColumn("base_failed", ~quality_rules.MINIMAL.keeps(F.col("failures")))
+    passes_base = quality_rules.MINIMAL.keeps(F.col("failures"), quality_rules.rules_of(judged))
+    judged = judged.withColumn("base_failed", ~passes_base)
     return judged.select(*leading, *(name for name in judged.columns if name not in leading))
 
 
-def rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_ablations(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """For each policy and rule, how many documents would stay without the rule, and how many if it were fatal."""
-    return quality_rules.ablations(quality_rules.rule_ledger(read(spark, data_dir, "documents")))
+    return quality_rules.ablations(stored_ledger(spark, data_dir, ledger_dir))
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str, k: int = 20, every: int = 20) -> DataFrame:

@@ -2,6 +2,7 @@
 
 Texts are read once. The ledger stores each document's measurements and one failure bit per rule. Choosing or
 changing a policy, and asking what each rule costs, is then bit arithmetic that never touches a text again.
+The bits' column records the rules that set them, also in Parquet, so an old ledger is never read by newer rules.
 """
 
 from collections.abc import Mapping, Sequence
@@ -91,29 +92,48 @@ def rule_ledger(documents: DataFrame, rules: Mapping[str, str] = RULES) -> DataF
     entry, also one that repeats or has no id. Other columns are ignored, and an empty table gives an empty ledger.
     """
     measured = documents.select("doc_id", _measurements().alias("measured")).select("doc_id", "measured.*")
-    return measured.withColumn("failures", _failures(rules))
+    return apply_rules(measured, rules)
 
 
-def apply_policy(ledger: DataFrame, policy: Policy = STANDARD, rules: Mapping[str, str] = RULES) -> DataFrame:
-    """Add to a ledger ``kept`` and the version of the ``policy`` that decided it."""
-    verdict = F.struct(policy.keeps(F.col("failures"), rules).alias("kept"), F.lit(policy.version).alias("policy"))
-    return with_fields(ledger, verdict)
+def apply_rules(ledger: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """Set a ledger's ``failures`` from its measurements, as after a change of a limit. No text is needed."""
+    if len(rules) > MAX_RULES:
+        raise ValueError(f"A ledger has room for {MAX_RULES} rules.")
+    bits = (F.when(F.expr(fails), 1 << bit).otherwise(0) for bit, fails in enumerate(rules.values()))
+    failures = reduce(lambda mask, bit: mask.bitwiseOR(bit), bits, F.lit(0).cast("long"))
+    record = {"rules": list(rules), "conditions": list(rules.values())}
+    return ledger.withColumn("failures", failures).withMetadata("failures", record)
+
+
+def rules_of(ledger: DataFrame) -> Mapping[str, str]:
+    """The rules that set a ledger's bits, in bit order; ``RULES`` if it was kept in a format that drops the record."""
+    record = ledger.schema["failures"].metadata
+    return dict(zip(record["rules"], record["conditions"])) if "rules" in record else RULES
+
+
+def apply_policy(ledger: DataFrame, policy: Policy = STANDARD, rules: Mapping[str, str] | None = None) -> DataFrame:
+    """Add to a ledger ``kept`` and the version of the ``policy`` that decided it. ``rules`` default to its own."""
+    kept = policy.keeps(F.col("failures"), rules or rules_of(ledger))
+    return with_fields(ledger, F.struct(kept.alias("kept"), F.lit(policy.version).alias("policy")))
 
 
 def keep_passing(documents: DataFrame, policy: Policy = STANDARD, rules: Mapping[str, str] = RULES) -> DataFrame:
     """The rows that the policy keeps, unchanged whatever their other columns are named. Nothing is shuffled."""
     measured = documents.select(F.struct("*").alias("row"), _measurements().alias("measured"))
-    ledger = measured.select("row", "measured.*").withColumn("failures", _failures(rules))
-    return apply_policy(ledger, policy, rules).filter("kept").select("row.*")
+    ledger = apply_rules(measured.select("row", "measured.*"), rules)
+    return apply_policy(ledger, policy).filter("kept").select("row.*")
 
 
-def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES, rules: Mapping[str, str] = RULES) -> DataFrame:
-    """What each rule does under each policy; no rows for an empty ledger.
+def ablations(
+    ledger: DataFrame, policies: Sequence[Policy] = POLICIES, rules: Mapping[str, str] | None = None
+) -> DataFrame:
+    """What each rule, by default of the ledger's own, does under each policy; no rows for an empty ledger.
 
     Of all ``documents``, so many have ``failed`` the rule and so many are ``kept``. ``kept_without`` would stay if the
     rule were ignored, and ``kept_if_fatal`` if it were fatal. ``always_with`` has the bits of the rules that fail
     whenever this one does, and is null if it never fails. All is computed from one count per distinct bit pattern.
     """
+    rules = rules or rules_of(ledger)
     patterns = ledger.groupBy("failures").count()
     failures = F.col("failures")
     bits = F.array(*(F.struct(F.lit(name), F.lit(1 << bit).cast("long")) for bit, name in enumerate(rules)))
@@ -135,13 +155,6 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES, rules: M
     )
 
 
-def _failures(rules: Mapping[str, str]) -> Column:
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"A ledger has room for {MAX_RULES} rules.")
-    bits = (F.when(F.expr(fails), 1 << bit).otherwise(0) for bit, fails in enumerate(rules.values()))
-    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits, F.lit(0).cast("long"))
-
-
 def _measurements() -> Column:
     return apply_kernel(_measure, F.col("text").cast("string"), ", ".join(f"{name} long" for name in MEASUREMENTS))
 

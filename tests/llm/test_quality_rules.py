@@ -66,6 +66,18 @@ def test_each_rule_sets_its_bit_and_policies_judge_a_stored_ledger(spark, tmp_pa
     assert kept == [[0, *range(3, 11)], [0, 3, 5, 6, 7], [0]]
 
 
+def test_a_stored_ledger_is_read_by_its_own_rules_and_takes_new_ones_without_texts(spark, tmp_path):
+    older, folder, no_data = dict(reversed(rules.RULES.items())), str(tmp_path / "ledger"), str(tmp_path / "absent")
+    rules.rule_ledger(documents(spark, [GOOD, FAULTY["too_short"], GOOD.upper()]), older).write.parquet(folder)
+    judged = jobs.quality_ledger(spark, no_data, folder)
+    assert list(rules.rules_of(judged).items()) == list(older.items())
+    assert values(judged, "doc_id", "base_failed", "kept") == [(0, False, True), (1, True, False), (2, False, False)]
+    ablated = jobs.rule_ablations(spark, no_data, folder).filter("policy = 'v2' AND failed > 0")
+    assert values(ablated, "rule", "kept_without") == [("mostly_capitals", 2), ("too_short", 2)]
+    lenient = rules.apply_rules(judged, rules.RULES | {"too_short": "n_words < 3"})
+    assert values(rules.apply_policy(lenient).filter("kept"), "doc_id") == [0, 1]
+
+
 def test_ablations_equal_counts_by_hand(spark):
     own_rules = {"a": "n_words = 1", "b": "n_words = 2", "c": "n_words = 3"}
     ledger = spark.createDataFrame([(bits,) for bits in (0, 0, 0b001, 0b010, 0b110, 0b110, 0b111)], "failures long")
