@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flagfall.operators import arima, forecasting, regression, series
 from flagfall.operators.series import HORIZON
 from flagfall.plans.inputs import YEAR, Source, folder_of, year_history
-from flagfall.plans.kpis import kpi_daily
+from flagfall.plans.kpis import kpi_daily, publish_kpi_tables
 from flagfall.plans.outputs import OutputFolder
 from flagfall.schema import PICKUP
 from flagfall.session import checkpointed
@@ -38,11 +38,14 @@ def demand_forecast(
 ) -> DataFrame:
     """Publish a year's history and its replay, regression and ARIMA forecasts side by side.
 
-    They are made from the daily KPI table in the output folder, which is built first if it is not there.
+    They are made from the output folder's daily KPI table, which is first built anew from ``source``. If the folder
+    holds the year's clean trips, those take the source's place, and a table that is up to date with them is reused.
     """
     out = OutputFolder(spark, output_dir, year)
-    if not out.has_report("kpi_daily"):
+    if not out.has_clean_trips():
         out.publish("kpi_daily", kpi_daily(spark, source, year))
+    elif not out.has_report("kpi_daily") or out.report_version("kpi_daily") < out.table_version():
+        publish_kpi_tables(out, ["kpi_daily"])
     return publish_forecasts(out, horizon)
 
 

@@ -6,10 +6,10 @@ import pytest
 
 from flagfall.errors import MissingInputError
 from flagfall.operators import evaluation
-from flagfall.plans import forecasts, scoring
+from flagfall.plans import forecasts, quality, scoring
 from flagfall.plans.outputs import OutputFolder
 from tests import brute_force
-from tests.builders import frame, trip, values, write_tables
+from tests.builders import file_states, frame, trip, values, write_tables
 from tests.compare import assert_same_rows
 
 FIGURES = ["days", "missing_days", "rmse", "mae", "mape"]
@@ -90,6 +90,21 @@ def test_a_short_series_is_only_replayed_and_unpaired_days_score_null(spark, tmp
     assert values(scoring.model_scorecard(spark, data_dir).drop("model")) == [(0, None, None, None)] * 3
 
 
+def test_a_second_forecast_sees_changed_trips_and_reuses_only_current_kpis(spark, tmp_path):
+    one, two = (write_tables(tmp_path / str(n), raw_trips=[trip(), trip(minutes=12)][:n]) for n in (1, 2))
+    out = OutputFolder(spark, str(tmp_path / "out"))
+
+    def replayed(data_dir):
+        return values(forecasts.demand_forecast(spark, data_dir, horizon=1, output_dir=out.path), "baseline")
+
+    assert (replayed(one), replayed(two)) == ([1], [2])
+    quality.clean_trips(spark, one, output_dir=out.path)
+    assert replayed(one) == [1]
+    current = file_states(out.report_path("kpi_daily"))
+    assert replayed(one) == [1]
+    assert file_states(out.report_path("kpi_daily")) == current
+
+
 def test_bias_corrections_are_scored_on_raw_and_clean_counts(spark, any_dir):
     forecast = by_date(forecasts.forecast_arima(spark, any_dir))
     lifts = {"published": forecast.mse / 4, "uncorrected": 0, "half_variance": forecast.sigma2 / 2}
