@@ -3,44 +3,32 @@
 1. Shingles are counted over the corpus, and each document's set is put in rare-first order (``shingles``).
 2. Equal sets shrink to one representative, so copies cost nothing further.
 3. Two sets can only be similar if their prefixes share a shingle. Sets therefore meet by prefix shingle, in tiles
-   of bounded size, however many of them hold it.
+   of bounded size, however many of them hold it (``jaccard_tiling``).
 4. A tile filters its pairs by length, position and suffix and verifies the rest (``jaccard_tiles``). It reports
    link counts and a spanning forest, so no list of pairs ever leaves a task.
 """
 
-import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.llm.components import connected_components
 from flagfall.llm.jaccard_tiles import TILE_LINKS, Similarity, hopeful_sets, link_sets
+from flagfall.llm.jaccard_tiling import BLOCK_LOAD, Tiling, by_tile
 from flagfall.llm.shingles import ordered_sets
-from flagfall.llm.tables import (
-    beside_texts,
-    lookup_join,
-    one_row_per_id,
-    settled,
-    shuffle_partitions,
-    with_group_totals,
-)
-
-# A tile joins two blocks. A block holds about this many shingles, and each set counts as at least SET_LOAD.
-BLOCK_LOAD = 1 << 20
-SET_LOAD = 1 << 11
-MIN_BLOCK_SETS = 96
-
-TILE = ["leader", "low_block", "high_block"]
+from flagfall.llm.tables import beside_texts, lookup_join, one_row_per_id, settled, with_group_totals
 
 
 def jaccard_join(
-    documents: DataFrame, width: int = 5, threshold: float = 0.8, block_load: int = BLOCK_LOAD
+    documents: DataFrame, width: int = 5, threshold: float = 0.8, block_load: int = BLOCK_LOAD, count_links: bool = True
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
 
     Returns per document ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to, its own
-    included) and ``n_links`` (how many documents it is linked with directly).
+    included) and ``n_links`` (how many documents it is linked with directly). Counting links takes time in the square
+    of a group of different near copies. Without ``count_links`` that column is left out, the components are the same,
+    and such a group takes time in proportion to its size.
 
     A shingle is ``width`` consecutive words with A-Z in lower case, compared by hash; a shorter text is one shingle,
     and a long one counts in full. A null text or one without words has an empty set and no links. Rows without
@@ -59,53 +47,36 @@ def jaccard_join(
     representatives = members.filter("doc_id = representative").select("doc_id", "copies")
     distinct = linkable.drop("set_key").join(representatives.hint("shuffle_hash"), "doc_id")
 
-    forest = settled(_link(distinct, similarity, block_load))
-    roots = connected_components(forest.select("doc_id", "root").distinct())
+    entries, tiling = settled(_led_prefixes(distinct, similarity)), Tiling(block_load)
+    if count_links:
+        forest = _link(distinct, tiling.all_tiles(entries), similarity)
+    else:
+        forest = _connect(distinct, entries, similarity, tiling)
     degrees = forest.groupBy(F.col("doc_id").alias("node")).agg(F.sum("links").alias("links"))
-    linked = settled(degrees.join(roots, "node", "left").withColumnRenamed("node", "representative"))
+    linked = settled(degrees.join(_roots(forest), "node", "left").withColumnRenamed("node", "representative"))
     placed = lookup_join(members, linked, ["representative"], ["doc_id"], "left")
-    return sets.join(placed.hint("merge"), "doc_id", "left").select(
+    joined = sets.join(placed.hint("merge"), "doc_id", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("root", "representative", "doc_id").alias("component_id"),
         F.expr("coalesce(copies - 1, 0) + coalesce(links, 0)").alias("n_links"),
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The document with the smallest id of each component of ``jaccard_join``, with all its columns."""
-    surplus = settled(jaccard_join(documents, width, threshold).filter("doc_id != component_id").select("doc_id"))
+    grouped = jaccard_join(documents, width, threshold, count_links=False)
+    surplus = settled(grouped.filter("doc_id != component_id").select("doc_id"))
     kept = one_row_per_id(documents, "doc_id", "text").join(beside_texts(surplus, surplus.count()), "doc_id", "anti")
     return kept.to(documents.schema)
 
 
-def _link(sets: DataFrame, similarity: Similarity, block_load: int) -> DataFrame:
-    """Each set's link count and smallest relative in every tile where it has a link.
-
-    Tiles are first joined on prefixes alone. A whole set then travels only to those in which it still has a chance.
-    """
-    entries = _tiled_prefixes(sets, similarity, block_load)
-    passed_on = entries.drop("n_shingles", "n_private", "sketch", "positions").schema
-    hopeful = _by_tile(entries).applyInArrow(
-        lambda tile: hopeful_sets(tile, similarity).select(passed_on.names), passed_on
-    )
-    tiles = _by_tile(sets.join(hopeful.hint("shuffle_hash"), "doc_id"))
-    return tiles.applyInArrow(lambda tile: link_sets(tile, similarity), TILE_LINKS)
-
-
-def _by_tile(rows: DataFrame) -> GroupedData:
-    """Group rows by tile. A leader's tiles go to the tasks in turn, where a hash would pile several on some."""
-    tasks = shuffle_partitions(rows.sparkSession)
-    task = F.expr(f"int(pmod(hash(leader) + high_block * (high_block + 1) DIV 2 + low_block, {tasks}))")
-    return rows.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", *TILE)
-
-
-def _tiled_prefixes(sets: DataFrame, similarity: Similarity, block_load: int) -> DataFrame:
-    """One row per set and tile, with the prefix shingles for which that tile answers.
+def _led_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """One entry per set and leader, with the prefix shingles for which that leader answers.
 
     A shingle's leader is the first set to have it in its prefix. Shingles with one leader are joined together,
-    which lets near copies meet once rather than once per shingle. A leader's sets are hashed into blocks, and
-    every two blocks make a tile.
+    which lets near copies meet once rather than once per shingle.
     """
     least_shared = F.expr(f"(n_shingles * {similarity.shared} + {similarity.total - 1}) DIV {similarity.total}")
     prefix = F.slice("shingles", 1, (F.size("shingles") - least_shared + 1).cast("int"))
@@ -114,22 +85,38 @@ def _tiled_prefixes(sets: DataFrame, similarity: Similarity, block_load: int) ->
     in_order = F.sort_array(F.collect_list(F.struct("position", "shingle")))
     routes = led.filter("leader < last").groupBy("doc_id", "leader").agg(in_order.alias("prefix"))
     outlines = sets.select("doc_id", "n_shingles", F.expr("n_shingles - size(shingles) AS n_private"), "sketch")
-    entries = settled(routes.join(outlines.hint("merge"), "doc_id"))
-
-    set_load = F.least(F.greatest("n_shingles", F.lit(SET_LOAD)), F.lit(block_load))
-    loaded = with_group_totals(entries, ["leader"], ["doc_id"], load=(F.sum, set_load), sets=(F.sum, F.lit(1)))
-    # A group that would fill only a few tiles is cut finer, until it has about one tile for every task.
-    for_all_tasks = math.isqrt(2 * shuffle_partitions(sets.sparkSession))
-    finer = F.least(F.ceil(F.col("sets") / MIN_BLOCK_SETS), F.lit(for_all_tasks))
-    blocks = F.greatest(F.ceil(F.col("load") / block_load), finer)
-    block = F.pmod(F.xxhash64("doc_id", "leader"), blocks)
-    paired = loaded.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    return paired.select(
-        "leader",
-        F.least("block", "other").alias("low_block"),
-        F.greatest("block", "other").alias("high_block"),
-        "block",
-        *outlines.columns,
-        F.col("prefix.shingle").alias("routed"),
-        F.col("prefix.position").alias("positions"),
+    return routes.join(outlines.hint("merge"), "doc_id").select(
+        "leader", *outlines.columns, F.expr("prefix.shingle AS routed"), F.expr("prefix.position AS positions")
+    )
+
+
+def _link(sets: DataFrame, tiled: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set's link count and smallest relative in every tile where it has a link, as a settled table.
+
+    Tiles are first joined on prefixes alone. A whole set then travels only to those in which it still has a chance.
+    """
+    passed_on = tiled.drop("n_shingles", "n_private", "sketch", "positions").schema
+    hopeful = by_tile(tiled).applyInArrow(
+        lambda tile: hopeful_sets(tile, similarity).select(passed_on.names), passed_on
     )
+    tiles = by_tile(sets.join(hopeful.hint("shuffle_hash"), "doc_id"))
+    return settled(tiles.applyInArrow(lambda tile: link_sets(tile, similarity), TILE_LINKS))
+
+
+def _connect(sets: DataFrame, entries: DataFrame, similarity: Similarity, tiling: Tiling) -> DataFrame:
+    """Enough of the links to connect all that the whole join would connect.
+
+    The sets of a crowded leader first meet one block of their number. That connects nearly all of a group of near
+    copies, and two sets that are connected need not meet. Every other pair still does, in a second pass.
+    """
+    opening, waiting = tiling.opening_tiles(entries)
+    forest = _link(sets, opening, similarity)
+    if not tiling.has_crowds(entries):
+        return forest
+    rooted = waiting.join(_roots(forest).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    rooted = settled(rooted.withColumn("root", F.coalesce("root", "doc_id")))
+    return forest.union(_link(sets, tiling.closing_tiles(rooted), similarity))
+
+
+def _roots(forest: DataFrame) -> DataFrame:
+    return connected_components(forest.select("doc_id", "root").distinct())

@@ -3,7 +3,7 @@ from fractions import Fraction
 
 import pytest
 
-from flagfall.llm import jobs, jobs_sql, shingles
+from flagfall.llm import jaccard, jobs, jobs_sql, shingles
 from flagfall.llm.jaccard import drop_near_duplicates, jaccard_join
 from tests.builders import values
 from tests.compare import assert_matches_sql
@@ -53,6 +53,28 @@ def test_small_tiles_and_common_shingles_count_each_link_once(spark, monkeypatch
     assert values(jaccard_join(documents(spark, texts), 3, 0.75, block_load=20_000)) == brute_force(texts, 3, 0.75)
 
 
+def test_crowds_keep_their_components_when_links_are_not_counted(spark):
+    texts = tangled_corpus()
+    grouped = jaccard_join(documents(spark, texts), 3, 0.85, block_load=2048, count_links=False)
+    assert values(grouped) == [row[:3] for row in brute_force(texts, 3, 0.85)]
+
+
+def test_connected_near_copies_do_not_all_meet(spark, monkeypatch):
+    tile_rows, link = [], jaccard._link
+
+    def counting_link(sets, tiled, similarity):
+        tile_rows.append(tiled.count())
+        return link(sets, tiled, similarity)
+
+    monkeypatch.setattr(jaccard, "_link", counting_link)
+    page = prose(random.Random(3), 100)
+    texts = [f"{page} visitor{number}" for number in range(1000)]
+    grouped = jaccard_join(documents(spark, texts), block_load=40_960, count_links=False)
+    assert values(grouped, "component_id") == [0] * len(texts)
+    # If all 50 blocks met, each set would go to 50 tiles.
+    assert sum(tile_rows) < 3 * len(texts)
+
+
 def test_the_threshold_itself_links_and_whole_texts_count(spark):
     rng = random.Random(2)
     words, long = [f"w{number}" for number in range(20)], prose(rng, 300_000, 10**9)
