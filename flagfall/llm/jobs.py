@@ -9,6 +9,7 @@ from flagfall.errors import MissingInputError
 from flagfall.llm import classifier, jaccard, line_dedup, mixing, neighbours, pii, quality_rules, token_counts, warc
 from flagfall.llm.pieces import PieceModel
 from flagfall.llm.pii_patterns import KINDS
+from flagfall.llm.tables import stored_once
 from flagfall.session import fresh_folder
 from flagfall.sources import filesystem
 
@@ -42,12 +43,10 @@ def similar_documents(spark: SparkSession, data_dir: str, width: int = 4, thresh
 def stored_ledger(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Measure the documents and store their rule ledger as Parquet, by default in the shared folder.
 
-    A finished ledger in ``ledger_dir`` is used as it is, and then no text is read.
+    A finished ledger in ``ledger_dir`` is used as it is, and then no text is read. A half-written one is not.
     """
     folder = ledger_dir or fresh_folder(spark)
-    if not filesystem.exists(spark, f"{folder}/_SUCCESS"):
-        quality_rules.rule_ledger(read(spark, data_dir, "documents")).write.parquet(folder)
-    return spark.read.parquet(filesystem.literal_path(folder))
+    return stored_once(spark, folder, lambda: quality_rules.rule_ledger(read(spark, data_dir, "documents")))
 
 
 def quality_ledger(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:

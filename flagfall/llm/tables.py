@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flagfall.operators.joins import MAX_BROADCAST_ROWS
 from flagfall.session import checkpointed, setting
+from flagfall.sources import filesystem
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -20,6 +21,19 @@ def settled(table: DataFrame) -> DataFrame:
         return checkpointed(table.select("*"))
 
 
+def stored_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The Parquet table kept in a folder, which is built and written only if no earlier run has finished it.
+
+    Each attempt has its own subfolder, so what a stopped run left behind is neither read nor in the way.
+    """
+    attempts = [f"{folder}/{name}" for name in filesystem.list_names(spark, folder) if name.startswith("attempt_")]
+    path = next((path for path in [folder, *attempts] if filesystem.exists(spark, f"{path}/_SUCCESS")), None)
+    if path is None:
+        path = f"{folder}/attempt_{len(attempts) + 1}"
+        build().write.parquet(path)
+    return spark.read.parquet(filesystem.literal_path(path))
+
+
 def unused_name(table: DataFrame, name: str) -> str:
     """A column name that clashes with none of the table's."""
     taken = {column.lower() for column in table.columns}

@@ -78,6 +78,16 @@ def test_a_stored_ledger_is_read_by_its_own_rules_and_takes_new_ones_without_tex
     assert values(rules.apply_policy(lenient).filter("kept"), "doc_id") == [0, 1]
 
 
+def test_a_half_written_ledger_is_built_again_and_then_kept(spark, tmp_path):
+    documents(spark, [GOOD, None]).write.parquet(str(tmp_path / "documents.parquet"))
+    stopped, folder = tmp_path / "ledger" / "attempt_1", str(tmp_path / "ledger")
+    stopped.mkdir(parents=True)
+    # A made-up file, cut off as if its writer had been stopped.
+    (stopped / "part-0.parquet").write_bytes(b"PAR1")
+    for data in (tmp_path, tmp_path / "absent"):
+        assert values(jobs.quality_ledger(spark, str(data), folder), "doc_id", "kept") == [(0, True), (1, False)]
+
+
 def test_ablations_equal_counts_by_hand(spark):
     own_rules = {"a": "n_words = 1", "b": "n_words = 2", "c": "n_words = 3"}
     ledger = spark.createDataFrame([(bits,) for bits in (0, 0, 0b001, 0b010, 0b110, 0b110, 0b111)], "failures long")
