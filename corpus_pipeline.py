@@ -5,12 +5,14 @@ the columns that they were given. Null, blank and repeated rows fare as each sta
 blank text fails the quality rules, and rows without an id or with a repeated one go when lines are deduplicated.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.llm import jaccard, jobs, line_dedup, mixing, quality_rules
+from flagfall.llm.tables import stored_once
 from flagfall.session import fresh_folder
-from flagfall.sources import filesystem
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,11 +61,5 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     folder = output_dir or fresh_folder(spark)
     docs = jobs.read(spark, sf_dir, "documents")
     for number, (name, stage) in enumerate(STAGES, 1):
-        attempts = f"{folder}/{number}_{name}"
-        paths = [f"{attempts}/{attempt}" for attempt in filesystem.list_names(spark, attempts)]
-        path = next((path for path in paths if filesystem.exists(spark, f"{path}/_SUCCESS")), None)
-        if path is None:
-            path = f"{attempts}/attempt_{len(paths) + 1}"
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(filesystem.literal_path(path))
+        docs = stored_once(spark, f"{folder}/{number}_{name}", partial(stage, spark, docs, sf_dir))
     return docs
