@@ -10,18 +10,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.llm import arrays
 from flagfall.llm.parcels import Batches
 from flagfall.llm.tables import one_row_per_id, settled
 from flagfall.llm.texts import Texts, apply_kernel, bounded_slices, code_points
+from flagfall.sources import filesystem
 
 DITTO_ROW = 0
 # The copies of a model are averaged on the executors, cut into this many blocks.
 AVERAGED_BLOCKS = 256
 BLOCKS = "block long, values binary"
+SAVED_COLUMNS = ["ngram_sizes", "vectors", "weights", "biases"]
 
 
 @dataclass(frozen=True)
@@ -92,6 +94,20 @@ class SubwordClassifier:
     weights: np.ndarray
     biases: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder as one Parquet row, whose size its buckets and dimensions fix."""
+        parts = self.features.ngram_sizes, self.vectors, self.weights, self.biases
+        spark.createDataFrame(pa.table([[np.ravel(part)] for part in parts], SAVED_COLUMNS)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SubwordClassifier":
+        """A model that ``save`` wrote. It gives the very same probabilities."""
+        saved = spark.read.parquet(filesystem.literal_path(path)).toArrow()
+        ngram_sizes, vectors, weights, biases = (arrays.ragged(saved[name])[0] for name in SAVED_COLUMNS)
+        weights = weights.reshape(-1, len(biases))
+        vectors = vectors.reshape(-1, len(weights))
+        return cls(Features(len(vectors), tuple(ngram_sizes.tolist())), vectors, weights, biases)
+
     def classify(self, documents: DataFrame, output: str = "probabilities") -> DataFrame:
         """Add the probability of each class, in class order, which depends on the whole ``text`` and on nothing else.
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flagfall.llm import jobs
-from flagfall.llm.classifier import Features, Training, train_classifier
+from flagfall.llm.classifier import Features, SubwordClassifier, Training, train_classifier
 from tests.builders import values
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 
@@ -53,6 +53,16 @@ def test_odd_rows_get_probabilities_that_depend_on_the_whole_text_alone(spark):
     assert (found[1], found[6]) == (found[2], found[None])
 
 
+def test_a_saved_model_scores_as_before(spark, tmp_path):
+    rng, path = np.random.default_rng(1), str(tmp_path / "model [1]")
+    parts = (rng.standard_normal(shape, np.float32) for shape in ((100, 4), (4, 3), 3))
+    model, table = SubwordClassifier(Features(100, (2, 5)), *parts), documents(spark, ODD_TEXTS)
+    model.save(spark, path)
+    loaded = SubwordClassifier.load(spark, path)
+    assert loaded.features == model.features
+    assert values(loaded.classify(table)) == values(model.classify(table))
+
+
 def test_no_examples_give_even_odds(spark):
     model = train_classifier(documents(spark, []), spark.createDataFrame([], LABELS), training=QUICK)
     assert values(model.classify(documents(spark, ["a b", None])), "probabilities") == [[0.5, 0.5]] * 2
