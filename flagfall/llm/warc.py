@@ -7,9 +7,10 @@ transfer framing off the payload.
 
 import base64
 import hashlib
+import re
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
-from itertools import groupby
+from itertools import groupby, islice
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from flagfall.errors import MissingInputError
 from flagfall.llm.parcels import Batches
 from flagfall.llm.tables import one_row_per_id, settled, with_group_totals
 from flagfall.llm.texts import SLICE_BYTES, bounded_slices
@@ -31,6 +33,8 @@ URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n%b\r\n\r\n"
 # An archive is read whole by one task, so none gets more record content than this.
 ARCHIVE_BYTES = 128 << 20
+# What a folder holds only while it is being written: uncommitted tasks, and archives that still await their name.
+UNFINISHED = re.compile(r"_temporary|part-\d+-[0-9a-f-]{36}-c\d+\.txt")
 
 SEGMENTS = pa.schema(
     {"origin": pa.string(), "number": pa.int64(), "fields": pa.map_(pa.string(), pa.string()), "block": pa.binary()}
@@ -100,7 +104,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     counts once. Where a file stops making sense, a ``broken_archive`` row has its path as ``url``. A revisit has no
     payload either, but the size and digest that it states. Files are read once for whole records and once for
     segments, so that only segments are shuffled. One file, compressed, and one record must fit in a task's memory.
+    A segment that names no origin stands alone. A folder that ``write_archives`` has not finished is refused.
     """
+    if any(map(UNFINISHED.fullmatch, filesystem.list_names(spark, folder))):
+        raise MissingInputError(f"The archives in {folder} were not written to the end.")
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     files = reader.load(filesystem.literal_path(folder)).select("path", "content")
     whole = files.mapInArrow(lambda batches: _batched(_whole_records(batches), RECORDS), from_arrow_schema(RECORDS))
@@ -165,8 +172,8 @@ def _whole_records(files: Batches) -> Iterator[dict]:
     for path, content in _rows(files):
         try:
             for fields, block in parse_records(content):
-                if "warc-segment-number" not in fields:
-                    yield _record([(None, fields, block)])
+                if not _origin(fields):
+                    yield _record([(_segment_number(fields), fields, block)])
         except FormatError as error:
             yield {"url": path, "status": str(error)}
 
@@ -175,20 +182,34 @@ def _segments(files: Batches) -> Iterator[dict]:
     for _, content in _rows(files):
         try:
             for fields, block in parse_records(content):
-                if "warc-segment-number" in fields:
-                    origin = fields.get("warc-segment-origin-id", fields.get("warc-record-id"))
-                    number = _number(fields["warc-segment-number"]) or 0
+                if origin := _origin(fields):
+                    number = _segment_number(fields)
                     yield {"origin": origin, "number": number, "fields": list(fields.items()), "block": block}
         except FormatError:
             # The pass over whole records reports the file.
             continue
 
 
+def _segment_number(fields: dict[str, str]) -> int | None:
+    """None for a whole record, and 0 for a segment whose number cannot be read."""
+    return (_number(fields["warc-segment-number"]) or 0) if "warc-segment-number" in fields else None
+
+
+def _origin(fields: dict[str, str]) -> str | None:
+    """The id by which a segment finds the rest of its record; none for a whole record."""
+    if "warc-segment-number" not in fields:
+        return None
+    return _bare(fields.get("warc-segment-origin-id", fields.get("warc-record-id")))
+
+
 def _reassembled(segments: Batches) -> Iterator[dict]:
     for origin, rows in groupby(_rows(segments), key=lambda row: row[0]):
-        copies = groupby(rows, key=lambda row: (row[1], row[3]))
-        parts = [(number, dict(fields), block) for _, number, fields, block in (next(same) for _, same in copies)]
-        yield _record(parts) | {"record_id": _bare(origin)}
+        parts = []
+        for number, rivals in groupby(rows, key=lambda row: row[1]):
+            # Two different blocks show a conflict, so no more are held, however many claim the same place.
+            for block, copies in islice(groupby(rivals, key=lambda row: row[3]), 2):
+                parts.append((number, dict(next(copies)[2]), block))
+        yield _record(parts) | {"record_id": origin}
 
 
 def _record(parts: list[tuple[int | None, dict[str, str], bytes]]) -> dict:

@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 
 import pytest
 
+from flagfall.errors import MissingInputError
 from flagfall.llm import jobs, jobs_sql
 from flagfall.llm.warc import PAGE_URN, Layout, read_archives, write_archives
 from flagfall.llm.warc_format import FormatError, decode_chunks
@@ -101,6 +102,26 @@ def test_segments_are_joined_across_files_and_faults_are_named(spark, tmp_path):
     ]
 
 
+def test_rival_and_nameless_segments_do_not_pile_up_in_one_record(spark, tmp_path):
+    # Corrupted on purpose: many blocks claim one place, and three segments name no origin.
+    rivals = [record(b"%d" % n, WARC_Segment_Origin_ID="<hot>", WARC_Segment_Number=2) for n in range(500)]
+    nameless = [record(b"%d" % n, WARC_Type="continuation", WARC_Segment_Number=n) for n in (1, 2, 3)]
+    (tmp_path / "a.warc").write_bytes(b"".join(rivals + nameless))
+    found = values(read_archives(spark, str(tmp_path)), "record_id", "status", "n_segments")
+    assert found == [*[(None, "missing_segment", 1)] * 3, ("hot", "conflicting_segments", 2)]
+
+
+def test_the_archives_of_a_stopped_writer_are_refused(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
+    monkeypatch.setattr("flagfall.sources.filesystem.rename", stop)
+    with pytest.raises(OSError, match="stopped"):
+        write_archives(spark.createDataFrame([(1, None, "hi")], PAGES), str(tmp_path / "out"))
+    with pytest.raises(MissingInputError, match="not written to the end"):
+        read_archives(spark, str(tmp_path / "out"))
+
+
 @pytest.mark.parametrize("body", [b"", b"2\r\nab\r\n", b"-2\r\nab\r\n0\r\n\r\n", b"ff\r\nab\r\n0\r\n\r\n"])
 def test_bad_framing_is_refused(body):
     with pytest.raises(FormatError):
