@@ -53,6 +53,12 @@ def read_monthly_deliveries(spark: SparkSession, inbox: str, max_files_per_batch
     return reader.load(filesystem.literal_path(inbox)).select("path")
 
 
+def delivered_trips(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """The raw rows of the files that one batch of ``read_monthly_deliveries`` names."""
+    paths = [row.path for row in batch.collect()]
+    return scan_paths(spark, paths) if paths else schema.empty_table(spark, schema.RAW_TRIPS)
+
+
 class StreamJob(ABC):
     """A job that keeps its checkpoint and tables in ``folder``, and goes on from there after a stop."""
 
@@ -98,9 +104,7 @@ class TripStream(StreamJob):
 
     def update(self, batch: DataFrame, batch_no: int) -> None:
         if batch.columns == ["path"]:
-            paths = [row.path for row in batch.collect()]
-            rows = scan_paths(self.spark, paths) if paths else schema.empty_table(self.spark, schema.RAW_TRIPS)
-            batch = with_source_month(rows, self.months)
+            batch = with_source_month(delivered_trips(self.spark, batch), self.months)
         with cached(prepare_trips(batch, keep=["source_file"])) as prepared:
             self.add(prepared, self.clean_table.insert_new(valid_trips(prepared), f"batch-{batch_no}"), batch_no)
 

@@ -13,7 +13,7 @@ from flagfall.operators.kpi import kpi_by, kpi_hourly_timeseries
 from flagfall.plans.outputs import REPORTS
 from flagfall.session import setting
 from flagfall.sources.snapshots import SnapshotTable
-from flagfall.streaming.base import RunningReport, StreamJob
+from flagfall.streaming.base import RunningReport, StreamJob, delivered_trips
 
 
 class HourlySeriesStream(RunningReport):
@@ -110,6 +110,24 @@ class ForecastErrorStream(StreamJob):
         return self.errors.read()
 
 
+class MonthlyForecastErrorStream(ForecastErrorStream):
+    """The same errors from ``read_monthly_deliveries``, for files whose columns and types drift.
+
+    Such files are only opened within a batch, so the counts are kept in snapshots in place of Spark's state store.
+    """
+
+    output_mode = "append"
+
+    def transform(self, deliveries: DataFrame) -> DataFrame:
+        return deliveries
+
+    def update(self, batch: DataFrame, batch_no: int) -> None:
+        actuals = SnapshotTable(self.spark, f"{self.folder}/actuals", {"date": "date", "real_data": "bigint"})
+        both = super().transform(delivered_trips(self.spark, batch)).unionByName(actuals.read(before=batch_no))
+        added = both.groupBy("date").agg(F.sum("real_data").alias("real_data"))
+        super().update(actuals.write(added, batch_no), batch_no)
+
+
 def _fixed_at_first_start(table: DataFrame, path: str) -> DataFrame:
     """Store a table unless an earlier start has, so that a restart judges by the same yardstick."""
     snapshots = SnapshotTable(table.sparkSession, path, dict(table.dtypes))

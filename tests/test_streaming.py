@@ -10,7 +10,13 @@ from flagfall import schema
 from flagfall.plans import kpis_sql, quality_sql
 from flagfall.plans.outputs import REPORTS
 from flagfall.streaming.base import read_deliveries, read_monthly_deliveries, read_trip_deliveries
-from flagfall.streaming.demand import AnomalyAlertStream, ForecastErrorStream, HourlySeriesStream, TopZonesStream
+from flagfall.streaming.demand import (
+    AnomalyAlertStream,
+    ForecastErrorStream,
+    HourlySeriesStream,
+    MonthlyForecastErrorStream,
+    TopZonesStream,
+)
 from flagfall.streaming.quality import CleanTripsStream, LateArrivalStream, QaSummaryStream
 from tests.builders import arrow_table, frame, late, trip, values
 from tests.compare import assert_matches_sql
@@ -175,3 +181,16 @@ def test_one_cleaning_stream_feeds_several_reports_from_drifting_files(spark, tm
     assert values(reports[0].result(), "total_rows", "total_dropped_count") == [(2, 1), (4, 3)]
     assert values(reports[1].result(), "date", "trips") == [(date(2019, 2, 2), 1)]
     assert len(list(tmp_path.rglob("clean_trips"))) == 1
+
+
+def test_forecast_errors_count_drifting_files_once(spark, inbox, folder):
+    forecast = spark.createDataFrame([(date(2020, 1, 1), 4.0)], "date date, baseline double")
+    job = MonthlyForecastErrorStream(spark, folder, ["2020-01"], forecast)
+    deliveries, rows = read_monthly_deliveries(spark, str(inbox.folder)), [trip("2020-01-01 08:00:00")]
+    pq.write_table(arrow_table(rows, schema.TRIP | {"passenger_count": "double"}), inbox.folder / "a_2020-01.parquet")
+    crash_after_storing(job, deliveries)
+    later = arrow_table(rows * 2, schema.TRIP)
+    times_as_text = later.drop_columns(schema.PICKUP).append_column(schema.PICKUP, later[schema.PICKUP].cast("string"))
+    pq.write_table(times_as_text, inbox.folder / "b_2020-01.parquet")
+    job.catch_up(deliveries)
+    assert values(job.result(), "date", "real_data", "running_mae") == [(date(2020, 1, 1), 3, 1.0)]
