@@ -12,14 +12,17 @@ from flagfall.errors import MissingInputError
 from flagfall.functions.calendar import months_of
 from flagfall.operators import kpi
 from flagfall.operators.cleaning import prepare_trips
+from flagfall.plans.analyses import publish_analyses
 from flagfall.plans.anomalies import publish_anomaly_report
+from flagfall.plans.charts import publish_chart_datasets
 from flagfall.plans.forecasts import publish_forecasts
-from flagfall.plans.inputs import YEAR
+from flagfall.plans.inputs import YEAR, StoredTrips
 from flagfall.plans.kpis import publish_kpi_tables
 from flagfall.plans.maintenance import apply_late_trips, apply_reissues
 from flagfall.plans.outputs import OutputFolder
 from flagfall.plans.quality import audit_issues_in_force, clean_and_audit
-from flagfall.plans.scoring import publish_scores
+from flagfall.plans.scoring import publish_overlay, publish_scores
+from flagfall.sources import filesystem
 from flagfall.sources.tables import read_late_trips, read_reissued_trips
 
 log = logging.getLogger(__name__)
@@ -45,11 +48,23 @@ STAGES = {
     "score": Stage(publish_scores, ["forecast_by_model", "model_scorecard"]),
 }
 
+# Steps that are only run on request, but from then on kept up to date. One output of each shows that it was asked for.
+FOLLOW_UPS = {
+    "charts": Stage(publish_chart_datasets, ["top_zones"]),
+    "overlay": Stage(lambda _, out: publish_overlay(out), ["forecast_overlay"]),
+    "analyse": Stage(
+        lambda data_dir, out: publish_analyses(StoredTrips(out.clean_table.path, data_dir), out), ["zone_concentration"]
+    ),
+}
+
 
 def run_year(
     spark: SparkSession, year: int, data_dir: str, output_dir: str, stop_after: str | None = None
 ) -> list[str]:
-    """Run the stages that are unfinished or behind the clean table, up to ``stop_after``, and return their names."""
+    """Run the stages that are unfinished or behind the clean table, up to ``stop_after``, and return their names.
+
+    A run to the end also publishes again those ``FOLLOW_UPS`` that the stages have left out of date.
+    """
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"There is no stage {stop_after!r}; the stages are {', '.join(STAGES)}.")
     out = OutputFolder(spark, output_dir, year)
@@ -65,8 +80,8 @@ def run_year(
             ledger.record(f"{name}.{run_no:06d}", run_no=run_no, table_version=out.table_version())
             ran.append(name)
         if name == stop_after:
-            break
-    return ran
+            return ran
+    return ran + _follow_up(data_dir, out)
 
 
 def run_manifest(out: OutputFolder) -> DataFrame:
@@ -116,6 +131,20 @@ def refresh_year_reports(
     return out.stacked_reports(reports, "output_name", [*kpi.MEASURES, *figures])
 
 
+def _follow_up(data_dir: str, out: OutputFolder) -> list[str]:
+    """Redo the requested follow-ups, unless that was done after the last run of any stage, and return their names."""
+    ledger, last_run = out.ledger("follow_ups"), out.ledger("stages").next_run_no() - 1
+    if ledger.next_run_no() > last_run:
+        return []
+    paths = {name: out.report_path(step.outputs[0]) for name, step in FOLLOW_UPS.items()}
+    requested = [name for name, path in paths.items() if filesystem.exists(out.spark, path)]
+    for name in requested:
+        log.info("Bringing %s of %d up to date", name, out.year)
+        FOLLOW_UPS[name].run(data_dir, out)
+    ledger.record(f"{last_run:06d}", run_no=last_run)
+    return requested
+
+
 def _finished_stages(out: OutputFolder) -> dict[str, dict]:
     """What is on record about the latest run of each stage."""
     entries = sorted(out.ledger("stages").entries().items(), key=lambda entry: entry[1]["run_no"])

@@ -128,6 +128,19 @@ def test_reports_follow_reissues_and_late_trips_in_either_order(spark, tmp_path,
     assert_refreshed(out, data)
 
 
+def test_published_chart_data_follows_late_trips(spark, small_dir, tmp_path):
+    raw = [trip(f"{day} 08:00:00") for day in ("2019-12-10", "2020-01-01", "2020-02-01")]
+    data = write_tables(tmp_path / "data", raw_trips=raw, late_trips=[late(trip("2019-12-11 08:00:00"))])
+    shutil.copy(f"{small_dir}/zone_lookup.parquet", data)
+    out = OutputFolder(spark)
+    for command in ("year", "charts", "late-trips"):
+        cli.main([command, "--input", data, "--output", out.path])
+    assert values(out.report("top_zones"), "trips") == [1, 1]
+    assert yearly.run_year(spark, 2019, data, out.path) == [*yearly.STAGES, "charts"]
+    assert values(out.report("top_zones"), "trips") == [2, 2]
+    assert yearly.run_year(spark, 2019, data, out.path) == []
+
+
 def test_a_refresh_matches_its_sql_and_a_second_one_changes_no_output(spark, data_dir):
     out = OutputFolder(spark)
     stacked = yearly.refresh_year_reports(spark, data_dir, output_dir=out.path).toArrow()
