@@ -4,6 +4,9 @@ Masking an address achieves little if the words around it occur nowhere else. Ea
 is a protected entity ``c`` with the information content ``IC(c) = -log2 p(c)``. A term ``t`` discloses
 ``PMI(c; t) = log2(p(c, t) / (p(c) p(t)))`` of that, where probabilities are shares of all documents. A term that
 discloses ``IC(c) / strictness`` or more gives way to a more general term that does not, or else is removed.
+
+Every entity is scored. Where it shares just one text with a term, in however many copies, they may have met by chance,
+so the estimate is smoothed: the term counts as standing in one more document, which does not name the entity.
 """
 
 import re
@@ -22,6 +25,7 @@ from flagfall.llm.parcels import Batches
 from flagfall.llm.pii_patterns import HINT, KINDS, Mention, find_mentions
 from flagfall.llm.tables import salted_join, settled
 from flagfall.llm.texts import Spans, Texts, apply_kernel, begins_character, bounded_slices
+from flagfall.operators.joins import MAX_BROADCAST_ROWS
 
 SPAN_KINDS = (*KINDS, "listed", "term")
 SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "replacement": pa.string()})
@@ -34,13 +38,13 @@ class Protection:
     """What is protected and how strictly.
 
     ``listed`` names further entities, such as people or diagnoses. A term and an entity must share ``min_texts``
-    different texts to count as related, since any rare word would seem to give away what it once stood next to.
+    different texts to count as related; above 1, what gives away an entity of fewer texts stays in clear.
     ``broader`` maps a term in lower case to a more general one. Other terms are generalised to their first
     ``stem_characters``, as a postcode is to its district.
     """
 
     strictness: float = 1.25
-    min_texts: int = 2
+    min_texts: int = 1
     listed: Sequence[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
     stem_characters: int = 3
@@ -154,26 +158,34 @@ def _risky_terms(corpus: DataFrame, holders: DataFrame, protection: Protection)
     entities = named.groupBy("entity").agg(
         F.bit_xor(F.xxhash64("text_key")).alias("whereabouts"),
         F.sum("copies").alias("n_entity"),
-        support.alias("recurs"),
+        support.alias("supported"),
     )
-    recurring = salted_join(named, entities.filter("recurs"), ["entity"], ["text_key"])
+    scored = salted_join(named, entities.filter("supported"), ["entity"], ["text_key"])
     in_text = F.collect_set(F.struct(F.col("whereabouts").alias("entity"), "n_entity")).alias("named")
-    contexts = settled(recurring.groupBy("text_key", "copies").agg(in_text))
+    contexts = settled(scored.groupBy("text_key", "copies").agg(in_text))
 
-    def discloses(together: Column) -> Column:
+    def discloses(together: Column, unseen: Column | int = 0) -> Column:
         information = -F.log2(F.col("n_entity") / total)
-        return information + F.log2(together / F.col("n_term")) >= information / protection.strictness
+        return information + F.log2(together / (F.col("n_term") + unseen)) >= information / protection.strictness
 
+    # A term too common to disclose an entity even if it were in all the entity's documents needs no count.
+    may_disclose = discloses(F.col("n_entity"))
+    frequencies = settled(_term_frequencies(corpus, protection).filter(F.col("n_term") >= protection.min_texts))
+    (occurrences,) = frequencies.agg(F.sum("n_term")).first()
+    # Fewer than MAX_BROADCAST_ROWS terms can each have more than this share of all occurrences.
+    common = F.broadcast(frequencies.filter(F.col("n_term") > (occurrences or 0) / MAX_BROADCAST_ROWS))
+
+    # What is too common for a text's most frequent entity is so for all its others, and need not be shuffled.
+    largest = contexts.select("text_key", F.array_max("named.n_entity").alias("n_entity"))
+    distinct = holders.select("text_key", F.col("text").cast("string")).distinct().join(largest, "text_key")
     sets = apply_kernel(lambda column: arrays.as_lists(*_term_sets(column, protection)), "text", "array<long>")
-    distinct = holders.select("text_key", F.col("text").cast("string")).distinct().join(contexts, "text_key", "semi")
-    terms = settled(distinct.select("text_key", sets.alias("set"))).select("text_key", F.explode("set").alias("term"))
-    frequent = _term_frequencies(corpus, protection).filter(F.col("n_term") >= protection.min_texts)
-    counted = salted_join(terms, frequent, ["term"], ["text_key"])
+    terms = distinct.withColumn("set", sets).select("text_key", "n_entity", F.explode("set").alias("term"))
+    candidates = terms.join(common, "term", "left").filter(F.col("n_term").isNull() | may_disclose)
+    counted = salted_join(settled(candidates.select("text_key", "term")), frequencies, ["term"], ["text_key"])
 
-    # A term too common to disclose an entity even if it were in all the entity's documents needs no count.
     paired = counted.join(contexts, "text_key").select("text_key", "copies", "term", "n_term", F.inline("named"))
-    pairs = settled(paired.filter(discloses(F.col("n_entity")) & (F.col("n_entity") < total)))
-    is_risky = support & discloses(F.sum("copies"))
+    pairs = settled(paired.filter(may_disclose & (F.col("n_entity") < total)))
+    is_risky = support & discloses(F.sum("copies"), unseen=(F.count("*") == 1).cast("int"))
     verdicts = pairs.groupBy("entity", "term", "n_entity", "n_term").agg(is_risky.alias("risky"))
     risky = salted_join(pairs, verdicts.filter("risky").select("entity", "term"), ["entity", "term"], ["text_key"])
     return risky.groupBy("text_key").agg(F.collect_set("term").alias("terms"))

@@ -5,7 +5,9 @@ import math
 import random
 import re
 
-from flagfall.llm import jobs
+import pytest
+
+from flagfall.llm import jobs, pii
 from flagfall.llm.pii import Protection, sanitize
 from tests.builders import values
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
@@ -49,7 +51,9 @@ def test_pattern_spans_equal_plain_regular_expressions(spark):
     assert spans_of(sanitized) == list(map(plain_matches, texts))
 
 
-def test_term_spans_equal_brute_force(spark):
+@pytest.mark.parametrize("broadcast_limit", [400, 1_000_000])
+def test_term_spans_equal_brute_force(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(pii, "MAX_BROADCAST_ROWS", broadcast_limit)
     rng, names = random.Random(2), ["".join(random.Random(seed).choices("abcé", k=5)) for seed in range(300)]
     texts = [" ".join(rng.choices(names, k=6)) for _ in range(300)]
     for person in range(12):
@@ -66,9 +70,10 @@ def test_term_spans_equal_brute_force(spark):
             for term in (term for term in own if term.start() < start):
                 holding = {number for number, found in enumerate(terms) if term[0] in (match[0] for match in found)}
                 both = naming & holding
-                disclosure = math.log2(len(both) * len(texts) / len(naming) / len(holding))
+                unseen = len({texts[number] for number in both}) == 1
+                disclosure = math.log2(len(both) * len(texts) / len(naming) / (len(holding) + unseen))
                 allowed = math.log2(len(texts) / len(naming)) / 1.25
-                if len({texts[number] for number in both}) >= 2 and disclosure >= allowed:
+                if disclosure >= allowed:
                     base.insert(-1, ("term", *term.span()))
     assert 10 < sum(len(spans) > 1 for spans in expected) < 69
     assert spans_of(sanitize(documents(spark, texts))) == expected
@@ -82,7 +87,14 @@ def test_telling_terms_are_generalised_or_removed_and_clean_texts_stay(spark):
     sanitized = sanitize(documents(spark, [*telling, *copied, "Zyzzyx", *others]), protection)
     texts = [text for _, text in values(sanitized, "doc_id", "sanitized_text")]
     assert texts[0] == "[LISTED], a doctor in Bri* of [REDACTED], saw case a"
-    assert texts[3:] == ["a quokka saw [IP]"] * 5 + ["Zyzzyx", *others]
+    assert texts[3:] == ["a [REDACTED] saw [IP]"] * 5 + ["Zyzzyx", *others]
+
+
+def test_an_entity_of_one_text_loses_its_telling_terms_but_not_a_chance_neighbour(spark):
+    others = ["write to the quay at noon"] * 198 + ["tomorrow"]
+    sanitized = sanitize(documents(spark, ["write to Quarrendon at jq@example.org tomorrow", *others]))
+    texts = [text for _, text in values(sanitized, "doc_id", "sanitized_text")]
+    assert texts == ["write to Qua* at [EMAIL] tomorrow", *others]
 
 
 def test_long_runs_take_linear_time_and_overlaps_leave_nothing(spark):
