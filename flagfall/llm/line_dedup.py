@@ -29,12 +29,14 @@ LINES_PER_NARROW_ROW = 16
 ONE_PLACE_LEFT = np.uint64(pow(int(arrays.GOLDEN), -1, 1 << 64))
 
 
-def repeated_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 8) -> DataFrame:
+def repeated_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 5) -> DataFrame:
     """The lines that repeat an earlier one: ``doc_id``, ``line``, ``earlier_doc_id``, ``earlier_line`` and ``edits``.
 
     Lines end at line feeds, count from 0, and are ordered by document id and then number. A line repeats another if
-    both have the same words, or if both have ``min_words`` words and at most ``max_edits`` insertions, deletions
-    or replacements of a word turn one into the other. The earlier line is one such line, and may be a repeat itself.
+    both have the same words, or if at most ``max_edits`` insertions, deletions or replacements of a word turn one into
+    the other and leave at least ``min_words - max_edits`` words untouched. So it is enough that the longer line has
+    ``min_words`` words, and the defaults find every pair that is one edit apart and has a similarity of 0.8 or more.
+    The earlier line is one such line, and may be a repeat itself.
     A line of ``n`` words has about ``n ** max_edits`` variants, so bounds above 1 suit short lines only.
     With a bound of 1, lines and texts of any length take linear time.
 
@@ -45,7 +47,7 @@ def repeated_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 8)
 
 
 def dedup_lines(
-    documents: DataFrame, max_edits: int = 1, min_words: int = 8, removed_column: str | None = None
+    documents: DataFrame, max_edits: int = 1, min_words: int = 5, removed_column: str | None = None
 ) -> DataFrame:
     """The documents without their ``repeated_lines``, whose numbers go into ``removed_column`` if one is named.
 
@@ -153,10 +155,10 @@ def _variant_type(max_edits: int) -> np.dtype:
 
 
 def _variant_counts(lengths: np.ndarray, max_edits: int, min_words: int) -> np.ndarray:
-    total, ways = np.sign(lengths), (lengths >= min_words).astype(np.int64)
+    total, ways = np.sign(lengths), 1
     for deleted in range(max_edits):
         ways = ways * (lengths - deleted) // (deleted + 1)
-        total += ways
+        total += ways * (lengths - deleted > min_words - max_edits)
     return total
 
 
@@ -169,8 +171,7 @@ def _variants(ids: np.ndarray, texts: Texts, max_edits: int, min_words: int) ->
     places = arrays.ranges(0, lengths)
     terms = texts.hashes(words) * np.cumprod(np.full(lengths.max(), arrays.GOLDEN))[places]
     sums = np.cumulative_sum(terms, include_initial=True)
-    # Short lines get a key of their own kind, so that they match only their equals.
-    whole = sums[ends] - sums[ends - lengths] + (lengths < min_words)
+    whole = sums[ends] - sums[ends - lengths]
     tails = np.repeat(sums[ends], lengths) - sums[1:]
     first_changes = tails * ONE_PLACE_LEFT - tails - terms
 
@@ -179,9 +180,10 @@ def _variants(ids: np.ndarray, texts: Texts, max_edits: int, min_words: int) ->
         level = np.zeros(len(line), _variant_type(max_edits))
         level["key"], level["doc_id"], level["line"] = whole[line], doc_ids[line], numbers[line]
         levels, changes, end = [level], first_changes, ends[line]
-        start = np.where(lengths[line] < min_words, end, end - lengths[line])
+        start = end - lengths[line]
         for done in range(max_edits):
-            choices = end - start
+            words_left = places[end - 1] + 1 - done
+            choices = np.where(words_left > min_words - max_edits, end - start, 0)
             deleted, level = arrays.ranges(start, choices), np.repeat(level, choices)
             level["key"] += changes[deleted]
             level["gaps"][:, done] = places[deleted] - done + 1

@@ -1,3 +1,4 @@
+import math
 import random
 
 import pytest
@@ -17,13 +18,24 @@ def distance(left, right):
     return row[-1]
 
 
+def untouched(left, right, edits):
+    """The most words that stay when at most so many edits turn one line into the other."""
+    if abs(len(left) - len(right)) > edits:
+        return -math.inf
+    if not left or not right:
+        return 0
+    if left[0] == right[0]:
+        return 1 + untouched(left[1:], right[1:], edits)
+    return max(untouched(left[a:], right[b:], edits - 1) for a, b in [(1, 1), (1, 0), (0, 1)])
+
+
 def brute_force(texts, max_edits, min_words):
     seen, trimmed = [], []
     for text in texts:
         kept = []
         for line in (text or "").split("\n"):
             words = words_of(line)
-            near = (other for other in seen if min(len(words), len(other)) >= min_words)
+            near = (other for other in seen if other and untouched(words, other, max_edits) >= min_words - max_edits)
             if not words or not (words in seen or any(distance(words, other) <= max_edits for other in near)):
                 kept.append(line)
             seen.append(words)
@@ -48,7 +60,17 @@ def test_removal_equals_brute_force(spark, max_edits, min_words):
 def test_repeats_too_many_to_broadcast_are_joined_by_shuffle(spark, monkeypatch):
     monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", 0)
     texts = tangled_corpus()
-    assert values(dedup_lines(documents(spark, texts)), "doc_id", "text") == brute_force(texts, 1, 8)
+    assert values(dedup_lines(documents(spark, texts)), "doc_id", "text") == brute_force(texts, 1, 5)
+
+
+def test_one_edit_in_five_words_makes_a_repeat_but_one_in_four_does_not(spark):
+    texts = ["a b c d e", "a b x d e", "a b d e", "p q r s", "p q x s", "p q s", "p q r s t"]
+    assert values(repeated_lines(documents(spark, texts)), "doc_id", "earlier_doc_id") == [(1, 0), (2, 0), (6, 3)]
+
+
+def test_a_line_just_below_the_floor_meets_the_line_it_was_cut_from(spark):
+    texts = ["a b c d e f g h", "a b c e f g h"]
+    assert values(repeated_lines(documents(spark, texts), min_words=8)) == [(1, 0, 0, 0, 1)]
 
 
 def test_each_repeat_names_an_earlier_line_and_their_distance(spark):
