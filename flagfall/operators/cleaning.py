@@ -9,6 +9,7 @@ from flagfall import schema
 from flagfall.functions.file_names import month_part, named_for, source_month
 from flagfall.functions.reuse import once_per_row
 from flagfall.functions.trip import avg_speed, trip_duration
+from flagfall.operators.lots import LOT, deal_by_day, rows_per_day
 from flagfall.operators.rules import PICKED_UP_IN_SOURCE_MONTH, STANDARD, RuleSet
 
 # Two rows that agree in these are copies of one trip. Duration and speed follow from them.
@@ -82,9 +83,10 @@ def dedupe_trips(prepared: DataFrame, rules: RuleSet = STANDARD, within: Sequenc
     """One row per trip and value of the ``within`` columns.
 
     Each task drops its own copies before the shuffle, so a trip that is repeated without end
-    still reaches its reducer only once per task.
+    still reaches its reducer only once per task. Trips that are dealt into lots stay in them.
     """
-    distinct = prepared.select(*TRIP_IDENTITY, *within).distinct()
+    lot = [LOT] if LOT in prepared.columns and LOT not in within else []
+    distinct = prepared.select(*TRIP_IDENTITY, *lot, *within).distinct()
     return with_duration_and_speed(distinct, rules).select(*within, *schema.CLEAN_TRIPS)
 
 
@@ -93,9 +95,15 @@ def count_copies(prepared: DataFrame, rules: RuleSet = STANDARD) -> DataFrame:
     return with_duration_and_speed(prepared.groupBy(*TRIP_IDENTITY).agg(F.count("*").alias("copies")), rules)
 
 
-def clean_trips(raw: DataFrame, rules: RuleSet = STANDARD) -> DataFrame:
-    """The distinct valid trips. Rows are compared after defaults, so a null can equal a value."""
-    return dedupe_trips(valid_trips(prepare_trips(raw, rules), rules), rules)
+def clean_trips(raw: DataFrame, rules: RuleSet = STANDARD, by_day: bool = False) -> DataFrame:
+    """The distinct valid trips. Rows are compared after defaults, so a null can equal a value.
+
+    With ``by_day`` the days are counted at once, and the shuffle that drops copies also clusters the trips by day.
+    """
+    valid = valid_trips(prepare_trips(raw, rules), rules)
+    if by_day:
+        valid = deal_by_day(valid.select(*TRIP_IDENTITY), raw, rows_per_day(in_month(raw)), F.xxhash64(*TRIP_IDENTITY))
+    return dedupe_trips(valid, rules)
 
 
 def _conjunction(rules: RuleSet) -> str:

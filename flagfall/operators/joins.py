@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # The most that is sent to every executor, roughly 100 MB: rows of keys and a few numbers, or bare hashes.
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_HASHES = 2_000_000
+# A word of a Bloom filter that stands for more rows than this lets over half of all others through.
+MAX_ROWS_PER_WORD = 32
 
 
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
@@ -18,12 +20,21 @@ def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
 def possible_matches(large: DataFrame, small: DataFrame, columns: Sequence[str], row_count: int) -> DataFrame:
     """The rows of ``large`` that could equal a row of ``small``, to spare an exact join all the others.
 
-    Only a hash per row of ``small`` is broadcast, and only if its ``row_count`` allows. Otherwise all rows stay.
+    A hash per row of ``small`` is broadcast if its ``row_count`` allows, or else a Bloom filter of no greater size.
+    Where that would be too full, or cost more than it can spare, all rows stay.
     """
-    if row_count > MAX_BROADCAST_HASHES:
-        return large
     hashed = F.xxhash64(*columns).alias("row_hash")
-    return large.select("*", hashed).join(F.broadcast(small.select(hashed)), "row_hash", "left_semi").drop("row_hash")
+    rows, hashes = large.select("*", hashed), small.select(hashed)
+    if row_count <= MAX_BROADCAST_HASHES:
+        return rows.join(F.broadcast(hashes), "row_hash", "left_semi").drop("row_hash")
+    if row_count > MAX_BROADCAST_HASHES * MAX_ROWS_PER_WORD or row_count >= large.count():
+        return large
+    # A row sets three bits in one 64-bit word. With four rows to a word, about one in a hundred others gets through.
+    word = F.pmod(F.shiftright("row_hash", 18), min(row_count // 4 + 1, MAX_BROADCAST_HASHES))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(row_hash, {shift}) & 63))" for shift in (0, 6, 12)))
+    words = hashes.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("word_bits"))
+    has_bits = (word == F.col("word")) & (bits.bitwiseAND(F.col("word_bits")) == bits)
+    return rows.join(F.broadcast(words), has_bits, "left_semi").drop("row_hash")
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

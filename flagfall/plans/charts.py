@@ -47,7 +47,7 @@ def publish_chart_datasets(source: Source, out: OutputFolder) -> dict[str, DataF
 def chart_datasets(spark: SparkSession, data_dir: str, year: int = YEAR, output_dir: str | None = None) -> DataFrame:
     """Go from a year's raw trips to all chart data. Returns each dataset's rows and null cells as read back."""
     out = OutputFolder(spark, output_dir, year)
-    out.replace_year(year_trips(spark, data_dir, year))
+    out.store_year(data_dir)
     publish_kpi_tables(out, CHARTED_KPI_TABLES)
 
     def size(name: str, dataset: DataFrame) -> DataFrame:

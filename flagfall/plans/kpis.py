@@ -22,7 +22,7 @@ def publish_kpi_tables(out: OutputFolder, names: Sequence[str] = kpi.TABLES) ->
 def kpi_tables(spark: SparkSession, data_dir: str, year: int = YEAR, output_dir: str | None = None) -> DataFrame:
     """Clean a year and publish all eight KPI tables. Returns them stacked, each row under its joined key."""
     out = OutputFolder(spark, output_dir, year)
-    out.replace_year(year_trips(spark, data_dir, year))
+    out.store_year(data_dir)
     publish_kpi_tables(out)
     return out.stacked_reports(kpi.TABLES, "kpi_table", [*kpi.MEASURES, "trip_pct", "money_pct"])
 

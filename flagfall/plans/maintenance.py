@@ -10,7 +10,7 @@ from flagfall.functions.calendar import months_of
 from flagfall.functions.file_names import named_for
 from flagfall.operators import kpi, revisions
 from flagfall.operators.cleaning import clean_trips, dedupe_trips, prepare_trips, valid_trips
-from flagfall.plans.inputs import YEAR, year_raw_trips, year_trips
+from flagfall.plans.inputs import YEAR, year_raw_trips
 from flagfall.plans.outputs import OutputFolder
 from flagfall.schema import small_table
 from flagfall.session import cached, checkpointed
@@ -168,5 +168,5 @@ def _with_clean_table(spark: SparkSession, data_dir: str, year: int, output_dir:
     out = OutputFolder(spark, output_dir, year)
     out.clean_table.recover()
     if not out.has_clean_trips():
-        out.replace_year(year_trips(spark, data_dir, year))
+        out.store_year(data_dir)
     return out

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from flagfall.functions.calendar import months_of
 from flagfall.operators import anomalies, density, kpi
 from flagfall.operators.charts import HOUR_COLUMNS, PAYMENT_COLUMNS
+from flagfall.operators.cleaning import clean_trips
 from flagfall.operators.forecasting import MODELS
 from flagfall.operators.rules import STANDARD, STRICT
+from flagfall.plans.inputs import Source, StoredTrips, year_raw_trips, year_trips
 from flagfall.plans.inputs import YEAR
 from flagfall.schema import Schema
 from flagfall.session import fresh_result_folder
@@ -200,9 +202,16 @@ class OutputFolder:
         """The year's stored clean trips."""
         return self.clean_table.read(months_of(self.year))
 
-    def replace_year(self, trips: DataFrame) -> None:
-        """Make these clean trips all that the clean table holds of the year."""
-        self.clean_table.replace_months(trips, months_of(self.year))
+    def replace_year(self, trips: DataFrame, by_day: bool = False) -> None:
+        """Make these trips, whether cleaned ``by_day`` or not, all that the clean table holds of the year."""
+        self.clean_table.replace_months(trips, months_of(self.year), by_day)
+
+    def store_year(self, source: Source) -> None:
+        """Replace the year by the clean trips of a source, shuffling them only once."""
+        if isinstance(source, StoredTrips):
+            self.replace_year(year_trips(self.spark, source, self.year))
+        else:
+            self.replace_year(clean_trips(year_raw_trips(self.spark, source, self.year), by_day=True), by_day=True)
 
     def table_version(self) -> int:
         """A number that rises whenever the year's stored clean trips may have changed."""

@@ -43,8 +43,8 @@ def clean_trips(
     A rerun replaces these months, also those that have no clean trips any more. Returns the year's stored trips.
     """
     out = OutputFolder(spark, output_dir, year)
-    trips = cleaning.clean_trips(year_raw_trips(spark, data_dir, year, months))
-    out.clean_table.replace_months(trips, months_of(year) if months is None else months_of(year, months))
+    trips = cleaning.clean_trips(year_raw_trips(spark, data_dir, year, months), by_day=True)
+    out.clean_table.replace_months(trips, months_of(year) if months is None else months_of(year, months), by_day=True)
     return out.clean_trips()
 
 
@@ -57,7 +57,7 @@ def qa_summary(spark: SparkSession, data_dir: str, year: int = YEAR, output_dir:
 def clean_and_audit(data_dir: str, out: OutputFolder) -> None:
     """Store the clean table and publish the quality report, shuffling the trips for only one of them."""
     prepared = cleaning.prepare_trips(year_raw_trips(out.spark, data_dir, out.year))
-    out.replace_year(cleaning.dedupe_trips(cleaning.valid_trips(prepared)))
+    out.store_year(data_dir)
     out.publish("qa_summary", audit.qa_report(audit.qa_counts(prepared, out.clean_trips())))
 
 

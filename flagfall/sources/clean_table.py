@@ -1,9 +1,9 @@
 """The clean trip table: Parquet, one partition per source month, clustered by day, no trip twice."""
 
-from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +13,18 @@ from flagfall.errors import MissingInputError
 from flagfall.functions.calendar import days_of, month_of_day
 from flagfall.operators.cleaning import TRIP_IDENTITY, dedupe_trips
 from flagfall.operators.joins import possible_matches
+from flagfall.operators.lots import rows_per_day
 from flagfall.operators.revisions import highest_issues
 from flagfall.schema import PICKUP
-from flagfall.session import fresh_folder
+from flagfall.session import fresh_folder, setting
 from flagfall.sources import filesystem
 from flagfall.sources.change_log import ChangeLog
+from flagfall.sources.file_cuts import Cut, even_cuts, within_cut
 from flagfall.sources.ledger import Ledger
 
 TARGET_FILE_BYTES = 128 << 20
+# Each file that compaction writes is a branch of a query, so this bounds the size of its plans.
+FILES_PER_WRITE = 256
 
 _PARTITION = "source_month="
 # The date lets Parquet skip other days. The other two tell where a trip came from, and being in the
@@ -64,12 +68,15 @@ class CleanTable:
         """The issue in force for those of the months that were stored from a reissue."""
         return highest_issues(self._scan(months).where(F.col("issue_no").isNotNull()))
 
-    def replace_months(self, trips: DataFrame, months: Collection[str]) -> None:
-        """Make ``trips``, which lie in the given months, all that those months hold. An ``issue_no`` is kept."""
+    def replace_months(self, trips: DataFrame, months: Collection[str], by_day: bool = False) -> None:
+        """Make ``trips``, which lie in the given months, all that those months hold. An ``issue_no`` is kept.
+
+        Trips that were cleaned ``by_day`` are written as they lie. Others are shuffled first.
+        """
         self.recover()
         before = self.files(months)
         self.changes.begin([day for month in months for day in days_of(month)])
-        self._overwrite(_by_day(trips))
+        self._overwrite(_dated(trips) if by_day else _by_day(trips))
         # A month without trips was not written above, so it has its old files still, and is now written empty.
         for month, files in self.files(before).items():
             if files == before[month]:
@@ -106,14 +113,14 @@ class CleanTable:
         """Rewrite the months that have several files under half the target size, and return them. No trip changes.
 
         Their trips are first copied to the shared folder, and the copy is put on record. If the job stops while it
-        replaces the months, the next write to the table completes that first.
+        replaces the months, the next write to the table completes that first. Neither step shuffles or sorts trips.
         """
         self.recover()
         files = self.files()
         months = [month for month in files if sum(2 * size < target_bytes for size in files[month].values()) > 1]
         if months:
             copy = CleanTable(self.spark, fresh_folder(self.spark))
-            _evenly_filed(self, months, target_bytes).write.partitionBy("source_month").parquet(copy.path)
+            self._copy_evenly(months, target_bytes, copy)
             number = len(self._compactions().entries()) // 2 + 1
             self._compactions().record(f"{number}-copied", copy=copy.path, months=months, target_bytes=target_bytes)
             self.recover()
@@ -125,15 +132,40 @@ class CleanTable:
         number = len(entries) // 2 + 1
         if pending := entries.get(f"{number}-copied"):
             copy = CleanTable(self.spark, pending["copy"])
-            self._overwrite(_evenly_filed(copy, pending["months"], pending["target_bytes"]))
+            files = copy.files(pending["months"])
+            if missing := sorted(set(pending["months"]) - set(files)):
+                raise MissingInputError(f"{copy.path} has no trips of {', '.join(missing)}.")
+            # With these two settings each task reads one whole file, and so writes it again as it is.
+            largest = str(max(size for sizes in files.values() for size in sizes.values()))
+            with (
+                setting(self.spark, "spark.sql.files.maxPartitionBytes", largest),
+                setting(self.spark, "spark.sql.files.openCostInBytes", largest),
+            ):
+                self._overwrite(copy._scan(files))
             self._compactions().record(f"{number}-replaced")
 
     def _compactions(self) -> Ledger:
         return Ledger(self.spark, f"{self.path}.log/compactions")
 
+    def _copy_evenly(self, months: Collection[str], target_bytes: int, copy: "CleanTable") -> None:
+        """Copy months into files of about the target size, each filled by one task from consecutive stored rows."""
+        files = self.files(months)
+        wanted = {month: max(1, round(sum(sizes.values()) / target_bytes)) for month, sizes in files.items()}
+        cuts = even_cuts(self._scan(months), wanted)
+        # Spark would otherwise run a union of single partitions as one task.
+        with setting(self.spark, "spark.sql.unionOutputPartitioning", "false"):
+            for start in range(0, len(cuts), FILES_PER_WRITE):
+                parts = (self._scan_cut(cut).coalesce(1) for cut in cuts[start : start + FILES_PER_WRITE])
+                copy._write(reduce(DataFrame.unionByName, parts), "append")
+
     def _overwrite(self, stored: DataFrame) -> None:
-        writer = stored.write.partitionBy("source_month").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
+        self._write(stored, "overwrite")
+
+    def _write(self, stored: DataFrame, mode: str) -> None:
+        # A task has few months. With a file open for each, it need not sort its trips by month.
+        with setting(stored.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "4"):
+            writer = stored.write.partitionBy("source_month").option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.path, mode=mode)
 
     def _folder(self, month: str) -> str:
         return f"{self.path}/{_PARTITION}{month}"
@@ -152,43 +184,25 @@ class CleanTable:
         reader = self.spark.read.schema(schema.ddl(_STORED)).option("basePath", self.path)
         return reader.parquet(*map(filesystem.literal_path, paths))
 
+    def _scan_cut(self, cut: Cut) -> DataFrame:
+        return self._scan_paths([f"{self._folder(cut.month)}/{name}" for name in cut.files]).where(within_cut(cut))
+
     def _scan_days(self, days: Collection[date]) -> DataFrame:
         listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
         return self._scan(set(map(month_of_day, days))).where(f"pickup_date IN ({listed or 'NULL'})")
 
 
-def rows_per_day(trips: DataFrame) -> dict[date, int]:
-    """The number of rows on each pickup date. The calendar bounds its size."""
-    return dict(trips.groupBy(F.to_date(PICKUP)).count().collect())
-
-
 def _fingerprint() -> dict[str, Column]:
     """A trip's pickup time and 128 bits hashed from all its values, by which copies are told from other trips."""
     return {PICKUP: F.col(PICKUP), **{f"hash_{seed}": F.xxhash64(F.lit(seed), *TRIP_IDENTITY) for seed in (1, 2)}}
 
 
+def _dated(trips: DataFrame) -> DataFrame:
+    dated = trips.withColumn("pickup_date", F.to_date(PICKUP))
+    return dated.select(*(name for name in _STORED if name in dated.columns))
+
+
 def _by_day(trips: DataFrame) -> DataFrame:
     # Without rebalancing, every task would write a sliver of every month. It merges small days and splits
     # large ones, so files are of even size.
-    dated = trips.withColumn("pickup_date", F.to_date(PICKUP))
-    return dated.select(*(name for name in _STORED if name in dated.columns)).hint("rebalance", "pickup_date")
-
-
-def _evenly_filed(table: CleanTable, months: Collection[str], target_bytes: int) -> DataFrame:
-    """A table's months with one partition per file to be, of about the target size and holding consecutive days."""
-    rows, days = table._scan(months), dict(sorted(rows_per_day(table.read(months)).items()))
-    files = {month: max(1, round(sum(sizes.values()) / target_bytes)) for month, sizes in table.files(months).items()}
-    if missing := sorted(set(months) - set(files)):
-        raise MissingInputError(f"{table.path} has no trips of {', '.join(missing)}.")
-    month_rows, done, stretches = Counter(), Counter(), []
-    for day, count in days.items():
-        month_rows[month_of_day(day)] += count
-    for day, count in days.items():
-        month = month_of_day(day)
-        earlier, per_row = sum(n for other, n in files.items() if other < month), files[month] / month_rows[month]
-        stretches.append(f"DATE '{day}', array({earlier + done[month] * per_row}D, {count * per_row}D)")
-        done[month] += count
-    # Each day takes a stretch of its month's files, and a hash places each trip within that stretch.
-    stretch = F.expr(f"map({', '.join(stretches)})[pickup_date]")
-    place = (F.pmod(F.xxhash64(*TRIP_IDENTITY), 1 << 16) + 0.5) / (1 << 16)
-    return rows.repartitionById(sum(files.values()), F.floor(stretch[0] + stretch[1] * place).cast("int"))
+    return _dated(trips).hint("rebalance", "pickup_date")
