@@ -1,11 +1,12 @@
 """The clean trip table: Parquet, one partition per source month, clustered by day, no trip twice."""
 
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagfall import schema
@@ -13,10 +14,10 @@ from flagfall.errors import MissingInputError
 from flagfall.functions.calendar import days_of, month_of_day
 from flagfall.operators.cleaning import TRIP_IDENTITY, dedupe_trips
 from flagfall.operators.joins import possible_matches
-from flagfall.operators.lots import rows_per_day
+from flagfall.operators.lots import LOT, deal_by_day, rows_per_day
 from flagfall.operators.revisions import highest_issues
 from flagfall.schema import PICKUP
-from flagfall.session import fresh_folder, setting
+from flagfall.session import cached, fresh_folder, setting
 from flagfall.sources import filesystem
 from flagfall.sources.change_log import ChangeLog
 from flagfall.sources.file_cuts import Cut, even_cuts, within_cut
@@ -87,21 +88,20 @@ class CleanTable:
         """Add, once each, the valid trips that the table doesn't hold yet. No stored file changes.
 
         Returns all trips stored under ``load_id``. Repeating a load adds only what an interrupted attempt left out,
-        and returns the same as if there had been no interruption. ``valid`` is read three times, so it should be
-        cached. Of the stored trips, only the fingerprints of the touched days are shuffled.
+        and returns the same as if there had been no interruption. ``valid`` is read several times, so it should be
+        cached. It is shuffled once. Of the stored trips, only fingerprints of the touched days are shuffled.
         """
         self.recover()
         days, is_repeat = rows_per_day(valid), not self.changes.claim(load_id)
         months, fingerprint = set(map(month_of_day, days)), _fingerprint()
-        before, new = self.files(months), dedupe_trips(valid)
-        if before:
-            stored, arriving = (trips.withColumns(fingerprint) for trips in (self.read_days(days), valid))
-            held = possible_matches(stored.select(*fingerprint), arriving, list(fingerprint), sum(days.values()))
-            new = new.withColumns(fingerprint).join(held, list(fingerprint), "left_anti")
-
-        change = self.changes.begin(days)
-        loaded = _by_day(new.withColumn("load_id", F.lit(load_id)))
-        loaded.write.partitionBy("source_month").parquet(self.path, mode="append")
+        before = self.files(months)
+        stored, arriving = (trips.withColumns(fingerprint) for trips in (self.read_days(days), valid))
+        held = possible_matches(stored.select(*fingerprint), arriving, list(fingerprint), sum(days.values()))
+        with cached(held):
+            new = _unseen(valid, days, held)
+            change = self.changes.begin(days)
+            self._write(_dated(new.withColumn("load_id", F.lit(load_id))), "append")
+
         added = {month: files.keys() - before.get(month, {}).keys() for month, files in self.files(months).items()}
         self.changes.end(change, [day for day in days if added.get(month_of_day(day))])
 
@@ -197,6 +197,23 @@ def _fingerprint() -> dict[str, Column]:
     return {PICKUP: F.col(PICKUP), **{f"hash_{seed}": F.xxhash64(F.lit(seed), *TRIP_IDENTITY) for seed in (1, 2)}}
 
 
+def _unseen(valid: DataFrame, days: Mapping[date, int], held: DataFrame) -> DataFrame:
+    """The distinct trips whose fingerprints are not ``held``, clustered by day.
+
+    Trips and fingerprints are dealt into the same lots, so that one shuffle does for both matches and for the files.
+    """
+    trips, held_days, fingerprint = valid.select(*TRIP_IDENTITY), rows_per_day(held), _fingerprint()
+    if not held_days:
+        return dedupe_trips(deal_by_day(trips, valid, days, fingerprint["hash_1"]))
+    # A trip's own hashes would not compress, so they are left null for the shuffle and computed again after it.
+    either = {name: F.coalesce(name, computed) for name, computed in fingerprint.items()}
+    both = trips.unionByName(held, allowMissingColumns=True)
+    dealt = deal_by_day(both, valid, Counter(days) + Counter(held_days), either["hash_1"])
+    times_held = F.count("hash_1").over(Window.partitionBy(*either.values(), LOT))
+    distinct = dedupe_trips(dealt, within=[LOT, "hash_1", "hash_2"])
+    return distinct.withColumn("times_held", times_held).where("times_held = 0")
+
+
 def _dated(trips: DataFrame) -> DataFrame:
     dated = trips.withColumn("pickup_date", F.to_date(PICKUP))
     return dated.select(*(name for name in _STORED if name in dated.columns))

@@ -9,9 +9,11 @@ from flagfall.operators import cleaning, joins, lots
 from flagfall.plans import quality, quality_sql
 from flagfall.sources import clean_table
 from flagfall.sources.clean_table import CleanTable
+from flagfall.streaming.quality import CleanTripsStream
 from tests.builders import clean_frame, raw_frame, trip, values, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.test_scale import steps_of
+from tests.test_streaming import Inbox
 
 LOT_SIZE = 100
 
@@ -87,3 +89,28 @@ def test_too_many_hashes_to_broadcast_still_rule_out_most_rows(spark, monkeypatc
     assert kept.columns == ["id"]
     assert kept.where("id < 1000").count() == 1000
     assert kept.count() < 2000
+
+
+def deliver_overlapping_files(job, inbox):
+    """Deliver 48 hourly trips in two files, the second of which repeats the first and itself."""
+    for rows in (spread_trips(30), spread_trips(48) * 2):
+        job.catch_up(inbox.deliver(rows))
+    return job.result()
+
+
+def test_a_cleaning_stream_shuffles_each_delivery_once(spark, tmp_path, written):
+    job = CleanTripsStream(spark, str(tmp_path / "job"))
+    stored = deliver_overlapping_files(job, Inbox(spark, tmp_path / "inbox"))
+    assert_same_rows(stored, clean_frame(spark, spread_trips(48)))
+    assert [steps.count("Exchange") for steps in written] == [1, 1]
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 100, 10_000], ids=["no filter", "Bloom filter", "hashes"])
+def test_stored_trips_meet_their_copies_in_every_lot(spark, tmp_path, small_lots, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", broadcast_limit)
+    table, new = CleanTable(spark, str(tmp_path / "clean")), spread_trips(100, minutes=20)
+    stored = [row for minutes in (10, 11, 12) for row in spread_trips(400, minutes=minutes)]
+    table.replace_months(clean_frame(spark, stored), ["2019-01"])
+    arriving = raw_frame(spark, [*spread_trips(400, extra=-0.0), *new, *new, *[trip()] * 200])
+    assert_same_rows(table.insert_new(cleaning.prepare_trips(arriving), "late"), clean_frame(spark, new))
+    assert table.read().count() == 1300
