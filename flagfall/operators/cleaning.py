@@ -9,7 +9,7 @@ from flagfall import schema
 from flagfall.functions.file_names import month_part, named_for, source_month
 from flagfall.functions.reuse import once_per_row
 from flagfall.functions.trip import avg_speed, trip_duration
-from flagfall.operators.lots import LOT, deal_by_day, rows_per_day
+from flagfall.operators.lots import LOT, deal_by_day, deal_if_large, rows_per_day
 from flagfall.operators.rules import PICKED_UP_IN_SOURCE_MONTH, STANDARD, RuleSet
 
 # Two rows that agree in these are copies of one trip. Duration and speed follow from them.
@@ -92,7 +92,12 @@ def dedupe_trips(prepared: DataFrame, rules: RuleSet = STANDARD, within: Sequenc
 
 def count_copies(prepared: DataFrame, rules: RuleSet = STANDARD) -> DataFrame:
     """One row per trip, with the number of rows that hold it as ``copies``."""
-    return with_duration_and_speed(prepared.groupBy(*TRIP_IDENTITY).agg(F.count("*").alias("copies")), rules)
+
+    def add_up(trips: DataFrame) -> DataFrame:
+        return trips.groupBy(*trips.drop("copies").columns).agg(F.sum("copies").alias("copies"))
+
+    rows = prepared.select(*TRIP_IDENTITY, F.lit(1).alias("copies"))
+    return with_duration_and_speed(add_up(deal_if_large(rows, prepared, F.xxhash64(*TRIP_IDENTITY), add_up)), rules)
 
 
 def clean_trips(raw: DataFrame, rules: RuleSet = STANDARD, by_day: bool = False) -> DataFrame:

@@ -6,12 +6,15 @@ Copies of a trip fall into one lot. A grouping or window that has ``LOT`` among
 import math
 from collections.abc import Callable, Mapping
 from datetime import date
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.schema import PICKUP
 from flagfall.session import MAX_SHUFFLE_PARTITIONS
+from flagfall.sources.filesystem import total_bytes
 
 LOT = "_lot"
 
@@ -19,6 +22,8 @@ TRIPS_PER_LOT = 500_000
 # For more partitions than this, Spark sorts each task's shuffle output, and spills if the input split is large.
 MAX_UNSORTED_LOTS = 200
 SAMPLED_PER_LOT = 200
+# About a million trips in Parquet, which fit in one task however the session splits them.
+SMALL_INPUT_BYTES = 16 << 20
 
 # Merges the copies of each trip into one row with the same columns.
 Combine = Callable[[DataFrame], DataFrame]
@@ -56,6 +61,22 @@ def deal_by_day(trips: DataFrame, source: DataFrame, days: Mapping[date, int], t
     return trips.withColumn(LOT, F.floor(stretch[0] + stretch[1] * place).cast("int")).repartitionById(lots, LOT)
 
 
+def deal_if_large(trips: DataFrame, source: DataFrame, trip_hash: Column, combine: Combine) -> DataFrame:
+    """Shuffle trips into even lots if their ``source`` reads large files, whose pickup times are then sampled at once.
+
+    Left to itself, a grouping holds a whole input split in each task before its shuffle, and a fixed share of the
+    table after it. Trips that are dealt already, few, or not read from files are returned as they are.
+    """
+    if LOT in trips.columns or source.isStreaming:
+        return trips
+    sizes = (total_bytes(source.sparkSession, unquote(path)) for path in source.inputFiles())
+    if all(size <= SMALL_INPUT_BYTES for size in accumulate(sizes)):
+        return trips
+    trips, rows = _without_crowds(trips, source, combine)
+    lots = lot_count(trips.sparkSession, rows)
+    return trips.withColumn(LOT, F.pmod(trip_hash, lots).cast("int")).repartitionById(lots, LOT)
+
+
 def _without_crowds(trips: DataFrame, source: DataFrame, combine: Combine) -> tuple[DataFrame, int]:
     """The trips, with those combined whose pickup time alone could fill half a lot, and the source's rough size.
 

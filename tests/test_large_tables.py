@@ -30,6 +30,7 @@ def most_rows_in_a_task(table):
 @pytest.fixture
 def small_lots(monkeypatch):
     monkeypatch.setattr(lots, "TRIPS_PER_LOT", LOT_SIZE)
+    monkeypatch.setattr(lots, "SMALL_INPUT_BYTES", 0)
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +38,7 @@ def trips_dir(tmp_path_factory):
     """Trips for twenty lots, with copies, invalid rows, and two rows that are repeated for several lots."""
     copies = [*spread_trips(50, extra=-0.0, ratecodeid=None), *[trip(), trip(tpep_pickup_datetime=None)] * 400]
     invalid = [trip(tpep_pickup_datetime=None, extra=float(extra)) for extra in range(300)] + [trip(vendorid=3)] * 2
-    return write_tables(tmp_path_factory.mktemp("spread") / "data", raw_trips=[*spread_trips(2000), *copies, *invalid])
+    return write_tables(tmp_path_factory.mktemp("spread") / "a b", raw_trips=[*spread_trips(2000), *copies, *invalid])
 
 
 @pytest.fixture
@@ -114,3 +115,14 @@ def test_stored_trips_meet_their_copies_in_every_lot(spark, tmp_path, small_lots
     arriving = raw_frame(spark, [*spread_trips(400, extra=-0.0), *new, *new, *[trip()] * 200])
     assert_same_rows(table.insert_new(cleaning.prepare_trips(arriving), "late"), clean_frame(spark, new))
     assert table.read().count() == 1300
+
+
+def test_copies_are_counted_in_tasks_of_bounded_size(spark, trips_dir, small_lots):
+    counted = cleaning.count_copies(quality.prepare_trips(spark, trips_dir))
+    assert most_rows_in_a_task(counted) < 1.5 * LOT_SIZE
+    assert_matches_sql(quality.dropped_trips(spark, trips_dir), trips_dir, quality_sql.DROPPED_TRIPS)
+
+
+def test_lots_stay_bounded_as_a_table_grows(spark):
+    for rows in (0, 1, 10**6, 10**8, 10**9, 10**11):
+        assert rows / lots.lot_count(spark, rows) <= 3 * lots.TRIPS_PER_LOT
