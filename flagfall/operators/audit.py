@@ -141,7 +141,7 @@ def refund_impact(prepared: DataFrame, rules: RuleSet = STANDARD) -> DataFrame:
     ride = ["source_month", *RIDE, "total_amount"]
     refunds = dedupe_trips(prepared.where("total_amount < 0"), rules).withColumn("total_amount", -F.col("total_amount"))
     refunds = checkpointed(refunds.groupBy(*ride).agg(F.count("*").alias("refunds")))
-    trips = dedupe_trips(valid_trips(prepared, rules), rules)
+    trips = dedupe_trips(valid_trips(prepared, rules), rules, source=prepared)
     # Only trips that have a refund are grouped by their ride. All others of a month are one group, added up in place.
     rides = (
         trips.join(broadcast_if_small(refunds, refunds.count()), ride, "left")
@@ -164,7 +164,7 @@ def misfiled_trips(prepared: DataFrame, rules: RuleSet = STANDARD) -> DataFrame:
     lies in several wrong files is lost once, and counted under the earliest of them.
     """
     elsewhere = rules.amended(qa_timedate=f"NOT ({PICKED_UP_IN_SOURCE_MONTH})")
-    strays = checkpointed(dedupe_trips(valid_trips(prepared, elsewhere), rules))
+    strays = checkpointed(dedupe_trips(valid_trips(prepared, elsewhere), rules, source=prepared))
     trip = list(schema.PICKUP_FIRST)
     at_home = possible_matches(valid_trips(prepared, rules).select(*trip), strays, trip, strays.count()).distinct()
     return (

@@ -79,14 +79,17 @@ def in_month(raw: DataFrame) -> DataFrame:
     return raw.where(PICKED_UP_IN_SOURCE_MONTH)
 
 
-def dedupe_trips(prepared: DataFrame, rules: RuleSet = STANDARD, within: Sequence[str] = ()) -> DataFrame:
+def dedupe_trips(
+    prepared: DataFrame, rules: RuleSet = STANDARD, within: Sequence[str] = (), source: DataFrame | None = None
+) -> DataFrame:
     """One row per trip and value of the ``within`` columns.
 
-    Each task drops its own copies before the shuffle, so a trip that is repeated without end
-    still reaches its reducer only once per task. Trips that are dealt into lots stay in them.
+    Many trips are dealt into lots first, unless they already are. Given the ``source`` that they were prepared from,
+    only its pickup times are read to size the lots.
     """
     lot = [LOT] if LOT in prepared.columns and LOT not in within else []
-    distinct = prepared.select(*TRIP_IDENTITY, *lot, *within).distinct()
+    trips, trip_hash = prepared.select(*TRIP_IDENTITY, *lot, *within), F.xxhash64(*TRIP_IDENTITY, *within)
+    distinct = deal_if_large(trips, prepared if source is None else source, trip_hash, DataFrame.distinct).distinct()
     return with_duration_and_speed(distinct, rules).select(*within, *schema.CLEAN_TRIPS)
 
 
@@ -108,7 +111,7 @@ def clean_trips(raw: DataFrame, rules: RuleSet = STANDARD, by_day: bool = False)
     valid = valid_trips(prepare_trips(raw, rules), rules)
     if by_day:
         valid = deal_by_day(valid.select(*TRIP_IDENTITY), raw, rows_per_day(in_month(raw)), F.xxhash64(*TRIP_IDENTITY))
-    return dedupe_trips(valid, rules)
+    return dedupe_trips(valid, rules, source=raw)
 
 
 def _conjunction(rules: RuleSet) -> str:

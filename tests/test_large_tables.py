@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flagfall.operators import cleaning, joins, lots
 from flagfall.plans import quality, quality_sql
+from flagfall.plans.inputs import year_trips
 from flagfall.sources import clean_table
 from flagfall.sources.clean_table import CleanTable
 from flagfall.streaming.quality import CleanTripsStream
@@ -126,3 +127,15 @@ def test_copies_are_counted_in_tasks_of_bounded_size(spark, trips_dir, small_lot
 def test_lots_stay_bounded_as_a_table_grows(spark):
     for rows in (0, 1, 10**6, 10**8, 10**9, 10**11):
         assert rows / lots.lot_count(spark, rows) <= 3 * lots.TRIPS_PER_LOT
+
+
+def test_a_year_is_cleaned_in_tasks_of_bounded_size(spark, trips_dir, small_lots):
+    trips = year_trips(spark, trips_dir, 2019)
+    assert most_rows_in_a_task(trips) < 1.5 * LOT_SIZE
+    assert_matches_sql(trips, trips_dir, quality_sql.CLEAN_TRIPS)
+
+
+def test_no_task_holds_its_input_split_before_the_only_shuffle(spark, tmp_path, small_lots):
+    steps = steps_of(year_trips(spark, write_tables(tmp_path / "data", raw_trips=spread_trips(300)), 2019))
+    assert steps.count("Exchange") == 1
+    assert steps.index("Exchange") < steps.index("HashAggregate")
