@@ -10,6 +10,7 @@ from flagfall.plans import quality, quality_sql
 from flagfall.plans.inputs import year_trips
 from flagfall.sources import clean_table
 from flagfall.sources.clean_table import CleanTable
+from flagfall.streaming.demand import HourlySeriesStream
 from flagfall.streaming.quality import CleanTripsStream
 from tests.builders import clean_frame, raw_frame, trip, values, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -139,3 +140,9 @@ def test_no_task_holds_its_input_split_before_the_only_shuffle(spark, tmp_path,
     steps = steps_of(year_trips(spark, write_tables(tmp_path / "data", raw_trips=spread_trips(300)), 2019))
     assert steps.count("Exchange") == 1
     assert steps.index("Exchange") < steps.index("HashAggregate")
+
+
+def test_the_hourly_stream_shuffles_each_delivery_once(spark, tmp_path, written):
+    hours = deliver_overlapping_files(HourlySeriesStream(spark, str(tmp_path / "job")), Inbox(spark, tmp_path / "in"))
+    assert values(hours, "trips") == [1] * 48
+    assert [steps.count("Exchange") for steps in written] == [1, 1]
