@@ -5,16 +5,16 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from flagfall.operators import cleaning, joins, lots
+from flagfall.operators import audit, cleaning, joins, lots
 from flagfall.plans import quality, quality_sql
-from flagfall.plans.inputs import year_trips
+from flagfall.plans.inputs import year_raw_trips, year_trips
 from flagfall.sources import clean_table
 from flagfall.sources.clean_table import CleanTable
 from flagfall.streaming.demand import HourlySeriesStream
 from flagfall.streaming.quality import CleanTripsStream
 from tests.builders import clean_frame, raw_frame, trip, values, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.test_scale import steps_of
+from tests.test_scale import plan_of, steps_of
 from tests.test_streaming import Inbox
 
 LOT_SIZE = 100
@@ -146,3 +146,9 @@ def test_the_hourly_stream_shuffles_each_delivery_once(spark, tmp_path, written)
     hours = deliver_overlapping_files(HourlySeriesStream(spark, str(tmp_path / "job")), Inbox(spark, tmp_path / "in"))
     assert values(hours, "trips") == [1] * 48
     assert [steps.count("Exchange") for steps in written] == [1, 1]
+
+
+def test_the_quality_report_counts_every_row_of_every_lot(spark, trips_dir, small_lots):
+    report = audit.qa_summary(cleaning.prepare_trips(year_raw_trips(spark, trips_dir, 2019)))
+    assert lots.LOT in plan_of(report)
+    assert_matches_sql(report, trips_dir, quality_sql.QA_SUMMARY)
