@@ -11,7 +11,7 @@ from flagfall.plans.inputs import year_raw_trips, year_trips
 from flagfall.sources import clean_table
 from flagfall.sources.clean_table import CleanTable
 from flagfall.streaming.demand import HourlySeriesStream
-from flagfall.streaming.quality import CleanTripsStream
+from flagfall.streaming.quality import CleanTripsStream, QaSummaryStream
 from tests.builders import clean_frame, raw_frame, trip, values, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.test_scale import plan_of, steps_of
@@ -152,3 +152,9 @@ def test_the_quality_report_counts_every_row_of_every_lot(spark, trips_dir, smal
     report = audit.qa_summary(cleaning.prepare_trips(year_raw_trips(spark, trips_dir, 2019)))
     assert lots.LOT in plan_of(report)
     assert_matches_sql(report, trips_dir, quality_sql.QA_SUMMARY)
+
+
+def test_the_quality_stream_shuffles_each_delivery_once(spark, tmp_path, written):
+    months = deliver_overlapping_files(QaSummaryStream(spark, str(tmp_path / "job")), Inbox(spark, tmp_path / "in"))
+    assert values(months, "total_rows", "total_dropped_count") == [(126, 78)]
+    assert [steps.count("Exchange") for steps in written] == [1, 1]
