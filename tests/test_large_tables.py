@@ -10,9 +10,9 @@ from flagfall.plans import quality, quality_sql
 from flagfall.plans.inputs import year_raw_trips, year_trips
 from flagfall.sources import clean_table
 from flagfall.sources.clean_table import CleanTable
-from flagfall.streaming.demand import HourlySeriesStream
+from flagfall.streaming.demand import HourlySeriesStream, TopZonesStream
 from flagfall.streaming.quality import CleanTripsStream, QaSummaryStream
-from tests.builders import clean_frame, raw_frame, trip, values, write_tables
+from tests.builders import clean_frame, frame, raw_frame, trip, values, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.test_scale import plan_of, steps_of
 from tests.test_streaming import Inbox
@@ -158,3 +158,11 @@ def test_the_quality_stream_shuffles_each_delivery_once(spark, tmp_path, written
     months = deliver_overlapping_files(QaSummaryStream(spark, str(tmp_path / "job")), Inbox(spark, tmp_path / "in"))
     assert values(months, "total_rows", "total_dropped_count") == [(126, 78)]
     assert [steps.count("Exchange") for steps in written] == [1, 1]
+
+
+def test_the_zone_stream_shuffles_each_delivery_once(spark, tmp_path, written):
+    zones = frame(spark, [(10, "Harbour")], locationid="bigint", zone_name="string")
+    job = TopZonesStream(spark, str(tmp_path / "job"), zones)
+    ranking = deliver_overlapping_files(job, Inbox(spark, tmp_path / "in"))
+    assert values(ranking, "zone_name", "trips") == [("Harbour", 48)]
+    assert [steps.count("Exchange") for steps in written] == [1, 1]
