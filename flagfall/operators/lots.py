@@ -36,6 +36,11 @@ def lot_count(spark: SparkSession, rows: int) -> int:
     return min(math.ceil(max(1, for_all_cores, min(usual, MAX_UNSORTED_LOTS), usual / 3)), MAX_SHUFFLE_PARTITIONS)
 
 
+def fits_in_cache(spark: SparkSession, rows: int) -> bool:
+    """Whether that many trips come to one lot per core at most, so that caching them leaves tasks their memory."""
+    return rows <= spark.sparkContext.defaultParallelism * TRIPS_PER_LOT
+
+
 def rows_per_day(trips: DataFrame) -> dict[date, int]:
     """The number of rows on each pickup date. The calendar bounds its size."""
     return dict(trips.groupBy(F.to_date(PICKUP)).count().collect())

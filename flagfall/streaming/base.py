@@ -7,6 +7,7 @@ and a delivery only reads the part that its own pickups fall in.
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flagfall import schema
 from flagfall.operators.cleaning import prepare_trips, valid_trips, with_source_month
+from flagfall.operators.lots import fits_in_cache
 from flagfall.session import cached
 from flagfall.sources import filesystem
 from flagfall.sources.clean_table import CleanTable
@@ -92,7 +94,11 @@ class StreamJob(ABC):
 
 
 class TripStream(StreamJob):
-    """A job on trips, which remembers in a clean table which ones it has seen. Each batch is read once."""
+    """A job on trips, which remembers in a clean table which ones it has seen.
+
+    A small batch is cached. A large one is read again for each pass: its cache would be several times the size of its
+    files, and would take the memory that the merge needs to run without spilling.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, months: Sequence[str] | None = None):
         super().__init__(spark, folder)
@@ -105,7 +111,8 @@ class TripStream(StreamJob):
     def update(self, batch: DataFrame, batch_no: int) -> None:
         if batch.columns == ["path"]:
             batch = with_source_month(delivered_trips(self.spark, batch), self.months)
-        with cached(prepare_trips(batch, keep=["source_file"])) as prepared:
+        prepared = prepare_trips(batch, keep=["source_file"])
+        with cached(prepared) if fits_in_cache(self.spark, batch.count()) else nullcontext():
             self.add(prepared, self.clean_table.insert_new(valid_trips(prepared), f"batch-{batch_no}"), batch_no)
 
     @abstractmethod

@@ -166,3 +166,23 @@ def test_the_zone_stream_shuffles_each_delivery_once(spark, tmp_path, written):
     ranking = deliver_overlapping_files(job, Inbox(spark, tmp_path / "in"))
     assert values(ranking, "zone_name", "trips") == [("Harbour", 48)]
     assert [steps.count("Exchange") for steps in written] == [1, 1]
+
+
+def cached_of_a_small_and_a_large_file(job, inbox):
+    """Deliver 30 hourly trips, then 50 whose copies fill two lots per core, and tell for each if it was cached."""
+    were_cached, add = [], job.add
+
+    def recording(prepared, new_trips, batch_no):
+        were_cached.append(prepared.storageLevel.useMemory or prepared.storageLevel.useDisk)
+        add(prepared, new_trips, batch_no)
+
+    job.add = recording
+    for rows in (spread_trips(30), spread_trips(50) * 4 * job.spark.sparkContext.defaultParallelism):
+        job.catch_up(inbox.deliver(rows))
+    return were_cached
+
+
+def test_the_hourly_stream_caches_no_large_delivery(spark, tmp_path, small_lots):
+    job = HourlySeriesStream(spark, str(tmp_path / "job"))
+    assert cached_of_a_small_and_a_large_file(job, Inbox(spark, tmp_path / "in")) == [True, False]
+    assert values(job.result(), "trips", "distance_sum") == [(1, 2.0)] * 50
