@@ -186,3 +186,9 @@ def test_the_hourly_stream_caches_no_large_delivery(spark, tmp_path, small_lots)
     job = HourlySeriesStream(spark, str(tmp_path / "job"))
     assert cached_of_a_small_and_a_large_file(job, Inbox(spark, tmp_path / "in")) == [True, False]
     assert values(job.result(), "trips", "distance_sum") == [(1, 2.0)] * 50
+
+
+def test_the_quality_stream_counts_every_row_of_a_delivery_too_large_to_cache(spark, tmp_path, small_lots):
+    job, rows = QaSummaryStream(spark, str(tmp_path / "job")), 30 + 200 * spark.sparkContext.defaultParallelism
+    assert cached_of_a_small_and_a_large_file(job, Inbox(spark, tmp_path / "in")) == [True, False]
+    assert values(job.result(), "total_rows", "total_dropped_count") == [(rows, rows - 50)]
