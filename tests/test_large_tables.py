@@ -192,3 +192,10 @@ def test_the_quality_stream_counts_every_row_of_a_delivery_too_large_to_cache(sp
     job, rows = QaSummaryStream(spark, str(tmp_path / "job")), 30 + 200 * spark.sparkContext.defaultParallelism
     assert cached_of_a_small_and_a_large_file(job, Inbox(spark, tmp_path / "in")) == [True, False]
     assert values(job.result(), "total_rows", "total_dropped_count") == [(rows, rows - 50)]
+
+
+def test_the_zone_stream_ranks_a_delivery_too_large_to_cache(spark, tmp_path, small_lots):
+    zones = frame(spark, [(10, "Harbour")], locationid="bigint", zone_name="string")
+    job = TopZonesStream(spark, str(tmp_path / "job"), zones)
+    assert cached_of_a_small_and_a_large_file(job, Inbox(spark, tmp_path / "in")) == [True, False]
+    assert values(job.result(), "zone_name", "trips") == [("Harbour", 50)]
